@@ -1,0 +1,7 @@
+SELECT
+    * EXCLUDE (null_tokens) REPLACE (
+        CASE WHEN NOT list_contains(null_tokens, order_id) THEN order_id END AS order_id,
+        CASE WHEN NOT list_contains(null_tokens, product_id) THEN product_id END AS product_id
+    ),
+    NULL::VARCHAR AS problem
+FROM (SELECT *, ['', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan'] AS null_tokens FROM day_raw_lines)
