@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import all_that_hold
 from tillhouse.functions.money import total
 from tillhouse.operators.joins import append_rows, flag_matches
-from tillhouse.schemas import DIM_REGION, DIM_TIME, FACT_PRODUCTS, FACT_SALES, Star, Table
+from tillhouse.schemas import DIMENSIONS, FACT_SALES, Star, Table
 
 
 class ConstraintError(ValueError):
@@ -19,27 +18,27 @@ class ConstraintError(ValueError):
 
 
 def violations(
-    table: Table, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None, per: Sequence[str] = ()
+    rows: DataFrame, key: Sequence[str], values: Sequence[str], parents: Mapping[str, DataFrame], per: str
 ) -> DataFrame:
-    """Count the rows that break each constraint, for the whole table or for each `per` group.
+    """For each value of column `per`, count the rows that break each constraint.
 
-    `parents` maps key columns such as `time_id` to the dimension they must occur in. `reasons` names
-    the counts that are not 0. Rows are reduced to one per key before they meet a dimension.
+    `parents` maps columns such as `time_id` to the dimension they must occur in. `reasons` names the
+    counts that are not 0. Rows are reduced to one per key before they meet a dimension.
     """
-    keys = rows.groupBy(*per, *table.key).agg(
-        F.count("*").alias("copies"), F.count_if(_any_null(table.values)).alias("incomplete")
+    keys = rows.groupBy(*dict.fromkeys([per, *key, *parents])).agg(
+        F.count("*").alias("copies"), F.count_if(_any_null(values)).alias("incomplete")
     )
-    copies, null_key = F.col("copies"), _any_null(table.key)
+    copies, null_key = F.col("copies"), _any_null(key)
     broken = {
         "null_key_rows": F.when(null_key, copies),
         "null_measure_rows": F.col("incomplete"),
         "duplicate_key_rows": F.when(~null_key, copies - 1),
     }
-    for column, dimension in (parents or {}).items():
+    for column, dimension in parents.items():
         keys = flag_matches(keys, dimension, [column], f"known_{column}")
-        unknown = F.col(column).isNotNull() & ~F.col(f"known_{column}")
+        unknown = F.isnotnull(column) & ~F.col(f"known_{column}")
         broken[f"unknown_{column.removesuffix('_id')}_rows"] = F.when(unknown, copies)
-    counted = keys.groupBy(*per).agg(
+    counted = keys.groupBy(per).agg(
         total(copies).alias("row_count"), *(total(count).alias(name) for name, count in broken.items())
     )
     reasons = all_that_hold({name: F.col(name) > 0 for name in broken})
@@ -48,25 +47,34 @@ def violations(
 
 def batch_verdicts(batches: DataFrame, dim_time: DataFrame, dim_region: DataFrame) -> DataFrame:
     """The violations of each batch of sales facts, judged on its own."""
-    return violations(FACT_SALES, batches, {"time_id": dim_time, "region_id": dim_region}, per=["batch_id"])
+    parents = {"time_id": dim_time, "region_id": dim_region}
+    return violations(batches, FACT_SALES.key, FACT_SALES.values, parents, per="batch_id")
 
 
 def enforce(star: Star, tables: Sequence[Table]) -> None:
-    """Raise ConstraintError if any of the named tables of `star` breaks a constraint. One Spark action."""
-    parents = {
-        FACT_SALES: {"time_id": star.dim_time, "region_id": star.dim_region},
-        FACT_PRODUCTS: {"time_id": star.dim_time},
-    }
-    verdicts = []
+    """Raise ConstraintError if any of the named tables of `star` breaks a constraint. One pass checks them all."""
+    entries = []
     for table in tables:
-        keys = [table.key, tuple(table.values)] if table in (DIM_TIME, DIM_REGION) else [table.key]
-        for key in keys:
-            verdict = violations(replace(table, key=key), star.by_table()[table], parents.get(table))
-            verdicts.append(verdict.select(F.lit(f"{table.name}({', '.join(key)})").alias("subject"), "reasons"))
-    refused = [f"{row.subject}: {row.reasons}" for row in append_rows(*verdicts).collect() if row.reasons]
-    if refused:
+        rows = star.by_table()[table]
+        if table in DIMENSIONS:
+            entries += [_key_entries(table, rows, table.key, ()), _key_entries(table, rows, table.values, ())]
+        else:
+            entries.append(_key_entries(table, rows, table.key, table.key))
+    parents = {"time_id": star.dim_time, "region_id": star.dim_region}
+    verdicts = violations(append_rows(*entries), ["key"], ["is_filled"], parents, per="subject")
+    if refused := sorted(f"{row.subject}: {row.reasons}" for row in verdicts.collect() if not row.accepted):
         raise ConstraintError("; ".join(refused))
 
 
+def _key_entries(table: Table, rows: DataFrame, key: Sequence[str], foreign: Sequence[str]) -> DataFrame:
+    """A table's rows in a shape that all tables share, to be checked for one unique key."""
+    return rows.select(
+        F.lit(f"{table.name}({', '.join(key)})").alias("subject"),
+        F.when(~_any_null(key), F.to_json(F.struct(*key))).alias("key"),
+        F.when(~_any_null([name for name in table.columns if name not in key]), True).alias("is_filled"),
+        *((F.col(name) if name in foreign else F.lit(None).cast("bigint")).alias(name) for name in FACT_SALES.key),
+    )
+
+
 def _any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))

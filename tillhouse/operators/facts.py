@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import rounded_ratio
 from tillhouse.operators.dimensions import resolve_ids
 from tillhouse.operators.joins import append_rows
-from tillhouse.schemas import CENTS, DIM_REGION, DIM_TIME, FACT_PRODUCTS, FACT_SALES, Star, Table
+from tillhouse.schemas import CENTS, DIM_REGION, DIM_TIME, FACT_PRODUCTS, FACT_SALES, Marts, Star, Table
 
 
 def in_cents(sales_mart: DataFrame) -> DataFrame:
@@ -32,6 +32,12 @@ def product_fact(product_mart: DataFrame, dim_time: DataFrame) -> DataFrame:
     return FACT_PRODUCTS.conform(resolve_ids(product_mart, DIM_TIME, dim_time))
 
 
+def star_of(marts: Marts, dim_time: DataFrame, dim_region: DataFrame) -> Star:
+    """The marts as facts of dimensions that already hold all their members."""
+    sales, products = sales_fact(marts.sales, dim_time, dim_region), product_fact(marts.products, dim_time)
+    return Star(dim_time, dim_region, sales, products)
+
+
 def upsert(fact: Table, standing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Incoming rows replace standing ones with the same key; all other standing rows stay."""
     return fact.conform(append_rows(standing.join(incoming, list(fact.key), "left_anti"), incoming))

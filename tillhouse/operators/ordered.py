@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
@@ -51,32 +51,38 @@ def with_preceding(
     to choose the cuts, so pass a stored one if it is expensive.
     """
     sums, maxima = sums or {}, maxima or {}
-    aggregates = {name: (F.sum, value) for name, value in sums.items()}
-    aggregates |= {name: (F.max, value) for name, value in maxima.items()}
+    aggregates = {name: F.sum(value) for name, value in sums.items()}
+    aggregates |= {name: F.max(value) for name, value in maxima.items()}
     part = [*group_by, _SLICE]
 
     # The cuts come from a sample, so they are fixed in storage before two branches depend on them.
     sliced = checkpoint(rows.repartitionByRange(*group_by, *order_by).withColumn(_SLICE, F.spark_partition_id()))
-
-    earlier_slices = Window.partitionBy(*group_by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*part)
-        .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in aggregates.items()))
-        .select(
-            *part,
-            F.count("*").over(earlier_slices).alias("_earlier_slices"),
-            *(aggregate(name).over(earlier_slices).alias(f"_{name}") for name, (aggregate, _) in aggregates.items()),
+    earlier_rows = _preceding(part, order_by)
+    totals = {name: aggregate.over(earlier_rows) for name, aggregate in aggregates.items()}
+    totals |= {name: or_zero(totals[name]) for name in sums}
+
+    if sliced.rdd.getNumPartitions() > 1:
+        earlier_slices = _preceding(group_by, [_SLICE])
+        carried = (
+            sliced.groupBy(*part)
+            .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+            .select(
+                *part,
+                F.count("*").over(earlier_slices).alias("_earlier_slices"),
+                *(F.sum(name).over(earlier_slices).alias(f"_{name}") for name in sums),
+                *(F.max(name).over(earlier_slices).alias(f"_{name}") for name in maxima),
+            )
+            .where("_earlier_slices > 0")
         )
-        .where("_earlier_slices > 0")
-    )
-
-    earlier_rows = Window.partitionBy(*part).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    # Only one group can run across each cut, so `carried` has fewer rows than there are slices.
-    return sliced.join(F.broadcast(carried), part, "left").select(
-        *rows.columns,
-        *((or_zero(F.sum(value).over(earlier_rows)) + or_zero(f"_{name}")).alias(name) for name, value in sums.items()),
-        *(F.greatest(F.max(value).over(earlier_rows), f"_{name}").alias(name) for name, value in maxima.items()),
-    )
+        # Only one group can run across each cut, so `carried` has fewer rows than there are slices.
+        sliced = sliced.join(F.broadcast(carried), part, "left")
+        totals |= {name: totals[name] + or_zero(f"_{name}") for name in sums}
+        totals |= {name: F.greatest(totals[name], f"_{name}") for name in maxima}
+    return sliced.select(*rows.columns, *(value.alias(name) for name, value in totals.items()))
+
+
+def _preceding(partition_by: Sequence[str], order_by: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def number_rows(

@@ -11,16 +11,12 @@ from tillhouse.schemas import SNAPSHOT
 
 
 def stamp_snapshot(rows: DataFrame, day: date) -> DataFrame:
-    """Put all rows into one snapshot.
-
-    Operators always key by ingestion date. When the date is a constant, Spark folds it out of
-    every join and grouping, so a single snapshot pays nothing for that.
-    """
+    """Put all rows into one snapshot, whatever date they carry."""
     return rows.withColumn(SNAPSHOT, F.lit(day))
 
 
 def select_snapshot(rows: DataFrame, day: date) -> DataFrame:
-    return stamp_snapshot(rows.where(F.col(SNAPSHOT) == day), day)
+    return rows.where(F.col(SNAPSHOT) == day)
 
 
 def snapshot_dates(*tables: DataFrame) -> list[date]:

@@ -5,23 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.defects import USUAL_DEFECTS, Defects, LineDefects, OrderDefects
 from tillhouse.operators.snapshots import snapshot_dates
 from tillhouse.operators.synthetic import USUAL_SHOP, Shop, draw_lines, draw_orders, sequential_order_ids
 from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, Snapshot
 from tillhouse.sources.delivery import FEEDS
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.landing import land, read_landed
+from tillhouse.sources.landing import land, read_landed, write_csv
 
 
 def land_snapshots(lake: Lake, raw: Snapshot, days: Sequence[date] | None = None) -> dict[str, int]:
     """Land the given dates, or all that the rows have, and return the rows written per table."""
-    days = snapshot_dates(*raw) if days is None else days
+    days = snapshot_dates(*raw) if days is None else sorted(set(days))
     tables = {BRONZE_ORDERS: raw.orders, BRONZE_LINES: raw.lines}
-    return {table.name: sum(land(lake, table, day, rows) for day in days) for table, rows in tables.items()}
+    return {
+        table.name: sum(map_concurrently(lake.spark, partial(land, lake, table, rows=rows), days))
+        for table, rows in tables.items()
+    }
 
 
 def landed_snapshots(lake: Lake, day: date | None = None) -> Snapshot:
@@ -46,4 +51,4 @@ def synthetic_snapshot(
 def write_delivery(lake: Lake, day: date, raw: Snapshot) -> dict[str, int]:
     """Write a snapshot the way a shop delivers it, without `row_seq`, for the cleaning stage to read."""
     tables = (replace(feed.bronze, types=feed.fields, key=()) for feed in FEEDS)
-    return {table.name: land(lake, table, day, rows) for table, rows in zip(tables, raw)}
+    return {table.name: write_csv(lake, table, day, rows) for table, rows in zip(tables, raw)}

@@ -10,10 +10,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.kpis import standard_reports
 from tillhouse.operators.marts import both_marts
 from tillhouse.plans.load import LoadMode, load_star_schema
-from tillhouse.plans.silver import accept_delivery, read_silver, write_silver_lines, write_silver_orders
+from tillhouse.plans.silver import read_raw, read_silver, write_silver_lines, write_silver_orders
 from tillhouse.quality.reconciliation import mismatches, stage_totals
 from tillhouse.quality.warehouse import warehouse_checks
 from tillhouse.schemas import (
@@ -52,16 +53,16 @@ def build_tables(
     lake: Lake,
     warehouse: Warehouse,
     day: date,
-    read_raw: Callable[[], Snapshot],
+    raw_rows: Callable[[], Snapshot],
     ledger: RunLedger,
     mode: LoadMode = LoadMode.REFRESH,
 ) -> Iterator[Output]:
     """Store silver, gold and the warehouse, yielding each table once it is finished.
 
     A table that an earlier attempt finished is kept, unless something it was built from has been
-    written since. `read_raw` is not called if both silver tables are kept.
+    written since. `raw_rows` is not called if both silver tables are kept.
     """
-    raw = cache(read_raw)
+    raw = cache(raw_rows)
     marts = cache(lambda: both_marts(read_silver(lake, day)))
     steps: list[tuple[Sequence[Table], Callable[[], object]]] = [
         ([SILVER_ORDERS], lambda: write_silver_orders(lake, day, raw().orders)),
@@ -97,8 +98,12 @@ def run_checks(warehouse: Warehouse) -> list[Row]:
 def publish_reports(lake: Lake, warehouse: Warehouse, day: date) -> dict[str, DataFrame]:
     """Store the five standard reports under `day`, and return them in their reading order."""
     reports = standard_reports(warehouse.star())
-    for name, rows in reports.items():
-        lake.write(Table(name, {**dict(rows.dtypes), SNAPSHOT: "date"}, folder=f"reports/{name}"), day, rows)
+
+    def store(name: str) -> None:
+        table = Table(name, {**dict(reports[name].dtypes), SNAPSHOT: "date"}, folder=f"reports/{name}")
+        lake.write(table, day, reports[name])
+
+    map_concurrently(lake.spark, store, reports)
     return reports
 
 
@@ -128,7 +133,7 @@ def run_end_to_end(
     lake = Lake(spark, root)
     warehouse = warehouse_of(lake, namespace).create()
     ledger = RunLedger(lake, day, fresh)
-    outputs = list(build_tables(lake, warehouse, day, lambda: accept_delivery(lake, day, delivery, strict), ledger, mode))
+    outputs = list(build_tables(lake, warehouse, day, lambda: read_raw(lake, day, delivery, strict), ledger, mode))
     report = RunReport(outputs, run_checks(warehouse), publish_reports(lake, warehouse, day))
     ledger.close()
     return report

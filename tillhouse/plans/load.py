@@ -13,17 +13,15 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.operators import constraints, facts
 from tillhouse.operators.dimensions import extend_dimension
 from tillhouse.plans.gold import read_marts
-from tillhouse.schemas import DIM_REGION, DIM_TIME, FACT_PRODUCTS, FACT_SALES, MONTH, STAR_TABLES, Marts, Star, Table
+from tillhouse.schemas import DIMENSIONS, FACTS, MONTH, STAR_TABLES, Marts, Star, Table
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.warehouse import Warehouse
 
-DIMENSIONS = (DIM_TIME, DIM_REGION)
-FACTS = (FACT_SALES, FACT_PRODUCTS)
-
 
 class LoadMode(StrEnum):
     """What happens to the facts that are already stored."""
@@ -36,28 +34,30 @@ class LoadMode(StrEnum):
 def load_marts(
     warehouse: Warehouse, marts: Marts, mode: LoadMode = LoadMode.REFRESH, tables: Sequence[Table] = STAR_TABLES
 ) -> Star:
-    """Load marts into the chosen tables, creating any that is missing. Returns the dimensions and incoming facts."""
-    warehouse.create()
-    dim_time, dim_region = (
-        checkpoint(extend_dimension(table, warehouse.read(table), marts.sales)) if table in tables else warehouse.read(table)
-        for table in DIMENSIONS
-    )
-    incoming = Star(
-        dim_time, dim_region, facts.sales_fact(marts.sales, dim_time, dim_region), facts.product_fact(marts.products, dim_time)
-    )
+    """Load stored marts into the chosen tables. Returns the dimensions and the incoming facts."""
+    spark, standing = warehouse.spark, warehouse.create().star().by_table()
+
+    def members(dimension: Table) -> DataFrame:
+        if dimension not in tables:
+            return standing[dimension]
+        return checkpoint(extend_dimension(dimension, standing[dimension], marts.sales))
+
+    incoming = facts.star_of(marts, *map_concurrently(spark, members, DIMENSIONS))
     constraints.enforce(incoming, tables)
 
-    for table, rows in incoming.by_table().items():
-        if table not in tables:
-            continue
+    def store(table: Table) -> None:
+        rows = incoming.by_table()[table]
         if table in DIMENSIONS:
             warehouse.replace(table, rows)
         elif mode == LoadMode.MONTHS:
-            warehouse.replace_months(table, rows, covered_time_ids(marts.sales, dim_time))
+            warehouse.replace_months(table, rows, covered_time_ids(marts.sales, incoming.dim_time))
         elif mode == LoadMode.UPSERT:
             upsert_fact(warehouse, table, rows)
         else:
-            warehouse.replace(table, facts.clustered(table, rows))
+            refresh_fact(warehouse, table, rows)
+
+    for group in (DIMENSIONS, FACTS):
+        map_concurrently(spark, store, (table for table in group if table in tables))
     return incoming
 
 
@@ -71,19 +71,22 @@ def covered_time_ids(sales_mart: DataFrame, dim_time: DataFrame) -> list[int]:
     return [row.time_id for row in dim_time.join(sales_mart, list(MONTH), "left_semi").collect()]
 
 
+def refresh_fact(warehouse: Warehouse, fact: Table, rows: DataFrame) -> None:
+    """Make checked rows the whole of a stored fact."""
+    warehouse.replace(fact, facts.clustered(fact, rows))
+
+
 def upsert_fact(warehouse: Warehouse, fact: Table, rows: DataFrame) -> None:
     """Merge checked rows into a stored fact by its key."""
-    warehouse.replace(fact, facts.clustered(fact, facts.upsert(fact, warehouse.read(fact), rows)))
+    refresh_fact(warehouse, fact, facts.upsert(fact, warehouse.read(fact), rows))
 
 
 def cluster_facts(warehouse: Warehouse) -> None:
     """Rewrite both facts in key order, so that readers of a month or a region can skip data."""
-    for fact in FACTS:
-        warehouse.replace(fact, facts.clustered(fact, warehouse.read(fact)))
+    map_concurrently(warehouse.spark, lambda fact: refresh_fact(warehouse, fact, warehouse.read(fact)), FACTS)
 
 
 def adopt(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> None:
     """Take over tables of an existing warehouse exactly as they stand, faults included."""
     warehouse.create(tables)
-    for table, rows in tables.items():
-        warehouse.replace(table, rows)
+    map_concurrently(warehouse.spark, lambda table: warehouse.replace(table, tables[table]), tables)

@@ -9,12 +9,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.cleaning import clean_lines, clean_orders
 from tillhouse.operators.snapshots import stamp_snapshot
 from tillhouse.quality.rejects import rejected_lines, rejected_orders
 from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, SILVER_LINES, SILVER_ORDERS, Snapshot, Table
-from tillhouse.sources.delivery import FEEDS, Delivery, ParsedCsv, read_csv_files
+from tillhouse.sources.delivery import FEEDS, Delivery, Feed, ParsedCsv, read_csv_files
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.landing import is_landed, read_landed
+from tillhouse.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +48,17 @@ def accept(lake: Lake, day: date, parsed: ParsedCsv, strict: bool = False) -> Da
     return stamp_snapshot(parsed.good_rows(), day)
 
 
-def accept_delivery(lake: Lake, day: date, delivery: Delivery | None = None, strict: bool = False) -> Snapshot:
-    """The good rows of a delivery; by default, of the CSV files in the lake's bronze folders for that date."""
-    delivery = delivery or Delivery(*(read_csv_files(lake.spark, feed, lake.folder(feed.bronze, day)) for feed in FEEDS))
-    return Snapshot(*(accept(lake, day, parsed, strict) for parsed in delivery))
+def read_raw(lake: Lake, day: date, delivery: Delivery | None = None, strict: bool = False) -> Snapshot:
+    """The good rows of a delivery, or else of whatever CSV the lake's bronze folders hold for that date."""
+
+    def rows(feed: Feed) -> DataFrame:
+        if delivery:
+            return accept(lake, day, delivery(feed), strict)
+        if is_landed(lake, feed.bronze, day):
+            return stage(read_landed(lake, feed.bronze, day))
+        return accept(lake, day, read_csv_files(lake.spark, feed, lake.folder(feed.bronze, day)), strict)
+
+    return Snapshot(*map_concurrently(lake.spark, rows, FEEDS))
 
 
 def write_silver_orders(lake: Lake, day: date, orders: DataFrame) -> RowCounts:
@@ -73,7 +83,7 @@ def bronze_to_silver(
 ) -> dict[str, RowCounts]:
     """Clean one date's delivery and replace that date in both silver tables."""
     lake = Lake(spark, root)
-    raw = accept_delivery(lake, day, delivery, strict)
+    raw = read_raw(lake, day, delivery, strict)
     return {
         SILVER_ORDERS.name: write_silver_orders(lake, day, raw.orders),
         SILVER_LINES.name: write_silver_lines(lake, day, raw.lines),

@@ -33,7 +33,7 @@ def raw_lines(spark: SparkSession, folder: str, day: date | None = None) -> Data
 
 
 def raw(spark: SparkSession, folder: str, day: date | None = None) -> Snapshot:
-    return Snapshot(raw_orders(spark, folder, day), raw_lines(spark, folder, day))
+    return TableFolder(spark, folder).raw(day)
 
 
 def order_dates(spark: SparkSession, folder: str) -> list[date]:

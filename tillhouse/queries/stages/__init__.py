@@ -28,7 +28,7 @@ from tillhouse.schemas import (
     SNAPSHOT,
     Table,
 )
-from tillhouse.sources.delivery import FEEDS, LINES_FEED, ORDERS_FEED, Delivery, Feed, ParsedCsv, parse_numbered_text
+from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, Feed
 from tillhouse.sources.ledger import Output, RunLedger
 from tillhouse.sources.tables import TableFolder
 
@@ -36,7 +36,7 @@ from tillhouse.sources.tables import TableFolder
 def run_end_to_end(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Take the CSV delivery through every stage; return the sales fact with each month's number of ranked products."""
     lake, namespace = setup.scratch_lake(spark), setup.scratch_namespace()
-    end_to_end.run_end_to_end(spark, lake.root, day, _delivery(spark, folder), namespace)
+    end_to_end.run_end_to_end(spark, lake.root, day, TableFolder(spark, folder).delivery, namespace)
     star = end_to_end.warehouse_of(lake, namespace).star()
     ranked = star.fact_products.groupBy("time_id").count()
     return (
@@ -84,7 +84,7 @@ def read_order_items_csv(spark: SparkSession, folder: str, day: date = DEFAULT_D
 def bronze_to_silver(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Clean the CSV delivery; return each stored order with each of its stored lines, or alone if it has none."""
     lake = setup.scratch_lake(spark)
-    silver.bronze_to_silver(spark, lake.root, day, _delivery(spark, folder))
+    silver.bronze_to_silver(spark, lake.root, day, TableFolder(spark, folder).delivery)
     orders, lines = silver.read_silver(lake, day)
     return orders.join(lines, list(ORDER_KEY), "left").select("order_id", *ORDER_ATTRIBUTES, *SILVER_LINES.columns[1:])
 
@@ -137,16 +137,8 @@ def backfill_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read_dates(SALES_MART, gold.backfill(lake, setup.raw(spark, folder)))
 
 
-def _parsed(spark: SparkSession, folder: str, feed: Feed) -> ParsedCsv:
-    return parse_numbered_text(feed, TableFolder(spark, folder).read(feed.text))
-
-
-def _delivery(spark: SparkSession, folder: str) -> Delivery:
-    return Delivery(*(_parsed(spark, folder, feed) for feed in FEEDS))
-
-
 def _read_feed(spark: SparkSession, folder: str, feed: Feed, day: date, strict: bool) -> DataFrame:
-    parsed = _parsed(spark, folder, feed)
+    parsed = TableFolder(spark, folder).delivery(feed)
     silver.accept(setup.scratch_lake(spark), day, parsed, strict)
     return parsed.records()
 

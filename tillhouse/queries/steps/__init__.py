@@ -27,7 +27,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources import landing
 from tillhouse.sources.database import Database, in_process_database
-from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, parse_numbered_text, read_csv_files
+from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, read_csv_files
 from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -116,7 +116,7 @@ def remove_orphan_items(spark: SparkSession, folder: str, day: date = DEFAULT_DA
 
 def append_rows(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The main shop's raw orders together with the good rows of the outlet's delivery, repeats included."""
-    outlet = parse_numbered_text(ORDERS_FEED, TableFolder(spark, folder).read(ORDERS_FEED.text)).good_rows()
+    outlet = TableFolder(spark, folder).delivery(ORDERS_FEED).good_rows()
     return joins.append_rows(setup.raw_orders(spark, folder, day), outlet).select(*ORDER_FIELDS)
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.joins import append_rows
 from tillhouse.queries import setup
 from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, ORDER_KEY, Table
@@ -23,7 +24,8 @@ from tillhouse.streaming.revenue import LineRevenue, SalesMonthly
 def stream_csv_intake(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Take in both CSV feeds; return how many lines of each file were skipped, stored and quarantined."""
     root = root or scratch_folder(spark)
-    return append_rows(*(_caught_up(CsvIntake(spark, f"{root}/{feed.name}", feed), folder, feed.text) for feed in FEEDS))
+    jobs = [CsvIntake(spark, f"{root}/{feed.name}", feed) for feed in FEEDS]
+    return append_rows(*map_concurrently(spark, lambda job: _caught_up(job, folder, job.feed.text), jobs))
 
 
 def stream_silver_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

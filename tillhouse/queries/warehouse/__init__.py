@@ -16,9 +16,11 @@ from tillhouse.queries.setup import DEFAULT_DAY
 from tillhouse.schemas import (
     DIM_REGION,
     DIM_TIME,
+    DIMENSIONS,
     FACT_BATCHES,
     FACT_PRODUCTS,
     FACT_SALES,
+    FACTS,
     MONTH,
     PRODUCT_MART,
     STAR_TABLES,
@@ -33,7 +35,7 @@ from tillhouse.sources.tables import TableFolder
 
 def create_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the schema twice to a warehouse that has only its dimensions; list every column and table size."""
-    warehouse = setup.standing_warehouse(spark, folder, load.DIMENSIONS).create().create()
+    warehouse = setup.standing_warehouse(spark, folder, DIMENSIONS).create().create()
     return append_rows(*(_describe(table.name, rows) for table, rows in warehouse.star().by_table().items()))
 
 
@@ -99,7 +101,7 @@ def apply_fact_batches(spark: SparkSession, folder: str, day: date = DEFAULT_DAY
 
 def cluster_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite both facts in key order; return the sales fact with each row's file and place in it."""
-    warehouse = setup.standing_warehouse(spark, folder, load.FACTS)
+    warehouse = setup.standing_warehouse(spark, folder, FACTS)
     load.cluster_facts(warehouse)
     rows = warehouse.read(FACT_SALES).selectExpr("*", "_metadata.file_name", "_metadata.row_index + 1 AS row_no")
     files = rows.groupBy("file_name").agg(F.min("time_id").alias("lowest"))

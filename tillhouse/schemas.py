@@ -15,8 +15,8 @@ CENTS = "decimal(18,2)"
 SNAPSHOT = "ingestion_date"
 MONTH = ("year", "month")
 
-# Every delivery is a full snapshot that reuses order ids, so keys start with its date.
-ORDER_KEY = (SNAPSHOT, "order_id")
+# Every delivery is a full snapshot that reuses order ids, so keys include its date.
+ORDER_KEY = ("order_id", SNAPSHOT)
 REGION_MONTH = (SNAPSHOT, "region", *MONTH)
 PRODUCT_MONTH = (SNAPSHOT, "product_id", *MONTH)
 
@@ -160,8 +160,9 @@ FACT_PRODUCTS = Table(
 )
 FACT_BATCHES = Table("fact_sales_batches", {"batch_id": "bigint", **FACT_SALES.types})
 
-# In the order of Star's fields: dimensions first, so that facts never point at missing rows.
-STAR_TABLES = (DIM_TIME, DIM_REGION, FACT_SALES, FACT_PRODUCTS)
+DIMENSIONS = (DIM_TIME, DIM_REGION)
+FACTS = (FACT_SALES, FACT_PRODUCTS)
+STAR_TABLES = (*DIMENSIONS, *FACTS)
 
 
 class Snapshot(NamedTuple):
@@ -179,7 +180,7 @@ class Marts(NamedTuple):
 
 
 class Star(NamedTuple):
-    """The warehouse's two dimensions and two facts."""
+    """The warehouse's two dimensions and two facts, in the order of STAR_TABLES."""
 
     dim_time: DataFrame
     dim_region: DataFrame

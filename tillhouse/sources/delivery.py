@@ -6,9 +6,8 @@ wrong, 'value' if a field does not spell its declared type, and null if the line
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,9 +78,8 @@ class ParsedCsv:
         return self.lines.groupBy("file_name").agg(*count_each(outcomes))
 
 
-class Delivery(NamedTuple):
-    orders: ParsedCsv
-    lines: ParsedCsv
+# Reads and parses one feed of a delivery when asked, which a resumed run may never do.
+Delivery = Callable[[Feed], ParsedCsv]
 
 
 def _is_skipped() -> Column:

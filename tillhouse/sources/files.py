@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 # Spark leaves this file in a folder once every task of the write has committed.
 SUCCESS_MARKER = "_SUCCESS"
@@ -66,6 +67,11 @@ class Files:
             stream.close()
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int = 10_000) -> DataStreamReader:
+    """A file stream reader that works off a backlog in bounded micro-batches and takes files of any age."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the success marker even where the cluster turns it off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -49,8 +49,7 @@ class Lake:
 
     def read(self, table: Table, day: date) -> DataFrame:
         """One date's rows. No other date is listed or opened."""
-        rows = self.spark.read.schema(table.ddl).parquet(self.finished_folder(table, day))
-        return stamp_snapshot(rows, day)
+        return self.read_dates(table, [day])
 
     def read_dates(self, table: Table, days: Sequence[date]) -> DataFrame:
         if not days:

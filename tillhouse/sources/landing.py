@@ -12,16 +12,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import SNAPSHOT, Table
+from tillhouse.operators.snapshots import select_snapshot
+from tillhouse.schemas import Table
 from tillhouse.sources.files import save_counted
 from tillhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-# Quotes are doubled, so backslashes mean nothing. Outer spaces and line breaks are part of a value.
+# Quotes are doubled, and no other character escapes. Outer spaces and line breaks are part of a value.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -30,19 +32,39 @@ _DIALECT = {
 # A file whose values may span lines cannot be split between tasks, so files are kept moderate.
 _ROWS_PER_FILE = 1_000_000
 
+# Tells a landed snapshot from a shop's delivery in the same place, which must be parsed instead.
+_LANDED_MARKER = "_LANDED"
 
-def land(lake: Lake, table: Table, day: date, rows: DataFrame) -> int:
-    """Replace one date's CSV snapshot with the rows of that date, and return their number."""
+
+def write_csv(lake: Lake, table: Table, day: date, rows: DataFrame) -> int:
+    """Replace one date's CSV files with the rows of that date, and return their number."""
     # As text, a time shows a fraction of a second only if it has one.
-    text = table.conform(rows).where(F.col(SNAPSHOT) == day).select(*(F.col(name).cast("string") for name in table.columns))
-    count = save_counted(text, lake.folder(table, day), "csv", mode="overwrite", maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
-    log.info("%s %s: landed %d rows", table.name, day, count)
+    as_text = (F.col(name).cast("string") for name in table.columns)
+    text = select_snapshot(table.conform(rows), day).select(*as_text)
+    options = {"mode": "overwrite", "maxRecordsPerFile": _ROWS_PER_FILE, **_DIALECT}
+    count = save_counted(text, lake.folder(table, day), "csv", **options)
+    log.info("%s %s: wrote %d rows as CSV", table.name, day, count)
+    return count
+
+
+def land(lake: Lake, table: Table, day: date, rows: DataFrame) -> int:
+    count = write_csv(lake, table, day, rows)
+    lake.files.write_text(f"{lake.folder(table, day)}/{_LANDED_MARKER}")
     return count
 
 
+def is_landed(lake: Lake, table: Table, day: date) -> bool:
+    return lake.files.exists(f"{lake.folder(table, day)}/{_LANDED_MARKER}")
+
+
+def landed_dates(lake: Lake, table: Table) -> list[date]:
+    return [day for day in lake.dates(table) if is_landed(lake, table, day)]
+
+
 def read_landed(lake: Lake, table: Table, day: date | None = None) -> DataFrame:
-    """The landed rows of one date, or of every finished date."""
-    folders = [lake.finished_folder(table, each) for each in ([day] if day else lake.dates(table))]
-    if not folders:
+    """The landed rows of one date, or of every landed date."""
+    days = [day] if day else landed_dates(lake, table)
+    if not days:
         return table.empty(lake.spark)
-    return lake.spark.read.schema(table.ddl).csv(folders, multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT)
+    reader = lake.spark.read.schema(table.ddl).options(multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT)
+    return reader.csv([lake.finished_folder(table, each) for each in days])

@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.snapshots import select_snapshot
-from tillhouse.schemas import STAR_TABLES, Star, Table
+from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, STAR_TABLES, Snapshot, Star, Table
+from tillhouse.sources.delivery import Feed, ParsedCsv, parse_numbered_text
+from tillhouse.sources.files import arriving_files
 
-# Extracts of an existing warehouse carry this prefix before the table's name.
-EXTRACT_PREFIX = "wh_"
 
-# By default a file stream ignores files that are a week older than the newest it has seen.
-_FOREVER = "36500d"
+def extract_of(table: Table) -> Table:
+    """The input table that holds a warehouse table as earlier loads left it, such as `wh_fact_sales`."""
+    return replace(table, name=f"wh_{table.name.removesuffix('_monthly')}")
 
 
 @dataclass(frozen=True)
@@ -25,20 +26,26 @@ class TableFolder:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
 
-    def stream(self, table: Table, files_per_batch: int = 10_000) -> DataFrame:
-        """The table's files as a stream. A backlog is worked off in micro-batches of bounded size."""
+    def stream(self, table: Table) -> DataFrame:
+        """The table's files as a stream."""
         # A file stream takes a folder or a pattern, and the braces make a pattern of a single file.
         pattern = f"{self.folder}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(table.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_FOREVER).parquet(pattern)
+        return arriving_files(self.spark).schema(table.ddl).parquet(pattern)
 
     def snapshot(self, table: Table, day: date | None = None) -> DataFrame:
         """The rows of one ingestion date, or of all."""
         rows = self.read(table)
         return rows if day is None else select_snapshot(rows, day)
 
+    def raw(self, day: date | None = None) -> Snapshot:
+        return Snapshot(self.snapshot(BRONZE_ORDERS, day), self.snapshot(BRONZE_LINES, day))
+
+    def delivery(self, feed: Feed) -> ParsedCsv:
+        """A feed's table of numbered text, parsed."""
+        return parse_numbered_text(feed, self.read(feed.text))
+
     def extract(self, table: Table) -> DataFrame:
-        """A warehouse table as earlier loads left it."""
-        return self.read(replace(table, name=EXTRACT_PREFIX + table.name.removesuffix("_monthly")))
+        return self.read(extract_of(table))
 
     def extracted_star(self) -> Star:
         return Star(*map(self.extract, STAR_TABLES))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import Table
 from tillhouse.sources.delivery import BAD_LINE, Feed, ParsedCsv, parse_file_blocks, parse_numbered_text, with_file_blocks
+from tillhouse.sources.files import arriving_files
 from tillhouse.streaming.job import StreamJob
 
 _OUTCOMES = ("skipped_lines", "good_lines", "shape_lines", "value_lines")
@@ -49,7 +50,10 @@ class CsvIntake(StreamJob):
 
 
 class CsvFileIntake(CsvIntake):
-    """The same for `spark.readStream.text(inbox)`. `row_seq` runs on from one micro-batch to the next."""
+    """The same for whole files. `row_seq` runs on from one micro-batch to the next."""
+
+    def watch(self, inbox: str) -> DataFrame:
+        return arriving_files(self.spark).text(inbox)
 
     def prepare(self, text: DataFrame) -> DataFrame:
         return with_file_blocks(text)
