@@ -115,9 +115,17 @@ def _warehouse(rng: random.Random) -> dict[str, list[tuple]]:
     return {
         "wh_dim_time": months,
         "wh_dim_region": regions,
-        "wh_fact_sales": [(time_id, region_id, *measures()) for time_id in (2, 4, 9, 10, 77) for region_id in (1, 3, 8, 66)],
+        "wh_fact_sales": [
+            (time_id, region_id, *measures()) for time_id in (2, 4, 9, 10, 77) for region_id in (1, 3, 8, 66)
+        ],
         "wh_fact_top_products": [
-            (time_id, product, 3, Decimal("-1.50"), 1) for time_id in (2, 4, 7, 10, 77) for product in ("P1", "P1 ", "GONE")
+            (
+                time_id,
+                product,
+                3,
+                Decimal("-1.50"),
+                1,
+            ) for time_id in (2, 4, 7, 10, 77) for product in ("P1", "P1 ", "GONE")
         ],
         "fact_sales_batches": [batch_row(rng.randint(-3, 40)) for _ in range(130)],
     }

@@ -12,7 +12,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, FACT_BATCHES, LINES_TEXT, ORDERS_TEXT, STAR_TABLES, Snapshot, Table
+from tillhouse.schemas import (
+    BRONZE_LINES,
+    BRONZE_ORDERS,
+    FACT_BATCHES,
+    LINES_TEXT,
+    ORDERS_TEXT,
+    STAR_TABLES,
+    Snapshot,
+    Table,
+)
 from tillhouse.sources.tables import extract_of
 
 DAY = date(2026, 1, 12)

@@ -45,4 +45,6 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(map(tuple, actual), key=exact_part), sorted(map(tuple, expected), key=exact_part)):
         if got != wanted:
-            assert got == tuple(pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(
+                pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in wanted
+            )

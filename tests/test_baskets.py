@@ -19,7 +19,10 @@ def random_baskets(seed: int) -> list[list[str]]:
     rng = random.Random(seed)
     products = [f"P{number}" for number in range(40)]
     weights = [1 / (rank + 1) for rank in range(40)]
-    return [sorted(set(rng.choices(products, weights, k=size))) for size in [1, 2, 3, 5] * 20 + [20, 20, 30, 30, 40, 60, 90, 200]]
+    return [
+        sorted(set(rng.choices(products, weights, k=size)))
+        for size in [1, 2, 3, 5] * 20 + [20, 20, 30, 30, 40, 60, 90, 200]
+    ]
 
 
 def as_items(spark, baskets):
@@ -35,13 +38,17 @@ def brute_force(baskets, sizes, min_baskets):
 def test_pairs_are_exact_whichever_baskets_count_as_oversized(spark, min_baskets, block_products):
     baskets = random_baskets(min_baskets)
     singles = brute_force(baskets, [1], 1)
-    expected = [(a, b, singles[(a,)], singles[(b,)], count) for (a, b), count in brute_force(baskets, [2], min_baskets).items()]
+    expected = [
+        (a, b, singles[(a,)], singles[(b,)], count) for (a, b), count in brute_force(baskets, [2], min_baskets).items()
+    ]
     assert rows_of(frequent_pairs(as_items(spark, baskets), min_baskets, block_products)) == sorted(expected)
 
 
 def test_giant_baskets_count_without_being_paired(spark):
     """Each product is frequent, and pairing the giants would give five billion rows."""
-    giants = spark.range(50_000).selectExpr("explode(array('G1', 'G2', 'G3', 'G4', string(id))) AS order_id", "string(id) AS product_id")
+    giants = spark.range(50_000).selectExpr(
+        "explode(array('G1', 'G2', 'G3', 'G4', string(id))) AS order_id", "string(id) AS product_id"
+    )
     items = giants.union(as_items(spark, [["7", "8"]]))
     assert rows_of(frequent_pairs(items, 5)) == [("7", "8", 6, 6, 5)]
 

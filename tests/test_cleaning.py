@@ -10,11 +10,11 @@ from tillhouse.operators.marts import both_marts, product_mart, sales_mart
 from tillhouse.plans.silver import bronze_to_silver, read_silver
 from tillhouse.quality.labels import standardize_labels
 from tillhouse.quality.rejects import rejected_lines, rejected_orders
-from tillhouse.queries import setup
+from tillhouse.queries import inputs
 
 
 def test_cleaning_twice_changes_nothing(spark, awkward):
-    raw = setup.raw(spark, awkward)
+    raw = inputs.raw(spark, awkward)
     orders = clean_orders(raw.orders)
     lines = clean_lines(raw.lines, orders)
     assert rows_of(clean_orders(orders)) == rows_of(orders)
@@ -22,7 +22,7 @@ def test_cleaning_twice_changes_nothing(spark, awkward):
 
 
 def test_rejected_and_clean_rows_add_up_to_the_raw_ones(spark, awkward):
-    raw = setup.raw(spark, awkward)
+    raw = inputs.raw(spark, awkward)
     orders = clean_orders(raw.orders)
     assert orders.count() + rejected_orders(raw.orders).count() == raw.orders.count()
     assert clean_lines(raw.lines, orders).count() + rejected_lines(raw).count() == raw.lines.count()
@@ -34,14 +34,14 @@ def test_lines_match_only_the_exact_id_in_their_own_snapshot(spark):
 
 
 def test_marts_built_together_equal_marts_built_alone(spark, awkward, many_partitions):
-    sales = setup.sales(spark, awkward)
+    sales = inputs.sales(spark, awkward)
     together = both_marts(sales)
     assert_same_rows(together.sales.collect(), sales_mart(sales).collect())
     assert_same_rows(together.products.collect(), product_mart(sales).collect())
 
 
 def test_standardising_labels_twice_repairs_nothing_more(spark, awkward):
-    once = standardize_labels(setup.orders(spark, awkward))
+    once = standardize_labels(inputs.orders(spark, awkward))
     assert once.where("repaired > 0").count() > 0
     assert standardize_labels(once).where("repaired > 0").count() == 0
 

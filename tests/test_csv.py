@@ -18,7 +18,9 @@ def read_field(spark, feed, template, column, fields):
     """What each text gives in the template's gap: the value, or the line's problem in angle brackets."""
     text = numbered(("a.csv", line_no, template.format(field)) for line_no, field in enumerate(fields, 2))
     records = parse_numbered_text(feed, frame(spark, NUMBERED_TEXT, text)).records().orderBy("row_seq").collect()
-    return {field: f"<{row.problem}>" if row.problem else row[column] for field, row in zip(fields, records, strict=True)}
+    return {
+        field: f"<{row.problem}>" if row.problem else row[column] for field, row in zip(fields, records, strict=True)
+    }
 
 
 def test_quoting_and_null_tokens(spark):
@@ -71,7 +73,9 @@ def test_lines_are_numbered_across_files_and_blocks(spark, tmp_path, many_partit
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
         parsed = read_csv_files(spark, LINES_FEED, str(tmp_path))
     assert rows_of(parsed.lines, "row_seq", "file_name", "line_no", "line_id") == numbered(expected)
-    assert rows_of(parsed.file_counts()) == [(name, 1 + size // 50, size - 1 - size // 50, 0, 0) for name, size in sizes.items()]
+    assert rows_of(parsed.file_counts()) == [
+        (name, 1 + size // 50, size - 1 - size // 50, 0, 0) for name, size in sizes.items()
+    ]
 
 
 def test_landing_loses_nothing_but_empty_text(spark, lake):
@@ -93,7 +97,9 @@ def test_landing_loses_nothing_but_empty_text(spark, lake):
 
 def test_landing_a_date_again_replaces_only_that_date(spark, lake):
     earlier = date(2025, 1, 12)
-    land_snapshots(lake, snapshot(spark, [order("OLD", day=earlier), order("A")], [line("OLD", day=earlier), line("A")]))
+    land_snapshots(
+        lake, snapshot(spark, [order("OLD", day=earlier), order("A")], [line("OLD", day=earlier), line("A")])
+    )
     land_snapshots(lake, snapshot(spark, [order("B")], []))
     assert [rows_of(table, "order_id") for table in landed_snapshots(lake)] == [[("B",), ("OLD",)], [("OLD",)]]
     text = "".join(path.read_text() for path in Path(lake.folder(BRONZE_ORDERS, DAY)).glob("*.csv"))
@@ -102,5 +108,8 @@ def test_landing_a_date_again_replaces_only_that_date(spark, lake):
 
 def test_the_cleaning_stage_takes_a_landed_snapshot_as_it_was(spark, lake):
     land_snapshots(lake, snapshot(spark, [order("A", region="NA", payment="two\nlines"), order("A")], [line("A")]))
-    assert bronze_to_silver(spark, lake.root, DAY, strict=True) == {"silver_orders": (2, 1), "silver_order_items": (1, 1)}
+    assert bronze_to_silver(spark, lake.root, DAY, strict=True) == {
+        "silver_orders": (2, 1),
+        "silver_order_items": (1, 1),
+    }
     assert rows_of(lake.read(SILVER_ORDERS, DAY), "region", "payment_method") == [("NA", "two\nlines")]

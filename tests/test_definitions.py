@@ -30,7 +30,9 @@ def running_checks(request, spark):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
         yield {
-            (case["name"], case["tables"]): pool.submit(check_query, spark, case["name"], request.getfixturevalue(case["tables"]))
+            (case["name"], case["tables"]): pool.submit(
+                check_query, spark, case["name"], request.getfixturevalue(case["tables"])
+            )
             for case in selected
         }
         pool.shutdown(cancel_futures=True)

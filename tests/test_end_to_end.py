@@ -16,7 +16,16 @@ from tillhouse.operators.marts import product_mart
 from tillhouse.plans.end_to_end import build_tables, reconcile, run_end_to_end, warehouse_of
 from tillhouse.plans.silver import BadDelivery, read_raw, read_silver
 from tillhouse.quality.reconciliation import mismatches
-from tillhouse.schemas import DIM_REGION, DIM_TIME, FACT_PRODUCTS, FACT_SALES, PRODUCT_MART, SALES_MART, SILVER_LINES, SILVER_ORDERS
+from tillhouse.schemas import (
+    DIM_REGION,
+    DIM_TIME,
+    FACT_PRODUCTS,
+    FACT_SALES,
+    PRODUCT_MART,
+    SALES_MART,
+    SILVER_LINES,
+    SILVER_ORDERS,
+)
 from tillhouse.sources.delivery import ORDERS_FEED
 from tillhouse.sources.lake import Lake, MissingSnapshot
 from tillhouse.sources.ledger import RunLedger

@@ -28,7 +28,9 @@ def close_to(count: int):
 
 def test_active_customers(spark, folder):
     orders = defaultdict(list)
-    for region, month, customer in defined_rows(folder, "day_orders", "SELECT region, year * 12 + month, customer_id FROM result"):
+    for region, month, customer in defined_rows(
+        folder, "day_orders", "SELECT region, year * 12 + month, customer_id FROM result"
+    ):
         orders[region, month].append(customer)
     expected = {
         (region, month): (
@@ -52,7 +54,7 @@ def test_a_distinct_estimate_depends_only_on_the_set(spark):
 
 
 def test_order_value_quantiles(spark, folder):
-    select = "SELECT region, year(order_ts), month(order_ts), list(net_revenue ORDER BY net_revenue) FROM result GROUP BY ALL"
+    select = "SELECT region, year(order_ts), month(order_ts), list_sort(list(net_revenue)) FROM result GROUP BY ALL"
     groups = {row[:3]: row[3] for row in defined_rows(folder, "order_totals", select)}
     for row in analytics.approx_order_value_quantiles(spark, folder).collect():
         values = groups.pop(row[:3])
@@ -74,7 +76,9 @@ def assert_finds_best_sellers(result, units):
 
 
 def test_best_sellers(spark, folder):
-    units = dict(defined_rows(folder, "product_month_totals", "SELECT product_id, sum(items_sold) FROM result GROUP BY ALL"))
+    units = dict(
+        defined_rows(folder, "product_month_totals", "SELECT product_id, sum(items_sold) FROM result GROUP BY ALL")
+    )
     assert_finds_best_sellers(analytics.approx_best_sellers(spark, folder), units)
 
 
@@ -92,7 +96,8 @@ def test_column_profile(spark, folder):
     with connect(folder) as connection:
         for table in (BRONZE_ORDERS, BRONZE_LINES):
             for name in set(table.columns) - {"row_seq", "ingestion_date"}:
-                select = f"SELECT ingestion_date, count(*), count({name}), count(DISTINCT {name}) FROM {table.name} GROUP BY ALL"
+                counts = f"count(*), count({name}), count(DISTINCT {name})"
+                select = f"SELECT ingestion_date, {counts} FROM {table.name} GROUP BY ALL"
                 for day, rows, filled, distinct in connection.execute(select).fetchall():
                     expected[table.name, day, name] = rows, rows - filled, close_to(distinct)
     assert {row[:3]: row[3:] for row in quality.approx_column_profile(spark, folder).collect()} == expected

@@ -9,7 +9,7 @@ from tests.builders import data_files, line, order, rows_of, snapshot
 from tests.definitions import assert_matches_definition
 from tillhouse.operators.cleaning import ready_to_join
 from tillhouse.plans import history
-from tillhouse.queries import setup
+from tillhouse.queries import inputs
 
 FIRST, SECOND, THIRD = date(2025, 2, 1), date(2025, 2, 2), date(2025, 2, 3)
 
@@ -28,7 +28,10 @@ def test_totals_store_only_changes_and_resume_at_the_first_missing_snapshot(spar
         update()
     stored = history.product_totals_table(spark, str(tmp_path))
     assert history.applied_dates(stored) == [FIRST, SECOND]
-    assert rows_of(spark.read.parquet(stored.latest().folder), "product_id", "is_deleted") == [("GOES", True), ("GROWS", False)]
+    assert rows_of(spark.read.parquet(stored.latest().folder), "product_id", "is_deleted") == [
+        ("GOES", True),
+        ("GROWS", False),
+    ]
 
     baskets[THIRD] = {"SAME": 1, "GROWS": 2, "GOES": 1}
     for _ in range(2):
@@ -37,8 +40,8 @@ def test_totals_store_only_changes_and_resume_at_the_first_missing_snapshot(spar
 
 
 def test_later_snapshots_never_change_customer_keys(spark, small, tmp_path, many_partitions):
-    days = setup.order_dates(spark, small)
-    load = partial(history.load_customers, spark, str(tmp_path), orders_of=partial(setup.orders, spark, small))
+    days = inputs.order_dates(spark, small)
+    load = partial(history.load_customers, spark, str(tmp_path), orders_of=partial(inputs.orders, spark, small))
     early = rows_of(load(days[:1]), "customer_id", "customer_key")
     assert_matches_definition(load(days), small, "load_dim_customer")
     written = data_files(str(tmp_path))

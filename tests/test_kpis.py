@@ -20,7 +20,10 @@ SALES = {"region": "string", "year": "int", "month": "int", "net_revenue": CENTS
 @pytest.mark.parametrize("places", [2, 4])
 def test_ratios_are_rounded_once_and_half_away_from_zero(spark, places):
     rng = random.Random(places)
-    pairs = [(D(rng.randint(-(10**19), 10**19)) / 10**4, D(rng.randint(-999, 999)) / 10 ** rng.randint(0, 4)) for _ in range(300)]
+    pairs = [
+        (D(rng.randint(-(10**19), 10**19)) / 10**4, D(rng.randint(-999, 999)) / 10 ** rng.randint(0, 4))
+        for _ in range(300)
+    ]
     pairs += [(D(top), D(bottom)) for top in ("1", "-1", "0", "0.9999") for bottom in ("200", "-20000", "0")]
     pairs += [(D("4999999.9999"), D(10**9)), (D("49999.9999"), D(10**9))]
 
@@ -36,11 +39,18 @@ def test_ratios_are_rounded_once_and_half_away_from_zero(spark, places):
 
 def test_growth_after_a_month_without_revenue_is_null(spark):
     sales = frame(spark, SALES, [("N", 2025, 1, D(5), 1), ("N", 2024, 12, D(0), 1), ("N", 2025, 2, D(0), 1)])
-    assert [(row.month, row.mom_growth_rate) for row in kpis.mom_growth(sales).collect()] == [(12, None), (1, None), (2, -1)]
+    assert [(row.month, row.mom_growth_rate) for row in kpis.mom_growth(sales).collect()] == [
+        (12, None),
+        (1, None),
+        (2, -1),
+    ]
 
 
 def test_the_earliest_of_equal_months_make_the_top_five(spark):
-    months = [("N", 2025, month, D(5), 1) for month in range(6, 0, -1)] + [("N", 2025, 9, D(6), 1), ("A", 2025, 1, D(1), 1)]
+    months = [("N", 2025, month, D(5), 1) for month in range(6, 0, -1)] + [
+        ("N", 2025, 9, D(6), 1),
+        ("A", 2025, 1, D(1), 1),
+    ]
     best = kpis.top_months_per_region(frame(spark, SALES, months)).collect()
     assert [(row.region, row.month) for row in best] == [("A", 1), ("N", 9), ("N", 1), ("N", 2), ("N", 3), ("N", 4)]
 

@@ -33,7 +33,11 @@ def measures(units):
 def marts(spark, sales, products) -> Marts:
     """Marts of 2025 from (region, month, units) and (product, month) entries."""
     return Marts(
-        frame(spark, SALES_MART.types, [(DAY, region, 2025, month, units, D(10), D(9), 1, 9.0) for region, month, units in sales]),
+        frame(
+            spark,
+            SALES_MART.types,
+            [(DAY, region, 2025, month, units, D(10), D(9), 1, 9.0) for region, month, units in sales],
+        ),
         frame(spark, PRODUCT_MART.types, [(DAY, product, 2025, month, 1, D(9), 1) for product, month in products]),
     )
 
@@ -141,7 +145,9 @@ def test_batches_apply_whole_or_not_at_all(spark, lake, standing):
     for _ in range(2):
         apply_fact_batches(lake, standing, DAY, frame(spark, FACT_BATCHES.types, rows))
         assert rows_of(standing.read(FACT_SALES), "time_id", "items_sold") == [(2, 1), (4, 1), (7, 20)]
-        assert rows_of(lake.read(REFUSED_BATCHES, DAY), "batch_id", "reasons") == [(3, "null_measure_rows,unknown_time_rows")] * 2
+        assert rows_of(lake.read(REFUSED_BATCHES, DAY), "batch_id", "reasons") == [
+            (3, "null_measure_rows,unknown_time_rows")
+        ] * 2
 
 
 def test_clustering_orders_rows_and_keeps_each_month_in_one_file(spark, small, many_partitions):

@@ -15,7 +15,7 @@ from tests.builders import DAY, line, order, rows_of, snapshot
 from tests.definitions import assert_same_rows, defined_rows
 from tillhouse.models import anomalies, demand, loss_risk, recommendations
 from tillhouse.models.segments import MEASURES, SegmentModel, fit_segments
-from tillhouse.queries import models, setup
+from tillhouse.queries import inputs, models
 
 
 @pytest.mark.parametrize("tables", ["small", "medium"])
@@ -66,14 +66,16 @@ def test_held_out_statuses_do_not_affect_the_risk(spark, small):
         features = loss_risk.order_features(sales, models.LAST_HALF_YEAR)
         return loss_risk.fit_loss_risk(features).predict(features).select("order_id", "risk").collect()
 
-    sales = setup.sales(spark, small, DAY)
+    sales = inputs.sales(spark, small, DAY)
     returned = F.expr("if(order_ts >= '2025-07-01' AND order_status = 'Completed', 'Returned', order_status)")
     assert_same_rows(risks(sales._replace(orders=sales.orders.withColumn("order_status", returned))), risks(sales))
 
 
 @pytest.mark.parametrize(("training", "risk"), [([], 0.5), ([order("A"), order("B")], 0.0)])
 def test_risk_without_both_outcomes_to_learn_from(spark, training, risk):
-    features = loss_risk.order_features(snapshot(spark, [*training, order("Z", "2025-08-01")], []), models.LAST_HALF_YEAR)
+    features = loss_risk.order_features(
+        snapshot(spark, [*training, order("Z", "2025-08-01")], []), models.LAST_HALF_YEAR
+    )
     assert rows_of(loss_risk.fit_loss_risk(features).predict(features.where("NOT is_training"))) == [("Z", False, risk)]
 
 
@@ -89,7 +91,7 @@ def test_the_forecast_beats_repeating_the_last_month(spark, large):
 
 
 def test_held_out_orders_do_not_affect_the_forecast(spark, small):
-    sales = setup.sales(spark, small, DAY)
+    sales = inputs.sales(spark, small, DAY)
     past = sales._replace(orders=sales.orders.where("order_ts < '2025-10-01'"))
     whole, cut = (demand.forecast_demand(each, models.LAST_QUARTER).drop("actual_units") for each in (sales, past))
     assert rows_of(whole) == rows_of(cut)
@@ -138,10 +140,17 @@ def test_a_customer_gets_fewer_recommendations_only_when_products_run_out(spark)
 
 def test_planted_anomalies_come_first_with_the_right_signal(spark):
     orders = [order(f"A{number}", f"2025-0{1 + number % 3}-10 {10 + number % 7}:00:00") for number in range(600)]
-    lines = [line(f"A{number}", f"P{number % 5}", 1 + number % 4, f"{10 * 3 ** (number % 5)}.00") for number in range(600)]
+    lines = [
+        line(f"A{number}", f"P{number % 5}", 1 + number % 4, f"{10 * 3 ** (number % 5)}.00") for number in range(600)
+    ]
     orders += [order("quantity"), order("price"), order("discount")]
     orders += [order("hour", "2025-01-10 03:00:00"), order("date", "1999-01-10 12:00:00")]
-    lines += [line("quantity", "P0", 40), line("price", "P0", price="100.00"), line("hour", "P0", 3), line("date", "P0", 3)]
+    lines += [
+        line("quantity", "P0", 40),
+        line("price", "P0", price="100.00"),
+        line("hour", "P0", 3),
+        line("date", "P0", 3),
+    ]
     lines += [line("discount", "P0", 2), line("discount", "P0", 2, discount="0.30")]
 
     ranked = anomalies.anomaly_scores(snapshot(spark, orders, lines)).orderBy("review_rank").collect()

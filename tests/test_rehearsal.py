@@ -16,7 +16,7 @@ from tillhouse.operators.defects import Defects, LineDefects, OrderDefects
 from tillhouse.operators.sampling import in_exact_sample
 from tillhouse.operators.synthetic import draw_lines, draw_orders, sequential_order_ids
 from tillhouse.plans.bronze import synthetic_snapshot
-from tillhouse.queries import analytics, rehearsal, setup
+from tillhouse.queries import analytics, inputs, rehearsal
 
 
 def assert_plausible(count: int, trials: int, chance: float) -> None:
@@ -30,7 +30,7 @@ def test_an_exact_sample_is_the_lowest_tickets(spark, size):
 
 
 def test_order_defects_meet_their_shares_and_change_nothing_else(spark, medium):
-    raw = {row.row_seq: row.asDict() for row in setup.raw_orders(spark, medium, DAY).drop("ingestion_date").collect()}
+    raw = {row.row_seq: row.asDict() for row in inputs.raw_orders(spark, medium, DAY).drop("ingestion_date").collect()}
     rows = rehearsal.inject_order_defects(spark, medium).collect()
     originals = {row.row_seq: row for row in rows if not row.is_copy}
     copies = [row for row in rows if row.is_copy]
@@ -43,7 +43,9 @@ def test_order_defects_meet_their_shares_and_change_nothing_else(spark, medium):
         assert len(chosen) == round(D(share) * len(raw))
         assert_plausible(sum(row_seq < middle for row_seq in chosen), len(chosen), 0.5)
     for row in rows:
-        emptied = {name: None for name, flag in (("payment_method", row.payment_nulled), ("region", row.region_nulled)) if flag}
+        emptied = {
+            name: None for name, flag in (("payment_method", row.payment_nulled), ("region", row.region_nulled)) if flag
+        }
         assert (raw[row.row_seq] | emptied).items() <= row.asDict().items()
 
 
@@ -54,7 +56,7 @@ def test_half_a_defect_rounds_to_even(spark, count, copies):
 
 
 def test_line_defects_meet_their_chances_and_keep_the_source(spark, medium):
-    raw = setup.raw_lines(spark, medium, DAY).drop("ingestion_date").collect()
+    raw = inputs.raw_lines(spark, medium, DAY).drop("ingestion_date").collect()
     rows = rehearsal.inject_line_defects(spark, medium).collect()
     kept, orphans = ([row for row in rows if row.is_orphan == flag] for flag in (False, True))
     assert_same_rows([row[:6] for row in kept], raw)
@@ -67,7 +69,9 @@ def test_line_defects_meet_their_chances_and_keep_the_source(spark, medium):
     for row in kept:
         assert row.order_id == row.source_order_id
         assert row.quantity_planted or row.quantity == row.source_quantity
-        assert D("0.51") <= row.discount_pct <= D("0.80") if row.discount_planted else row.discount_pct == row.source_discount
+        assert D(
+            "0.51"
+        ) <= row.discount_pct <= D("0.80") if row.discount_planted else row.discount_pct == row.source_discount
 
     assert [row.order_id for row in orphans] == ["ORD-99999999"] * (len(raw) * 3 // 1000)
     assert Counter(row[:6] + row[7:-1] for row in orphans) <= Counter(row[:6] + row[7:-1] for row in kept)
@@ -80,12 +84,15 @@ def test_identical_lines_draw_separately(spark):
 
 
 def test_a_single_line_gets_an_orphan(spark):
-    assert rows_of(LineDefects(snapshot(spark, [], [line("A")]).lines).plant_all(), "order_id") == [("A",), ("ORD-99999999",)]
+    assert rows_of(LineDefects(snapshot(spark, [], [line("A")]).lines).plant_all(), "order_id") == [
+        ("A",),
+        ("ORD-99999999",),
+    ]
 
 
 @pytest.mark.parametrize(("defects", "table"), [(OrderDefects, "orders"), (LineDefects, "lines")])
 def test_defects_follow_the_seed_and_not_the_partitioning(spark, small, defects, table):
-    rows = getattr(setup.raw(spark, small, DAY), table)
+    rows = getattr(inputs.raw(spark, small, DAY), table)
     planted = rows_of(defects(rows).plant_all())
     assert rows_of(defects(rows.repartition(7)).plant_all()) == planted
     assert rows_of(defects(rows, Defects(seed=1)).plant_all()) != planted

@@ -15,7 +15,7 @@ from tillhouse.operators.marts import product_mart, sales_mart
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.operators.repeating import repeat_rows
 from tillhouse.operators.synthetic import draw_lines, draw_orders, sequential_order_ids
-from tillhouse.queries import setup
+from tillhouse.queries import inputs
 from tillhouse.queries.catalog import all_queries
 from tillhouse.schemas import Snapshot
 from tillhouse.sources.scratch import stage
@@ -28,7 +28,7 @@ def final_plan(result: DataFrame) -> str:
 
 def test_the_sales_mart_prunes_its_scans_and_shuffles_each_table_once(spark, small, many_partitions):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(sales_mart(setup.sales(spark, small, DAY)))
+        plan = final_plan(sales_mart(inputs.sales(spark, small, DAY)))
     assert plan.count(f"EqualTo(ingestion_date,{DAY})") == 2
     assert "GreaterThan(quantity,0)" in plan and "IsNotNull(customer_id)" in plan
     assert "payment_method" not in plan and "product_id" not in plan
@@ -36,31 +36,44 @@ def test_the_sales_mart_prunes_its_scans_and_shuffles_each_table_once(spark, sma
 
 
 def test_copies_and_rankings_are_cut_before_the_shuffle(spark, small, many_partitions):
-    limits = [step for step in final_plan(product_mart(setup.sales(spark, small, DAY))).splitlines() if step.endswith("Partial")]
+    limits = [
+        step
+        for step in final_plan(product_mart(inputs.sales(spark, small, DAY))).splitlines()
+        if step.endswith("Partial")
+    ]
     assert ["dense_rank" in step for step in limits] == [True, False]
     assert all("WindowGroupLimit" in step for step in limits)
 
 
-def test_an_order_with_a_third_of_all_lines_is_split_between_tasks(spark, many_partitions):
+@pytest.mark.parametrize(("hash_limit", "join"), [("0", "SortMergeJoin"), ("64m", "ShuffledHashJoin")])
+def test_an_order_with_a_third_of_all_lines_is_split_between_tasks(spark, many_partitions, hash_limit, join):
     keys = sequential_order_ids(spark, 30_000, DAY)
     lines = draw_lines(keys).withColumn("order_id", F.expr("if(line_id IN (1, 6), 'ORD-00000001', order_id)"))
     sales = ready_to_join(Snapshot(stage(draw_orders(keys)), stage(lines)))
     thresholds = {
         "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": hash_limit,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with settings(spark, thresholds):
-        assert "SortMergeJoin(skew=true)" in final_plan(product_mart(sales))
+        assert f"{join}(skew=true)" in final_plan(product_mart(sales))
 
 
 @pytest.mark.parametrize("group_by", [[], ["owner"]])
 def test_sliced_running_totals_equal_a_plain_window(spark, many_partitions, group_by):
     rng = random.Random(5)
-    values = [(rng.choice(["hot", "hot", f"o{rng.randrange(40)}"]), place, rng.choice([None, -3, 1, 50])) for place in range(900)]
+    values = [
+        (rng.choice(["hot", "hot", f"o{rng.randrange(40)}"]), place, rng.choice([None, -3, 1, 50]))
+        for place in range(900)
+    ]
     rows = frame(spark, {"owner": "string", "place": "int", "amount": "int"}, values)
     earlier = Window.partitionBy(*group_by).orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
-    expected = rows.select("*", F.coalesce(F.sum("amount").over(earlier), F.lit(0)).alias("sum"), F.max("amount").over(earlier).alias("max"))
+    expected = rows.select(
+        "*",
+        F.coalesce(F.sum("amount").over(earlier), F.lit(0)).alias("sum"),
+        F.max("amount").over(earlier).alias("max"),
+    )
     sliced = with_preceding(rows, [F.desc("place")], group_by, sums={"sum": "amount"}, maxima={"max": "amount"})
     assert rows_of(sliced) == rows_of(expected)
     tasks = sliced.withColumn("task", F.spark_partition_id()).collect()
@@ -77,7 +90,8 @@ def test_a_large_count_is_expanded_by_several_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["customer_order_sequence", "customer_rfm", "price_outliers", "product_abc_classes", "product_rank_movement"]
+    "name",
+    ["customer_order_sequence", "customer_rfm", "price_outliers", "product_abc_classes", "product_rank_movement"],
 )
 def test_results_do_not_depend_on_where_slices_are_cut(spark, awkward, many_partitions, name):
     assert_matches_definition(all_queries()[name](spark, awkward), awkward, name)

@@ -12,8 +12,10 @@ from tests.builders import DAY, data_files, frame, line, order, rows_of, setting
 from tillhouse.concurrency import map_concurrently
 from tillhouse.plans.gold import backfill
 from tillhouse.schemas import PRODUCT_MART, SALES_MART, SILVER_LINES, SILVER_ORDERS, Table
+from tillhouse.session import fit_shuffles
+from tillhouse.sources.files import Files
 from tillhouse.sources.lake import MissingSnapshot
-from tillhouse.sources.scratch import scratch_folder, shared_folder
+from tillhouse.sources.scratch import scratch_folder, shared_folder, temporary_stage
 from tillhouse.sources.versioned import VersionedTable
 
 EARLIER = date(2025, 1, 12)
@@ -38,12 +40,16 @@ def test_an_unfinished_snapshot_cannot_be_read(lake):
 def test_backfilling_one_date_replaces_it_even_with_no_rows(spark, lake):
     raw = snapshot(spark, [order("A", day=EARLIER), order("A")], [line("A", day=EARLIER), line("A", quantity=2)])
     assert backfill(lake, raw) == [EARLIER, DAY]
-    assert rows_of(lake.read_dates(SALES_MART, [EARLIER, DAY]), "ingestion_date", "items_sold") == [(EARLIER, 1), (DAY, 2)]
+    assert rows_of(
+        lake.read_dates(SALES_MART, [EARLIER, DAY]), "ingestion_date", "items_sold"
+    ) == [(EARLIER, 1), (DAY, 2)]
     assert all(str(DAY) in path for path in lake.read(SALES_MART, DAY).inputFiles())
     untouched = {path: time for path, time in data_files(lake.root).items() if str(EARLIER) in str(path)}
 
     backfill(lake, raw._replace(lines=raw.lines.where("quantity = 1")), [DAY])
-    assert [lake.read(table, DAY).count() for table in (SILVER_ORDERS, SILVER_LINES, SALES_MART, PRODUCT_MART)] == [1, 0, 0, 0]
+    assert [
+        lake.read(table, DAY).count() for table in (SILVER_ORDERS, SILVER_LINES, SALES_MART, PRODUCT_MART)
+    ] == [1, 0, 0, 0]
     assert untouched.items() <= data_files(lake.root).items()
 
 
@@ -58,7 +64,12 @@ class TestVersionedTable:
     def test_compaction_keeps_the_content_and_every_earlier_state(self, spark, counts):
         for step in range(5):
             counts.merge(frame(spark, COUNTS.types, [("a", 10**step)]), step)
-        assert [rows_of(counts.read(before)) for before in (0, 3, 4, None)] == [[], [("a", 111)], [("a", 1111)], [("a", 11111)]]
+        assert [rows_of(counts.read(before)) for before in (0, 3, 4, None)] == [
+            [],
+            [("a", 111)],
+            [("a", 1111)],
+            [("a", 11111)],
+        ]
         live = {Path(path).parent.name for path in counts.read().inputFiles()}
         assert len(live) == 2
         assert counts.steps() == [0, 1, 2, 3, 4]
@@ -85,6 +96,24 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark, tmp_path):
             assert Path(scratch_folder(spark)).parent == tmp_path
 
 
+def test_a_temporary_stage_removes_its_own_files_and_no_others(spark, tmp_path):
+    with temporary_stage(spark) as store:
+        staged = Path(store(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert staged.exists()
+    assert not staged.exists()
+    Files(spark, str(tmp_path)).release_session_folder(str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_shuffles_grow_with_the_input_unless_their_number_is_set(spark):
+    session = spark.newSession()
+    fit_shuffles(session, 2**40)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    session.conf.unset("spark.sql.shuffle.partitions")
+    fit_shuffles(session, 2**40)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8192"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -82,7 +82,9 @@ def test_a_product_returns_to_the_leaderboard_when_two_above_it_tie(spark, tmp_p
 
     def leaders_after(part, lines):
         write_file(tmp_path / "bronze_order_items.parquet" / f"{part}.parquet", BRONZE_LINES, lines)
-        return {row.product_id for row in job.catch_up(TableFolder(spark, str(tmp_path)).stream(BRONZE_LINES)).collect()}
+        return {
+            row.product_id for row in job.catch_up(TableFolder(spark, str(tmp_path)).stream(BRONZE_LINES)).collect()
+        }
 
     assert "P1" not in leaders_after(0, [line("A", f"P{units}", units) for units in range(1, 12)])
     assert "P1" in leaders_after(1, [line("A", "P10")])

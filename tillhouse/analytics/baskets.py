@@ -13,13 +13,19 @@ from tillhouse.functions.money import or_zero
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import Snapshot
+from tillhouse.operators.marts import known_products
+from tillhouse.schemas import ORDER_KEY, Snapshot
 from tillhouse.sources.scratch import checkpoint, stage
 
 
+def once_per_basket(sales: Snapshot) -> Snapshot:
+    """Reduce the lines to each order's distinct products."""
+    return sales._replace(lines=known_products(sales).lines.select(*ORDER_KEY, "product_id").distinct())
+
+
 def basket_items(sales: Snapshot) -> DataFrame:
-    """One stored row per basket and product."""
-    return stage(product_lines(sales).select("order_id", "product_id").distinct())
+    """One stored row per basket and product. Joining last leaves each basket's rows side by side."""
+    return stage(product_lines(once_per_basket(sales)).select("order_id", "product_id"))
 
 
 def count_baskets(items: DataFrame) -> int:
@@ -49,9 +55,8 @@ def frequent_product_sets(
     items = basket_items(sales)
     baskets = count_baskets(items)
     sets = frequent_sets(items, max(min_baskets, math.ceil(min_support * baskets)), max_size)
-    return sets.select(
-        "products", F.size("products").alias("set_size"), "baskets", F.try_divide("baskets", F.lit(baskets)).alias("support")
-    )
+    support = F.try_divide("baskets", F.lit(baskets))
+    return sets.select("products", F.size("products").alias("set_size"), "baskets", support.alias("support"))
 
 
 def product_families(sales: Snapshot, min_baskets: int = 3, min_overlap: Decimal = Decimal("0.1")) -> DataFrame:
@@ -69,7 +74,8 @@ def product_families(sales: Snapshot, min_baskets: int = 3, min_overlap: Decimal
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
     link_counts = links.selectExpr("explode(array(product_a, product_b)) AS product_id").groupBy("product_id").count()
     linked = lookup(members, sizes, ["family_id"]).join(link_counts, "product_id")
-    return items.select("product_id").distinct().join(linked, "product_id", "left").select(
+    products = items.select("product_id").distinct()
+    return products.join(linked, "product_id", "left").select(
         "product_id",
         F.coalesce("family_id", "product_id").alias("family_id"),
         F.coalesce("family_size", F.lit(1)).alias("family_size"),

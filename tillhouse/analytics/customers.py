@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
+from tillhouse.functions.money import summed
 from tillhouse.functions.months import month_number, order_date, year_and_month
 from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tillhouse.operators.marts import order_totals, with_calendar
@@ -25,10 +25,11 @@ CUSTOMER_SKETCHES = Table(
 
 def customer_activity(sales: Snapshot, as_of: date) -> DataFrame:
     """Days since each customer's latest order (negative if it is after `as_of`), orders and net."""
-    return order_totals(sales).groupBy("customer_id").agg(
+    orders = order_totals(sales)
+    return orders.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max(order_date())).alias("recency_days"),
         F.count("*").alias("orders_count"),
-        total("net_revenue", NET).alias("net_revenue"),
+        *summed("net_revenue"),
     )
 
 
@@ -39,7 +40,11 @@ def rfm_scores(activity: DataFrame, grades: int = 5) -> DataFrame:
     values are ranked and customers are never sorted or joined.
     """
     customers = checkpoint(activity)
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("orders_count"), "monetary_score": F.col("net_revenue")}
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("orders_count"),
+        "monetary_score": F.col("net_revenue"),
+    }
     values = (
         customers.select(*(merit.cast("decimal(24,4)").alias(name) for name, merit in merits.items()))
         .unpivot([], None, "name", "merit")
@@ -62,27 +67,36 @@ def rfm_scores(activity: DataFrame, grades: int = 5) -> DataFrame:
 
 def cohort_retention(sales: Snapshot) -> DataFrame:
     """How many of each month's new customers order in each later month, and what they spend."""
-    active_months = (
+    cohort_months = (
         order_totals(sales)
         .groupBy("customer_id", F.trunc(order_date(), "month").alias("active_month"))
-        .agg(total("net_revenue", NET).alias("net_revenue"))
+        .agg(*summed("net_revenue"))
         .withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", F.months_between("active_month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), *summed("net_revenue"))
     )
     # Every member is active in the cohort's first month, so no later month has more.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
-    return (
-        active_months.groupBy("cohort_month", F.months_between("active_month", "cohort_month").cast("int").alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), total("net_revenue", NET).alias("net_revenue"))
-        .withColumn("cohort_size", cohort_size)
-        .selectExpr("cohort_month", "months_since", "active_customers", "cohort_size", "active_customers / cohort_size AS retention", "net_revenue")
+    return cohort_months.select(
+        "cohort_month",
+        "months_since",
+        "active_customers",
+        cohort_size.alias("cohort_size"),
+        (F.col("active_customers") / cohort_size).alias("retention"),
+        "net_revenue",
     )
 
 
 def order_sequence(sales: Snapshot) -> DataFrame:
     """Number each customer's orders, with the days since the one before and the net to date."""
-    orders = order_totals(sales).select("order_id", "customer_id", "order_ts", "net_revenue")
-    sums = {"orders_before": F.lit(1), "net_before": "net_revenue"}
-    return with_preceding(orders, ["order_ts", "order_id"], ["customer_id"], sums, {"previous_date": order_date()}).select(
+    orders = with_preceding(
+        order_totals(sales).select("order_id", "customer_id", "order_ts", "net_revenue"),
+        order_by=["order_ts", "order_id"],
+        group_by=["customer_id"],
+        sums={"orders_before": F.lit(1), "net_before": "net_revenue"},
+        maxima={"previous_date": order_date()},
+    )
+    return orders.select(
         "order_id",
         "customer_id",
         "order_ts",
@@ -95,7 +109,11 @@ def order_sequence(sales: Snapshot) -> DataFrame:
 
 def customer_sketches(orders: DataFrame) -> DataFrame:
     """A mergeable summary of each region-month's customers."""
-    return with_calendar(orders).groupBy(*REGION_MONTH).agg(F.count("*").alias("orders_count"), distinct_sketch("customer_id").alias("sketch"))
+    return (
+        with_calendar(orders)
+        .groupBy(*REGION_MONTH)
+        .agg(F.count("*").alias("orders_count"), distinct_sketch("customer_id").alias("sketch"))
+    )
 
 
 def active_customers(sketches: DataFrame, months: int = 12) -> DataFrame:
@@ -109,7 +127,12 @@ def active_customers(sketches: DataFrame, months: int = 12) -> DataFrame:
             F.hll_union_agg(F.when(is_own, F.col("sketch"))).alias("own"),
             F.hll_union_agg("sketch").alias("period"),
         )
+        .where("orders_count IS NOT NULL")
     )
-    return periods.where("orders_count IS NOT NULL").withColumns(year_and_month("month_no")).select(
-        "region", *MONTH, "orders_count", distinct_estimate("own").alias("customers"), distinct_estimate("period").alias(f"customers_{months}m")
+    return periods.withColumns(year_and_month("month_no")).select(
+        "region",
+        *MONTH,
+        "orders_count",
+        distinct_estimate("own").alias("customers"),
+        distinct_estimate("period").alias(f"customers_{months}m"),
     )

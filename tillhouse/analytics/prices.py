@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import product_lines
 from tillhouse.functions.literals import number_for
-from tillhouse.functions.money import total
+from tillhouse.functions.money import summed
 from tillhouse.functions.months import month_number, year_and_month
 from tillhouse.operators.cleaning import remove_orphans
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_preceding
-from tillhouse.schemas import GROSS, MONTH, Snapshot
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.schemas import MONTH, Snapshot
+from tillhouse.sources.scratch import checkpoint, stage
 
 
 def median_prices(sales: Snapshot) -> DataFrame:
@@ -25,7 +25,7 @@ def median_prices(sales: Snapshot) -> DataFrame:
     the lines, or even all the prices, of a best seller.
     """
     prices = checkpoint(product_lines(sales).groupBy("product_id", "unit_price").agg(F.count("*").alias("lines")))
-    products = prices.groupBy("product_id").agg(F.sum("lines").alias("product_lines"))
+    products = stage(prices.groupBy("product_id").agg(F.sum("lines").alias("product_lines")))
     placed = with_preceding(prices, ["unit_price"], ["product_id"], sums={"cheaper": "lines"})
     return (
         lookup(placed, products, ["product_id"])
@@ -38,7 +38,8 @@ def median_prices(sales: Snapshot) -> DataFrame:
 def price_outliers(sales: Snapshot, factor: int = 3) -> DataFrame:
     """Clean lines priced more than `factor` times above or below their product's median."""
     price, median = F.col("unit_price"), F.col("median_price")
-    far_off = lookup(sales.lines, median_prices(sales), ["product_id"]).where((price > median * factor) | (price * factor < median))
+    compared = lookup(sales.lines, stage(median_prices(sales)), ["product_id"])
+    far_off = compared.where((price > median * factor) | (price * factor < median))
     return remove_orphans(far_off, sales.orders).select(
         "order_id", "line_id", "product_id", "quantity", "unit_price", "median_price", "product_lines"
     )
@@ -52,8 +53,10 @@ def price_index(product_months: DataFrame, iterations: int = 10) -> DataFrame:
     nothing larger than one sum per month and task.
     """
     month = F.struct(month_number().alias("month_no"), "items_sold", "gross_revenue")
-    products = checkpoint(product_months.groupBy("product_id").agg(F.collect_list(month).alias("months"), total("items_sold").alias("units")))
-    months = products.select(F.inline("months")).groupBy("month_no").agg(total("gross_revenue", GROSS).alias("gross_revenue"))
+    products = checkpoint(
+        product_months.groupBy("product_id").agg(F.collect_list(month).alias("months"), *summed("items_sold"))
+    )
+    months = products.select(F.inline("months")).groupBy("month_no").agg(*summed("gross_revenue"))
 
     gross = {row.month_no: float(row.gross_revenue) for row in months.collect()}
     index = dict.fromkeys(gross, 1.0)
@@ -74,8 +77,12 @@ def price_index(product_months: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def _base_price(index: dict[int, float]) -> Column:
-    deflated = F.aggregate("months", F.lit(0.0), lambda so_far, month: so_far + month.gross_revenue / number_for(month.month_no, index))
-    return deflated / F.col("units")
+    """A product's gross over all its months, with each month's price level taken out, per unit."""
+
+    def add_deflated(so_far: Column, month: Column) -> Column:
+        return so_far + month.gross_revenue / number_for(month.month_no, index)
+
+    return F.aggregate("months", F.lit(0.0), add_deflated) / F.col("items_sold")
 
 
 def discount_response(sales: Snapshot) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import rules
 from tillhouse.functions.conditions import fails, first_that_holds
-from tillhouse.functions.money import line_totals
+from tillhouse.functions.money import line_net, line_totals, total
 from tillhouse.functions.months import month_number, order_date
 from tillhouse.functions.sketches import lane
 from tillhouse.operators.cleaning import remove_orphans
@@ -33,8 +33,13 @@ def rolling_sales(sales: Snapshot) -> DataFrame:
     def trailing(column: str, days: int) -> Column:
         return F.sum(column).over(Window.partitionBy("product_id").orderBy("day_no").rangeBetween(1 - days, 0))
 
-    daily = lines_with_orders(known_products(sales), "order_ts").groupBy("product_id", order_date().alias("order_date"))
-    return daily.agg(*line_totals()).withColumn("day_no", F.unix_date("order_date")).select(
+    daily = (
+        lines_with_orders(known_products(sales), "order_ts")
+        .groupBy("product_id", order_date().alias("order_date"))
+        .agg(*line_totals())
+        .withColumn("day_no", F.unix_date("order_date"))
+    )
+    return daily.select(
         "product_id",
         "order_date",
         "items_sold",
@@ -62,7 +67,7 @@ def rank_movement(product_months: DataFrame, top: int = rules.TOP_PRODUCT_RANKS)
 
 def abc_classes(sales: Snapshot, a_share: Decimal = Decimal("0.80"), b_share: Decimal = Decimal("0.95")) -> DataFrame:
     """Class products by the share of all net revenue that better-selling products already cover."""
-    totals = checkpoint(product_lines(sales).groupBy("product_id").agg(*line_totals()).select("product_id", "net_revenue"))
+    totals = checkpoint(product_lines(sales).groupBy("product_id").agg(total(line_net(), NET).alias("net_revenue")))
     whole = totals.agg(F.sum("net_revenue")).scalar()
     before = F.col("net_before")
     classes = {"A": before < whole * a_share, "B": before < whole * b_share, "C": F.lit(True)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_that_hold
 from tillhouse.functions.draws import Draws
-from tillhouse.functions.money import growth_rate, rounded_ratio, total
+from tillhouse.functions.money import growth_rate, rounded_ratio, summed, total
 from tillhouse.functions.months import month_number, year_and_month
 from tillhouse.operators.cleaning import remove_orphans
 from tillhouse.operators.marts import order_totals, with_calendar
@@ -42,16 +42,16 @@ def sales_cube(sales: Snapshot) -> DataFrame:
     `grouped_by` names the subset, which tells a rolled-up column from a null status. Orders are first
     reduced to one row per customer and cell, so a very active customer is multiplied only once.
     """
-    cells = order_totals(sales).groupBy(*CUBE_DIMENSIONS, "customer_id").agg(
-        F.count("*").alias("orders_count"), total("items_sold").alias("items_sold"), total("net_revenue", NET).alias("net_revenue")
+    cells = (
+        order_totals(sales)
+        .groupBy(*CUBE_DIMENSIONS, "customer_id")
+        .agg(F.count("*").alias("orders_count"), *summed("items_sold", "net_revenue"))
     )
     subset = all_that_hold({name: F.grouping(name) == 0 for name in CUBE_DIMENSIONS})
     cube = cells.cube(*CUBE_DIMENSIONS).agg(
         F.when(subset == "", "total").otherwise(subset).alias("grouped_by"),
-        total("orders_count").alias("orders_count"),
         F.count_distinct("customer_id").alias("customers"),
-        total("items_sold").alias("items_sold"),
-        total("net_revenue", NET).alias("net_revenue"),
+        *summed("orders_count", "items_sold", "net_revenue"),
     )
     return cube.select("grouped_by", *CUBE_DIMENSIONS, "orders_count", "customers", "items_sold", "net_revenue")
 
@@ -77,22 +77,21 @@ def revenue_change_bridge(product_months: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("product_id").orderBy("month_no")
     earlier = {"last_sold": "month_no", "units_before": "items_sold", "net_before": "net_revenue"}
     volume = rounded_ratio(F.expr("(items_sold - units_before) * net_before"), F.col("units_before"), 4)
+    parts = {"net": F.col("net_revenue"), "net_before": F.col("net_before"), "volume": volume}
     groups = (
         product_months.withColumn("month_no", month_number())
         .withColumns({name: F.lag(source).over(by_month) for name, source in earlier.items()})
         .groupBy("month_no", "last_sold")
-        .agg(total("net_revenue", NET).alias("net"), total("net_before", NET).alias("net_before"), total(volume, NET).alias("volume"))
+        .agg(*(total(part, NET).alias(name) for name, part in parts.items()))
     )
 
     calendar = Window.orderBy("month_no")
     previous_month = F.max("month_no").over(calendar.rangeBetween(Window.unboundedPreceding, -1))
+    continuing = (total(F.expr(f"if(continues, {name}, 0)"), NET).alias(f"continuing_{name}") for name in parts)
     months = (
         groups.withColumn("continues", F.col("last_sold") == previous_month)
         .groupBy("month_no")
-        .agg(
-            total("net", NET).alias("net"),
-            *(total(F.expr(f"if(continues, {name}, 0)"), NET).alias(f"continuing_{name}") for name in ("net", "net_before", "volume")),
-        )
+        .agg(total("net", NET).alias("net"), *continuing)
         .withColumn("previous_net", F.lag("net").over(calendar))
         .where("previous_net IS NOT NULL")
     )
@@ -111,13 +110,9 @@ def revenue_change_bridge(product_months: DataFrame) -> DataFrame:
 def order_value_quantiles(sales: Snapshot, accuracy: int = 1000) -> DataFrame:
     """The median, 90th and 99th percentile order value per region-month, within 1/`accuracy` in rank."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return (
-        order_totals(sales)
-        .groupBy("region", *MONTH)
-        .agg(F.count("*").alias("orders_count"), F.percentile_approx("net_revenue", list(quantiles.values()), accuracy).alias("found"))
-        .withColumns({name: F.get("found", place) for place, name in enumerate(quantiles)})
-        .drop("found")
-    )
+    found = F.percentile_approx("net_revenue", list(quantiles.values()), accuracy)
+    named = (F.get(found, place).alias(name) for place, name in enumerate(quantiles))
+    return order_totals(sales).groupBy("region", *MONTH).agg(F.count("*").alias("orders_count"), *named)
 
 
 def audit_sample(sales: Snapshot, share: Decimal = Decimal("0.01"), seed: int = 42) -> DataFrame:
@@ -128,5 +123,10 @@ def audit_sample(sales: Snapshot, share: Decimal = Decimal("0.01"), seed: int =
     orders = with_calendar(sales.orders).select(*ORDER_KEY, "order_ts", "region", *MONTH)
     drawn = stage(stratified_sample(orders, ["region", *MONTH], Draws(seed, ["order_id"]).ticket("audit"), share))
     return order_totals(Snapshot(drawn, remove_orphans(sales.lines, drawn))).selectExpr(
-        "order_id", "region", *MONTH, "net_revenue", "population AS stratum_orders", "population / sample_size AS weight"
+        "order_id",
+        "region",
+        *MONTH,
+        "net_revenue",
+        "population AS stratum_orders",
+        "population / sample_size AS weight",
     )

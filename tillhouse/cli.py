@@ -20,9 +20,10 @@ from tillhouse.plans import bronze, end_to_end, export, gold, history, load, res
 from tillhouse.quality.profiles import snapshot_profile
 from tillhouse.queries.catalog import all_queries
 from tillhouse.schemas import FACT_BATCHES, SILVER_ORDERS
-from tillhouse.session import build_session
+from tillhouse.session import build_session, fit_shuffles
 from tillhouse.sources.database import Database
 from tillhouse.sources.delivery import FEEDS
+from tillhouse.sources.files import Files
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
@@ -31,6 +32,8 @@ from tillhouse.streaming.intake import CsvFileIntake
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
+_CSV_BYTES_PER_ORDER = 250
+
 _OPTIONS = {
     "--root": {"required": True, "help": "the lake's folder"},
     "--date": {"required": True, "type": date.fromisoformat, "help": "the snapshot's ingestion date"},
@@ -213,6 +216,18 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show(args.show, truncate=False)
 
 
+def _input_bytes(spark: SparkSession, args: Arguments) -> int:
+    """Roughly how much raw data the command works on."""
+    if "orders" in args:
+        return args.orders * _CSV_BYTES_PER_ORDER
+    if folder := getattr(args, "tables", None) or getattr(args, "inbox", None):
+        return Files(spark, folder).size(folder)
+    lake = Lake(spark, args.root)
+    if args.command in ("backfill", "history"):
+        return sum(lake.files.size(lake.table_folder(feed.bronze)) for feed in FEEDS)
+    return sum(lake.files.size(lake.folder(feed.bronze, args.date)) for feed in FEEDS) if "date" in args else 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -232,4 +247,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
-    return run(build_session(), args) or 0
+    spark = build_session()
+    fit_shuffles(spark, _input_bytes(spark, args))
+    return run(spark, args) or 0

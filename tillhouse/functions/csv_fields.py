@@ -15,35 +15,37 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN = r'[^,"]*+'
+_WELL_QUOTED_LINE = rf'\A(?:(?:"{_QUOTED}"|{_PLAIN}),)++\z'
+_FIELD_CONTENT = rf'"?+((?<="){_QUOTED}|{_PLAIN})"?,'
 
-# How each type is written. The group is the part that is cast, which lets 2.0 pass as 2.
+# How a value of each type is written.
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
-    "int": r"(-?[0-9]++)(?:\.0++)?",
-    "decimal": r"(-?[0-9]++(?:\.[0-9]++)?)",
-    "date": f"({_DATE})",
-    "timestamp_ntz": f"({_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})",
+    "int": r"-?[0-9]++(?:\.0++)?",
+    "decimal": r"-?[0-9]++(?:\.[0-9]++)?",
+    "date": _DATE,
+    "timestamp_ntz": _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if a quote stands anywhere but around a whole field."""
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
+    """The line's fields without their outer quotes; null if a quote stands anywhere else undoubled."""
+    closed = F.concat(line, F.lit(","))
+    contents = F.regexp_extract_all(closed, F.lit(_FIELD_CONTENT), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(closed.rlike(_WELL_QUOTED_LINE), contents)
 
 
-def field_text(field: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """The field without its quoting, or null if it spells a missing value. Nothing is trimmed."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), inner).otherwise(field)
-    return F.when(~text.isin(*null_tokens), text)
+def null_if_missing(field: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """The field, or null if it spells a missing value. Nothing is trimmed."""
+    return F.when(~F.array_contains(F.lit(list(null_tokens)), field), field)
 
 
-def typed(text: Column, kind: str) -> Column:
-    """The text as a value of the type; null if it is misspelt, impossible or too large."""
+def typed(field: Column, kind: str) -> Column:
+    """The field as a value of the type; null if it is misspelt, impossible or too large."""
     if kind == "string":
-        return text
+        return F.replace(field, F.lit('""'), F.lit('"'))
     spelling = _SPELLINGS[kind.partition("(")[0]]
-    return F.regexp_extract(text, rf"\A{spelling}\z", 1).try_cast(kind)
+    text = F.substring_index(field, ".", 1) if kind == "int" else field
+    return F.when(field.rlike(rf"\A{spelling}\z"), text.try_cast(kind))

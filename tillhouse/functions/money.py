@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import GROSS, NET
 
+_MONEY_TYPES = {"gross_revenue": GROSS, "net_revenue": NET}
+
 
 def line_gross() -> Column:
     return F.col("quantity") * F.col("unit_price")
@@ -26,6 +28,11 @@ def total(value: Column | str, kind: str = "bigint") -> Column:
     return or_zero(F.sum(value)).cast(kind)
 
 
+def summed(*names: str) -> list[Column]:
+    """Aggregates that add columns up under their own names: revenue as money, the rest as counts."""
+    return [total(name, _MONEY_TYPES.get(name, "bigint")).alias(name) for name in names]
+
+
 def line_totals() -> list[Column]:
     """Aggregates over order lines: units, gross and net."""
     return [
@@ -37,11 +44,7 @@ def line_totals() -> list[Column]:
 
 def rolled_up_totals() -> list[Column]:
     """Aggregates that add `line_totals` up to a coarser grain."""
-    return [
-        total("items_sold").alias("items_sold"),
-        total("gross_revenue", GROSS).alias("gross_revenue"),
-        total("net_revenue", NET).alias("net_revenue"),
-    ]
+    return summed("items_sold", "gross_revenue", "net_revenue")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:

@@ -12,7 +12,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.prices import median_prices
 from tillhouse.functions.conditions import first_that_holds
 from tillhouse.functions.literals import number_for
 from tillhouse.operators.joins import lookup
@@ -24,7 +23,7 @@ from tillhouse.sources.scratch import stage
 # Bins are powers of two, steps of a discount, hours or months, so each signal has few of them.
 SIGNALS = {
     "quantity": "floor(log2(largest_quantity + 1))",
-    "price": "floor(price_gap)",
+    "price": "floor(round(price_gap, 6))",
     "discount": "floor(discount_spread * 10)",
     "basket_size": "floor(log2(line_count + 1))",
     "order_value": "floor(log2(net_revenue + 1))",
@@ -38,14 +37,16 @@ _SHOWN = ("order_id", "customer_id", "order_ts", "line_count", "items_sold", "ne
 
 def anomaly_scores(sales: Snapshot) -> DataFrame:
     """Every clean order with its `anomaly_score`, the `main_signal` behind it and its `review_rank`."""
-    compared = sales._replace(lines=lookup(sales.lines, median_prices(sales), ["product_id"], "left"))
+    # Averaging logarithms keeps a few prices that are off by a factor from moving the usual one.
+    usual_prices = stage(sales.lines.groupBy("product_id").agg(F.avg(F.log2("unit_price")).alias("usual_price")))
     orders = order_totals(
-        compared,
+        sales._replace(lines=lookup(sales.lines, usual_prices, ["product_id"], "left")),
         F.max("quantity").alias("largest_quantity"),
-        F.expr("max(abs(log2(double(unit_price) / median_price)))").alias("price_gap"),
+        F.expr("max(abs(log2(unit_price) - usual_price))").alias("price_gap"),
         F.expr("max(discount_pct) - min(discount_pct)").alias("discount_spread"),
     )
-    binned = stage(orders.selectExpr(*_SHOWN, *(f"coalesce(int({rule}), {_NO_VALUE}) AS {name}" for name, rule in SIGNALS.items())))
+    bins = (f"coalesce(int({rule}), {_NO_VALUE}) AS {name}" for name, rule in SIGNALS.items())
+    binned = stage(orders.selectExpr(*_SHOWN, *bins))
     histograms = binned.unpivot([], list(SIGNALS), "signal", "bin").groupBy("signal", "bin").count().collect()
 
     def surprise(signal: str) -> Column:

@@ -69,6 +69,7 @@ def forecast_demand(sales: Snapshot, held_out_from: date, months: int = 3) -> Da
     expected = shop_forecast({row.month_no: row.units for row in shop}, first_month, months)
 
     # Shares count lines, not units, so that one bulk purchase does not pass for lasting demand.
+    # Whole-number weights keep their sums independent of the order of addition.
     last_month = max((row.month_no for row in shop), default=0)
     weights = {row.month_no: round(_SHARE_DECAY ** (last_month - row.month_no) * 10**6) for row in shop}
     all_lines = sum(weights[row.month_no] * row.lines for row in shop)
@@ -80,11 +81,12 @@ def forecast_demand(sales: Snapshot, held_out_from: date, months: int = 3) -> Da
     return (
         products.withColumn("month_no", F.explode(F.lit(list(expected))))
         .join(monthly.where(month >= first_month), ["product_id", "month_no"], "left")
-        .withColumns(year_and_month("month_no"))
-        .select("product_id", *MONTH, or_zero("units").alias("actual_units"), forecast.alias("forecast_units"), "last_month_units")
+        .withColumns({**year_and_month("month_no"), "actual_units": or_zero("units"), "forecast_units": forecast})
+        .select("product_id", *MONTH, "actual_units", "forecast_units", "last_month_units")
     )
 
 
 def forecast_error(forecasts: DataFrame) -> ForecastError:
-    errors = (total(F.expr(f"abs(actual_units - {guess})"), "double") for guess in ("forecast_units", "last_month_units"))
+    guesses = F.col("forecast_units"), F.col("last_month_units")
+    errors = (total(F.abs(F.col("actual_units") - guess), "double") for guess in guesses)
     return ForecastError(*forecasts.agg(*errors).first())

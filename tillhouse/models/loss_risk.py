@@ -85,7 +85,8 @@ def fit_loss_risk(features: DataFrame) -> RiskModel:
     training = features.where("is_training")
     if training.isEmpty():
         return RiskModel()
-    examples = training.select(array_to_vector(F.array(*_FEATURES)).alias("features"), F.expr("double(is_lost) AS label"))
+    vector = array_to_vector(F.array(*_FEATURES))
+    examples = training.select(vector.alias("features"), F.col("is_lost").cast("double").alias("label"))
     fitted = LogisticRegression(regParam=0.001, tol=1e-5).fit(examples)
     return RiskModel(settled(fitted.intercept), dict(zip(_FEATURES, map(settled, fitted.coefficients.toArray()))))
 

@@ -14,11 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import count_baskets
+from tillhouse.analytics.baskets import count_baskets, once_per_basket
 from tillhouse.functions.months import order_date
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import append_rows, flag_matches, lookup
-from tillhouse.operators.marts import known_products, lines_with_orders
+from tillhouse.operators.marts import lines_with_orders
 from tillhouse.operators.ordered import first_rows, number_rows
 from tillhouse.operators.repeating import repeat_rows
 from tillhouse.schemas import SNAPSHOT, Snapshot, Table
@@ -50,8 +50,8 @@ class Hits(NamedTuple):
 
 def purchases(sales: Snapshot, held_out_from: date) -> DataFrame:
     """One stored row per order and product, with its customer and whether it `is_training`."""
-    lines = lines_with_orders(known_products(sales), "customer_id", "order_ts")
-    return stage(lines.select("order_id", *_PURCHASE, (order_date() < held_out_from).alias("is_training")).distinct())
+    lines = lines_with_orders(once_per_basket(sales), "customer_id", "order_ts")
+    return stage(lines.select("order_id", *_PURCHASE, (order_date() < held_out_from).alias("is_training")))
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,8 @@ class Recommender:
         """Each customer's best unbought products, with `slot` counting from 1."""
         sources = lookup(self.bought, self.customers, ["customer_id"]).withColumnRenamed("product_id", "source")
         # A long history speaks louder than a short one, but less than in proportion.
-        pulled = lookup(sources, self.pulls, ["source"]).selectExpr(*_PURCHASE, "popularity", "pull * times / sqrt(purchases) AS pull")
+        pull = F.expr("pull * times / sqrt(purchases)")
+        pulled = lookup(sources, self.pulls, ["source"]).select(*_PURCHASE, "popularity", pull.alias("pull"))
         scored = (
             append_rows(pulled, self.best_sellers, self.bought)
             .groupBy(*_PURCHASE)
@@ -79,20 +80,26 @@ class Recommender:
         return best.select("customer_id", "slot", "product_id")
 
     def hits(self, recommendations: DataFrame, later_purchases: DataFrame) -> Hits:
-        news = lookup(later_purchases, self.customers, ["customer_id"], "left_semi").join(self.bought, _PURCHASE, "left_anti")
+        """Judge stored recommendations, and the best sellers, by what known customers went on to buy."""
+        of_known = lookup(later_purchases, self.customers, ["customer_id"], "left_semi")
+        news = of_known.select(*_PURCHASE).distinct().join(self.bought, _PURCHASE, "left_anti")
         news = flag_matches(news, recommendations, _PURCHASE, "recommended")
         news = flag_matches(news, self.best_sellers, _PURCHASE, "popular")
-        customers = news.groupBy("customer_id").agg(*(F.bool_or(name).alias(name) for name in ("recommended", "popular")))
+        customers = news.groupBy("customer_id").agg(
+            F.bool_or("recommended").alias("recommended"), F.bool_or("popular").alias("popular")
+        )
         return Hits(*customers.selectExpr("count(*)", "count_if(recommended)", "count_if(popular)").first())
 
 
 def fit_recommender(training: DataFrame, slots: int = 5) -> Recommender:
     """Learn from rows of `purchases`."""
     bought = checkpoint(training.groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
-    customers = checkpoint(bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases")))
+    customers = stage(
+        bought.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
+    )
     buyers = bought.groupBy("product_id").agg(F.try_divide(F.count("*"), F.lit(customers.count())).alias("popularity"))
-    chart = checkpoint(number_rows(buyers, [F.desc("popularity"), "product_id"], "place"))
-    pulls = lookup(_pulls(training), chart.drop("place"), ["product_id"])
+    chart = stage(number_rows(buyers, [F.desc("popularity"), "product_id"], "place"))
+    pulls = stage(lookup(_pulls(training), chart.drop("place"), ["product_id"]))
     return Recommender(slots, bought, customers, pulls, checkpoint(_best_unbought(bought, customers, chart, slots)))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.stored import StoredModel, settled
-from tillhouse.operators.repeating import spread
 from tillhouse.sources.scratch import checkpoint
 
 MEASURES = ("recency_days", "orders_count", "net_revenue")
@@ -46,16 +46,18 @@ class SegmentModel(StoredModel):
 
 
 def fit_segments(activity: DataFrame, segments: int = 5, seed: int = 42) -> SegmentModel:
-    """Fit on all rows of `customers.customer_activity`."""
-    # The starting centres are sampled per partition, so a fixed layout makes the fit repeatable.
-    customers = checkpoint(spread(activity, "customer_id").sortWithinPartitions("customer_id"))
+    """Fit on all stored rows of `customers.customer_activity`."""
     moments = (F.array(*(moment(_logarithm(name)) for name in MEASURES)) for moment in (F.avg, F.stddev_pop))
-    means, deviations = ([settled(value or 0) for value in values] for values in customers.agg(*moments).first())
+    customers, *found = activity.agg(F.count("*"), *moments).first()
+    means, deviations = ([settled(value or 0) for value in values] for values in found)
     scaling = SegmentModel(means, deviations, [[0.0] * len(MEASURES)])
     if not any(deviations):
         return scaling
 
-    points = customers.select(array_to_vector(F.array(*scaling.features())).alias("features"))
+    # Starting centres are sampled per partition. A layout that follows from the rows alone makes the
+    # fit repeatable on any cluster.
+    laid_out = activity.repartition(1 + math.isqrt(customers) // 50, "customer_id").sortWithinPartitions("customer_id")
+    points = checkpoint(laid_out.select(array_to_vector(F.array(*scaling.features())).alias("features")))
     fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
     centres = ([settled(value) for value in centre] for centre in fitted.clusterCenters())
     return SegmentModel(means, deviations, sorted(centres, key=lambda centre: centre[::-1]))

@@ -48,7 +48,11 @@ def order_changes(orders: DataFrame, days: Sequence[date]) -> DataFrame:
     """
     is_new = F.isnull("before") & F.isnotnull("previous_date")
     differs = F.col("before") != F.col("state")
-    kinds = {"late": is_new & F.expr("CAST(state.order_ts AS date) < previous_date"), "added": is_new, "changed": differs}
+    kinds = {
+        "late": is_new & F.expr("CAST(state.order_ts AS date) < previous_date"),
+        "added": is_new,
+        "changed": differs,
+    }
     changed = all_that_hold({name: F.expr(f"before.{name} IS DISTINCT FROM state.{name}") for name in ORDER_ATTRIBUTES})
 
     def event(day: str, previous: str, kind: Column, columns: Column) -> Column:

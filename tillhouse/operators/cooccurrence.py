@@ -6,13 +6,14 @@ stored. Rare products are dropped before any combination is formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import append_rows, flag_matches, lookup
 from tillhouse.operators.ordered import first_rows
 from tillhouse.operators.repeating import spread
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import checkpoint, stage
 
 BLOCK_PRODUCTS = 500
 
@@ -31,25 +32,24 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_products: int = BLO
     its `min_baskets` - 1 largest oversized baskets. A frequent pair must also meet outside of those,
     and once it has, the baskets set aside are checked for it by lookup.
     """
-    products = baskets_per_product(items).where(F.col("baskets") >= min_baskets)
-    oversized = checkpoint(items.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > block_products))
+    products = stage(baskets_per_product(items).where(F.col("baskets") >= min_baskets))
+    members = lookup(items, products, ["product_id"], "left_semi")
+    sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
+    oversized = stage(sizes.where(F.col("size") > block_products))
     if oversized.isEmpty():
-        products = checkpoint(products)
-        members = lookup(items, products, ["product_id"], "left_semi")
-        pairs = _with_both_products(_count_in_whole_baskets(members).where(F.col("pair_baskets") >= min_baskets), products)
-        return pairs.select(*_PAIR, "pair_baskets")
-
-    sized = lookup(items, oversized, ["order_id"], "left")
-    in_oversized = checkpoint(sized.where("size IS NOT NULL"))
-    products = checkpoint(products.join(_set_aside(in_oversized, min_baskets - 1), "product_id", "left"))
-    usual = lookup(sized.where("size IS NULL"), products, ["product_id"], "left_semi")
-    paired = lookup(in_oversized, products, ["product_id"]).where("NOT array_contains(aside, order_id)")
+        pairs = _count_in_whole_baskets(members).where(F.col("pair_baskets") >= min_baskets)
+        return _with_both_products(pairs, products).select(*_PAIR, "pair_baskets")
+
+    in_usual = lookup(members, oversized, ["order_id"], "left_anti")
+    in_oversized = stage(lookup(members, oversized, ["order_id"]))
+    products = stage(products.join(_set_aside(in_oversized, min_baskets - 1), "product_id", "left"))
+    not_aside = lookup(in_oversized, products, ["product_id"]).where("NOT array_contains(aside, order_id)")
     met = (
-        append_rows(_count_in_whole_baskets(usual), _count_in_blocks(paired, block_products))
+        append_rows(_count_in_whole_baskets(in_usual), _count_in_blocks(not_aside, block_products))
         .groupBy("product_a", "product_b")
         .agg(F.sum("pair_baskets").alias("pair_baskets"))
     )
-    return _add_baskets_set_aside(_with_both_products(met, products), in_oversized).where(F.col("pair_baskets") >= min_baskets)
+    return _add_baskets_set_aside(_with_both_products(met, products), in_oversized, min_baskets)
 
 
 def _count_in_whole_baskets(members: DataFrame) -> DataFrame:
@@ -75,7 +75,10 @@ def _count_in_blocks(members: DataFrame, block_products: int) -> DataFrame:
     return (
         spread(placed, "order_id", "low", "high")
         .groupBy("order_id", "low", "high")
-        .agg(*(F.expr(f"collect_list(if(block = {end}, product_id, NULL)) AS {end}_products") for end in ("low", "high")))
+        .agg(
+            F.expr("collect_list(product_id) FILTER (WHERE block = low)").alias("low_products"),
+            F.expr("collect_list(product_id) FILTER (WHERE block = high)").alias("high_products"),
+        )
         .selectExpr("low = high AS same_block", "explode(low_products) AS one", "high_products")
         .selectExpr("same_block", "one", "explode(high_products) AS another")
         .where("NOT same_block OR one < another")
@@ -100,22 +103,25 @@ def _with_both_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return pairs
 
 
-def _add_baskets_set_aside(pairs: DataFrame, in_oversized: DataFrame) -> DataFrame:
+def _add_baskets_set_aside(pairs: DataFrame, in_oversized: DataFrame, min_baskets: int) -> DataFrame:
     """A basket that both products set aside is shared. One that only one did may hold the other."""
 
-    def to_check(own: str, other: str) -> str:
-        baskets = f"if(has_more_{other}, array_except(aside_{own}, aside_{other}), array())"
-        return f"transform({baskets}, basket -> named_struct('order_id', basket, 'product_id', product_{other}))"
+    def to_check(own: str, other: str) -> Column:
+        baskets = F.expr(f"if(has_more_{other}, array_except(aside_{own}, aside_{other}), array())")
+        product = F.col(f"product_{other}").alias("product_id")
+        return F.transform(baskets, lambda basket: F.struct(basket.alias("order_id"), product))
 
-    checks = pairs.selectExpr(
-        *_PAIR,
-        "pair_baskets + coalesce(array_size(array_intersect(aside_a, aside_b)), 0) AS known",
-        f"inline_outer(concat({to_check('a', 'b')}, {to_check('b', 'a')}))",
+    known = F.col("pair_baskets") + or_zero(F.array_size(F.array_intersect("aside_a", "aside_b")))
+    checks = (
+        pairs.select(*_PAIR, known.alias("known"), F.concat(to_check("a", "b"), to_check("b", "a")).alias("open"))
+        .where(F.col("known") + or_zero(F.array_size("open")) >= min_baskets)
+        .select(*_PAIR, "known", F.inline_outer("open"))
     )
     return (
         flag_matches(checks, in_oversized, ["order_id", "product_id"], "is_shared")
         .groupBy(*_PAIR)
         .agg((F.max("known") + F.count_if("is_shared")).alias("pair_baskets"))
+        .where(F.col("pair_baskets") >= min_baskets)
     )
 
 
@@ -128,7 +134,7 @@ def frequent_sets(items: DataFrame, min_baskets: int, max_size: int, block_produ
     subset of a few identical bulk orders.
     """
     pairs = frequent_pairs(items, min_baskets, block_products)
-    levels = [checkpoint(pairs.selectExpr("array(product_a, product_b) AS products", "pair_baskets AS baskets"))]
+    levels = [stage(pairs.selectExpr("array(product_a, product_b) AS products", "pair_baskets AS baskets"))]
     paired = levels[0].select(F.explode("products").alias("product_id")).distinct()
     # No more than (rows of items / min_baskets) products are frequent, which bounds these arrays.
     occurrences = (
@@ -143,7 +149,7 @@ def frequent_sets(items: DataFrame, min_baskets: int, max_size: int, block_produ
             break
         occurrences = checkpoint(_grown(occurrences, _extensions(levels[-1])).where("size(rest) >= 2"))
         counted = _completed(occurrences, _extensions(levels[0])).groupBy("products").agg(F.count("*").alias("baskets"))
-        levels.append(checkpoint(counted.where(F.col("baskets") >= min_baskets)))
+        levels.append(stage(counted.where(F.col("baskets") >= min_baskets)))
     return append_rows(*levels)
 
 
@@ -155,15 +161,17 @@ def _extensions(sets: DataFrame) -> DataFrame:
 
 
 def _grown(occurrences: DataFrame, extensions: DataFrame) -> DataFrame:
-    longer = occurrences.selectExpr("*", "explode(rest) AS next").selectExpr("array_append(products, next) AS products", "rest")
+    """Each occurrence with one more product of its rest, if that can still lead to a frequent set."""
+    chosen = occurrences.withColumn("next", F.explode("rest"))
+    longer = chosen.selectExpr("array_append(products, next) AS products", "rest")
     return lookup(longer, extensions, ["products"]).selectExpr("products", "array_intersect(rest, extensions) AS rest")
 
 
 def _completed(occurrences: DataFrame, partners: DataFrame) -> DataFrame:
     """Each occurrence with two more products of its rest that are a frequent pair themselves."""
-    chosen = occurrences.selectExpr("products AS start", "rest", "explode(rest) AS next").withColumn("products", F.array("next"))
+    chosen = occurrences.withColumn("next", F.explode("rest"))
     return (
-        lookup(chosen, partners, ["products"])
-        .selectExpr("start", "next", "explode(array_intersect(rest, extensions)) AS last")
-        .selectExpr("concat(start, array(next, last)) AS products")
+        lookup(chosen, partners.selectExpr("products[0] AS next", "extensions"), ["next"])
+        .selectExpr("products", "next", "explode(array_intersect(rest, extensions)) AS last")
+        .selectExpr("concat(products, array(next, last)) AS products")
     )

@@ -42,4 +42,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, has_lower)")
-    return ends.groupBy("node").agg(F.expr("bool_or(has_lower) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
+    nodes = ends.groupBy("node").agg(F.bool_or("has_lower").alias("has_lower"), F.count("*").alias("neighbours"))
+    return nodes.where("has_lower AND neighbours > 1").isEmpty()

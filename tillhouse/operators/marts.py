@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import rules
-from tillhouse.functions.money import line_gross, line_net, line_totals, or_zero, rolled_up_totals, total
+from tillhouse.functions.money import line_gross, line_net, line_totals, or_zero, rolled_up_totals, summed
 from tillhouse.functions.months import order_month
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import top_ranks
 from tillhouse.schemas import (
     MONTH,
-    NET,
     ORDER_KEY,
     PRICED_LINES,
     PRODUCT_MART,
@@ -117,9 +116,7 @@ def product_month_totals(sales: Snapshot) -> DataFrame:
 
 
 def add_up_product_months(finer_totals: DataFrame) -> DataFrame:
-    return finer_totals.groupBy(*PRODUCT_MONTH).agg(
-        total("items_sold").alias("items_sold"), total("net_revenue", NET).alias("net_revenue")
-    )
+    return finer_totals.groupBy(*PRODUCT_MONTH).agg(*summed("items_sold", "net_revenue"))
 
 
 def top_products(product_months: DataFrame, ranks: int = rules.TOP_PRODUCT_RANKS) -> DataFrame:

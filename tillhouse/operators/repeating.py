@@ -22,8 +22,10 @@ def repeat_rows(rows: DataFrame, times: str, number: str, block_rows: int = BLOC
     """
     count = F.col(times).cast("bigint")
     small = rows.where(count.between(1, block_rows)).withColumn("_first", F.lit(1).cast("bigint"))
-    blocks = rows.where(count > block_rows).withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(block_rows))))
-    large = spread(blocks, "_first", *rows.columns)
+    block_starts = F.sequence(F.lit(1), count, F.lit(block_rows))
+    large = spread(
+        rows.where(count > block_rows).withColumn("_first", F.explode(block_starts)), "_first", *rows.columns
+    )
     numbers = F.sequence("_first", F.least(F.col("_first") + block_rows - 1, count))
     return small.union(large).select(*rows.columns, F.explode(numbers).alias(number))
 

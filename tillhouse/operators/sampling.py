@@ -35,12 +35,13 @@ def _last_tickets(contenders: DataFrame, strata: Sequence[str]) -> DataFrame:
     in_band = F.when(F.col("ticket.draw") >= _band()[0], F.col("ticket"))
     position = F.sum("count").over(Window.partitionBy(*strata, "sample_size").orderBy(F.asc_nulls_first("ticket")))
     last = F.max(F.when(F.col("position") == F.col("sample_size"), F.col("ticket")))
+    missed = F.raise_error("No exact sample: rows must have distinct identities")
     return (
         contenders.groupBy(*strata, "sample_size", in_band.alias("ticket"))
         .count()
         .withColumn("position", position)
         .groupBy(*strata)
-        .agg(F.coalesce(last, F.raise_error("No exact sample: rows must have distinct identities")).alias("last_ticket"))
+        .agg(F.coalesce(last, missed).alias("last_ticket"))
     )
 
 

@@ -43,8 +43,8 @@ USUAL_SHOP = Shop()
 
 def sequential_order_ids(spark: SparkSession, count: int, day: date) -> DataFrame:
     """Order keys numbered from 1, with that number as `row_seq`."""
-    ids = spark.range(1, count + 1).select(F.col("id").alias("row_seq"), F.format_string("ORD-%08d", "id").alias("order_id"))
-    return stamp_snapshot(ids, day)
+    numbers = spark.range(1, count + 1).toDF("row_seq")
+    return stamp_snapshot(numbers.withColumn("order_id", F.format_string("ORD-%08d", "row_seq")), day)
 
 
 def draw_orders(order_keys: DataFrame, shop: Shop = USUAL_SHOP) -> DataFrame:

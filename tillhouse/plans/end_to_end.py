@@ -109,7 +109,8 @@ def publish_reports(lake: Lake, warehouse: Warehouse, day: date) -> dict[str, Da
 
 def reconcile(lake: Lake, warehouse: Warehouse, day: date, raw: Snapshot) -> DataFrame:
     """Totals of each stored stage after a refreshing load. Mismatches after silver are logged as errors."""
-    totals = checkpoint(stage_totals(raw, read_silver(lake, day), lake.read(SALES_MART, day), warehouse.read(FACT_SALES)))
+    stages = raw, read_silver(lake, day), lake.read(SALES_MART, day), warehouse.read(FACT_SALES)
+    totals = checkpoint(stage_totals(*stages))
     for mismatch in mismatches(totals):
         log.error("%s: %s", day, mismatch)
     return totals

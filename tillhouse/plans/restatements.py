@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.load import upsert_fact
 from tillhouse.schemas import DIM_REGION, DIM_TIME, FACT_BATCHES, FACT_SALES, SNAPSHOT, Table
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import checkpoint, stage
 from tillhouse.sources.warehouse import Warehouse
 
 REFUSED_BATCHES = Table(
@@ -29,7 +29,7 @@ def apply_fact_batches(lake: Lake, warehouse: Warehouse, day: date, batches: Dat
     once. Returns the rows that were merged, each with its `last_batch_id`.
     """
     verdicts = batch_verdicts(batches, warehouse.read(DIM_TIME), warehouse.read(DIM_REGION))
-    refused = checkpoint(verdicts.where("NOT accepted").select("batch_id", "reasons"))
+    refused = stage(verdicts.where("NOT accepted").select("batch_id", "reasons"))
     lake.write(REFUSED_BATCHES, day, lookup(batches, refused, ["batch_id"]))
     merged = checkpoint(last_delivered(lookup(batches, refused, ["batch_id"], "left_anti")))
     upsert_fact(warehouse, FACT_SALES, merged)

@@ -24,7 +24,9 @@ log = logging.getLogger(__name__)
 REJECTED_ORDERS = Table(
     "rejected_orders", {**BRONZE_ORDERS.types, "reason": "string", "kept_row_seq": "bigint"}, folder="quarantine/orders"
 )
-REJECTED_LINES = Table("rejected_order_items", {**BRONZE_LINES.types, "reason": "string"}, folder="quarantine/order_items")
+REJECTED_LINES = Table(
+    "rejected_order_items", {**BRONZE_LINES.types, "reason": "string"}, folder="quarantine/order_items"
+)
 
 
 class BadDelivery(ValueError):

@@ -29,8 +29,8 @@ def stage_totals(bronze: Snapshot, silver: Snapshot, sales_mart: DataFrame, fact
 
 
 def _line_level_totals(stage: Snapshot) -> DataFrame:
-    orders_count = stage.orders.agg(F.count("*")).scalar()
-    return stage.lines.agg(F.count("*").alias("row_count"), *line_totals()).select(orders_count.alias("orders_count"), "*")
+    orders_count = stage.orders.agg(F.count("*")).scalar().alias("orders_count")
+    return stage.lines.agg(F.count("*").alias("row_count"), *line_totals()).select(orders_count, "*")
 
 
 def _month_level_totals(months: DataFrame) -> DataFrame:

@@ -55,4 +55,6 @@ def orphan_order_ids(raw: Snapshot) -> DataFrame:
         "unknown": F.lit(True),
     }
     orphans = lines.join(delivered, list(ORDER_KEY), "left").where(fails(F.col("is_clean")))
-    return orphans.join(ever, "order_id", "left").select(*lines.columns, first_that_holds(causes).alias("cause"))
+    return orphans.join(ever, "order_id", "left").select(
+        SNAPSHOT, "order_id", "line_count", "gross_at_stake", first_that_holds(causes).alias("cause")
+    )

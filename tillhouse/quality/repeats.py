@@ -11,10 +11,12 @@ from tillhouse.functions.conditions import all_that_hold
 from tillhouse.functions.money import line_net, total
 from tillhouse.operators.cleaning import remove_orphans
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import NET, ORDER_ATTRIBUTES, ORDER_KEY, Snapshot
+from tillhouse.schemas import NET, ORDER_ATTRIBUTES, ORDER_KEY, SNAPSHOT, Snapshot
 
 
-def _versions_of_repeated_keys(rows: DataFrame, key: Sequence[str], compared: Sequence[str], *extra: Column) -> DataFrame:
+def _versions_of_repeated_keys(
+    rows: DataFrame, key: Sequence[str], compared: Sequence[str], *extra: Column
+) -> DataFrame:
     """One row per distinct content of each non-null key that occurs twice or more, with its `copies`.
 
     Repeats are rare, so they are found from the key columns alone before whole rows are compared.
@@ -33,7 +35,7 @@ def order_conflicts(orders: DataFrame) -> DataFrame:
     versions = _versions_of_repeated_keys(
         orders, ORDER_KEY, ORDER_ATTRIBUTES, F.min("row_seq").alias("first"), F.max("row_seq").alias("last")
     )
-    return versions.groupBy(*ORDER_KEY).agg(
+    return versions.groupBy(SNAPSHOT, "order_id").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         all_that_hold({name: _varies(name) for name in ORDER_ATTRIBUTES}).alias("differing_columns"),

@@ -8,107 +8,107 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, prices, products, revenue
 from tillhouse.operators.marts import product_month_totals, sales_mart
-from tillhouse.queries import setup
-from tillhouse.queries.setup import DEFAULT_DAY
+from tillhouse.queries import inputs, sandbox
+from tillhouse.queries.inputs import DEFAULT_DAY
 
 
 def order_totals(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Basket size and value of every order, empty ones included."""
-    return revenue.basket_totals(setup.sales(spark, folder, day))
+    return revenue.basket_totals(inputs.sales(spark, folder, day))
 
 
 def sales_cube(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Dashboard totals for every mix of year, region, payment method and order status."""
-    return revenue.sales_cube(setup.sales(spark, folder, day))
+    return revenue.sales_cube(inputs.sales(spark, folder, day))
 
 
 def yoy_growth(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Each region's monthly revenue against a year earlier, with year-to-date totals."""
-    return revenue.yoy_growth(sales_mart(setup.sales(spark, folder, day)))
+    return revenue.yoy_growth(sales_mart(inputs.sales(spark, folder, day)))
 
 
 def revenue_change_bridge(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Each month's revenue change split into new products, lost products, volume and price."""
-    return revenue.revenue_change_bridge(product_month_totals(setup.sales(spark, folder, day)))
+    return revenue.revenue_change_bridge(product_month_totals(inputs.sales(spark, folder, day)))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Estimated median and high order values per region and month."""
-    return revenue.order_value_quantiles(setup.sales(spark, folder, day))
+    return revenue.order_value_quantiles(inputs.sales(spark, folder, day))
 
 
 def audit_sample(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """A repeatable, weighted 1% of each region-month's orders, for checking the mart by hand."""
-    return revenue.audit_sample(setup.sales(spark, folder, day))
+    return revenue.audit_sample(inputs.sales(spark, folder, day))
 
 
 def rolling_product_sales(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Daily sales of every product with trailing 7-day and 28-day totals."""
-    return products.rolling_sales(setup.sales(spark, folder, day))
+    return products.rolling_sales(inputs.sales(spark, folder, day))
 
 
 def product_rank_movement(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Every product's monthly rank, its rank a month before, and its run in the top ten."""
-    return products.rank_movement(product_month_totals(setup.sales(spark, folder, day)))
+    return products.rank_movement(product_month_totals(inputs.sales(spark, folder, day)))
 
 
 def product_abc_classes(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The few products that bring most revenue, the middle, and the long tail."""
-    return products.abc_classes(setup.sales(spark, folder, day))
+    return products.abc_classes(inputs.sales(spark, folder, day))
 
 
 def approx_best_sellers(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The products that dominate units sold: all with 0.2% or more, and none below 0.1%."""
-    return products.best_sellers(setup.sales(spark, folder, day))
+    return products.best_sellers(inputs.sales(spark, folder, day))
 
 
 def price_outliers(spark: SparkSession, folder: str, day: date = DEFAULT_DAY, factor: int = 3) -> DataFrame:
     """Clean lines priced far from their product's median."""
-    return prices.price_outliers(setup.sales(spark, folder, day), factor)
+    return prices.price_outliers(inputs.sales(spark, folder, day), factor)
 
 
 def monthly_price_index(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """A monthly price index, and gross revenue with price change taken out."""
-    return prices.price_index(product_month_totals(setup.sales(spark, folder, day)))
+    return prices.price_index(product_month_totals(inputs.sales(spark, folder, day)))
 
 
 def discount_response(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """How each product's units per line change with the discount."""
-    return prices.discount_response(setup.sales(spark, folder, day))
+    return prices.discount_response(inputs.sales(spark, folder, day))
 
 
 def customer_rfm(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Every customer scored from 1 to 5 by recency, frequency and spend."""
-    return customers.rfm_scores(customers.customer_activity(setup.sales(spark, folder, day), day))
+    return customers.rfm_scores(customers.customer_activity(inputs.sales(spark, folder, day), day))
 
 
 def cohort_retention(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """How many of each month's new customers come back later, and what they spend."""
-    return customers.cohort_retention(setup.sales(spark, folder, day))
+    return customers.cohort_retention(inputs.sales(spark, folder, day))
 
 
 def customer_order_sequence(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Each customer's orders numbered, with the gap since the last and the spend to date."""
-    return customers.order_sequence(setup.sales(spark, folder, day))
+    return customers.order_sequence(inputs.sales(spark, folder, day))
 
 
 def approx_active_customers(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Estimated customers per region for each month and its trailing year, from stored sketches."""
-    lake = setup.scratch_lake(spark)
-    lake.write(customers.CUSTOMER_SKETCHES, day, customers.customer_sketches(setup.orders(spark, folder, day)))
+    lake = sandbox.new_lake(spark)
+    lake.write(customers.CUSTOMER_SKETCHES, day, customers.customer_sketches(inputs.orders(spark, folder, day)))
     return customers.active_customers(lake.read(customers.CUSTOMER_SKETCHES, day))
 
 
 def basket_pairs(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Products that share five or more baskets, with confidence and lift."""
-    return baskets.basket_pairs(setup.sales(spark, folder, day))
+    return baskets.basket_pairs(inputs.sales(spark, folder, day))
 
 
 def frequent_product_sets(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Bundles of two to four products that often appear in one order."""
-    return baskets.frequent_product_sets(setup.sales(spark, folder, day))
+    return baskets.frequent_product_sets(inputs.sales(spark, folder, day))
 
 
 def product_families(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Families of products linked by strong co-purchase, in place of the categories the data lacks."""
-    return baskets.product_families(setup.sales(spark, folder, day))
+    return baskets.product_families(inputs.sales(spark, folder, day))

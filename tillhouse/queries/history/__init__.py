@@ -9,39 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import changes
 from tillhouse.operators.marts import sales_mart
 from tillhouse.plans import history
-from tillhouse.queries import setup
+from tillhouse.queries import inputs
 from tillhouse.sources.scratch import scratch_folder
 
 
 def snapshot_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     """A feed of the orders that each snapshot added, brought late, changed or removed."""
-    return changes.order_changes(setup.orders(spark, folder), setup.order_dates(spark, folder))
+    return changes.order_changes(inputs.orders(spark, folder), inputs.order_dates(spark, folder))
 
 
 def mart_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Closed region-months whose published figures changed in the next snapshot."""
-    return changes.mart_restatements(sales_mart(setup.sales(spark, folder)), setup.order_dates(spark, folder))
+    return changes.mart_restatements(sales_mart(inputs.sales(spark, folder)), inputs.order_dates(spark, folder))
 
 
 def order_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store every version of every order, with the dates between which it held."""
-    days = setup.order_dates(spark, folder)
-    return history.write_order_history(spark, scratch_folder(spark), days, setup.orders(spark, folder))
+    days = inputs.order_dates(spark, folder)
+    return history.write_order_history(spark, scratch_folder(spark), days, inputs.orders(spark, folder))
 
 
 def incremental_product_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep all product-month totals current by storing only what each snapshot changes."""
-    days = setup.order_dates(spark, folder)
-    return history.update_product_totals(spark, scratch_folder(spark), days, partial(setup.sales, spark, folder))
+    days = inputs.order_dates(spark, folder)
+    return history.update_product_totals(spark, scratch_folder(spark), days, partial(inputs.sales, spark, folder))
 
 
 def load_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Load the customer dimension snapshot by snapshot, with keys that never change."""
-    days = setup.order_dates(spark, folder)
-    return history.load_customers(spark, scratch_folder(spark), days, partial(setup.orders, spark, folder))
+    days = inputs.order_dates(spark, folder)
+    return history.load_customers(spark, scratch_folder(spark), days, partial(inputs.orders, spark, folder))
 
 
 def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Load the product dimension snapshot by snapshot, with stable keys and each product's latest price."""
-    days = setup.order_dates(spark, folder)
-    return history.load_products(spark, scratch_folder(spark), days, partial(setup.sales, spark, folder))
+    days = inputs.order_dates(spark, folder)
+    return history.load_products(spark, scratch_folder(spark), days, partial(inputs.sales, spark, folder))

@@ -5,7 +5,8 @@ SELECT
     last(next_date ORDER BY ingestion_date) AS valid_to
 FROM (
     SELECT *, snapshot_no - row_number() OVER (
-        PARTITION BY order_id, order_ts, customer_id, region, payment_method, order_status, currency ORDER BY snapshot_no
+        PARTITION BY order_id, order_ts, customer_id, region, payment_method, order_status, currency
+        ORDER BY snapshot_no
     ) AS run
     FROM clean_orders
     JOIN snapshot_calendar USING (ingestion_date)

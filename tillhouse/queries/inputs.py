@@ -1,24 +1,17 @@
-"""Inputs and scratch destinations shared by the queries."""
+"""What queries start from. With a `day` it is that snapshot; without, all snapshots."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import clean_orders, ready_to_join
 from tillhouse.operators.facts import in_cents
-from tillhouse.operators.marts import both_marts, sales_mart
+from tillhouse.operators.marts import sales_mart
 from tillhouse.operators.snapshots import snapshot_dates
-from tillhouse.plans.gold import write_marts
-from tillhouse.plans.load import adopt
-from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, Snapshot, Table
-from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, Snapshot
 from tillhouse.sources.tables import TableFolder
-from tillhouse.sources.warehouse import Warehouse
 
 # The snapshot that queries take when they are given no other.
 DEFAULT_DAY = date(2026, 1, 12)
@@ -42,38 +35,15 @@ def order_dates(spark: SparkSession, folder: str) -> list[date]:
 
 
 def orders(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """Clean orders."""
     return clean_orders(raw_orders(spark, folder, day))
 
 
 def sales(spark: SparkSession, folder: str, day: date | None = None) -> Snapshot:
+    """Clean orders and valid lines."""
     return ready_to_join(raw(spark, folder, day))
 
 
 def sales_in_cents(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """The sales fact that loading this snapshot would give, with its natural keys."""
     return in_cents(sales_mart(sales(spark, folder, day)))
-
-
-def scratch_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, scratch_folder(spark))
-
-
-def lake_with_marts(spark: SparkSession, folder: str, day: date) -> Lake:
-    lake = scratch_lake(spark)
-    write_marts(lake, day, both_marts(sales(spark, folder, day)))
-    return lake
-
-
-def scratch_namespace() -> str:
-    return f"tillhouse_{uuid.uuid4().hex}"
-
-
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark), scratch_namespace())
-
-
-def standing_warehouse(spark: SparkSession, folder: str, tables: Sequence[Table]) -> Warehouse:
-    """A scratch warehouse that holds copies of these tables from the folder's extracts, and no others."""
-    warehouse = scratch_warehouse(spark)
-    adopt(warehouse, {table: TableFolder(spark, folder).extract(table) for table in tables})
-    return warehouse

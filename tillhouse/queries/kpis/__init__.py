@@ -8,40 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import kpis
 from tillhouse.operators.marts import product_month_totals
-from tillhouse.queries import setup
-from tillhouse.queries.setup import DEFAULT_DAY
+from tillhouse.queries import inputs
+from tillhouse.queries.inputs import DEFAULT_DAY
 
 
 def revenue_by_month(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The net revenue trend, in calendar order."""
-    return kpis.revenue_by_month(setup.sales_in_cents(spark, folder, day))
+    return kpis.revenue_by_month(inputs.sales_in_cents(spark, folder, day))
 
 
 def revenue_by_region(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Regions by net revenue, highest first."""
-    return kpis.revenue_by_region(setup.sales_in_cents(spark, folder, day))
+    return kpis.revenue_by_region(inputs.sales_in_cents(spark, folder, day))
 
 
 def orders_items_by_month(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Orders and units per month, in calendar order."""
-    return kpis.orders_items_by_month(setup.sales_in_cents(spark, folder, day))
+    return kpis.orders_items_by_month(inputs.sales_in_cents(spark, folder, day))
 
 
 def top_months_per_region(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Each region's five best months by net revenue."""
-    return kpis.top_months_per_region(setup.sales_in_cents(spark, folder, day))
+    return kpis.top_months_per_region(inputs.sales_in_cents(spark, folder, day))
 
 
 def mom_growth(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The change in net revenue from each month with sales to the next."""
-    return kpis.mom_growth(setup.sales_in_cents(spark, folder, day))
+    return kpis.mom_growth(inputs.sales_in_cents(spark, folder, day))
 
 
 def aov_rollup(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Average order value per month and per region."""
-    return kpis.aov_rollup(setup.sales_in_cents(spark, folder, day))
+    return kpis.aov_rollup(inputs.sales_in_cents(spark, folder, day))
 
 
 def top_sellers(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Each month's ten best product ranks by revenue and, separately, by units."""
-    return kpis.top_sellers(product_month_totals(setup.sales(spark, folder, day)))
+    return kpis.top_sellers(product_month_totals(inputs.sales(spark, folder, day)))

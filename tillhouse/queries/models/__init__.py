@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.customers import customer_activity
 from tillhouse.models import anomalies, demand, loss_risk, recommendations, segments
-from tillhouse.queries import setup
-from tillhouse.queries.setup import DEFAULT_DAY
+from tillhouse.queries import inputs, sandbox
+from tillhouse.queries.inputs import DEFAULT_DAY
 from tillhouse.schemas import SNAPSHOT
 from tillhouse.sources.scratch import checkpoint, scratch_folder
 
@@ -20,9 +20,11 @@ LAST_HALF_YEAR = date(2025, 7, 1)
 LAST_QUARTER = date(2025, 10, 1)
 
 
-def customer_segments(spark: SparkSession, folder: str, day: date = DEFAULT_DAY, model_path: str | None = None) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, folder: str, day: date = DEFAULT_DAY, model_path: str | None = None
+) -> DataFrame:
     """Five customer segments by recency, order count and spend. The scaling and centres are stored."""
-    activity = checkpoint(customer_activity(setup.sales(spark, folder, day), day))
+    activity = checkpoint(customer_activity(inputs.sales(spark, folder, day), day))
     model = segments.fit_segments(activity)
     model.save(spark, model_path or f"{scratch_folder(spark)}/segments.json")
     return model.assign(activity)
@@ -36,7 +38,7 @@ def order_loss_risk(
     model_path: str | None = None,
 ) -> DataFrame:
     """The chance that each held-out order is cancelled or returned. The fitted model is stored."""
-    features = loss_risk.order_features(setup.sales(spark, folder, day), held_out_from)
+    features = loss_risk.order_features(inputs.sales(spark, folder, day), held_out_from)
     model = loss_risk.fit_loss_risk(features)
     model.save(spark, model_path or f"{scratch_folder(spark)}/loss_risk.json")
     predictions = checkpoint(model.predict(features.where("NOT is_training")))
@@ -48,7 +50,7 @@ def product_demand_forecast(
     spark: SparkSession, folder: str, day: date = DEFAULT_DAY, held_out_from: date = LAST_QUARTER
 ) -> DataFrame:
     """Every product's forecast and actual units for three held-out months."""
-    forecasts = checkpoint(demand.forecast_demand(setup.sales(spark, folder, day), held_out_from))
+    forecasts = checkpoint(demand.forecast_demand(inputs.sales(spark, folder, day), held_out_from))
     log.info("Held-out months: %s", demand.forecast_error(forecasts))
     return forecasts.drop("last_month_units")
 
@@ -57,9 +59,9 @@ def product_recommendations(
     spark: SparkSession, folder: str, day: date = DEFAULT_DAY, held_out_from: date = LAST_HALF_YEAR
 ) -> DataFrame:
     """Store five products for each customer that they had not bought before the held-out months."""
-    purchases = recommendations.purchases(setup.sales(spark, folder, day), held_out_from)
+    purchases = recommendations.purchases(inputs.sales(spark, folder, day), held_out_from)
     model = recommendations.fit_recommender(purchases.where("is_training"))
-    lake = setup.scratch_lake(spark)
+    lake = sandbox.new_lake(spark)
     lake.write(recommendations.RECOMMENDATIONS, day, model.recommend())
     stored = lake.read(recommendations.RECOMMENDATIONS, day).drop(SNAPSHOT)
     log.info("Held-out purchases: %s", model.hits(stored, purchases.where("NOT is_training")))
@@ -68,4 +70,4 @@ def product_recommendations(
 
 def order_anomaly_scores(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """All clean orders ranked by how unusual their quantities, prices, discounts and timing are."""
-    return anomalies.anomaly_scores(setup.sales(spark, folder, day))
+    return anomalies.anomaly_scores(inputs.sales(spark, folder, day))

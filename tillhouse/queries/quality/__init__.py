@@ -11,8 +11,8 @@ from tillhouse.operators.joins import append_rows
 from tillhouse.operators.snapshots import snapshot_dates
 from tillhouse.plans import end_to_end, silver
 from tillhouse.quality import labels, profiles, reconciliation, rejects, repeats, warehouse
-from tillhouse.queries import setup
-from tillhouse.queries.setup import DEFAULT_DAY
+from tillhouse.queries import inputs, sandbox
+from tillhouse.queries.inputs import DEFAULT_DAY
 from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, SNAPSHOT, STAR_TABLES
 from tillhouse.sources.ledger import RunLedger
 from tillhouse.sources.tables import TableFolder
@@ -20,7 +20,7 @@ from tillhouse.sources.tables import TableFolder
 
 def warehouse_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The ten checks on the standing warehouse: table sizes, missing dimension rows and negative measures."""
-    return warehouse.warehouse_checks(setup.standing_warehouse(spark, folder, STAR_TABLES).star())
+    return warehouse.warehouse_checks(sandbox.standing_warehouse(spark, folder, STAR_TABLES).star())
 
 
 def facts_without_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,38 +30,38 @@ def facts_without_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_profile(spark: SparkSession, folder: str, placeholder: str = rules.PLACEHOLDER_ORDER_ID) -> DataFrame:
     """Size, time range, null rates and placeholder lines of each raw snapshot."""
-    return profiles.snapshot_profile(setup.raw(spark, folder), placeholder)
+    return profiles.snapshot_profile(inputs.raw(spark, folder), placeholder)
 
 
 def bronze_contract_checks(spark: SparkSession, folder: str) -> DataFrame:
     """How often each raw snapshot breaks each rule for deliveries."""
-    return profiles.rule_violations(setup.raw(spark, folder))
+    return profiles.rule_violations(inputs.raw(spark, folder))
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and estimated distinct values of every raw column per snapshot, to notice drift."""
-    tables = TableFolder(spark, folder)
-    return append_rows(*(profiles.column_profile(table.name, tables.read(table)) for table in (BRONZE_ORDERS, BRONZE_LINES)))
+    names = BRONZE_ORDERS.name, BRONZE_LINES.name
+    return append_rows(*map(profiles.column_profile, names, inputs.raw(spark, folder)))
 
 
 def stage_reconciliation(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Run one snapshot into an empty warehouse and compare the counts and totals of the four stages."""
-    lake, loaded, raw = setup.scratch_lake(spark), setup.scratch_warehouse(spark), setup.raw(spark, folder, day)
+    lake, loaded, raw = sandbox.new_lake(spark), sandbox.new_warehouse(spark), inputs.raw(spark, folder, day)
     list(end_to_end.build_tables(lake, loaded, day, lambda: raw, RunLedger(lake, day)))
     return end_to_end.reconcile(lake, loaded, day, raw)
 
 
 def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the order rows that cleaning removes from any snapshot, with the reason and the copy kept."""
-    lake, days = setup.scratch_lake(spark), setup.order_dates(spark, folder)
-    silver.quarantine_orders(lake, days, setup.raw_orders(spark, folder))
+    lake, days = sandbox.new_lake(spark), inputs.order_dates(spark, folder)
+    silver.quarantine_orders(lake, days, inputs.raw_orders(spark, folder))
     quarantined = lake.read_dates(silver.REJECTED_ORDERS, days)
     return quarantined.select("row_seq", SNAPSHOT, *rules.REQUIRED_ORDER_COLUMNS, "reason", "kept_row_seq")
 
 
 def rejected_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the lines that cleaning removes from any snapshot, with the reason."""
-    lake, raw = setup.scratch_lake(spark), setup.raw(spark, folder)
+    lake, raw = sandbox.new_lake(spark), inputs.raw(spark, folder)
     days = snapshot_dates(raw.lines)
     silver.quarantine_lines(lake, days, raw)
     return lake.read_dates(silver.REJECTED_LINES, days)
@@ -69,25 +69,25 @@ def rejected_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Why lines have no order (dropped, late, erased or unknown), and the revenue at stake."""
-    return rejects.orphan_order_ids(setup.raw(spark, folder))
+    return rejects.orphan_order_ids(inputs.raw(spark, folder))
 
 
 def duplicate_order_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which repeated orders are harmless copies, and in which columns the others disagree."""
-    return repeats.order_conflicts(setup.raw_orders(spark, folder))
+    return repeats.order_conflicts(inputs.raw_orders(spark, folder))
 
 
 def repeated_order_lines(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Lines that silver holds more than once, and the revenue they count twice."""
-    return repeats.repeated_lines(setup.sales(spark, folder, day)).drop(SNAPSHOT)
+    return repeats.repeated_lines(inputs.sales(spark, folder, day)).drop(SNAPSHOT)
 
 
 def discount_clamp_impact(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """What clamping discounts does to monthly revenue, against leaving or rejecting them."""
-    return reconciliation.discount_clamp_impact(setup.raw(spark, folder, day))
+    return reconciliation.discount_clamp_impact(inputs.raw(spark, folder, day))
 
 
 def standardize_order_labels(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Clean orders with stray case and spacing in their categories repaired."""
-    standard = labels.standardize_labels(setup.orders(spark, folder, day))
+    standard = labels.standardize_labels(inputs.orders(spark, folder, day))
     return standard.select("order_id", *labels.KNOWN_LABELS, "repaired", "unrecognized")

@@ -12,7 +12,9 @@ WITH counted AS (
     FROM (SELECT * FROM bronze_orders UNION ALL BY NAME SELECT * FROM bronze_order_items)
     GROUP BY ingestion_date
 ), rounded AS (
-    SELECT *, [part // whole + (2 * (part % whole) + part // whole % 2 > whole)::INT FOR part IN scaled_nulls] AS hundredths
+    SELECT
+        *,
+        [part // whole + (2 * (part % whole) + part // whole % 2 > whole)::INT FOR part IN scaled_nulls] AS hundredths
     FROM counted
 )
 SELECT

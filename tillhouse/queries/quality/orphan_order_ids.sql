@@ -15,7 +15,8 @@ SELECT
 FROM (
     SELECT
         ingestion_date, order_id, count(*) AS line_count,
-        coalesce(sum(quantity * unit_price) FILTER (quantity > 0 AND unit_price > 0), 0)::DECIMAL(20, 2) AS gross_at_stake
+        coalesce(sum(quantity * unit_price) FILTER (quantity > 0 AND unit_price > 0), 0)::DECIMAL(20, 2)
+            AS gross_at_stake
     FROM bronze_order_items
     ANTI JOIN clean_orders USING (ingestion_date, order_id)
     WHERE order_id IS NOT NULL

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.cleaning import clean_order_keys
 from tillhouse.operators.defects import LineDefects, OrderDefects
 from tillhouse.operators.synthetic import draw_lines, draw_orders
-from tillhouse.queries import setup
-from tillhouse.queries.setup import DEFAULT_DAY
+from tillhouse.queries import inputs
+from tillhouse.queries.inputs import DEFAULT_DAY
 from tillhouse.schemas import ORDER_ATTRIBUTES, ORDER_FIELDS
 
 _ORDER = ("order_id", *ORDER_ATTRIBUTES)
@@ -21,45 +21,45 @@ _PLANTED_VALUES = ("quantity", "discount_pct", "quantity_planted", "discount_pla
 
 def inject_order_defects(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw orders with exact shares of payments and regions emptied, and of rows repeated."""
-    planted = OrderDefects(setup.raw_orders(spark, folder, day)).plant_all()
+    planted = OrderDefects(inputs.raw_orders(spark, folder, day)).plant_all()
     return planted.select("row_seq", "is_copy", *_ORDER, *_NULL_FLAGS)
 
 
 def inject_nulls(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw orders with exactly 2% of payments and 0.5% of regions emptied."""
-    defects = OrderDefects(setup.raw_orders(spark, folder, day))
+    defects = OrderDefects(inputs.raw_orders(spark, folder, day))
     return defects.plant_nulls(defects.orders).select("row_seq", *_ORDER, *_NULL_FLAGS)
 
 
 def inject_duplicates(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw orders with exactly 0.5% of rows repeated."""
-    defects = OrderDefects(setup.raw_orders(spark, folder, day))
+    defects = OrderDefects(inputs.raw_orders(spark, folder, day))
     return defects.plant_duplicates(defects.orders).select("row_seq", "is_copy", *_ORDER)
 
 
 def inject_line_defects(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw lines with bad quantities, bad discounts and orphans planted, beside their delivered values."""
-    planted = LineDefects(setup.raw_lines(spark, folder, day)).plant_all()
+    planted = LineDefects(inputs.raw_lines(spark, folder, day)).plant_all()
     return planted.select(*_SOURCE_LINE, "order_id", *_PLANTED_VALUES, "is_orphan")
 
 
 def inject_bad_values(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw lines with bad quantities and discounts planted at random."""
-    defects = LineDefects(setup.raw_lines(spark, folder, day))
+    defects = LineDefects(inputs.raw_lines(spark, folder, day))
     return defects.plant_bad_values(defects.lines).select(*_SOURCE_LINE, *_PLANTED_VALUES)
 
 
 def inject_orphans(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw lines with 0.3% of them copied under the placeholder order id."""
-    defects = LineDefects(setup.raw_lines(spark, folder, day))
+    defects = LineDefects(inputs.raw_lines(spark, folder, day))
     return defects.plant_orphans(defects.lines).select(*_SOURCE_LINE, "order_id", "is_orphan")
 
 
 def generate_orders(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """A synthetic order for each clean order id: a snapshot of the real size without real customers."""
-    return draw_orders(clean_order_keys(setup.raw_orders(spark, folder, day))).select(*ORDER_FIELDS)
+    return draw_orders(clean_order_keys(inputs.raw_orders(spark, folder, day))).select(*ORDER_FIELDS)
 
 
 def generate_order_items(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """One to six synthetic lines for each clean order id."""
-    return draw_lines(clean_order_keys(setup.raw_orders(spark, folder, day)))
+    return draw_lines(clean_order_keys(inputs.raw_orders(spark, folder, day)))

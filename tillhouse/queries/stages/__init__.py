@@ -14,8 +14,8 @@ from tillhouse.operators.cleaning import clean_order_keys
 from tillhouse.operators.facts import star_join
 from tillhouse.operators.joins import append_rows
 from tillhouse.plans import bronze, end_to_end, gold, silver
-from tillhouse.queries import setup
-from tillhouse.queries.setup import DEFAULT_DAY
+from tillhouse.queries import inputs, sandbox
+from tillhouse.queries.inputs import DEFAULT_DAY
 from tillhouse.schemas import (
     FACT_SALES,
     MONTH,
@@ -35,7 +35,7 @@ from tillhouse.sources.tables import TableFolder
 
 def run_end_to_end(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Take the CSV delivery through every stage; return the sales fact with each month's number of ranked products."""
-    lake, namespace = setup.scratch_lake(spark), setup.scratch_namespace()
+    lake, namespace = sandbox.new_lake(spark), sandbox.new_namespace()
     end_to_end.run_end_to_end(spark, lake.root, day, TableFolder(spark, folder).delivery, namespace)
     star = end_to_end.warehouse_of(lake, namespace).star()
     ranked = star.fact_products.groupBy("time_id").count()
@@ -48,10 +48,10 @@ def run_end_to_end(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) ->
 
 def resume_stopped_run(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Rehearse a restart: stop a run after the sales mart, run it again, and list which attempt wrote each table."""
-    lake, warehouse = setup.scratch_lake(spark), setup.scratch_warehouse(spark)
+    lake, warehouse, raw = sandbox.new_lake(spark), sandbox.new_warehouse(spark), inputs.raw(spark, folder, day)
 
     def attempt() -> Iterator[Output]:
-        return end_to_end.build_tables(lake, warehouse, day, lambda: setup.raw(spark, folder, day), RunLedger(lake, day))
+        return end_to_end.build_tables(lake, warehouse, day, lambda: raw, RunLedger(lake, day))
 
     for output in attempt():
         if output.table_name == SALES_MART.name:
@@ -65,7 +65,7 @@ def resume_stopped_run(spark: SparkSession, folder: str, day: date = DEFAULT_DAY
 
 def land_bronze_snapshots(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Land every raw snapshot as CSV, land `day` once more, and read all orders back."""
-    lake, raw = setup.scratch_lake(spark), setup.raw(spark, folder)
+    lake, raw = sandbox.new_lake(spark), inputs.raw(spark, folder)
     bronze.land_snapshots(lake, raw)
     bronze.land_snapshots(lake, raw, [day])
     return bronze.landed_snapshots(lake).orders
@@ -83,7 +83,7 @@ def read_order_items_csv(spark: SparkSession, folder: str, day: date = DEFAULT_D
 
 def bronze_to_silver(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Clean the CSV delivery; return each stored order with each of its stored lines, or alone if it has none."""
-    lake = setup.scratch_lake(spark)
+    lake = sandbox.new_lake(spark)
     silver.bronze_to_silver(spark, lake.root, day, TableFolder(spark, folder).delivery)
     orders, lines = silver.read_silver(lake, day)
     return orders.join(lines, list(ORDER_KEY), "left").select("order_id", *ORDER_ATTRIBUTES, *SILVER_LINES.columns[1:])
@@ -91,21 +91,21 @@ def bronze_to_silver(spark: SparkSession, folder: str, day: date = DEFAULT_DAY)
 
 def silver_orders(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Store one snapshot's complete orders, once each, with missing categories filled."""
-    lake = setup.scratch_lake(spark)
-    silver.write_silver_orders(lake, day, setup.raw_orders(spark, folder, day))
+    lake = sandbox.new_lake(spark)
+    silver.write_silver_orders(lake, day, inputs.raw_orders(spark, folder, day))
     return lake.read(SILVER_ORDERS, day)
 
 
 def silver_order_items(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Store one snapshot's lines without bad quantities, bad prices and orphans, and with discounts clamped."""
-    lake, raw = setup.scratch_lake(spark), setup.raw(spark, folder, day)
+    lake, raw = sandbox.new_lake(spark), inputs.raw(spark, folder, day)
     silver.write_silver_lines(lake, day, raw.lines, clean_order_keys(raw.orders))
     return lake.read(SILVER_LINES, day)
 
 
 def silver_to_gold(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Build both marts from stored silver; return them together, with the region or product as `member`."""
-    lake, raw = setup.scratch_lake(spark), setup.raw(spark, folder, day)
+    lake, raw = sandbox.new_lake(spark), inputs.raw(spark, folder, day)
     silver.write_silver_orders(lake, day, raw.orders)
     silver.write_silver_lines(lake, day, raw.lines)
     gold.silver_to_gold(spark, lake.root, day)
@@ -118,33 +118,33 @@ def silver_to_gold(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) ->
 
 def sales_monthly_by_region(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Store units, gross and net revenue, orders and average order value per region and month."""
-    return _stored_mart(SALES_MART, day, marts.sales_mart(setup.sales(spark, folder, day)))
+    return _stored_mart(SALES_MART, day, marts.sales_mart(inputs.sales(spark, folder, day)))
 
 
 def top_products_monthly(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Store each month's ten highest product ranks by net revenue, ties included."""
-    return _stored_mart(PRODUCT_MART, day, marts.product_mart(setup.sales(spark, folder, day)))
+    return _stored_mart(PRODUCT_MART, day, marts.product_mart(inputs.sales(spark, folder, day)))
 
 
 def line_revenue(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Each clean line with its region, month, and gross and net revenue."""
-    return marts.priced_lines(setup.sales(spark, folder, day)).drop(SNAPSHOT)
+    return marts.priced_lines(inputs.sales(spark, folder, day)).drop(SNAPSHOT)
 
 
 def backfill_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver and gold for every snapshot; return the sales marts of all dates."""
-    lake = setup.scratch_lake(spark)
-    return lake.read_dates(SALES_MART, gold.backfill(lake, setup.raw(spark, folder)))
+    lake = sandbox.new_lake(spark)
+    return lake.read_dates(SALES_MART, gold.backfill(lake, inputs.raw(spark, folder)))
 
 
 def _read_feed(spark: SparkSession, folder: str, feed: Feed, day: date, strict: bool) -> DataFrame:
     parsed = TableFolder(spark, folder).delivery(feed)
-    silver.accept(setup.scratch_lake(spark), day, parsed, strict)
+    silver.accept(sandbox.new_lake(spark), day, parsed, strict)
     return parsed.records()
 
 
 def _stored_mart(table: Table, day: date, rows: DataFrame) -> DataFrame:
-    lake = setup.scratch_lake(rows.sparkSession)
+    lake = sandbox.new_lake(rows.sparkSession)
     lake.write(table, day, rows)
     return lake.read(table, day).drop(SNAPSHOT)
 

@@ -6,7 +6,8 @@ FROM (
         row_seq,
         CASE
             WHEN len(fields) IS DISTINCT FROM 8 THEN 'shape'
-            WHEN fields[2] IS DISTINCT FROM try_cast(fields[2] AS TIMESTAMP)::VARCHAR OR length(fields[2]) <> 19 THEN 'value'
+            WHEN fields[2] IS DISTINCT FROM try_cast(fields[2] AS TIMESTAMP)::VARCHAR
+                OR length(fields[2]) <> 19 THEN 'value'
             WHEN fields[8] IS DISTINCT FROM try_cast(fields[8] AS DATE)::VARCHAR OR length(fields[8]) <> 10 THEN 'value'
         END AS problem,
         CASE WHEN problem IS NULL THEN fields END AS good

@@ -10,7 +10,9 @@ WITH priced AS (
     GROUP BY product_id, year, month
     QUALIFY dense_rank() OVER (PARTITION BY year, month ORDER BY sum(net) DESC) <= 10
 ), months AS (
-    SELECT region, year, month, count(DISTINCT order_id) AS orders_count, sum(quantity) AS units, sum(gross) AS gross, sum(net) AS net
+    SELECT
+        region, year, month, count(DISTINCT order_id) AS orders_count,
+        sum(quantity) AS units, sum(gross) AS gross, sum(net) AS net
     FROM priced
     GROUP BY ALL
     HAVING count(quantity) > 0

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import cleaning, dimensions, facts, joins, kpis, marts, ordered
-from tillhouse.plans import export, load
+from tillhouse.plans import export
 from tillhouse.quality import warehouse as checks
-from tillhouse.queries import setup
-from tillhouse.queries.setup import DEFAULT_DAY
+from tillhouse.queries import inputs, sandbox
+from tillhouse.queries.inputs import DEFAULT_DAY
 from tillhouse.schemas import (
     BRONZE_LINES,
     DIM_REGION,
@@ -23,69 +23,67 @@ from tillhouse.schemas import (
     SILVER_LINES,
     SILVER_ORDERS,
     SNAPSHOT,
-    STAR_TABLES,
 )
 from tillhouse.sources import landing
 from tillhouse.sources.database import Database, in_process_database
 from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, read_csv_files
 from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.tables import TableFolder
-from tillhouse.sources.warehouse import Warehouse
 
 
 def snapshot_scan(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The raw orders of one ingestion date."""
-    return setup.raw_orders(spark, folder, day)
+    return inputs.raw_orders(spark, folder, day)
 
 
 def csv_sink(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """One snapshot's raw lines, landed as CSV and read back."""
-    lake = setup.scratch_lake(spark)
-    landing.land(lake, BRONZE_LINES, day, setup.raw_lines(spark, folder))
+    lake = sandbox.new_lake(spark)
+    landing.land(lake, BRONZE_LINES, day, inputs.raw_lines(spark, folder))
     return landing.read_landed(lake, BRONZE_LINES, day)
 
 
 def csv_scan(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """One snapshot's landed lines as the cleaning stage reads them from the CSV files."""
-    lake = setup.scratch_lake(spark)
-    landing.land(lake, BRONZE_LINES, day, setup.raw_lines(spark, folder))
+    lake = sandbox.new_lake(spark)
+    landing.land(lake, BRONZE_LINES, day, inputs.raw_lines(spark, folder))
     return read_csv_files(spark, LINES_FEED, lake.folder(BRONZE_LINES, day)).records().drop("row_seq")
 
 
 def parquet_sink(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """One snapshot's valid lines, stored as a dated Parquet snapshot and read back."""
-    lake = setup.scratch_lake(spark)
-    lake.write(SILVER_LINES, day, cleaning.valid_lines(setup.raw_lines(spark, folder, day)))
+    lake = sandbox.new_lake(spark)
+    lake.write(SILVER_LINES, day, cleaning.valid_lines(inputs.raw_lines(spark, folder, day)))
     return lake.read(SILVER_LINES, day)
 
 
 def parquet_scan(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """One date read from a silver table that holds the orders of all dates."""
-    lake = setup.scratch_lake(spark)
-    lake.write_dates(SILVER_ORDERS, sorted({day, *setup.order_dates(spark, folder)}), setup.orders(spark, folder))
+    lake = sandbox.new_lake(spark)
+    lake.write_dates(SILVER_ORDERS, sorted({day, *inputs.order_dates(spark, folder)}), inputs.orders(spark, folder))
     return lake.read(SILVER_ORDERS, day)
 
 
 def warehouse_scan(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The product fact, read by name after a load."""
-    return _loaded_warehouse(spark, folder, day).read(FACT_PRODUCTS)
+    return sandbox.refreshed_warehouse(spark, folder, day).read(FACT_PRODUCTS)
 
 
 def jdbc_sink(spark: SparkSession, folder: str, day: date = DEFAULT_DAY, database: Database | None = None) -> DataFrame:
     """The sales fact after a load, exported to a database and read back."""
     database = database or in_process_database(spark)
-    export.export_star_schema(_loaded_warehouse(spark, folder, day).star(), database)
+    export.export_star_schema(sandbox.refreshed_warehouse(spark, folder, day).star(), database)
     return database.read(FACT_SALES)
 
 
 def drop_missing_required(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw orders that have an id, a time and a customer."""
-    return cleaning.drop_missing_required(setup.raw_orders(spark, folder, day))
+    return cleaning.drop_missing_required(inputs.raw_orders(spark, folder, day))
 
 
 def fill_unknown(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw orders with a missing region or payment method labelled as unknown."""
-    return cleaning.fill_unknown(setup.raw_orders(spark, folder, day))
+    return cleaning.fill_unknown(inputs.raw_orders(spark, folder, day))
 
 
 def dedup_keep_first(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
@@ -95,67 +93,67 @@ def dedup_keep_first(spark: SparkSession, folder: str, day: date = DEFAULT_DAY)
 
 def filter_positive_quantity(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw lines with a quantity above 0."""
-    return cleaning.filter_positive_quantity(setup.raw_lines(spark, folder, day))
+    return cleaning.filter_positive_quantity(inputs.raw_lines(spark, folder, day))
 
 
 def filter_positive_price(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw lines with a price above 0."""
-    return cleaning.filter_positive_price(setup.raw_lines(spark, folder, day))
+    return cleaning.filter_positive_price(inputs.raw_lines(spark, folder, day))
 
 
 def clamp_discount(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw lines with the discount pulled into the allowed range."""
-    return cleaning.clamp_discount(setup.raw_lines(spark, folder, day))
+    return cleaning.clamp_discount(inputs.raw_lines(spark, folder, day))
 
 
 def remove_orphan_items(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Raw lines whose order survives cleaning."""
-    raw = setup.raw(spark, folder, day)
+    raw = inputs.raw(spark, folder, day)
     return cleaning.remove_orphans(raw.lines, cleaning.clean_order_keys(raw.orders))
 
 
 def append_rows(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The main shop's raw orders together with the good rows of the outlet's delivery, repeats included."""
     outlet = TableFolder(spark, folder).delivery(ORDERS_FEED).good_rows()
-    return joins.append_rows(setup.raw_orders(spark, folder, day), outlet).select(*ORDER_FIELDS)
+    return joins.append_rows(inputs.raw_orders(spark, folder, day), outlet).select(*ORDER_FIELDS)
 
 
 def order_calendar(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The region, year and month of each clean order."""
-    return marts.with_calendar(setup.orders(spark, folder, day)).select("order_id", "region", *MONTH)
+    return marts.with_calendar(inputs.orders(spark, folder, day)).select("order_id", "region", *MONTH)
 
 
 def items_with_orders(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Clean lines with their order's region, year and month."""
-    return marts.lines_with_orders(setup.sales(spark, folder, day), "region", *MONTH).drop(SNAPSHOT)
+    return marts.lines_with_orders(inputs.sales(spark, folder, day), "region", *MONTH).drop(SNAPSHOT)
 
 
 def orders_count(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Clean orders per region and month, with or without lines."""
-    return marts.orders_per_region_month(setup.orders(spark, folder, day)).drop(SNAPSHOT)
+    return marts.orders_per_region_month(inputs.orders(spark, folder, day)).drop(SNAPSHOT)
 
 
 def region_month_totals(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Units, gross and net per region and month."""
-    return marts.region_month_totals(marts.product_region_months(setup.sales(spark, folder, day))).drop(SNAPSHOT)
+    return marts.region_month_totals(marts.product_region_months(inputs.sales(spark, folder, day))).drop(SNAPSHOT)
 
 
 def attach_order_counts(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Region-month totals beside their number of orders."""
-    sales = setup.sales(spark, folder, day)
+    sales = inputs.sales(spark, folder, day)
     totals = marts.region_month_totals(marts.product_region_months(sales))
     return marts.attach_order_counts(totals, sales.orders).drop(SNAPSHOT)
 
 
 def average_order_value(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Net revenue per order in each region and month, unrounded."""
-    mart = marts.sales_mart(setup.sales(spark, folder, day))
+    mart = marts.sales_mart(inputs.sales(spark, folder, day))
     return mart.select("region", *MONTH, "net_revenue", "orders_count", "aov_net")
 
 
 def product_month_totals(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Units and net of every product in every month."""
-    return marts.product_month_totals(setup.sales(spark, folder, day)).drop(SNAPSHOT, "gross_revenue")
+    return marts.product_month_totals(inputs.sales(spark, folder, day)).drop(SNAPSHOT, "gross_revenue")
 
 
 def product_dense_rank(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
@@ -166,22 +164,22 @@ def product_dense_rank(spark: SparkSession, folder: str, day: date = DEFAULT_DAY
 
 def top_k_with_ties(spark: SparkSession, folder: str, day: date = DEFAULT_DAY, ranks: int = 10) -> DataFrame:
     """Each month's best product ranks to any depth, ties included, without storing them."""
-    return marts.product_mart(setup.sales(spark, folder, day), ranks).drop(SNAPSHOT)
+    return marts.product_mart(inputs.sales(spark, folder, day), ranks).drop(SNAPSHOT)
 
 
 def distinct_members(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The months that a snapshot brings to the time dimension."""
-    return dimensions.distinct_members(marts.sales_mart(setup.sales(spark, folder, day)), MONTH)
+    return dimensions.distinct_members(marts.sales_mart(inputs.sales(spark, folder, day)), MONTH)
 
 
 def conform_fact_types(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The sales mart with its money rounded to cents, as the warehouse stores it."""
-    return setup.sales_in_cents(spark, folder, day).select("region", *MONTH, *FACT_SALES.values)
+    return inputs.sales_in_cents(spark, folder, day).select("region", *MONTH, *FACT_SALES.values)
 
 
 def resolve_surrogate_keys(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The time and region ids that each row of the sales mart would get in the standing warehouse."""
-    rows = mart = checkpoint(marts.sales_mart(setup.sales(spark, folder, day)))
+    rows = mart = checkpoint(marts.sales_mart(inputs.sales(spark, folder, day)))
     for dimension in (DIM_TIME, DIM_REGION):
         members = dimensions.extend_dimension(dimension, TableFolder(spark, folder).extract(dimension), mart)
         rows = dimensions.resolve_ids(rows, dimension, members)
@@ -190,7 +188,7 @@ def resolve_surrogate_keys(spark: SparkSession, folder: str, day: date = DEFAULT
 
 def refresh_facts(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The sales fact after a full refresh, which leaves no standing row."""
-    return _loaded_warehouse(spark, folder, day).read(FACT_SALES)
+    return sandbox.refreshed_warehouse(spark, folder, day).read(FACT_SALES)
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +200,7 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_month_row_number(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Each region's months numbered by falling net revenue."""
-    return kpis.number_region_months(setup.sales_in_cents(spark, folder, day))
+    return kpis.number_region_months(inputs.sales_in_cents(spark, folder, day))
 
 
 def ordered_report(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
@@ -212,17 +210,17 @@ def ordered_report(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) ->
 
 def top_k_exact(spark: SparkSession, folder: str, day: date = DEFAULT_DAY, months: int = 5) -> DataFrame:
     """Each region's best months to any depth, never more than asked for."""
-    return kpis.top_months_per_region(setup.sales_in_cents(spark, folder, day), months)
+    return kpis.top_months_per_region(inputs.sales_in_cents(spark, folder, day), months)
 
 
 def previous_month_revenue(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Monthly net revenue beside that of the previous month with sales."""
-    return kpis.with_previous_month(setup.sales_in_cents(spark, folder, day))
+    return kpis.with_previous_month(inputs.sales_in_cents(spark, folder, day))
 
 
 def warehouse_row_counts(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The size of each warehouse table after a load."""
-    return checks.row_counts(_loaded_warehouse(spark, folder, day).star())
+    return checks.row_counts(sandbox.refreshed_warehouse(spark, folder, day).star())
 
 
 def missing_time_dim(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,12 +253,6 @@ def negative_orders_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _fault_counts(spark, folder).select("negative_orders_rows")
 
 
-def _loaded_warehouse(spark: SparkSession, folder: str, day: date) -> Warehouse:
-    warehouse = setup.standing_warehouse(spark, folder, STAR_TABLES)
-    load.load_star_schema(setup.lake_with_marts(spark, folder, day), warehouse, day)
-    return warehouse
-
-
 def _fault_counts(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     star = tables.extracted_star()

@@ -1 +1,2 @@
-SELECT count(*) AS negative_aov_rows FROM standing_and_waiting_facts WHERE orders_count > 0 AND net_revenue / orders_count < 0
+SELECT count(*) AS negative_aov_rows
+FROM standing_and_waiting_facts WHERE orders_count > 0 AND net_revenue / orders_count < 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.joins import append_rows
-from tillhouse.queries import setup
+from tillhouse.queries import inputs
 from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, ORDER_KEY, Table
 from tillhouse.sources.delivery import FEEDS
 from tillhouse.sources.scratch import scratch_folder, stage
@@ -50,7 +50,7 @@ def stream_sales_monthly(spark: SparkSession, folder: str, root: str | None = No
 
 def stream_top_products(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep a monthly product leaderboard as lines arrive for known orders."""
-    known_orders = stage(setup.orders(spark, folder).select(*ORDER_KEY, "order_ts"))
+    known_orders = stage(inputs.orders(spark, folder).select(*ORDER_KEY, "order_ts"))
     return _caught_up(TopProducts(spark, root or scratch_folder(spark), known_orders), folder, BRONZE_LINES)
 
 

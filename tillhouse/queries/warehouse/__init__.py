@@ -11,8 +11,8 @@ from tillhouse.operators import constraints, facts, kpis, marts
 from tillhouse.operators.joins import append_rows, flag_matches
 from tillhouse.plans import export, load, restatements
 from tillhouse.plans.load import LoadMode
-from tillhouse.queries import setup
-from tillhouse.queries.setup import DEFAULT_DAY
+from tillhouse.queries import inputs, sandbox
+from tillhouse.queries.inputs import DEFAULT_DAY
 from tillhouse.schemas import (
     DIM_REGION,
     DIM_TIME,
@@ -35,15 +35,13 @@ from tillhouse.sources.tables import TableFolder
 
 def create_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the schema twice to a warehouse that has only its dimensions; list every column and table size."""
-    warehouse = setup.standing_warehouse(spark, folder, DIMENSIONS).create().create()
+    warehouse = sandbox.standing_warehouse(spark, folder, DIMENSIONS).create().create()
     return append_rows(*(_describe(table.name, rows) for table, rows in warehouse.star().by_table().items()))
 
 
 def load_star_schema(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Extend both dimensions and refresh both facts from the gold marts; return the rows of both facts."""
-    warehouse = setup.standing_warehouse(spark, folder, STAR_TABLES)
-    load.load_star_schema(setup.lake_with_marts(spark, folder, day), warehouse, day)
-    return facts.fact_listing(warehouse.star()).drop(*MONTH)
+    return facts.fact_listing(sandbox.refreshed_warehouse(spark, folder, day).star()).drop(*MONTH)
 
 
 def load_dim_time(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
@@ -63,13 +61,13 @@ def upsert_fact_sales(spark: SparkSession, folder: str, day: date = DEFAULT_DAY)
 
 def upsert_fact_top_products(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Merge a snapshot's rankings into the product fact; return it with each row's outcome."""
-    return _upserted(spark, folder, marts.both_marts(setup.sales(spark, folder, day)), [DIM_TIME], FACT_PRODUCTS)
+    return _upserted(spark, folder, marts.both_marts(inputs.sales(spark, folder, day)), [DIM_TIME], FACT_PRODUCTS)
 
 
 def revenue_by_region_month(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Net revenue per region and month over the warehouse's whole history, after merging a snapshot into it."""
     tables = [DIM_TIME, DIM_REGION, FACT_SALES]
-    warehouse = setup.standing_warehouse(spark, folder, tables)
+    warehouse = sandbox.standing_warehouse(spark, folder, tables)
     load.load_marts(warehouse, _sales_mart_only(spark, folder, day), LoadMode.UPSERT, tables)
     star = warehouse.star()
     return kpis.revenue_by_region_month(facts.star_join(star.fact_sales, star.dim_time, star.dim_region))
@@ -77,9 +75,9 @@ def revenue_by_region_month(spark: SparkSession, folder: str, day: date = DEFAUL
 
 def replace_fact_months(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Reload only the product fact's months that a snapshot covers, so stale rankings go and history stays."""
-    warehouse = setup.standing_warehouse(spark, folder, [DIM_TIME]).create()
+    warehouse = sandbox.standing_warehouse(spark, folder, [DIM_TIME]).create()
     warehouse.replace_by_month(FACT_PRODUCTS, TableFolder(spark, folder).extract(FACT_PRODUCTS))
-    gold = marts.both_marts(setup.sales(spark, folder, day))
+    gold = marts.both_marts(inputs.sales(spark, folder, day))
     incoming = load.load_marts(warehouse, gold, LoadMode.MONTHS, [DIM_TIME, FACT_PRODUCTS]).fact_products
     return flag_matches(warehouse.read(FACT_PRODUCTS), incoming, FACT_PRODUCTS.key, "is_reloaded")
 
@@ -87,21 +85,20 @@ def replace_fact_months(spark: SparkSession, folder: str, day: date = DEFAULT_DA
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Judge each waiting fact batch by the warehouse's key, null and foreign key constraints."""
     tables = TableFolder(spark, folder)
-    verdicts = constraints.batch_verdicts(tables.read(FACT_BATCHES), tables.extract(DIM_TIME), tables.extract(DIM_REGION))
-    return verdicts.drop("reasons")
+    return constraints.batch_verdicts(tables.read(FACT_BATCHES), *map(tables.extract, DIMENSIONS)).drop("reasons")
 
 
 def apply_fact_batches(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Merge the sound batches into the sales fact; return it with the batch that last set each row."""
-    warehouse = setup.standing_warehouse(spark, folder, [DIM_TIME, DIM_REGION, FACT_SALES])
+    warehouse = sandbox.standing_warehouse(spark, folder, [DIM_TIME, DIM_REGION, FACT_SALES])
     batches = TableFolder(spark, folder).read(FACT_BATCHES)
-    merged = restatements.apply_fact_batches(setup.scratch_lake(spark), warehouse, day, batches)
-    return warehouse.read(FACT_SALES).join(merged.select(*FACT_SALES.key, "last_batch_id"), list(FACT_SALES.key), "left")
+    merged = restatements.apply_fact_batches(sandbox.new_lake(spark), warehouse, day, batches)
+    return warehouse.read(FACT_SALES).join(merged.drop(*FACT_SALES.values), list(FACT_SALES.key), "left")
 
 
 def cluster_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite both facts in key order; return the sales fact with each row's file and place in it."""
-    warehouse = setup.standing_warehouse(spark, folder, FACTS)
+    warehouse = sandbox.standing_warehouse(spark, folder, FACTS)
     load.cluster_facts(warehouse)
     rows = warehouse.read(FACT_SALES).selectExpr("*", "_metadata.file_name", "_metadata.row_index + 1 AS row_no")
     files = rows.groupBy("file_name").agg(F.min("time_id").alias("lowest"))
@@ -128,19 +125,20 @@ def _describe(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _sales_mart_only(spark: SparkSession, folder: str, day: date) -> Marts:
-    return Marts(checkpoint(marts.sales_mart(setup.sales(spark, folder, day))), PRODUCT_MART.empty(spark))
+    return Marts(checkpoint(marts.sales_mart(inputs.sales(spark, folder, day))), PRODUCT_MART.empty(spark))
 
 
 def _extended_dimension(spark: SparkSession, folder: str, day: date, dimension: Table) -> DataFrame:
-    warehouse = setup.standing_warehouse(spark, folder, [dimension])
+    warehouse = sandbox.standing_warehouse(spark, folder, [dimension])
     standing = warehouse.read(dimension)
-    load.load_marts(warehouse, _sales_mart_only(spark, folder, day), tables=[dimension])
+    gold = Marts(marts.sales_mart(inputs.sales(spark, folder, day)), PRODUCT_MART.empty(spark))
+    load.load_marts(warehouse, gold, tables=[dimension])
     flagged = flag_matches(warehouse.read(dimension), standing, dimension.key, "stood")
     return flagged.selectExpr(*dimension.columns, "NOT stood AS is_new")
 
 
 def _upserted(spark: SparkSession, folder: str, gold: Marts, dimensions: list[Table], fact: Table) -> DataFrame:
-    warehouse = setup.standing_warehouse(spark, folder, [*dimensions, fact])
+    warehouse = sandbox.standing_warehouse(spark, folder, [*dimensions, fact])
     standing = warehouse.read(fact)
     incoming = load.load_marts(warehouse, gold, LoadMode.UPSERT, [*dimensions, fact]).by_table()[fact]
     return warehouse.read(fact).join(facts.upsert_outcomes(fact, standing, incoming), list(fact.key), "left")

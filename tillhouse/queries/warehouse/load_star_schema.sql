@@ -1,4 +1,6 @@
-SELECT 'sales' AS fact, time_id, region AS member, region_id, orders_count, items_sold, gross_revenue, net_revenue, aov_net
+SELECT
+    'sales' AS fact, time_id, region AS member, region_id,
+    orders_count, items_sold, gross_revenue, net_revenue, aov_net
 FROM incoming_sales_facts
 JOIN load_dim_region USING (region_id)
 UNION ALL BY NAME

@@ -10,6 +10,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to split hot keys and to broadcast only what measures small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side measures this little per partition hashes it instead of sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Money that overflows its type must stop the job, not turn into null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -17,10 +19,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run has more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` out when spark-submit chooses it."""
@@ -28,3 +34,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions from a job's input size, unless one has been set."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", max(wanted, spark.sparkContext.defaultParallelism))

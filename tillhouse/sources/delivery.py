@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import count_each, fails, first_that_holds
-from tillhouse.functions.csv_fields import NULL_TOKENS, field_text, split_fields, typed
+from tillhouse.functions.csv_fields import NULL_TOKENS, null_if_missing, split_fields, typed
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.schemas import (
@@ -27,7 +27,7 @@ from tillhouse.schemas import (
     SNAPSHOT,
     Table,
 )
-from tillhouse.sources.scratch import checkpoint, stage
+from tillhouse.sources.scratch import Stage, checkpoint, stage
 
 BAD_LINE = {**NUMBERED_TEXT, "problem": "string"}
 
@@ -88,13 +88,16 @@ def _is_skipped() -> Column:
 
 def _parse(feed: Feed, text: DataFrame) -> DataFrame:
     """Add the typed fields and `problem`. Only bad lines keep their `raw_line`."""
-    texts = {name: F.col(f"_{name}") for name in feed.fields}
-    misspelt = [texts[name].isNotNull() & F.isnull(name) for name, kind in feed.fields.items() if kind != "string"]
-    problems = {"shape": fails(F.size("_fields") == len(texts)), "value": F.array_contains(F.array(*misspelt), True)}
+    fields = feed.fields.items()
+    texts = {
+        f"_{name}": null_if_missing(F.get("_fields", place), feed.null_tokens) for place, name in enumerate(feed.fields)
+    }
+    misspelt = " OR ".join(f"(_{name} IS NOT NULL AND {name} IS NULL)" for name, kind in fields if kind != "string")
+    problems = {"shape": fails(F.size("_fields") == len(fields)), "value": F.expr(misspelt)}
     judged = (
         text.withColumn("_fields", split_fields(F.col("raw_line")))
-        .withColumns({f"_{name}": field_text(F.get("_fields", i), feed.null_tokens) for i, name in enumerate(texts)})
-        .withColumns({name: typed(texts[name], kind) for name, kind in feed.fields.items()})
+        .withColumns(texts)
+        .withColumns({name: typed(F.col(f"_{name}"), kind) for name, kind in fields})
         .withColumn("problem", first_that_holds(problems))
     )
     return judged.selectExpr(
@@ -105,9 +108,9 @@ def _parse(feed: Feed, text: DataFrame) -> DataFrame:
     )
 
 
-def parse_numbered_text(feed: Feed, text: DataFrame) -> ParsedCsv:
+def parse_numbered_text(feed: Feed, text: DataFrame, store: Stage = stage) -> ParsedCsv:
     """Parse lines that come with `row_seq`, `file_name` and `line_no`."""
-    return ParsedCsv(feed, stage(_parse(feed, text)))
+    return ParsedCsv(feed, store(_parse(feed, text)))
 
 
 def with_file_blocks(scan: DataFrame) -> DataFrame:
@@ -115,19 +118,19 @@ def with_file_blocks(scan: DataFrame) -> DataFrame:
     return scan.selectExpr("_metadata.file_name", "_metadata.file_block_start AS block_start", "value AS raw_line")
 
 
-def parse_file_blocks(feed: Feed, text: DataFrame) -> ParsedCsv:
+def parse_file_blocks(feed: Feed, text: DataFrame, store: Stage = stage) -> ParsedCsv:
     """Parse `with_file_blocks` lines, and number them by file name and position.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the
     sizes of the blocks before, so no file passes through one task and no line is sorted.
     """
-    parsed = stage(_parse(feed, text.withColumn("scan_no", F.monotonically_increasing_id())))
+    parsed = store(_parse(feed, text.withColumn("scan_no", F.monotonically_increasing_id())))
     sizes = checkpoint(parsed.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.min("scan_no").alias("first_scan_no")))
     blocks = with_preceding(sizes, _BLOCK, sums={"before_block": "size"}).withColumn(
         "before_file", F.min("before_block").over(Window.partitionBy("file_name"))
     )
     row_seq = F.expr("before_block + scan_no - first_scan_no + 1")
-    numbered = lookup(parsed, checkpoint(blocks), _BLOCK)
+    numbered = lookup(parsed, store(blocks), _BLOCK)
     return ParsedCsv(feed, numbered.withColumns({"row_seq": row_seq, "line_no": row_seq - F.col("before_file")}))
 
 

@@ -24,6 +24,13 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
+    def size(self, path: str) -> int:
+        """The bytes in and under a path; 0 if it does not exist."""
+        return self._system.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def is_complete(self, folder: str) -> bool:
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
 
@@ -51,6 +58,11 @@ class Files:
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
 
+    def release_session_folder(self, folder: str) -> None:
+        """Remove a folder early that `make_session_folder` made in this application. Any other is left alone."""
+        if self._system.cancelDeleteOnExit(self._path(folder)):
+            self._system.delete(self._path(folder), True)
+
     def write_text(self, path: str, text: str = "") -> None:
         """Create a small file. Fails if it exists."""
         stream = self._system.create(self._path(path), False)

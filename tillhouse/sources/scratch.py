@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from tillhouse.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a one-machine session may go without."""
@@ -33,14 +38,28 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage. Suits aggregates that are read again whole."""
+    """Compute the rows once and cut their lineage. The cheaper way for rows that are read again whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into scratch Parquet. Suits large rows whose readers prune and filter."""
+def stage(rows: DataFrame, under: str | None = None) -> DataFrame:
+    """Compute the rows once into scratch Parquet.
+
+    Readers can then prune and filter, and the planner knows the true size: a join to staged rows that
+    turn out few is a broadcast from the start, and never shuffles the other side.
+    """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
+    folder = f"{under or scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_stage(spark: SparkSession) -> Iterator[Stage]:
+    """A `stage` whose files go when the block ends, so that a job that never ends does not pile them up."""
+    folder = scratch_folder(spark)
+    try:
+        yield partial(stage, under=folder)
+    finally:
+        Files(spark, folder).release_session_folder(folder)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.snapshots import select_snapshot
 from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, STAR_TABLES, Snapshot, Star, Table
 from tillhouse.sources.delivery import Feed, ParsedCsv, parse_numbered_text
-from tillhouse.sources.files import arriving_files
+from tillhouse.sources.files import Files, arriving_files
 
 
 def extract_of(table: Table) -> Table:
@@ -23,14 +23,19 @@ class TableFolder:
     spark: SparkSession
     folder: str
 
+    def path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+        return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files as a stream."""
-        # A file stream takes a folder or a pattern, and the braces make a pattern of a single file.
-        pattern = f"{self.folder}/{{{table.name}.parquet}}"
-        return arriving_files(self.spark).schema(table.ddl).parquet(pattern)
+        path = self.path(table)
+        if not Files(self.spark, path).is_folder(path):
+            # A file stream takes a folder or a pattern, and the braces make a pattern of a single file.
+            path = f"{self.folder}/{{{table.name}.parquet}}"
+        return arriving_files(self.spark).schema(table.ddl).parquet(path)
 
     def snapshot(self, table: Table, day: date | None = None) -> DataFrame:
         """The rows of one ingestion date, or of all."""

@@ -23,7 +23,7 @@ _FOLDER_NAME = re.compile(r"steps-(\d+)-(\d+)-level-(\d+)-[0-9a-f]+")
 
 
 class Commit(NamedTuple):
-    """A finished folder with the effect of steps `first` to `last`, compacted `level` times."""
+    """A folder with the effect of steps `first` to `last`, compacted `level` times."""
 
     first: int
     last: int
@@ -97,16 +97,18 @@ class VersionedTable:
         needed = {*self._live(), *self._live(latest.last)} if latest else set()
         return [commit.folder for commit in self._commits() if commit not in needed]
 
-    def _commits(self) -> list[Commit]:
+    def _started(self) -> list[Commit]:
         named = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.folder)))
-        started = (Commit(*map(int, name.groups()), f"{self.folder}/{name[0]}") for name in named)
-        return [commit for commit in started if self._files.is_complete(commit.folder)]
+        return [Commit(*map(int, name.groups()), f"{self.folder}/{name[0]}") for name in named]
+
+    def _commits(self) -> list[Commit]:
+        return [commit for commit in self._started() if self._files.is_complete(commit.folder)]
 
     def _live(self, before: int | None = None) -> list[Commit]:
         """The fewest commits that cover every step once, oldest first."""
         live = []
-        for commit in sorted(self._commits(), key=lambda commit: (-commit.last, commit.first)):
-            if before is None or commit.last < before:
+        for commit in sorted(self._started(), key=lambda commit: (-commit.last, commit.first)):
+            if (before is None or commit.last < before) and self._files.is_complete(commit.folder):
                 live.append(commit)
                 before = commit.first
         return live[::-1]

@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import summed
 from tillhouse.schemas import Table
-from tillhouse.sources.delivery import BAD_LINE, Feed, ParsedCsv, parse_file_blocks, parse_numbered_text, with_file_blocks
+from tillhouse.sources.delivery import (
+    BAD_LINE,
+    Feed,
+    ParsedCsv,
+    parse_file_blocks,
+    parse_numbered_text,
+    with_file_blocks,
+)
 from tillhouse.sources.files import arriving_files
+from tillhouse.sources.scratch import Stage, temporary_stage
 from tillhouse.streaming.job import StreamJob
 
 _OUTCOMES = ("skipped_lines", "good_lines", "shape_lines", "value_lines")
@@ -17,7 +26,7 @@ BAD_LINES = Table("bad_lines", BAD_LINE)
 
 
 def _add_up_files(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in _OUTCOMES))
+    return counts.groupBy("file_name").agg(*summed(*_OUTCOMES))
 
 
 class CsvIntake(StreamJob):
@@ -36,14 +45,15 @@ class CsvIntake(StreamJob):
     def prepare(self, text: DataFrame) -> DataFrame:
         return text
 
-    def parse(self, batch: DataFrame, step: int) -> ParsedCsv:
-        return parse_numbered_text(self.feed, batch)
+    def parse(self, batch: DataFrame, step: int, store: Stage) -> ParsedCsv:
+        return parse_numbered_text(self.feed, batch, store)
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        parsed = self.parse(batch, step)
-        self.bronze.merge(parsed.good_rows(), step)
-        self.quarantine.merge(parsed.bad_lines(), step)
-        self._counts.merge(parsed.file_counts(), step)
+        with temporary_stage(self.spark) as store:
+            parsed = self.parse(batch, step, store)
+            self.bronze.merge(parsed.good_rows(), step)
+            self.quarantine.merge(parsed.bad_lines(), step)
+            self._counts.merge(parsed.file_counts(), step)
 
     def read(self) -> DataFrame:
         return self._counts.read().select(F.lit(self.feed.name).alias("dataset"), "*")
@@ -58,7 +68,7 @@ class CsvFileIntake(CsvIntake):
     def prepare(self, text: DataFrame) -> DataFrame:
         return with_file_blocks(text)
 
-    def parse(self, batch: DataFrame, step: int) -> ParsedCsv:
-        (earlier_lines,) = self._counts.read(before=step).selectExpr(f"coalesce(sum({' + '.join(_OUTCOMES)}), 0)").first()
-        lines = parse_file_blocks(self.feed, batch).lines
+    def parse(self, batch: DataFrame, step: int, store: Stage) -> ParsedCsv:
+        earlier_lines = sum(self._counts.read(before=step).agg(*summed(*_OUTCOMES)).first())
+        lines = parse_file_blocks(self.feed, batch, store).lines
         return ParsedCsv(self.feed, lines.withColumn("row_seq", F.col("row_seq") + earlier_lines))

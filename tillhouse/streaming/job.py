@@ -56,10 +56,11 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, self.root, table, fold)
 
 
-def touched_by(keys: DataFrame, key: Sequence[str]) -> Fold:
-    """Picks the stored rows with one of the given keys. Files of other snapshots are skipped unread."""
+def of_snapshots_in(keys: DataFrame) -> Fold:
+    """Picks the stored rows of the snapshots that `keys` mention. Parquet statistics skip the rest unread."""
+    return lambda rows: rows.where(F.col(SNAPSHOT).isin(snapshot_dates(keys)))
 
-    def pick(rows: DataFrame) -> DataFrame:
-        return lookup(rows.where(F.col(SNAPSHOT).isin(snapshot_dates(keys))), keys.select(*key), key, "left_semi")
 
-    return pick
+def touched_by(keys: DataFrame, key: Sequence[str]) -> Fold:
+    """Picks the stored rows that have one of the given keys."""
+    return lambda rows: lookup(rows.transform(of_snapshots_in(keys)), keys.select(*key), key, "left_semi")

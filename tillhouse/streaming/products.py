@@ -11,17 +11,18 @@ from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.cleaning import valid_lines
 from tillhouse.operators.joins import append_rows
 from tillhouse.operators.marts import add_up_product_months, product_month_totals, top_products
-from tillhouse.operators.snapshots import snapshot_dates
 from tillhouse.quality.profiles import line_faults_per_product
 from tillhouse.schemas import MONTH, PRODUCT_MART, PRODUCT_MONTH, SNAPSHOT, Snapshot, Table
 from tillhouse.sources.scratch import checkpoint
-from tillhouse.streaming.job import StreamJob, touched_by
+from tillhouse.streaming.job import StreamJob, of_snapshots_in, touched_by
 
 _COUNTS = ("line_count", "bad_quantity_lines", "bad_price_lines", "bad_discount_lines", "no_order_lines", "bad_lines")
 _SNAPSHOT_MONTH = [SNAPSHOT, *MONTH]
 
 PRODUCT_MONTHS = Table(
-    "product_months", {name: PRODUCT_MART.types[name] for name in (*PRODUCT_MONTH, "items_sold", "net_revenue")}, PRODUCT_MONTH
+    "product_months",
+    {name: PRODUCT_MART.types[name] for name in (*PRODUCT_MONTH, "items_sold", "net_revenue")},
+    PRODUCT_MONTH,
 )
 LINE_QUALITY = Table(
     "line_quality",
@@ -49,7 +50,7 @@ class TopProducts(StreamJob):
     def apply(self, batch: DataFrame, step: int) -> None:
         if self._board.has(step):
             return
-        orders = self._clean_orders.where(F.col(SNAPSHOT).isin(snapshot_dates(batch)))
+        orders = self._clean_orders.transform(of_snapshots_in(batch))
         arrived = checkpoint(product_month_totals(Snapshot(orders, batch)))
         self._totals.merge(arrived, step)
 

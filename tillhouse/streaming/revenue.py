@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import line_gross, line_net, rolled_up_totals, total
+from tillhouse.functions.money import line_gross, line_net, summed
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.cleaning import drop_missing_required, fill_unknown, valid_lines
 from tillhouse.operators.joins import append_rows, lookup
@@ -24,8 +24,8 @@ from tillhouse.operators.marts import (
     with_line_revenue,
 )
 from tillhouse.schemas import GROSS, LINE_FIELDS, NET, ORDER_KEY, PRICED_LINES, REGION_MONTH, SNAPSHOT, Table
-from tillhouse.sources.scratch import checkpoint
-from tillhouse.streaming.job import StreamJob, touched_by
+from tillhouse.sources.scratch import checkpoint, stage
+from tillhouse.streaming.job import StreamJob, of_snapshots_in, touched_by
 
 _PLACE = {"region": "string", "year": "int", "month": "int"}
 _TOTALS = {"line_count": "bigint", "items_sold": "bigint", "gross_revenue": GROSS, "net_revenue": NET}
@@ -35,7 +35,9 @@ ORDER_PLACES = Table("order_places", {SNAPSHOT: "date", "order_id": "string", "r
 PLACED_LINES = Table("priced_lines", {**PRICED_LINES.types, "row_seq": "bigint", "replaced_row_seq": "bigint"})
 ORDER_TOTALS = Table("order_totals", {**ORDER_PLACES.types, **_TOTALS}, ORDER_KEY)
 REGION_MONTHS = Table(
-    "sales_monthly_by_region", {SNAPSHOT: "date", **_PLACE, "orders_count": "bigint", **_TOTALS, "step": "bigint"}, REGION_MONTH
+    "sales_monthly_by_region",
+    {SNAPSHOT: "date", **_PLACE, "orders_count": "bigint", **_TOTALS, "step": "bigint"},
+    REGION_MONTH,
 )
 
 
@@ -65,28 +67,38 @@ class LineRevenue(StreamJob):
         return _orders_and_lines(orders, lines)
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        known = self._orders.read(step, touched_by(batch.select(*ORDER_KEY).distinct(), ORDER_KEY))
-        copies = append_rows(batch.where("row_seq IS NOT NULL"), known.withColumn("known_row_seq", F.col("row_seq")))
-        orders = checkpoint(copies.groupBy(*ORDER_KEY).agg(*_first_copy(), F.min("known_row_seq").alias("known_row_seq")))
+        orders = self._touched_orders(batch, step)
         changed = orders.where("row_seq IS DISTINCT FROM known_row_seq")
+        lines = append_rows(batch.where("row_seq IS NULL").select(*LINE_FIELDS), self._recalled_lines(changed, step))
+        self._lines.merge(with_line_revenue(lookup(lines, orders, ORDER_KEY, "left")), step)
+        self._orders.merge(changed, step)
 
-        recalled = (
-            lookup(self._lines.read(step, touched_by(changed, ORDER_KEY)), changed.select(*ORDER_KEY, "known_row_seq"), ORDER_KEY)
+    def _touched_orders(self, batch: DataFrame, step: int) -> DataFrame:
+        """The best copy of each order that the batch mentions, and the `known_row_seq` that was best before."""
+        known = self._orders.read(step, touched_by(batch.select(*ORDER_KEY).distinct(), ORDER_KEY))
+        copies = append_rows(batch.where("row_seq IS NOT NULL"), known.withColumn("known_row_seq", F.col("row_seq")))
+        best_before = F.min("known_row_seq").alias("known_row_seq")
+        return checkpoint(copies.groupBy(*ORDER_KEY).agg(*_first_copy(), best_before))
+
+    def _recalled_lines(self, changed: DataFrame, step: int) -> DataFrame:
+        """The stored lines that waited for these orders, or were placed by the copies they replace."""
+        stored = self._lines.read(step, of_snapshots_in(changed))
+        return (
+            lookup(stored, changed.select(*ORDER_KEY, "known_row_seq"), ORDER_KEY)
             .where("row_seq <=> known_row_seq")
             .select(*LINE_FIELDS, F.col("row_seq").alias("replaced_row_seq"))
         )
-        lines = append_rows(batch.where("row_seq IS NULL").select(*LINE_FIELDS), recalled)
-        self._lines.merge(with_line_revenue(lookup(lines, orders, ORDER_KEY, "left")), step)
-        self._orders.merge(changed, step)
 
     def read(self) -> DataFrame:
         lines = self._lines.read()
-        replaced = lines.where("replaced_row_seq IS NOT NULL").selectExpr("replaced_row_seq AS row_seq").distinct()
-        return PRICED_LINES.conform(lookup(lines.where("row_seq IS NOT NULL"), replaced, ["row_seq"], "left_anti"))
+        copy = [*ORDER_KEY, "row_seq"]
+        replaced = lines.where("replaced_row_seq IS NOT NULL").select(*ORDER_KEY, "replaced_row_seq").toDF(*copy)
+        current = lookup(lines.where("row_seq IS NOT NULL"), stage(replaced.distinct()), copy, "left_anti")
+        return PRICED_LINES.conform(current)
 
 
 def _add_up_orders(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ORDER_KEY).agg(*_first_copy(), total("line_count").alias("line_count"), *rolled_up_totals())
+    return rows.groupBy(*ORDER_KEY).agg(*_first_copy(), *summed(*ORDER_MEASURES))
 
 
 class SalesMonthly(StreamJob):
@@ -113,9 +125,8 @@ class SalesMonthly(StreamJob):
         taken_out, put_in = (region_months_of_orders(orders.where("row_seq IS NOT NULL")) for orders in (before, after))
         negated = {name: -F.col(name) for name in ("orders_count", *ORDER_MEASURES)}
         changes = append_rows(put_in, taken_out.withColumns(negated)).withColumn("step", F.lit(step))
-        months = append_rows(self._months.read(step), changes).groupBy(*REGION_MONTH).agg(
-            *(F.sum(name).alias(name) for name in negated), F.max("step").alias("step")
-        )
+        entries = append_rows(self._months.read(step), changes)
+        months = entries.groupBy(*REGION_MONTH).agg(*summed(*negated), F.max("step").alias("step"))
         self._months.merge(months.where(F.col("step") == step), step)
         self._orders.merge(arrived, step)
 
