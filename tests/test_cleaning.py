@@ -2,12 +2,14 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from tests import worked_example
 from tests.builders import DAY, line, order, rows_of, snapshot
 from tests.definitions import assert_same_rows
 from tillhouse.operators.cleaning import clean_lines, clean_orders
 from tillhouse.operators.marts import both_marts, product_mart, sales_mart
-from tillhouse.plans.silver import bronze_to_silver, read_silver
+from tillhouse.plans.silver import BadDelivery, bronze_to_silver, read_raw, read_silver
 from tillhouse.quality.labels import standardize_labels
 from tillhouse.quality.rejects import rejected_lines, rejected_orders
 from tillhouse.queries import inputs
@@ -52,3 +54,12 @@ def test_the_stage_reports_counts_and_an_empty_rerun_empties_its_date(spark, lak
     worked_example.deliver(lake, orders=worked_example.ORDERS.splitlines()[0])
     assert bronze_to_silver(spark, lake.root, DAY) == {"silver_orders": (0, 0), "silver_order_items": (12, 0)}
     assert [table.count() for table in read_silver(lake, DAY)] == [0, 0]
+
+
+def test_a_header_may_be_quoted_but_must_name_the_fields_in_order(lake):
+    header, _, body = worked_example.ORDERS.partition("\n")
+    worked_example.deliver(lake, orders='\ufeff"' + header.replace(",", '","') + '"\n' + body)
+    assert read_raw(lake, DAY).orders.count() == 10
+    worked_example.deliver(lake, orders=worked_example.ORDERS.replace("region,payment_method", "payment_method,region"))
+    with pytest.raises(BadDelivery, match="delivery.csv does not start with the header"):
+        read_raw(lake, DAY)

@@ -1,20 +1,23 @@
 from __future__ import annotations
 
+from decimal import Decimal as D
+
 import pytest
 
-from tests.builders import DAY
+from tests import worked_example
+from tests.builders import DAY, write_tables
 from tests.definitions import assert_matches_definition
 from tillhouse.cli import main
 from tillhouse.plans.history import DIM_PRODUCT, ORDER_HISTORY
-from tillhouse.schemas import FACT_SALES, SALES_MART
+from tillhouse.schemas import BRONZE_ORDERS, FACT_SALES, SALES_MART
 from tillhouse.sources.database import in_process_database
 from tillhouse.sources.versioned import VersionedTable
 
 
 @pytest.fixture
 def run(spark, capsys, monkeypatch):
-    """Run a command in the tests' session and return what it printed."""
-    monkeypatch.setattr("tillhouse.cli.build_session", lambda: spark)
+    """Run a command in a session whose settings are its own, and return what it printed."""
+    monkeypatch.setattr("tillhouse.cli.build_session", spark.newSession)
 
     def run_command(*arguments):
         assert main([str(argument) for argument in arguments]) == 0
@@ -54,3 +57,24 @@ def test_a_named_query_runs_on_any_snapshot(spark, run, small, tmp_path):
     assert {str(row.ingestion_date) for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {"2024-01-12"}
     with pytest.raises(SystemExit, match="single snapshot"):
         run("query", "bronze_profile", "--tables", small, "--snapshot", DAY)
+
+
+def test_a_restated_negative_figure_fails_the_check_after_a_run(run, lake, namespace, tmp_path):
+    named = ("--root", lake.root, "--namespace", namespace)
+    worked_example.deliver(lake)
+    assert "-0.9095" in run("run", *named, "--date", DAY)
+    batches = write_tables(tmp_path / "tables", fact_sales_batches=[(1, 1, 1, 1, -5, D(1), D(1), D(1))])
+    run("restate", *named, "--date", DAY, "--tables", batches)
+    assert main(["check", *named]) == 1
+
+
+def test_streaming_commands_take_each_file_once(run, lake, small, tmp_path):
+    worked_example.deliver(lake)
+    inbox = lake.folder(BRONZE_ORDERS, DAY)
+    commands = (
+        ("intake", "--root", lake.root, "--feed", "orders", "--inbox", inbox),
+        ("query", "stream_line_quality", "--tables", small, "--state", tmp_path / "state"),
+    )
+    first, second = ([run(*command) for command in commands] for _ in range(2))
+    assert "delivery.csv" in first[0]
+    assert first == second

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from tests.builders import DAY, frame, rows_of, settings
 from tests.definitions import assert_matches_definition
 from tillhouse.operators.cleaning import ready_to_join
+from tillhouse.operators.joins import hot_values, lookup, split_lookup
 from tillhouse.operators.marts import product_mart, sales_mart
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.operators.repeating import repeat_rows
 from tillhouse.operators.synthetic import draw_lines, draw_orders, sequential_order_ids
 from tillhouse.queries import inputs
 from tillhouse.queries.catalog import all_queries
-from tillhouse.schemas import Snapshot
+from tillhouse.schemas import ORDER_KEY, Snapshot
 from tillhouse.sources.scratch import stage
 
+HOT_ORDER = "ORD-00000001"
+
 
 def final_plan(result: DataFrame) -> str:
     result.collect()
@@ -45,11 +48,35 @@ def test_copies_and_rankings_are_cut_before_the_shuffle(spark, small, many_parti
     assert all("WindowGroupLimit" in step for step in limits)
 
 
-@pytest.mark.parametrize(("hash_limit", "join"), [("0", "SortMergeJoin"), ("64m", "ShuffledHashJoin")])
-def test_an_order_with_a_third_of_all_lines_is_split_between_tasks(spark, many_partitions, hash_limit, join):
+@pytest.fixture(scope="module")
+def lopsided(spark) -> Snapshot:
+    """One order holds a third of all lines, and another quarter of them have no order id."""
     keys = sequential_order_ids(spark, 30_000, DAY)
-    lines = draw_lines(keys).withColumn("order_id", F.expr("if(line_id IN (1, 6), 'ORD-00000001', order_id)"))
-    sales = ready_to_join(Snapshot(stage(draw_orders(keys)), stage(lines)))
+    order_id = F.expr(f"CASE WHEN line_id IN (1, 6) THEN '{HOT_ORDER}' WHEN line_id != 2 THEN order_id END")
+    return ready_to_join(Snapshot(stage(draw_orders(keys)), stage(draw_lines(keys).withColumn("order_id", order_id))))
+
+
+def test_only_hot_values_are_found(lopsided):
+    assert set(hot_values(lopsided.lines, "order_id")) == {HOT_ORDER, None}
+    assert hot_values(lopsided.lines, "product_id") == []
+
+
+@pytest.mark.parametrize(("how", "most"), [("inner", 9), ("left", 9), ("left_semi", 9), ("left", 1)])
+def test_a_split_join_equals_a_plain_one_and_spreads_the_hot_ids(spark, lopsided, many_partitions, how, most):
+    def digest(rows):
+        return rows.select(F.count("*"), F.sum(F.hash(*sorted(rows.columns)))).first()
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = split_lookup(lopsided.lines, lopsided.orders, ORDER_KEY, how, most)
+        assert digest(joined) == digest(lopsided.lines.join(lopsided.orders, list(ORDER_KEY), how))
+        placed = joined.select("order_id", F.spark_partition_id()).distinct()
+        tasks = dict(placed.groupBy("order_id").count().where("count > 1").collect())
+    hot = [value for value in hot_values(lopsided.lines, "order_id", most) if value or how == "left"]
+    assert hot and tasks == dict.fromkeys(hot, lopsided.lines.rdd.getNumPartitions())
+
+
+@pytest.mark.parametrize(("hash_limit", "join"), [("0", "SortMergeJoin"), ("64m", "ShuffledHashJoin")])
+def test_adaptive_execution_can_split_the_hot_order_of_a_lookup(spark, lopsided, many_partitions, hash_limit, join):
     thresholds = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": hash_limit,
@@ -57,7 +84,8 @@ def test_an_order_with_a_third_of_all_lines_is_split_between_tasks(spark, many_p
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with settings(spark, thresholds):
-        assert f"{join}(skew=true)" in final_plan(product_mart(sales))
+        joined = lookup(lopsided.lines, lopsided.orders, ORDER_KEY)
+        assert f"{join}(skew=true)" in final_plan(joined.groupBy("region", "product_id").sum("unit_price"))
 
 
 @pytest.mark.parametrize("group_by", [[], ["owner"]])

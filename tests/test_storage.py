@@ -12,7 +12,7 @@ from tests.builders import DAY, data_files, frame, line, order, rows_of, setting
 from tillhouse.concurrency import map_concurrently
 from tillhouse.plans.gold import backfill
 from tillhouse.schemas import PRODUCT_MART, SALES_MART, SILVER_LINES, SILVER_ORDERS, Table
-from tillhouse.session import fit_shuffles
+from tillhouse.session import fit_to_input
 from tillhouse.sources.files import Files
 from tillhouse.sources.lake import MissingSnapshot
 from tillhouse.sources.scratch import scratch_folder, shared_folder, temporary_stage
@@ -107,10 +107,10 @@ def test_a_temporary_stage_removes_its_own_files_and_no_others(spark, tmp_path):
 
 def test_shuffles_grow_with_the_input_unless_their_number_is_set(spark):
     session = spark.newSession()
-    fit_shuffles(session, 2**40)
+    fit_to_input(session, 2**40)
     assert session.conf.get("spark.sql.shuffle.partitions") == "8"
     session.conf.unset("spark.sql.shuffle.partitions")
-    fit_shuffles(session, 2**40)
+    fit_to_input(session, 2**40)
     assert session.conf.get("spark.sql.shuffle.partitions") == "8192"
 
 

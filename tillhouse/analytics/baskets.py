@@ -13,19 +13,14 @@ from tillhouse.functions.money import or_zero
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.marts import known_products
-from tillhouse.schemas import ORDER_KEY, Snapshot
+from tillhouse.schemas import ORDER_KEY, SNAPSHOT, Snapshot
 from tillhouse.sources.scratch import checkpoint, stage
 
 
-def once_per_basket(sales: Snapshot) -> Snapshot:
-    """Reduce the lines to each order's distinct products."""
-    return sales._replace(lines=known_products(sales).lines.select(*ORDER_KEY, "product_id").distinct())
-
-
 def basket_items(sales: Snapshot) -> DataFrame:
-    """One stored row per basket and product. Joining last leaves each basket's rows side by side."""
-    return stage(product_lines(once_per_basket(sales)).select("order_id", "product_id"))
+    """One stored row per basket and product."""
+    # Keeping the whole join key until after `distinct` lets it reuse the join's partitioning.
+    return stage(product_lines(sales).select(*ORDER_KEY, "product_id").distinct().drop(SNAPSHOT))
 
 
 def count_baskets(items: DataFrame) -> int:

@@ -18,9 +18,10 @@ from tillhouse.operators.kpis import standard_reports
 from tillhouse.operators.synthetic import Shop
 from tillhouse.plans import bronze, end_to_end, export, gold, history, load, restatements, silver
 from tillhouse.quality.profiles import snapshot_profile
+from tillhouse.quality.warehouse import warehouse_checks
 from tillhouse.queries.catalog import all_queries
 from tillhouse.schemas import FACT_BATCHES, SILVER_ORDERS
-from tillhouse.session import build_session, fit_shuffles
+from tillhouse.session import build_session, fit_to_input
 from tillhouse.sources.database import Database
 from tillhouse.sources.delivery import FEEDS
 from tillhouse.sources.files import Files
@@ -54,6 +55,7 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "the folder in which CSV files arrive"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--snapshot": {"type": date.fromisoformat, "help": "the ingestion date, for a query of one snapshot"},
+    "--state": {"help": "a lasting folder, for a streaming query to continue where it left off"},
     "--output": {"help": "a new folder for the result as Parquet; without it the result is printed"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "see the command 'queries'"},
 }
@@ -127,7 +129,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 @_command("check", "--root", "--namespace")
 def _check(spark: SparkSession, args: Arguments) -> int:
     """Run the ten warehouse checks. The exit status is 1 if any fails."""
-    checks = end_to_end.run_checks(_warehouse(spark, args))
+    checks = end_to_end.log_checks(warehouse_checks(_warehouse(spark, args).star()))
     _print_each({check.check_name: check.row_count for check in checks})
     return int(any(check.passed is False for check in checks))
 
@@ -172,6 +174,7 @@ def _history(spark: SparkSession, args: Arguments) -> None:
     history.load_products(spark, root, days, partial(silver.read_silver, lake))
     history.update_product_totals(spark, root, days, partial(silver.read_silver, lake))
     history.write_order_history(spark, root, days, lake.read_dates(SILVER_ORDERS, days))
+    print(*history.applied_dates(history.product_totals_table(spark, root)), sep="\n")
 
 
 @_command("restate", "--root", "--date", "--tables", "--namespace")
@@ -203,13 +206,17 @@ def _intake(spark: SparkSession, args: Arguments) -> None:
     job.read().show(args.show, truncate=False)
 
 
-@_command("query", "name", "--tables", "--snapshot", "--output", "--show")
+@_command("query", "name", "--tables", "--snapshot", "--state", "--output", "--show")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of input tables."""
     query = all_queries()[args.name]
-    if args.snapshot and "day" not in inspect.signature(query).parameters:
+    parameters = inspect.signature(query).parameters
+    if args.snapshot and "day" not in parameters:
         raise SystemExit(f"{args.name} does not work on a single snapshot")
-    result = query(spark, args.tables, **({"day": args.snapshot} if args.snapshot else {}))
+    if args.state and "root" not in parameters:
+        raise SystemExit(f"{args.name} is not a streaming query")
+    given = {"day": args.snapshot, "root": args.state}
+    result = query(spark, args.tables, **{name: value for name, value in given.items() if value})
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -248,5 +255,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
     spark = build_session()
-    fit_shuffles(spark, _input_bytes(spark, args))
+    fit_to_input(spark, _input_bytes(spark, args))
     return run(spark, args) or 0

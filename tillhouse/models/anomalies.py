@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import first_that_holds
 from tillhouse.functions.literals import number_for
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import split_lookup
 from tillhouse.operators.marts import order_totals
 from tillhouse.operators.ordered import number_rows
 from tillhouse.schemas import Snapshot
@@ -40,7 +40,7 @@ def anomaly_scores(sales: Snapshot) -> DataFrame:
     # Averaging logarithms keeps a few prices that are off by a factor from moving the usual one.
     usual_prices = stage(sales.lines.groupBy("product_id").agg(F.avg(F.log2("unit_price")).alias("usual_price")))
     orders = order_totals(
-        sales._replace(lines=lookup(sales.lines, usual_prices, ["product_id"], "left")),
+        sales._replace(lines=split_lookup(sales.lines, usual_prices, ["product_id"], "left")),
         F.max("quantity").alias("largest_quantity"),
         F.expr("max(abs(log2(unit_price) - usual_price))").alias("price_gap"),
         F.expr("max(discount_pct) - min(discount_pct)").alias("discount_spread"),

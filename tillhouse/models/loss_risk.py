@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse import rules
 from tillhouse.functions.months import order_date
 from tillhouse.models.stored import StoredModel, settled
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import split_lookup
 from tillhouse.operators.marts import order_totals
 from tillhouse.schemas import Snapshot
 from tillhouse.sources.scratch import stage
@@ -69,7 +69,7 @@ def order_features(sales: Snapshot, held_out_from: date) -> DataFrame:
     )
     training = orders.where("is_training")
     history = training.groupBy("customer_id").agg(F.count("*").alias("orders"), F.count_if("is_lost").alias("losses"))
-    informed = lookup(orders, history, ["customer_id"], "left").withColumns(
+    informed = split_lookup(orders, history, ["customer_id"], "left").withColumns(
         {
             "other_orders": F.expr("coalesce(orders, 0) - int(is_training)"),
             "other_losses": F.expr("coalesce(losses, 0) - int(is_training AND is_lost)"),

@@ -14,14 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import count_baskets, once_per_basket
+from tillhouse.analytics.baskets import count_baskets
 from tillhouse.functions.months import order_date
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import append_rows, flag_matches, lookup
-from tillhouse.operators.marts import lines_with_orders
+from tillhouse.operators.marts import known_products, lines_with_orders
 from tillhouse.operators.ordered import first_rows, number_rows
 from tillhouse.operators.repeating import repeat_rows
-from tillhouse.schemas import SNAPSHOT, Snapshot, Table
+from tillhouse.schemas import ORDER_KEY, SNAPSHOT, Snapshot, Table
 from tillhouse.sources.scratch import checkpoint, stage
 
 RECOMMENDATIONS = Table(
@@ -50,8 +50,8 @@ class Hits(NamedTuple):
 
 def purchases(sales: Snapshot, held_out_from: date) -> DataFrame:
     """One stored row per order and product, with its customer and whether it `is_training`."""
-    lines = lines_with_orders(once_per_basket(sales), "customer_id", "order_ts")
-    return stage(lines.select("order_id", *_PURCHASE, (order_date() < held_out_from).alias("is_training")))
+    lines = lines_with_orders(known_products(sales), "customer_id", "order_ts")
+    return stage(lines.select(*ORDER_KEY, *_PURCHASE, (order_date() < held_out_from).alias("is_training")).distinct())
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import rules
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import split_lookup
 from tillhouse.operators.ordered import first_rows
 from tillhouse.schemas import ORDER_KEY, Snapshot
 
@@ -77,8 +77,8 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
 
 def remove_orphans(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Keep the lines whose order is among the given ones, in the same snapshot."""
-    return lookup(lines, orders.select(*ORDER_KEY), ORDER_KEY, "left_semi")
+    """Keep the stored lines whose order is among the given ones, in the same snapshot."""
+    return split_lookup(lines, orders.select(*ORDER_KEY), ORDER_KEY, "left_semi")
 
 
 def clean_lines(lines: DataFrame, kept_orders: DataFrame) -> DataFrame:

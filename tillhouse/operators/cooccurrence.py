@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.joins import append_rows, flag_matches, lookup
+from tillhouse.operators.joins import append_rows, flag_matches, lookup, split_lookup
 from tillhouse.operators.ordered import first_rows
 from tillhouse.operators.repeating import spread
 from tillhouse.sources.scratch import checkpoint, stage
@@ -33,7 +33,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_products: int = BLO
     and once it has, the baskets set aside are checked for it by lookup.
     """
     products = stage(baskets_per_product(items).where(F.col("baskets") >= min_baskets))
-    members = lookup(items, products, ["product_id"], "left_semi")
+    members = split_lookup(items, products, ["product_id"], "left_semi")
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
     oversized = stage(sizes.where(F.col("size") > block_products))
     if oversized.isEmpty():

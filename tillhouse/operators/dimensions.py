@@ -12,6 +12,7 @@ from tillhouse.operators.joins import append_rows, lookup
 from tillhouse.operators.marts import known_products, lines_with_orders
 from tillhouse.operators.ordered import number_rows
 from tillhouse.schemas import SNAPSHOT, Snapshot, Table
+from tillhouse.sources.scratch import checkpoint
 
 
 def distinct_members(rows: DataFrame, natural_key: Sequence[str]) -> DataFrame:
@@ -65,9 +66,14 @@ def merge_profiles(dimension: Table, id_column: str, standing: DataFrame, profil
     Known members keep their id and `first_seen` and take the new attributes. New members get the
     next ids. Members that the snapshot lacks stay as they are.
     """
-    key = list(dimension.key)
-    seen = profiles.withColumnRenamed(SNAPSHOT, "last_seen")
-    known = seen.join(standing.select(*key, id_column, "first_seen"), key)
-    unseen = seen.join(standing, key, "left_anti").withColumn("first_seen", F.col("last_seen"))
-    absent = standing.join(seen, key, "left_anti")
-    return dimension.conform(append_rows(absent, known, assign_ids(unseen, standing, id_column, key)))
+    seen = profiles.withColumns({"first_seen": F.col(SNAPSHOT), "last_seen": F.col(SNAPSHOT)})
+    lasting = (id_column, "first_seen")
+    newest = F.max_by(F.struct(*(name for name in dimension.values if name not in lasting)), "last_seen")
+    members = checkpoint(
+        append_rows(standing, seen)
+        .groupBy(*dimension.key)
+        .agg(*(F.min(name).alias(name) for name in lasting), newest.alias("newest"))
+        .select(*dimension.key, *lasting, "newest.*")
+    )
+    unseen = assign_ids(members.where(F.isnull(id_column)).drop(id_column), standing, id_column, dimension.key)
+    return dimension.conform(append_rows(members.where(F.isnotnull(id_column)), unseen))

@@ -8,20 +8,68 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import fails
+
 _KEY_HASH = "_key_hash"
 
+# A value that fills a partition of any real size turns up hundreds of times in a sample of this share.
+_SAMPLE_SHARE = 0.001
+_MIN_SIGHTINGS = 10
+MAX_HOT_VALUES = 1000
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_values(rows: DataFrame, column: str, most: int = MAX_HOT_VALUES) -> list:
+    """The values, null included, that would each fill more than an average shuffle partition, by a sample."""
+    counts = rows.select(column).sample(_SAMPLE_SHARE, seed=0).rollup(column)
+    ranked = counts.agg(F.count("*").alias("sightings"), F.grouping(column).alias("is_total"))
+    found = ranked.orderBy(F.desc("is_total"), F.desc("sightings")).take(most + 1)
+    if not found:
+        return []
+    needed = max(_MIN_SIGHTINGS, found[0].sightings / shuffle_partitions(rows))
+    return [row[column] for row in found[1:] if row.sightings > needed]
+
+
+def split_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", most: int = MAX_HOT_VALUES
+) -> DataFrame:
+    """Join stored `rows` to a `table` with one row per key, keeping hot keys out of the shuffle.
+
+    The key is an id, followed by columns with few values such as the snapshot date. Rows with a hot
+    id stay where they were read and meet a broadcast of just those ids' rows. All others are shuffled
+    as usual. The sample decides only which way a row takes, never whether it is joined.
+    """
+    hot = hot_values(rows, key[0], most)
+    if not hot:
+        return _join(rows, table, key, how)
+    is_hot = F.col(key[0]).isin([value for value in hot if value is not None])
+    if None in hot:
+        is_hot |= F.isnull(key[0])
+    # If the list is full there may be further hot ids, which are left to adaptive execution.
+    join_rest = lookup if len(hot) == most else _join
+    unshuffled = _join(rows.where(is_hot), F.broadcast(table.where(is_hot)), key, how)
+    return join_rest(rows.where(fails(is_hot)), table, key, how).union(unshuffled)
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many `rows` to a `table` with one row per key, in a form that Spark can unskew.
+    """Like `split_lookup`, for rows too costly to sample or a table that is nearly always broadcast.
 
-    Adaptive execution spreads a hot key over many tasks only if both inputs come straight from the
+    Adaptive execution spreads a hot key over many tasks, but only if both inputs come straight from the
     join's own shuffles and nothing later leans on their partitioning. A table that was just grouped
     by the key is not shuffled again, which would leave the hot key in one task. Joining on a hash of
-    the key as well gives the join shuffles of its own. Spark still broadcasts a table that is small.
+    the key as well gives the join shuffles of its own.
     """
-    key_hash = F.xxhash64(*key)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *key], how)
-    return joined.select(*rows.columns, *(name for name in joined.columns if name not in {_KEY_HASH, *rows.columns}))
+    hashed = (side.withColumn(_KEY_HASH, F.xxhash64(*key)) for side in (rows, table))
+    return _join(*hashed, [_KEY_HASH, *key], how).drop(_KEY_HASH)
+
+
+def _join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A join that keeps the columns of `rows` first and in their order."""
+    joined = rows.join(table, list(key), how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def flag_matches(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse import rules
 from tillhouse.functions.money import line_gross, line_net, line_totals, or_zero, rolled_up_totals, summed
 from tillhouse.functions.months import order_month
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import split_lookup
 from tillhouse.operators.ordered import top_ranks
 from tillhouse.schemas import (
     MONTH,
@@ -36,7 +36,7 @@ def with_calendar(orders: DataFrame) -> DataFrame:
 
 def lines_with_orders(sales: Snapshot, *order_columns: str) -> DataFrame:
     """Each line with the named columns of its order, which may include `year` and `month`."""
-    return lookup(sales.lines, with_calendar(sales.orders).select(*ORDER_KEY, *order_columns), ORDER_KEY)
+    return split_lookup(sales.lines, with_calendar(sales.orders).select(*ORDER_KEY, *order_columns), ORDER_KEY)
 
 
 def with_line_revenue(lines: DataFrame) -> DataFrame:

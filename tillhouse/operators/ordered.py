@@ -61,7 +61,8 @@ def with_preceding(
     totals = {name: aggregate.over(earlier_rows) for name, aggregate in aggregates.items()}
     totals |= {name: or_zero(totals[name]) for name in sums}
 
-    if sliced.rdd.getNumPartitions() > 1:
+    slices = sliced.rdd.getNumPartitions()
+    if slices > 1:
         earlier_slices = _preceding(group_by, [_SLICE])
         carried = (
             sliced.groupBy(*part)
@@ -75,7 +76,7 @@ def with_preceding(
             .where("_earlier_slices > 0")
         )
         # Only one group can run across each cut, so `carried` has fewer rows than there are slices.
-        sliced = sliced.join(F.broadcast(carried), part, "left")
+        sliced = sliced.repartitionById(slices, _SLICE).join(F.broadcast(carried), part, "left")
         totals |= {name: totals[name] + or_zero(f"_{name}") for name in sums}
         totals |= {name: F.greatest(totals[name], f"_{name}") for name in maxima}
     return sliced.select(*rows.columns, *(value.alias(name) for name, value in totals.items()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import shuffle_partitions
 from tillhouse.sources.scratch import stage
 
 BLOCK_ROWS = 10_000
@@ -12,7 +13,7 @@ BLOCK_ROWS = 10_000
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are about to multiply. Spark would merge the partitions for their small size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_partitions(rows), *key)
 
 
 def repeat_rows(rows: DataFrame, times: str, number: str, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
@@ -87,24 +87,23 @@ def build_tables(
         yield from outputs
 
 
-def run_checks(warehouse: Warehouse) -> list[Row]:
-    """Run and log the ten warehouse checks."""
-    checks = warehouse_checks(warehouse.star()).collect()
-    for check in checks:
+def log_checks(checks: DataFrame) -> list[Row]:
+    """Log and return the ten warehouse checks: the sizes, then the fault counts."""
+    rows = sorted(checks.collect(), key=lambda check: (check.passed is not None, check.check_name))
+    for check in rows:
         log.log(logging.WARNING if check.passed is False else logging.INFO, "%s: %d", check.check_name, check.row_count)
-    return checks
+    return rows
 
 
-def publish_reports(lake: Lake, warehouse: Warehouse, day: date) -> dict[str, DataFrame]:
-    """Store the five standard reports under `day`, and return them in their reading order."""
-    reports = standard_reports(warehouse.star())
+def publish(lake: Lake, day: date, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store reports under their names and `day`, and return them as stored."""
 
-    def store(name: str) -> None:
+    def store(name: str) -> DataFrame:
         table = Table(name, {**dict(reports[name].dtypes), SNAPSHOT: "date"}, folder=f"reports/{name}")
         lake.write(table, day, reports[name])
+        return lake.read(table, day).drop(SNAPSHOT)
 
-    map_concurrently(lake.spark, store, reports)
-    return reports
+    return dict(zip(reports, map_concurrently(lake.spark, store, reports)))
 
 
 def reconcile(lake: Lake, warehouse: Warehouse, day: date, raw: Snapshot) -> DataFrame:
@@ -135,6 +134,9 @@ def run_end_to_end(
     warehouse = warehouse_of(lake, namespace).create()
     ledger = RunLedger(lake, day, fresh)
     outputs = list(build_tables(lake, warehouse, day, lambda: read_raw(lake, day, delivery, strict), ledger, mode))
-    report = RunReport(outputs, run_checks(warehouse), publish_reports(lake, warehouse, day))
+    star = warehouse.star()
+    reports = standard_reports(star)
+    stored = publish(lake, day, {"warehouse_checks": warehouse_checks(star), **reports})
+    report = RunReport(outputs, log_checks(stored["warehouse_checks"]), reports)
     ledger.close()
     return report

@@ -17,7 +17,6 @@ from tillhouse.operators.changes import latest_per_key, order_versions, row_diff
 from tillhouse.operators.dimensions import customer_profiles, merge_profiles, product_profiles
 from tillhouse.operators.marts import product_month_totals
 from tillhouse.schemas import MONTH, NET, ORDER_ATTRIBUTES, ORDER_FIELDS, Snapshot, Table
-from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.versioned import VersionedTable
 
 # These give one date's clean rows, for example `partial(read_silver, lake)`.
@@ -105,7 +104,7 @@ def _load_members(
 ) -> DataFrame:
     # A full snapshot touches nearly every member, so each date commits the whole dimension.
     for day in _pending(dimension, days):
-        merged = merge_profiles(dimension.table, id_column, dimension.read(), checkpoint(profiles_of(day)))
+        merged = merge_profiles(dimension.table, id_column, dimension.read(), profiles_of(day))
         dimension.replace(merged, _step(day))
     return dimension.read()
 

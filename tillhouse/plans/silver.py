@@ -30,7 +30,7 @@ REJECTED_LINES = Table(
 
 
 class BadDelivery(ValueError):
-    """A strict run met malformed lines."""
+    """A file has the wrong header, or a strict run met malformed lines."""
 
 
 class RowCounts(NamedTuple):
@@ -58,7 +58,11 @@ def read_raw(lake: Lake, day: date, delivery: Delivery | None = None, strict: bo
             return accept(lake, day, delivery(feed), strict)
         if is_landed(lake, feed.bronze, day):
             return stage(read_landed(lake, feed.bronze, day))
-        return accept(lake, day, read_csv_files(lake.spark, feed, lake.folder(feed.bronze, day)), strict)
+        parsed = read_csv_files(lake.spark, feed, lake.folder(feed.bronze, day))
+        # Fields are read by position, so another layout would put values into the wrong columns unnoticed.
+        if wrong := parsed.files_with_wrong_header().first():
+            raise BadDelivery(f"{wrong.file_name} does not start with the header {','.join(feed.fields)}")
+        return accept(lake, day, parsed, strict)
 
     return Snapshot(*map_concurrently(lake.spark, rows, FEEDS))
 

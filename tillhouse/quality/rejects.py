@@ -9,7 +9,7 @@ from tillhouse import rules
 from tillhouse.functions.conditions import fails, first_that_holds
 from tillhouse.functions.money import line_gross, total
 from tillhouse.operators.cleaning import clean_order_keys, has_price, has_quantity, is_complete
-from tillhouse.operators.joins import flag_matches, lookup
+from tillhouse.operators.joins import split_lookup
 from tillhouse.schemas import GROSS, ORDER_KEY, SNAPSHOT, Snapshot
 
 
@@ -23,14 +23,15 @@ def rejected_orders(orders: DataFrame) -> DataFrame:
     )
     reasons = {f"missing_{name}": F.isnull(name) for name in rules.REQUIRED_ORDER_COLUMNS}
     reasons["duplicate"] = F.col("row_seq") != F.col("kept_row_seq")
-    judged = lookup(orders, kept_of_repeated, ORDER_KEY, "left").withColumn("reason", first_that_holds(reasons))
+    judged = split_lookup(orders, kept_of_repeated, ORDER_KEY, "left").withColumn("reason", first_that_holds(reasons))
     return judged.where("reason IS NOT NULL")
 
 
 def rejected_lines(raw: Snapshot) -> DataFrame:
     """Each removed line, unchanged, with the first `reason` that applies."""
-    reasons = {"bad_quantity": fails(has_quantity()), "bad_price": fails(has_price()), "orphan": ~F.col("has_order")}
-    flagged = flag_matches(raw.lines, clean_order_keys(raw.orders), ORDER_KEY, "has_order")
+    reasons = {"bad_quantity": fails(has_quantity()), "bad_price": fails(has_price()), "orphan": F.isnull("has_order")}
+    orders = clean_order_keys(raw.orders).withColumn("has_order", F.lit(True))
+    flagged = split_lookup(raw.lines, orders, ORDER_KEY, "left")
     return flagged.select(*raw.lines.columns, first_that_holds(reasons).alias("reason")).where("reason IS NOT NULL")
 
 

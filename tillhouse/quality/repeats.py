@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_that_hold
 from tillhouse.functions.money import line_net, total
-from tillhouse.operators.cleaning import remove_orphans
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import NET, ORDER_ATTRIBUTES, ORDER_KEY, SNAPSHOT, Snapshot
 
@@ -49,7 +48,8 @@ def repeated_lines(sales: Snapshot) -> DataFrame:
     key = [*ORDER_KEY, "line_id"]
     versions = _versions_of_repeated_keys(sales.lines, key, ["product_id", "quantity", "unit_price", "discount_pct"])
     net, copies = line_net().cast(NET), F.col("copies")
-    return remove_orphans(versions, sales.orders).groupBy(*key).agg(
+    of_clean_orders = lookup(versions, sales.orders, ORDER_KEY, "left_semi")
+    return of_clean_orders.groupBy(*key).agg(
         F.sum(copies).alias("copies"),
         F.count("*").alias("versions"),
         total(net * copies, NET).alias("net_revenue"),

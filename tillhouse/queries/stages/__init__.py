@@ -85,8 +85,10 @@ def bronze_to_silver(spark: SparkSession, folder: str, day: date = DEFAULT_DAY)
     """Clean the CSV delivery; return each stored order with each of its stored lines, or alone if it has none."""
     lake = sandbox.new_lake(spark)
     silver.bronze_to_silver(spark, lake.root, day, TableFolder(spark, folder).delivery)
-    orders, lines = silver.read_silver(lake, day)
-    return orders.join(lines, list(ORDER_KEY), "left").select("order_id", *ORDER_ATTRIBUTES, *SILVER_LINES.columns[1:])
+    stored = silver.read_silver(lake, day)
+    without_lines = stored.orders.join(stored.lines.select(*ORDER_KEY).distinct(), list(ORDER_KEY), "left_anti")
+    both = append_rows(marts.lines_with_orders(stored, *ORDER_ATTRIBUTES), without_lines)
+    return both.select("order_id", *ORDER_ATTRIBUTES, *SILVER_LINES.columns[1:])
 
 
 def silver_orders(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:

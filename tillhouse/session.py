@@ -27,6 +27,14 @@ SETTINGS = {
 _INPUT_BYTES_PER_PARTITION = 128 * 2**20
 _MAX_PARTITIONS = 100_000
 
+# By default Spark reads, shuffles and broadcasts a few megabytes in a single task, and leaves cores idle.
+_SMALL_BYTES_PER_CORE = 16 * 2**20
+_SMALL_INPUT_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` out when spark-submit chooses it."""
@@ -36,8 +44,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Choose the number of shuffle partitions from a job's input size, unless one has been set."""
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
-        spark.conf.set("spark.sql.shuffle.partitions", max(wanted, spark.sparkContext.defaultParallelism))
+def fit_to_input(spark: SparkSession, input_bytes: int) -> None:
+    """Size partitions for a job's input. Whatever the session has already set stays."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    fitted = {"spark.sql.shuffle.partitions": str(max(partitions, cores))}
+    if input_bytes < cores * _SMALL_BYTES_PER_CORE:
+        fitted |= _SMALL_INPUT_SETTINGS
+    for name, value in fitted.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -71,6 +71,11 @@ class ParsedCsv:
     def bad_lines(self) -> DataFrame:
         return self.lines.where(F.isnotnull("problem") & ~_is_skipped()).select(*BAD_LINE)
 
+    def files_with_wrong_header(self) -> DataFrame:
+        """Files whose first line does not name the fields in order, quotes and a byte order mark aside."""
+        names = F.regexp_replace("raw_line", '^\ufeff|"', "")
+        return self.lines.where("line_no = 1").where(fails(names == ",".join(self.feed.fields))).select("file_name")
+
     def file_counts(self) -> DataFrame:
         """What became of each file's lines."""
         outcome = F.when(_is_skipped(), "skipped").otherwise(F.coalesce("problem", F.lit("good")))

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import Table
-from tillhouse.sources.files import Files, save_counted
+from tillhouse.sources.files import Files, marked_writer, save_counted
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -80,7 +80,7 @@ class VersionedTable:
     def merge(self, changes: DataFrame, step: int) -> None:
         """Commit one step's changes, already folded among themselves. A repeated step is ignored."""
         if not self.has(step):
-            save_counted(self.table.conform(changes), self._new_folder(step, step, 0))
+            self._write(changes, self._new_folder(step, step, 0))
         self._compact()
 
     def has(self, step: int) -> bool:
@@ -118,6 +118,9 @@ class VersionedTable:
             return self.table.empty(self.spark)
         return self.spark.read.schema(self.table.ddl).parquet(*(commit.folder for commit in commits))
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        marked_writer(self.table.conform(rows)).parquet(folder)
+
     def _new_folder(self, first: int, last: int, level: int) -> str:
         return f"{self.folder}/steps-{first:010d}-{last:010d}-level-{level}-{uuid.uuid4().hex[:12]}"
 
@@ -127,4 +130,4 @@ class VersionedTable:
             if len(newest) < self._fan_in or newest[0].level != newest[-1].level:
                 return
             folder = self._new_folder(newest[0].first, newest[-1].last, newest[0].level + 1)
-            save_counted(self.table.conform(self._fold(self._scan(newest))), folder)
+            self._write(self._fold(self._scan(newest)), folder)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import line_gross, line_net, summed
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.cleaning import drop_missing_required, fill_unknown, valid_lines
-from tillhouse.operators.joins import append_rows, lookup
+from tillhouse.operators.joins import append_rows, lookup, split_lookup
 from tillhouse.operators.marts import (
     ORDER_MEASURES,
     finish_sales_mart,
@@ -69,8 +69,8 @@ class LineRevenue(StreamJob):
     def apply(self, batch: DataFrame, step: int) -> None:
         orders = self._touched_orders(batch, step)
         changed = orders.where("row_seq IS DISTINCT FROM known_row_seq")
-        lines = append_rows(batch.where("row_seq IS NULL").select(*LINE_FIELDS), self._recalled_lines(changed, step))
-        self._lines.merge(with_line_revenue(lookup(lines, orders, ORDER_KEY, "left")), step)
+        arrived = split_lookup(batch.where("row_seq IS NULL").select(*LINE_FIELDS), orders, ORDER_KEY, "left")
+        self._lines.merge(with_line_revenue(append_rows(arrived, self._recalled_lines(changed, step))), step)
         self._orders.merge(changed, step)
 
     def _touched_orders(self, batch: DataFrame, step: int) -> DataFrame:
@@ -81,13 +81,10 @@ class LineRevenue(StreamJob):
         return checkpoint(copies.groupBy(*ORDER_KEY).agg(*_first_copy(), best_before))
 
     def _recalled_lines(self, changed: DataFrame, step: int) -> DataFrame:
-        """The stored lines that waited for these orders, or were placed by the copies they replace."""
+        """The stored lines that waited for these orders or followed a worse copy, in their new place."""
         stored = self._lines.read(step, of_snapshots_in(changed))
-        return (
-            lookup(stored, changed.select(*ORDER_KEY, "known_row_seq"), ORDER_KEY)
-            .where("row_seq <=> known_row_seq")
-            .select(*LINE_FIELDS, F.col("row_seq").alias("replaced_row_seq"))
-        )
+        lines = stored.select(*LINE_FIELDS, F.col("row_seq").alias("replaced_row_seq"))
+        return split_lookup(lines, changed, ORDER_KEY).where("replaced_row_seq <=> known_row_seq")
 
     def read(self) -> DataFrame:
         lines = self._lines.read()
