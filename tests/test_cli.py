@@ -34,6 +34,10 @@ def test_a_generated_delivery_goes_stage_by_stage_to_a_database(spark, run, lake
     run("schema", *named)
     run("load", *named, "--date", DAY)
     run("cluster", *named)
+    assert run("expired", "--root", lake.root) == "", "the version before the newest is still kept"
+    run("cluster", *named)
+    expired = run("expired", "--root", lake.root).split()
+    assert [folder.split("/")[-2] for folder in expired] == ["fact_sales_monthly", "fact_top_products_monthly"]
     assert "dim_time_rows: 24" in run("check", *named)
     assert "mom_growth_rate" in run("report", *named)
     assert "|warehouse|" in run("audit", *named, "--date", DAY)
@@ -70,7 +74,7 @@ def test_a_restated_negative_figure_fails_the_check_after_a_run(run, lake, names
 
 def test_streaming_commands_take_each_file_once(run, lake, small, tmp_path):
     worked_example.deliver(lake)
-    inbox = lake.folder(BRONZE_ORDERS, DAY)
+    inbox = lake.snapshots(BRONZE_ORDERS).folder(DAY)
     commands = (
         ("intake", "--root", lake.root, "--feed", "orders", "--inbox", inbox),
         ("query", "stream_line_quality", "--tables", small, "--state", tmp_path / "state"),

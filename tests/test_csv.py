@@ -7,9 +7,12 @@ from datetime import date, datetime
 from decimal import Decimal as D
 from pathlib import Path
 
+import pytest
+
+from tests import worked_example
 from tests.builders import DAY, frame, line, numbered, order, rows_of, settings, snapshot
 from tillhouse.plans.bronze import land_snapshots, landed_snapshots
-from tillhouse.plans.silver import bronze_to_silver
+from tillhouse.plans.silver import BadDelivery, bronze_to_silver
 from tillhouse.schemas import BRONZE_ORDERS, NUMBERED_TEXT, SILVER_ORDERS
 from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, parse_numbered_text, read_csv_files
 
@@ -102,7 +105,7 @@ def test_landing_a_date_again_replaces_only_that_date(spark, lake):
     )
     land_snapshots(lake, snapshot(spark, [order("B")], []))
     assert [rows_of(table, "order_id") for table in landed_snapshots(lake)] == [[("B",), ("OLD",)], [("OLD",)]]
-    text = "".join(path.read_text() for path in Path(lake.folder(BRONZE_ORDERS, DAY)).glob("*.csv"))
+    text = "".join(path.read_text() for path in Path(lake.finished_folder(BRONZE_ORDERS, DAY)).glob("*.csv"))
     assert "currency,ingestion_date\n1,B,2025-01-15 10:00:00,C1,North,Card,Completed,EUR,2026-01-12\n" in text
 
 
@@ -113,3 +116,11 @@ def test_the_cleaning_stage_takes_a_landed_snapshot_as_it_was(spark, lake):
         "silver_order_items": (1, 1),
     }
     assert rows_of(lake.read(SILVER_ORDERS, DAY), "region", "payment_method") == [("NA", "two\nlines")]
+
+
+def test_landing_never_destroys_a_delivery_of_the_same_date(spark, lake):
+    worked_example.deliver(lake)
+    land_snapshots(lake, snapshot(spark, [order("A")], [line("A")]))
+    assert Path(lake.snapshots(BRONZE_ORDERS).folder(DAY), "delivery.csv").read_text() == worked_example.ORDERS
+    with pytest.raises(BadDelivery, match="holds both"):
+        bronze_to_silver(spark, lake.root, DAY)

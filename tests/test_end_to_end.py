@@ -103,7 +103,7 @@ class TestWorkedExample:
     def test_reports_are_stored(self, spark, lake, report):
         assert len(report.reports) == 5
         for name, rows in report.reports.items():
-            assert rows_of(spark.read.parquet(f"{lake.root}/reports/{name}/ingestion_date={DAY}")) == rows_of(rows)
+            assert rows_of(spark.read.parquet(f"{lake.root}/reports/{name}"), *rows.columns) == rows_of(rows)
 
     def test_reconciliation_notices_lost_units(self, lake, warehouse):
         totals = reconcile(lake, warehouse, DAY, read_raw(lake, DAY))
@@ -145,8 +145,8 @@ class TestResuming:
         failing = LakeThatFailsOnTheProductMart(spark, lake.root)
         with pytest.raises(PySparkException, match="the disk is full"):
             list(build_tables(failing, warehouse, DAY, lambda: raw, RunLedger(lake, DAY)))
-        assert Path(lake.folder(PRODUCT_MART, DAY)).exists()
-        finished = data_files(lake.root + "/silver") | data_files(lake.table_folder(SALES_MART))
+        assert Path(lake.snapshots(PRODUCT_MART).folder(DAY)).exists()
+        finished = data_files(lake.root + "/silver") | data_files(lake.snapshots(SALES_MART).root)
 
         outputs = build_tables(lake, warehouse, DAY, lambda: pytest.fail("raw rows were read"), RunLedger(lake, DAY))
         assert [output.attempt for output in outputs] == [1, 1, 1, 2, 2, 2, 2, 2]
@@ -165,7 +165,7 @@ class TestResuming:
 
     def test_ledger_forgets_on_a_torn_record_a_fresh_start_and_a_closed_run(self, lake, raw):
         lake.write(SILVER_LINES, DAY, raw.lines)
-        folder = lake.folder(SILVER_LINES, DAY)
+        folder = lake.finished_folder(SILVER_LINES, DAY)
         RunLedger(lake, DAY).record("lines", folder)
         assert RunLedger(lake, DAY).finished("lines", folder).attempt == 1
 

@@ -43,8 +43,14 @@ def marts(spark, sales, products) -> Marts:
 
 
 @pytest.fixture
-def standing(spark, warehouse) -> Warehouse:
+def by_month() -> bool:
+    return False
+
+
+@pytest.fixture
+def standing(spark, tmp_path, namespace, by_month) -> Warehouse:
     """January (id 7), February (id 2) and April (id 4) in the North (id 5)."""
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), namespace, by_month)
     rows = {
         DIM_TIME: [(7, 2025, 1), (2, 2025, 2), (4, 2025, 4)],
         DIM_REGION: [(5, "North")],
@@ -59,6 +65,7 @@ def contents(warehouse):
     return [rows_of(table) for table in warehouse.star()]
 
 
+@pytest.mark.parametrize("by_month", [False, True])
 @pytest.mark.parametrize(
     ("mode", "sales", "products"),
     [
@@ -81,11 +88,15 @@ def test_each_mode_keeps_ids_stable_and_can_be_repeated(spark, standing, mode, s
         assert rows_of(standing.read(FACT_PRODUCTS), "time_id", "product_id") == products
 
 
+@pytest.mark.parametrize("by_month", [True])
 def test_replacing_months_does_not_touch_the_files_of_others(spark, standing):
-    standing.replace_by_month(FACT_PRODUCTS, standing.read(FACT_PRODUCTS))
-    april = data_files(f"{standing.folder(FACT_PRODUCTS)}/month_id=4")
+    def april_files():
+        return data_files(f"{standing.folder(FACT_PRODUCTS)}/time_id=4")
+
+    before = april_files()
     standing.replace_months(FACT_PRODUCTS, frame(spark, FACT_PRODUCTS.types, [(7, "NEW", 1, D(9), 1)]), [7, 2])
-    assert april and data_files(f"{standing.folder(FACT_PRODUCTS)}/month_id=4") == april
+    assert rows_of(standing.read(FACT_PRODUCTS), "time_id", "product_id") == [(4, "OLD"), (7, "NEW")]
+    assert before and april_files() == before
 
 
 @pytest.mark.parametrize(
@@ -116,6 +127,7 @@ def test_dangling_keys_and_repeated_members_break_the_constraints(spark, awkward
     ]
 
 
+@pytest.mark.parametrize("by_month", [False, True])
 def test_a_failed_merge_leaves_the_old_fact_readable(standing):
     before = contents(standing)
     with pytest.raises(PySparkException, match="stopped"):
@@ -123,6 +135,7 @@ def test_a_failed_merge_leaves_the_old_fact_readable(standing):
     assert contents(standing) == before
 
 
+@pytest.mark.parametrize("by_month", [False, True])
 def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, standing):
     reopened = Warehouse(spark, standing.root, f"{standing.namespace}_again").create()
     assert contents(reopened) == contents(standing)

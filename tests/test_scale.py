@@ -123,3 +123,9 @@ def test_a_large_count_is_expanded_by_several_tasks(spark):
 )
 def test_results_do_not_depend_on_where_slices_are_cut(spark, awkward, many_partitions, name):
     assert_matches_definition(all_queries()[name](spark, awkward), awkward, name)
+
+
+@pytest.mark.parametrize("name", ["monthly_price_index", "mom_growth", "read_order_items_csv"])
+def test_results_do_not_need_ansi_mode_or_adaptive_execution(spark, awkward, name):
+    with settings(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"}):
+        assert_matches_definition(all_queries()[name](spark, awkward), awkward, name)

@@ -31,12 +31,23 @@ def test_writing_a_date_leaves_other_dates_alone(spark, lake):
 
 
 def test_an_unfinished_snapshot_cannot_be_read(lake):
-    Path(lake.folder(SILVER_LINES, DAY)).mkdir(parents=True)
+    Path(lake.snapshots(SILVER_LINES).next_folder(DAY)).mkdir(parents=True)
     assert lake.dates(SILVER_LINES) == []
     with pytest.raises(MissingSnapshot):
         lake.read(SILVER_LINES, DAY)
 
 
+def test_a_rerun_deletes_nothing_and_a_failed_one_changes_nothing(spark, lake):
+    lake.write(SILVER_LINES, DAY, frame(spark, SILVER_LINES.types, [line("OLD")]))
+    earlier_reader, old_folder = lake.read(SILVER_LINES, DAY), lake.finished_folder(SILVER_LINES, DAY)
+    lake.write_dates(SILVER_LINES, [DAY], earlier_reader.withColumn("order_id", F.lit("NEW")))
+    with pytest.raises(PySparkException):
+        lake.write(SILVER_LINES, DAY, earlier_reader.withColumn("quantity", F.raise_error("stopped")))
+    assert rows_of(lake.read(SILVER_LINES, DAY)) == [line("NEW")]
+    assert rows_of(earlier_reader) == [line("OLD")]
+    assert lake.snapshots(SILVER_LINES).expired_folders() == [old_folder]
+
+
 def test_backfilling_one_date_replaces_it_even_with_no_rows(spark, lake):
     raw = snapshot(spark, [order("A", day=EARLIER), order("A")], [line("A", day=EARLIER), line("A", quantity=2)])
     assert backfill(lake, raw) == [EARLIER, DAY]

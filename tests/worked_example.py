@@ -41,6 +41,6 @@ ORD-99999999,1,P1,1,10.00,0.00,2026-01-12
 
 def deliver(lake: Lake, orders: str = ORDERS, lines: str = LINES) -> None:
     for table, text in ((BRONZE_ORDERS, orders), (BRONZE_LINES, lines)):
-        folder = Path(lake.folder(table, DAY))
+        folder = Path(lake.snapshots(table).folder(DAY))
         folder.mkdir(parents=True, exist_ok=True)
         (folder / "delivery.csv").write_text(text)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.defects import Defects
 from tillhouse.operators.kpis import standard_reports
 from tillhouse.operators.synthetic import Shop
-from tillhouse.plans import bronze, end_to_end, export, gold, history, load, restatements, silver
+from tillhouse.plans import bronze, end_to_end, export, gold, history, load, restatements, retention, silver
 from tillhouse.quality.profiles import snapshot_profile
 from tillhouse.quality.warehouse import warehouse_checks
 from tillhouse.queries.catalog import all_queries
@@ -72,7 +72,8 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return end_to_end.warehouse_of(Lake(spark, args.root), args.namespace).create()
+    mode = getattr(args, "mode", load.LoadMode.REFRESH)
+    return end_to_end.warehouse_of(Lake(spark, args.root), args.namespace, mode).create()
 
 
 def _print_each(results: Mapping[str, object]) -> None:
@@ -206,6 +207,13 @@ def _intake(spark: SparkSession, args: Arguments) -> None:
     job.read().show(args.show, truncate=False)
 
 
+@_command("expired", "--root")
+def _expired(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that newer versions have replaced, for a retention job to delete."""
+    for folder in retention.expired_folders(Lake(spark, args.root)):
+        print(folder)
+
+
 @_command("query", "name", "--tables", "--snapshot", "--state", "--output", "--show")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of input tables."""
@@ -231,8 +239,8 @@ def _input_bytes(spark: SparkSession, args: Arguments) -> int:
         return Files(spark, folder).size(folder)
     lake = Lake(spark, args.root)
     if args.command in ("backfill", "history"):
-        return sum(lake.files.size(lake.table_folder(feed.bronze)) for feed in FEEDS)
-    return sum(lake.files.size(lake.folder(feed.bronze, args.date)) for feed in FEEDS) if "date" in args else 0
+        return sum(lake.files.size(lake.snapshots(feed.bronze).root) for feed in FEEDS)
+    return sum(lake.files.size(silver.bronze_folder(lake, feed, args.date)) for feed in FEEDS) if "date" in args else 0
 
 
 def _parser() -> argparse.ArgumentParser:

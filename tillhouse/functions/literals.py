@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 def number_for(key: Column, numbers: Mapping[int, float]) -> Column:
     """The number that belongs to a whole-number key; null if there is none."""
-    # Spark folds the text into a constant, and reuses its generated code when only the numbers change.
-    table = F.from_json(F.lit(json.dumps(numbers)), "map<string,double>").cast("map<bigint,double>")
+    table = F.map_from_arrays(_array(numbers.keys(), "bigint"), _array(numbers.values(), "double"))
     return F.try_element_at(table, key)
+
+
+def _array(values: Iterable[float], kind: str) -> Column:
+    # Spark folds the text into one constant, and reuses its generated code when only the numbers change.
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

@@ -135,10 +135,10 @@ def frequent_sets(items: DataFrame, min_baskets: int, max_size: int, block_produ
     """
     pairs = frequent_pairs(items, min_baskets, block_products)
     levels = [stage(pairs.selectExpr("array(product_a, product_b) AS products", "pair_baskets AS baskets"))]
-    paired = levels[0].select(F.explode("products").alias("product_id")).distinct()
+    paired = stage(levels[0].select(F.explode("products").alias("product_id")).distinct())
     # No more than (rows of items / min_baskets) products are frequent, which bounds these arrays.
     occurrences = (
-        lookup(items, paired, ["product_id"], "left_semi")
+        split_lookup(items, paired, ["product_id"], "left_semi")
         .groupBy("order_id")
         .agg(F.collect_list("product_id").alias("rest"))
         .where("size(rest) >= 3")

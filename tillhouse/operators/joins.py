@@ -24,13 +24,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def hot_values(rows: DataFrame, column: str, most: int = MAX_HOT_VALUES) -> list:
     """The values, null included, that would each fill more than an average shuffle partition, by a sample."""
-    counts = rows.select(column).sample(_SAMPLE_SHARE, seed=0).rollup(column)
-    ranked = counts.agg(F.count("*").alias("sightings"), F.grouping(column).alias("is_total"))
-    found = ranked.orderBy(F.desc("is_total"), F.desc("sightings")).take(most + 1)
-    if not found:
-        return []
-    needed = max(_MIN_SIGHTINGS, found[0].sightings / shuffle_partitions(rows))
-    return [row[column] for row in found[1:] if row.sightings > needed]
+    found = (
+        rows.select(column)
+        .sample(_SAMPLE_SHARE, seed=0)
+        .rollup(column)
+        .agg(F.count("*").alias("sightings"), F.grouping(column).alias("is_total"))
+        .where(F.col("sightings") > _MIN_SIGHTINGS)
+        .orderBy(F.desc("is_total"), F.desc("sightings"))
+        .take(most + 1)
+    )
+    partitions = shuffle_partitions(rows)
+    return [row[column] for row in found[1:] if row.sightings * partitions > found[0].sightings]
 
 
 def split_lookup(

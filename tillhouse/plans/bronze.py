@@ -51,4 +51,6 @@ def synthetic_snapshot(
 def write_delivery(lake: Lake, day: date, raw: Snapshot) -> dict[str, int]:
     """Write a snapshot the way a shop delivers it, without `row_seq`, for the cleaning stage to read."""
     tables = (replace(feed.bronze, types=feed.fields, key=()) for feed in FEEDS)
-    return {table.name: write_csv(lake, table, day, rows) for table, rows in zip(tables, raw)}
+    return {
+        table.name: write_csv(table, rows, lake.snapshots(table).next_folder(day)) for table, rows in zip(tables, raw)
+    }

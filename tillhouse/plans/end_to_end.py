@@ -44,9 +44,9 @@ class RunReport:
     reports: dict[str, DataFrame]
 
 
-def warehouse_of(lake: Lake, namespace: str = DEFAULT_NAMESPACE) -> Warehouse:
-    """The warehouse whose files lie in the lake."""
-    return Warehouse(lake.spark, f"{lake.root}/warehouse", namespace)
+def warehouse_of(lake: Lake, namespace: str = DEFAULT_NAMESPACE, mode: LoadMode = LoadMode.REFRESH) -> Warehouse:
+    """The warehouse whose files lie in the lake. A new one gets the layout that suits the load mode."""
+    return Warehouse(lake.spark, f"{lake.root}/warehouse", namespace, by_month=mode == LoadMode.MONTHS)
 
 
 def build_tables(
@@ -72,8 +72,8 @@ def build_tables(
         (STAR_TABLES, lambda: load_star_schema(lake, warehouse, day, mode)),
     ]
 
-    def folder(table: Table) -> str:
-        return warehouse.folder(table) if table in STAR_TABLES else lake.folder(table, day)
+    def folder(table: Table) -> str | None:
+        return warehouse.folder(table) if table in STAR_TABLES else lake.snapshots(table).current(day)
 
     inputs_attempt = 0
     for tables, write in steps:
@@ -131,7 +131,7 @@ def run_end_to_end(
     instead, for example because the delivery was replaced meanwhile.
     """
     lake = Lake(spark, root)
-    warehouse = warehouse_of(lake, namespace).create()
+    warehouse = warehouse_of(lake, namespace, mode).create()
     ledger = RunLedger(lake, day, fresh)
     outputs = list(build_tables(lake, warehouse, day, lambda: read_raw(lake, day, delivery, strict), ledger, mode))
     star = warehouse.star()

@@ -1,8 +1,8 @@
 """The load stage: from the gold marts into the star schema.
 
 A load works out everything it will write and checks the constraints before it writes anything.
-Dimensions are stored before facts, and each table changes in one step, so a load that stops midway
-leaves a consistent warehouse and a second run completes it.
+Dimensions are stored before facts, and each table or month changes in one step, so a load that stops
+midway leaves no fact without its dimension rows, and a second run completes it.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ class LoadMode(StrEnum):
 
     REFRESH = "refresh"  # All go.
     UPSERT = "upsert"  # They stay unless the marts have the same key, so stale rankings stay too.
-    MONTHS = "months"  # Those of the months in the sales mart go; other months are not touched.
+    MONTHS = "months"  # Those of the months in the sales mart go; other months stay.
 
 
 def load_marts(

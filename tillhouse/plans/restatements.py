@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.constraints import batch_verdicts
 from tillhouse.operators.facts import last_delivered
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import split_lookup
 from tillhouse.plans.load import upsert_fact
 from tillhouse.schemas import DIM_REGION, DIM_TIME, FACT_BATCHES, FACT_SALES, SNAPSHOT, Table
 from tillhouse.sources.lake import Lake
@@ -30,7 +30,7 @@ def apply_fact_batches(lake: Lake, warehouse: Warehouse, day: date, batches: Dat
     """
     verdicts = batch_verdicts(batches, warehouse.read(DIM_TIME), warehouse.read(DIM_REGION))
     refused = stage(verdicts.where("NOT accepted").select("batch_id", "reasons"))
-    lake.write(REFUSED_BATCHES, day, lookup(batches, refused, ["batch_id"]))
-    merged = checkpoint(last_delivered(lookup(batches, refused, ["batch_id"], "left_anti")))
+    lake.write(REFUSED_BATCHES, day, split_lookup(batches, refused, ["batch_id"]))
+    merged = checkpoint(last_delivered(split_lookup(batches, refused, ["batch_id"], "left_anti")))
     upsert_fact(warehouse, FACT_SALES, merged)
     return merged

@@ -30,7 +30,7 @@ REJECTED_LINES = Table(
 
 
 class BadDelivery(ValueError):
-    """A file has the wrong header, or a strict run met malformed lines."""
+    """The delivered files cannot be trusted, or a strict run met malformed lines."""
 
 
 class RowCounts(NamedTuple):
@@ -46,19 +46,29 @@ def accept(lake: Lake, day: date, parsed: ParsedCsv, strict: bool = False) -> Da
     quarantine = parsed.feed.quarantine
     bad = lake.write(quarantine, day, parsed.bad_lines())
     if bad and strict:
-        raise BadDelivery(f"{bad} malformed lines in {parsed.feed.name}; see {lake.folder(quarantine, day)}")
+        raise BadDelivery(f"{bad} malformed lines in {parsed.feed.name}; see {lake.finished_folder(quarantine, day)}")
     return stamp_snapshot(parsed.good_rows(), day)
 
 
+def bronze_folder(lake: Lake, feed: Feed, day: date) -> str:
+    """Where a date's CSV lies: right in its folder if a shop delivered it, or in the version a job wrote."""
+    snapshots = lake.snapshots(feed.bronze)
+    dated, written = snapshots.folder(day), snapshots.current(day)
+    if written and any(not name.startswith(("version=", "_", ".")) for name in lake.files.names(dated)):
+        raise BadDelivery(f"{dated} holds both delivered files and a generated or landed snapshot")
+    return written or dated
+
+
 def read_raw(lake: Lake, day: date, delivery: Delivery | None = None, strict: bool = False) -> Snapshot:
     """The good rows of a delivery, or else of whatever CSV the lake's bronze folders hold for that date."""
 
     def rows(feed: Feed) -> DataFrame:
         if delivery:
             return accept(lake, day, delivery(feed), strict)
+        folder = bronze_folder(lake, feed, day)
         if is_landed(lake, feed.bronze, day):
             return stage(read_landed(lake, feed.bronze, day))
-        parsed = read_csv_files(lake.spark, feed, lake.folder(feed.bronze, day))
+        parsed = read_csv_files(lake.spark, feed, folder)
         # Fields are read by position, so another layout would put values into the wrong columns unnoticed.
         if wrong := parsed.files_with_wrong_header().first():
             raise BadDelivery(f"{wrong.file_name} does not start with the header {','.join(feed.fields)}")

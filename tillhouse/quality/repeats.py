@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_that_hold
 from tillhouse.functions.money import line_net, total
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.cleaning import drop_missing_required
+from tillhouse.operators.joins import lookup, split_lookup
 from tillhouse.schemas import NET, ORDER_ATTRIBUTES, ORDER_KEY, SNAPSHOT, Snapshot
+from tillhouse.sources.scratch import stage
 
 
-def _versions_of_repeated_keys(
-    rows: DataFrame, key: Sequence[str], compared: Sequence[str], *extra: Column
-) -> DataFrame:
-    """One row per distinct content of each non-null key that occurs twice or more, with its `copies`.
+def _of_orders_with_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with a non-null key, of the orders in which some key occurs more than once.
 
     Repeats are rare, so they are found from the key columns alone before whole rows are compared.
     """
-    repeated = rows.dropna(subset=list(key)).groupBy(*key).count().where("count > 1").drop("count")
-    return lookup(rows, repeated, key, "left_semi").groupBy(*key, *compared).agg(F.count("*").alias("copies"), *extra)
+    keyed = drop_missing_required(rows, key)
+    suspects = keyed.groupBy(*key).count().where("count > 1").select(*ORDER_KEY).distinct()
+    return split_lookup(keyed, stage(suspects), ORDER_KEY, "left_semi")
 
 
 def _varies(column: str) -> Column:
@@ -31,8 +32,10 @@ def _varies(column: str) -> Column:
 
 def order_conflicts(orders: DataFrame) -> DataFrame:
     """For each repeated raw order, how many versions its copies have and in which columns they differ."""
-    versions = _versions_of_repeated_keys(
-        orders, ORDER_KEY, ORDER_ATTRIBUTES, F.min("row_seq").alias("first"), F.max("row_seq").alias("last")
+    versions = (
+        _of_orders_with_repeats(orders, ORDER_KEY)
+        .groupBy(*ORDER_KEY, *ORDER_ATTRIBUTES)
+        .agg(F.count("*").alias("copies"), F.min("row_seq").alias("first"), F.max("row_seq").alias("last"))
     )
     return versions.groupBy(SNAPSHOT, "order_id").agg(
         F.sum("copies").alias("copies"),
@@ -46,12 +49,16 @@ def order_conflicts(orders: DataFrame) -> DataFrame:
 def repeated_lines(sales: Snapshot) -> DataFrame:
     """Line numbers that an order holds more than once, and the net that exact repeats count again."""
     key = [*ORDER_KEY, "line_id"]
-    versions = _versions_of_repeated_keys(sales.lines, key, ["product_id", "quantity", "unit_price", "discount_pct"])
+    versions = (
+        _of_orders_with_repeats(sales.lines, key)
+        .groupBy(*key, "product_id", "quantity", "unit_price", "discount_pct")
+        .agg(F.count("*").alias("copies"))
+    )
     net, copies = line_net().cast(NET), F.col("copies")
-    of_clean_orders = lookup(versions, sales.orders, ORDER_KEY, "left_semi")
-    return of_clean_orders.groupBy(*key).agg(
+    lines = versions.groupBy(*key).agg(
         F.sum(copies).alias("copies"),
         F.count("*").alias("versions"),
         total(net * copies, NET).alias("net_revenue"),
         total(net * (copies - 1), NET).alias("repeated_net"),
     )
+    return lookup(lines.where("copies > 1"), sales.orders, ORDER_KEY, "left_semi")

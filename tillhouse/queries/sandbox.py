@@ -27,13 +27,13 @@ def new_namespace() -> str:
     return f"tillhouse_{uuid.uuid4().hex}"
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark), new_namespace())
+def new_warehouse(spark: SparkSession, by_month: bool = False) -> Warehouse:
+    return Warehouse(spark, scratch_folder(spark), new_namespace(), by_month)
 
 
-def standing_warehouse(spark: SparkSession, folder: str, tables: Sequence[Table]) -> Warehouse:
+def standing_warehouse(spark: SparkSession, folder: str, tables: Sequence[Table], by_month: bool = False) -> Warehouse:
     """A warehouse that holds copies of these tables from the folder's extracts, and no others."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, by_month)
     adopt(warehouse, {table: TableFolder(spark, folder).extract(table) for table in tables})
     return warehouse
 

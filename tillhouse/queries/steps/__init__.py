@@ -47,7 +47,7 @@ def csv_scan(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataF
     """One snapshot's landed lines as the cleaning stage reads them from the CSV files."""
     lake = sandbox.new_lake(spark)
     landing.land(lake, BRONZE_LINES, day, inputs.raw_lines(spark, folder))
-    return read_csv_files(spark, LINES_FEED, lake.folder(BRONZE_LINES, day)).records().drop("row_seq")
+    return read_csv_files(spark, LINES_FEED, lake.finished_folder(BRONZE_LINES, day)).records().drop("row_seq")
 
 
 def parquet_sink(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:

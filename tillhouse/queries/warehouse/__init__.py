@@ -75,8 +75,7 @@ def revenue_by_region_month(spark: SparkSession, folder: str, day: date = DEFAUL
 
 def replace_fact_months(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Reload only the product fact's months that a snapshot covers, so stale rankings go and history stays."""
-    warehouse = sandbox.standing_warehouse(spark, folder, [DIM_TIME]).create()
-    warehouse.replace_by_month(FACT_PRODUCTS, TableFolder(spark, folder).extract(FACT_PRODUCTS))
+    warehouse = sandbox.standing_warehouse(spark, folder, [DIM_TIME, FACT_PRODUCTS], by_month=True)
     gold = marts.both_marts(inputs.sales(spark, folder, day))
     incoming = load.load_marts(warehouse, gold, LoadMode.MONTHS, [DIM_TIME, FACT_PRODUCTS]).fact_products
     return flag_matches(warehouse.read(FACT_PRODUCTS), incoming, FACT_PRODUCTS.key, "is_reloaded")

@@ -94,15 +94,3 @@ def save_counted(rows: DataFrame, folder: str, format: str = "parquet", **option
     written = Observation()
     marked_writer(rows.observe(written, F.count("*").alias("rows"))).save(folder, format, **options)
     return written.get["rows"]
-
-
-def save_partitions(rows: DataFrame, folder: str, column: str, format: str = "parquet", **options) -> set:
-    """Replace the subfolder of each value that `column` takes, and return those values.
-
-    The column must have few values, such as dates or months. Nothing is replaced until all tasks
-    have succeeded. A subfolder whose value does not occur stays as it is.
-    """
-    written = Observation()
-    observed = rows.observe(written, F.collect_set(column).alias("values"))
-    observed.write.save(folder, format, "overwrite", column, partitionOverwriteMode="dynamic", **options)
-    return set(written.get["values"])

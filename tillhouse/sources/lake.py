@@ -1,4 +1,7 @@
-"""Dated Parquet snapshots under one root: `<root>/<layer>/<table>/ingestion_date=<date>`."""
+"""Dated Parquet snapshots under one root: `<root>/<layer>/<table>/ingestion_date=<date>`.
+
+Writing a date again replaces what readers get for that date, and leaves other dates alone.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +10,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.snapshots import stamp_snapshot
 from tillhouse.schemas import SNAPSHOT, Table
-from tillhouse.sources.files import SUCCESS_MARKER, Files, save_counted, save_partitions
+from tillhouse.sources.files import Files, save_counted
+from tillhouse.sources.partitions import Partitions
 
 log = logging.getLogger(__name__)
 
@@ -26,26 +29,21 @@ class Lake:
         self.root = root.rstrip("/")
         self.files = Files(spark, root)
 
-    def table_folder(self, table: Table) -> str:
+    def snapshots(self, table: Table) -> Partitions:
         if table.folder is None:
             raise ValueError(f"{table.name} is not a lake table")
-        return f"{self.root}/{table.folder}"
-
-    def folder(self, table: Table, day: date) -> str:
-        return f"{self.table_folder(table)}/{SNAPSHOT}={day.isoformat()}"
+        return Partitions(self.files, f"{self.root}/{table.folder}", SNAPSHOT)
 
     def finished_folder(self, table: Table, day: date) -> str:
-        folder = self.folder(table, day)
-        if not self.files.is_complete(folder):
-            raise MissingSnapshot(f"No finished snapshot at {folder}")
+        snapshots = self.snapshots(table)
+        folder = snapshots.current(day)
+        if folder is None:
+            raise MissingSnapshot(f"No finished snapshot at {snapshots.folder(day)}")
         return folder
 
     def dates(self, table: Table) -> list[date]:
         """The dates that have a finished snapshot, in order."""
-        prefix = f"{SNAPSHOT}="
-        names = self.files.names(self.table_folder(table))
-        started = (date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return [day for day in started if self.files.is_complete(self.folder(table, day))]
+        return sorted(map(date.fromisoformat, self.snapshots(table).all_current()))
 
     def read(self, table: Table, day: date) -> DataFrame:
         """One date's rows. No other date is listed or opened."""
@@ -54,22 +52,16 @@ class Lake:
     def read_dates(self, table: Table, days: Sequence[date]) -> DataFrame:
         if not days:
             return table.empty(self.spark)
-        reader = self.spark.read.schema(table.ddl).option("basePath", self.table_folder(table))
+        reader = self.spark.read.schema(table.ddl).option("basePath", self.snapshots(table).root)
         return reader.parquet(*(self.finished_folder(table, day) for day in days)).select(*table.columns)
 
     def write(self, table: Table, day: date, rows: DataFrame) -> int:
         """Make the rows that date's snapshot, even if there are none, and return their number."""
         stored = table.conform(stamp_snapshot(rows, day)).drop(SNAPSHOT)
-        count = save_counted(stored, self.folder(table, day), mode="overwrite")
+        count = save_counted(stored, self.snapshots(table).next_folder(day))
         log.info("%s %s: wrote %d rows", table.name, day, count)
         return count
 
     def write_dates(self, table: Table, days: Sequence[date], rows: DataFrame) -> None:
         """Replace the snapshots of several dates in one Spark job."""
-        chosen = table.conform(rows).where(F.col(SNAPSHOT).isin(list(days)))
-        written = save_partitions(chosen, self.table_folder(table), SNAPSHOT)
-        for day in days:
-            if day in written:
-                self.files.write_text(f"{self.folder(table, day)}/{SUCCESS_MARKER}")
-            else:
-                self.write(table, day, table.empty(self.spark))
+        self.snapshots(table).replace(days, table.conform(rows))

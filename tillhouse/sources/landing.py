@@ -32,29 +32,29 @@ _DIALECT = {
 # A file whose values may span lines cannot be split between tasks, so files are kept moderate.
 _ROWS_PER_FILE = 1_000_000
 
-# Tells a landed snapshot from a shop's delivery in the same place, which must be parsed instead.
+# Tells a landed snapshot from CSV that stands for a shop's delivery, which must be parsed instead.
 _LANDED_MARKER = "_LANDED"
 
 
-def write_csv(lake: Lake, table: Table, day: date, rows: DataFrame) -> int:
-    """Replace one date's CSV files with the rows of that date, and return their number."""
+def write_csv(table: Table, rows: DataFrame, folder: str) -> int:
+    """Write the rows as the CSV files of a new snapshot version, and return their number."""
     # As text, a time shows a fraction of a second only if it has one.
-    as_text = (F.col(name).cast("string") for name in table.columns)
-    text = select_snapshot(table.conform(rows), day).select(*as_text)
-    options = {"mode": "overwrite", "maxRecordsPerFile": _ROWS_PER_FILE, **_DIALECT}
-    count = save_counted(text, lake.folder(table, day), "csv", **options)
-    log.info("%s %s: wrote %d rows as CSV", table.name, day, count)
+    text = table.conform(rows).select(*(F.col(name).cast("string") for name in table.columns))
+    count = save_counted(text, folder, "csv", mode="append", maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
+    log.info("%s: wrote %d rows to %s", table.name, count, folder)
     return count
 
 
 def land(lake: Lake, table: Table, day: date, rows: DataFrame) -> int:
-    count = write_csv(lake, table, day, rows)
-    lake.files.write_text(f"{lake.folder(table, day)}/{_LANDED_MARKER}")
-    return count
+    """Replace one date's snapshot with the rows of that date, and return their number."""
+    folder = lake.snapshots(table).next_folder(day)
+    lake.files.write_text(f"{folder}/{_LANDED_MARKER}")
+    return write_csv(table, select_snapshot(rows, day), folder)
 
 
 def is_landed(lake: Lake, table: Table, day: date) -> bool:
-    return lake.files.exists(f"{lake.folder(table, day)}/{_LANDED_MARKER}")
+    folder = lake.snapshots(table).current(day)
+    return folder is not None and lake.files.exists(f"{folder}/{_LANDED_MARKER}")
 
 
 def landed_dates(lake: Lake, table: Table) -> list[date]:

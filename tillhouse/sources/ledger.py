@@ -50,11 +50,11 @@ class RunLedger:
         """This attempt's number within its run, from 1."""
         return len(self._attempts)
 
-    def finished(self, table_name: str, folder: str) -> Output | None:
+    def finished(self, table_name: str, folder: str | None) -> Output | None:
         """The run's newest record of the table, provided its files are still exactly as recorded."""
         records = (f"{attempt}/{table_name}.json" for attempt in reversed(self._attempts))
         newest = next(filter(self._files.exists, records), None)
-        if newest is None:
+        if newest is None or folder is None:
             return None
         try:
             output = Output(**json.loads(self._files.read_text(newest)))

@@ -68,14 +68,10 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, step: int | None = None) -> int:
         """Commit the rows as the whole table and return their number."""
-        return save_counted(self.table.conform(rows), self.next_version_folder(step))
-
-    def next_version_folder(self, step: int | None = None) -> str:
-        """Where to write the whole table anew, for a caller that lays out the files itself."""
         if step is None:
             latest = self.latest()
             step = latest.last + 1 if latest else 0
-        return self._new_folder(0, step, 0)
+        return save_counted(self.table.conform(rows), self._new_folder(0, step, 0))
 
     def merge(self, changes: DataFrame, step: int) -> None:
         """Commit one step's changes, already folded among themselves. A repeated step is ignored."""

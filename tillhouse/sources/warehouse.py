@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import STAR_TABLES, Star, Table
-from tillhouse.sources.files import Files, save_counted, save_partitions
+from tillhouse.schemas import FACTS, STAR_TABLES, Star, Table
+from tillhouse.sources.files import Files
+from tillhouse.sources.partitions import Partitions
 from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 DEFAULT_NAMESPACE = "retail"
 
-# Names a month's subfolder. time_id itself stays in the files, and so keeps its place as a column.
-_MONTH_FOLDER = "month_id"
+# A month of facts is small, so opening its file costs more than writing it. This many tasks share that.
+_MONTH_WRITERS = 8
 
 
 class Warehouse:
@@ -27,13 +28,17 @@ class Warehouse:
     A table is replaced by writing a new folder and then pointing the catalog at it, so readers see
     the old rows or the new, and a failed write changes nothing. The folders are the lasting record:
     `create` registers them again in a catalog that does not outlive its session.
+
+    With `by_month`, new facts are partitioned by `time_id` and each month is replaced in that way on
+    its own. Facts that already hold data keep the layout they have.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE, by_month: bool = False):
         if not re.fullmatch(r"\w+", namespace, re.ASCII):
             raise ValueError(f"A namespace consists of letters, digits and underscores: {namespace!r}")
         self.spark = spark
         self.namespace = namespace
+        self._by_month = by_month
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
 
@@ -44,62 +49,80 @@ class Warehouse:
         """Create the namespace and whichever tables are missing. Existing tables stay as they are."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(self.root)}")
         for table in tables:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.ddl}) USING parquet "
-                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(self.folder(table))}"
-            )
+            if not self.spark.catalog.tableExists(self.name(table)):
+                self._register(table)
         return self
 
     def folder(self, table: Table) -> str:
-        """The folder of the table's newest finished version, or an empty one before the first."""
+        """The folder that holds the table's current files."""
         versions = self._versions(table)
         latest = versions.latest()
-        if latest:
-            return latest.folder
-        self._files.make_folder(f"{versions.folder}/empty")
-        return f"{versions.folder}/empty"
+        return latest.folder if latest else versions.folder
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.table(self.name(table))
+        return self.spark.table(self.name(table)).select(*table.columns)
 
     def star(self) -> Star:
         return Star(*map(self.read, STAR_TABLES))
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace all of a table's rows, which may derive from the table itself; return their number."""
-        count = self._versions(table).replace(rows)
-        self._publish(table)
-        log.info("%s: stored %d rows", self.name(table), count)
-        return count
-
-    def replace_by_month(self, fact: Table, rows: DataFrame) -> None:
-        """Like `replace`, with a folder per month, which is the layout `replace_months` works in."""
-        folder = self._versions(fact).next_version_folder()
-        save_counted(_in_month_folders(fact, rows), folder, partitionBy=_MONTH_FOLDER)
-        self._publish(fact)
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Replace all of a table's rows. The new ones may derive from the old."""
+        if self._is_partitioned(table):
+            incoming = {row.time_id for row in rows.select("time_id").distinct().collect()}
+            self.replace_months(table, rows, incoming | self._registered_months(table))
+        else:
+            count = self._versions(table).replace(rows)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(self.folder(table))}")
+            log.info("%s: stored %d rows", self.name(table), count)
 
     def replace_months(self, fact: Table, rows: DataFrame, time_ids: Collection[int]) -> None:
-        """Make `rows` the whole content of the given months. Files of other months are not touched.
+        """Make `rows` the whole content of the given months.
 
-        A fact that is not stored by month yet is rewritten that way first, once.
+        In a fact stored by month, the files of other months are not touched. Any other fact is rewritten.
         """
-        if not any(name.startswith(f"{_MONTH_FOLDER}=") for name in self._files.names(self.folder(fact))):
-            self.replace_by_month(fact, self.read(fact))
-        folder = self.folder(fact)
-        written = save_partitions(_in_month_folders(fact, rows), folder, _MONTH_FOLDER)
-        for time_id in set(time_ids) - written:
-            fact.empty(self.spark).write.parquet(f"{folder}/{_MONTH_FOLDER}={time_id:d}", mode="overwrite")
-        self._publish(fact)
+        if not self._is_partitioned(fact):
+            self.replace(fact, self.read(fact).where(~F.col("time_id").isin(list(time_ids))).union(fact.conform(rows)))
+            return
+        one_file_each = fact.conform(rows).repartition(_MONTH_WRITERS, "time_id")
+        self._point_months(fact, self._months(fact).replace(time_ids, one_file_each))
+        log.info("%s: replaced %d months", self.name(fact), len(time_ids))
+
+    def _register(self, table: Table) -> None:
+        create = f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.ddl}) USING parquet"
+        versions, stored_months = self._versions(table), self._months(table).all_current()
+        if latest := versions.latest():
+            self.spark.sql(f"{create} LOCATION {_quoted(latest.folder)}")
+            return
+        layout = "PARTITIONED BY (time_id)" if stored_months or (self._by_month and table in FACTS) else ""
+        empty = f"{versions.folder}/empty"
+        self._files.make_folder(empty)
+        self.spark.sql(f"{create} {layout} LOCATION {_quoted(empty)}")
+        if stored_months:
+            self._point_months(table, {int(time_id): folder for time_id, folder in stored_months.items()})
+
+    def _point_months(self, fact: Table, folders: Mapping[int, str]) -> None:
+        alter, registered, added = f"ALTER TABLE {self.name(fact)}", self._registered_months(fact), []
+        for time_id, folder in folders.items():
+            if time_id in registered:
+                self.spark.sql(f"{alter} PARTITION (time_id = {time_id:d}) SET LOCATION {_quoted(folder)}")
+            else:
+                added.append(f"PARTITION (time_id = {time_id:d}) LOCATION {_quoted(folder)}")
+        if added:
+            self.spark.sql(f"{alter} ADD {' '.join(added)}")
+
+    def _registered_months(self, fact: Table) -> set[int]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name(fact)}").collect()
+        return {int(row.partition.removeprefix("time_id=")) for row in partitions}
+
+    def _is_partitioned(self, table: Table) -> bool:
+        # The catalog lists a partition column last.
+        return table in FACTS and self.spark.table(self.name(table)).columns[-1] == "time_id"
 
     def _versions(self, table: Table) -> VersionedTable:
         return VersionedTable(self.spark, self.root, table)
 
-    def _publish(self, table: Table) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(self.folder(table))}")
-
-
-def _in_month_folders(fact: Table, rows: DataFrame) -> DataFrame:
-    return fact.conform(rows).withColumn(_MONTH_FOLDER, F.col("time_id")).hint("rebalance", _MONTH_FOLDER)
+    def _months(self, fact: Table) -> Partitions:
+        return Partitions(self._files, f"{self.root}/{fact.name}", "time_id")
 
 
 def _quoted(text: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import line_gross, line_net, summed
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.cleaning import drop_missing_required, fill_unknown, valid_lines
-from tillhouse.operators.joins import append_rows, lookup, split_lookup
+from tillhouse.operators.joins import append_rows, split_lookup
 from tillhouse.operators.marts import (
     ORDER_MEASURES,
     finish_sales_mart,
@@ -90,7 +90,7 @@ class LineRevenue(StreamJob):
         lines = self._lines.read()
         copy = [*ORDER_KEY, "row_seq"]
         replaced = lines.where("replaced_row_seq IS NOT NULL").select(*ORDER_KEY, "replaced_row_seq").toDF(*copy)
-        current = lookup(lines.where("row_seq IS NOT NULL"), stage(replaced.distinct()), copy, "left_anti")
+        current = split_lookup(lines.where("row_seq IS NOT NULL"), stage(replaced.distinct()), copy, "left_anti")
         return PRICED_LINES.conform(current)
 
 
