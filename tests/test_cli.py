@@ -39,7 +39,7 @@ def test_a_generated_delivery_goes_stage_by_stage_to_a_database(spark, run, lake
     expired = run("expired", "--root", lake.root).split()
     assert [folder.split("/")[-2] for folder in expired] == ["fact_sales_monthly", "fact_top_products_monthly"]
     assert "dim_time_rows: 24" in run("check", *named)
-    assert "mom_growth_rate" in run("report", *named)
+    assert {"mom_growth", "aov_rollup", "top_products_monthly"} <= set(run("report", *named).split())
     assert "|warehouse|" in run("audit", *named, "--date", DAY)
     database = in_process_database(spark)
     run("export", *named, "--url", database.url)

@@ -143,7 +143,7 @@ def test_planted_anomalies_come_first_with_the_right_signal(spark):
     lines = [
         line(f"A{number}", f"P{number % 5}", 1 + number % 4, f"{10 * 3 ** (number % 5)}.00") for number in range(600)
     ]
-    orders += [order("quantity"), order("price"), order("discount")]
+    orders += [order("quantity"), order("price"), order("discount"), order("basket_size")]
     orders += [order("hour", "2025-01-10 03:00:00"), order("date", "1999-01-10 12:00:00")]
     lines += [
         line("quantity", "P0", 40),
@@ -154,5 +154,7 @@ def test_planted_anomalies_come_first_with_the_right_signal(spark):
     lines += [line("discount", "P0", 2), line("discount", "P0", 2, discount="0.30")]
 
     ranked = anomalies.anomaly_scores(snapshot(spark, orders, lines)).orderBy("review_rank").collect()
-    assert [row.review_rank for row in ranked] == list(range(1, 606))
-    assert all(row.order_id == row.main_signal for row in ranked[:5])
+    assert [row.review_rank for row in ranked] == list(range(1, 607))
+    assert all(row.order_id == row.main_signal for row in ranked[:6])
+    (empty_order,) = (row for row in ranked if row.line_count == 0)
+    assert empty_order.anomaly_score == pytest.approx(np.log2(604), abs=0.1), "only its basket size is a surprise"

@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.defects import Defects
-from tillhouse.operators.kpis import standard_reports
+from tillhouse.operators.kpis import dashboard_reports
 from tillhouse.operators.synthetic import Shop
 from tillhouse.plans import bronze, end_to_end, export, gold, history, load, restatements, retention, silver
 from tillhouse.quality.profiles import snapshot_profile
@@ -137,8 +137,8 @@ def _check(spark: SparkSession, args: Arguments) -> int:
 
 @_command("report", "--root", "--namespace", "--show")
 def _report(spark: SparkSession, args: Arguments) -> None:
-    """Print the five standard reports from the warehouse."""
-    _show_each(standard_reports(_warehouse(spark, args).star()), args.show)
+    """Print the dashboard's reports from the warehouse."""
+    _show_each(dashboard_reports(_warehouse(spark, args).star()), args.show)
 
 
 @_command("run", "--root", "--date", "--namespace", "--mode", "--strict", "--fresh", "--show")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import first_that_holds
 from tillhouse.functions.literals import number_for
+from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import split_lookup
 from tillhouse.operators.marts import order_totals
 from tillhouse.operators.ordered import number_rows
@@ -21,22 +22,22 @@ from tillhouse.schemas import Snapshot
 from tillhouse.sources.scratch import stage
 
 # Bins are powers of two, steps of a discount, hours or months, so each signal has few of them.
+# A signal that an order has no value for, such as the price of an empty one, is no surprise.
 SIGNALS = {
     "quantity": "floor(log2(largest_quantity + 1))",
     "price": "floor(round(price_gap, 6))",
     "discount": "floor(discount_spread * 10)",
     "basket_size": "floor(log2(line_count + 1))",
-    "order_value": "floor(log2(net_revenue + 1))",
+    "order_value": "floor(log2(gross_revenue))",
     "hour": "hour(order_ts)",
     "date": "year * 12 + month",
 }
 
-_NO_VALUE = -1
 _SHOWN = ("order_id", "customer_id", "order_ts", "line_count", "items_sold", "net_revenue")
 
 
 def anomaly_scores(sales: Snapshot) -> DataFrame:
-    """Every clean order with its `anomaly_score`, the `main_signal` behind it and its `review_rank`."""
+    """Every clean order with its `anomaly_score`, its `review_rank` and the `main_signal`, if any."""
     # Averaging logarithms keeps a few prices that are off by a factor from moving the usual one.
     usual_prices = stage(sales.lines.groupBy("product_id").agg(F.avg(F.log2("unit_price")).alias("usual_price")))
     orders = order_totals(
@@ -45,16 +46,16 @@ def anomaly_scores(sales: Snapshot) -> DataFrame:
         F.expr("max(abs(log2(unit_price) - usual_price))").alias("price_gap"),
         F.expr("max(discount_pct) - min(discount_pct)").alias("discount_spread"),
     )
-    bins = (f"coalesce(int({rule}), {_NO_VALUE}) AS {name}" for name, rule in SIGNALS.items())
+    bins = (f"int({rule}) AS {name}" for name, rule in SIGNALS.items())
     binned = stage(orders.selectExpr(*_SHOWN, *bins))
     histograms = binned.unpivot([], list(SIGNALS), "signal", "bin").groupBy("signal", "bin").count().collect()
 
     def surprise(signal: str) -> Column:
-        counts = {row.bin: row["count"] for row in histograms if row.signal == signal}
+        counts = {row.bin: row["count"] for row in histograms if row.signal == signal and row.bin is not None}
         most = max(counts.values(), default=0)
-        return number_for(F.col(signal), {value: math.log2(most / count) for value, count in counts.items()})
+        return or_zero(number_for(F.col(signal), {value: math.log2(most / count) for value, count in counts.items()}))
 
-    strongest = F.greatest(*SIGNALS)
+    strongest = F.nullifzero(F.greatest(*SIGNALS))
     scored = binned.withColumns({name: surprise(name) for name in SIGNALS}).select(
         *_SHOWN,
         F.round(F.expr(" + ".join(SIGNALS)), 6).alias("anomaly_score"),

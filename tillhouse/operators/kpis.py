@@ -14,7 +14,7 @@ from tillhouse import rules
 from tillhouse.functions.money import growth_rate, rounded_ratio, total
 from tillhouse.operators.facts import star_join
 from tillhouse.operators.ordered import top_ranks
-from tillhouse.schemas import CENTS, MONTH, Star
+from tillhouse.schemas import CENTS, FACT_PRODUCTS, MONTH, Star
 
 
 def _net_revenue() -> Column:
@@ -95,3 +95,14 @@ def standard_reports(star: Star) -> dict[str, DataFrame]:
         "top_months_per_region": top_months_per_region(star_join(by_month, dim_region=star.dim_region)),
         "mom_growth": mom_growth(by_month),
     }
+
+
+def dashboard_reports(star: Star) -> dict[str, DataFrame]:
+    """The standard reports, and the other questions that a stored warehouse can answer."""
+    sales = star_join(star.fact_sales, star.dim_time, star.dim_region)
+    products = star_join(star.fact_products, star.dim_time).select(*MONTH, "product_id", *FACT_PRODUCTS.values)
+    return standard_reports(star) | {
+        "revenue_by_region_month": revenue_by_region_month(sales),
+        "aov_rollup": aov_rollup(sales).orderBy("grain", "member"),
+        "top_products_monthly": products.orderBy(*MONTH, "rank_by_net_revenue", "product_id"),
+    }

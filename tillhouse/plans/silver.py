@@ -44,7 +44,7 @@ def accept(lake: Lake, day: date, parsed: ParsedCsv, strict: bool = False) -> Da
     With `strict`, any bad line stops the run, once the quarantine has been written.
     """
     quarantine = parsed.feed.quarantine
-    bad = lake.write(quarantine, day, parsed.bad_lines())
+    bad = lake.write(quarantine, day, _gathered(parsed.bad_lines()))
     if bad and strict:
         raise BadDelivery(f"{bad} malformed lines in {parsed.feed.name}; see {lake.finished_folder(quarantine, day)}")
     return stamp_snapshot(parsed.good_rows(), day)
@@ -112,9 +112,14 @@ def read_silver(lake: Lake, day: date) -> Snapshot:
 
 def quarantine_orders(lake: Lake, days: Sequence[date], orders: DataFrame) -> None:
     """Store the whole order rows that cleaning removes from those dates, with their reasons."""
-    lake.write_dates(REJECTED_ORDERS, days, rejected_orders(orders))
+    lake.write_dates(REJECTED_ORDERS, days, _gathered(rejected_orders(orders)))
 
 
 def quarantine_lines(lake: Lake, days: Sequence[date], raw: Snapshot) -> None:
     """Store the lines that cleaning removes from those dates, with their reasons."""
-    lake.write_dates(REJECTED_LINES, days, rejected_lines(raw))
+    lake.write_dates(REJECTED_LINES, days, _gathered(rejected_lines(raw)))
+
+
+def _gathered(few_rows: DataFrame) -> DataFrame:
+    """A filter that keeps few rows would otherwise leave a tiny file for every task of the scan."""
+    return few_rows.hint("rebalance")

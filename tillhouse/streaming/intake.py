@@ -60,7 +60,7 @@ class CsvIntake(StreamJob):
 
 
 class CsvFileIntake(CsvIntake):
-    """The same for whole files. `row_seq` runs on from one micro-batch to the next."""
+    """The same for whole files, whose first line is skipped unchecked. `row_seq` runs on across micro-batches."""
 
     def watch(self, inbox: str) -> DataFrame:
         return arriving_files(self.spark).text(inbox)
