@@ -24,6 +24,7 @@ def basket_items(sales: Snapshot) -> DataFrame:
 
 
 def count_baskets(items: DataFrame) -> int:
+    """The number of baskets that the items belong to."""
     return items.select("order_id").distinct().count()
 
 

@@ -255,6 +255,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "queries":
         _print_each({name: query.__doc__ for name, query in all_queries().items()})

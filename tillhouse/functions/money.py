@@ -11,6 +11,7 @@ _MONEY_TYPES = {"gross_revenue": GROSS, "net_revenue": NET}
 
 
 def line_gross() -> Column:
+    """Revenue before the discount."""
     return F.col("quantity") * F.col("unit_price")
 
 

@@ -87,6 +87,7 @@ def forecast_demand(sales: Snapshot, held_out_from: date, months: int = 3) -> Da
 
 
 def forecast_error(forecasts: DataFrame) -> ForecastError:
+    """Judge the rows of `forecast_demand` against the simplest forecast there is."""
     guesses = F.col("forecast_units"), F.col("last_month_units")
     errors = (total(F.abs(F.col("actual_units") - guess), "double") for guess in guesses)
     return ForecastError(*forecasts.agg(*errors).first())

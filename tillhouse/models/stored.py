@@ -18,6 +18,8 @@ def settled(value: float) -> float:
 
 @dataclass(frozen=True)
 class StoredModel:
+    """A model whose dataclass fields are all that needs to be kept."""
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new file."""
         Files(spark, path).write_text(path, json.dumps(asdict(self), indent=2))

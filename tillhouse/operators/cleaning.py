@@ -19,6 +19,7 @@ from tillhouse.schemas import ORDER_KEY, Snapshot
 
 
 def is_complete(columns: Sequence[str] = rules.REQUIRED_ORDER_COLUMNS) -> Column:
+    """Whether none of the columns is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
@@ -56,10 +57,12 @@ def clean_order_keys(orders: DataFrame) -> DataFrame:
 
 
 def filter_positive_quantity(lines: DataFrame) -> DataFrame:
+    """Drop lines whose quantity is missing, zero or negative. Large quantities stay."""
     return lines.where(has_quantity())
 
 
 def filter_positive_price(lines: DataFrame) -> DataFrame:
+    """Drop lines whose price is missing, zero or negative."""
     return lines.where(has_price())
 
 

@@ -16,6 +16,7 @@ from tillhouse.sources.scratch import checkpoint
 
 
 def distinct_members(rows: DataFrame, natural_key: Sequence[str]) -> DataFrame:
+    """The dimension members that the rows mention."""
     return rows.select(*natural_key).distinct()
 
 

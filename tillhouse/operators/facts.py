@@ -24,11 +24,13 @@ def in_cents(sales_mart: DataFrame) -> DataFrame:
 
 
 def sales_fact(sales_mart: DataFrame, dim_time: DataFrame, dim_region: DataFrame) -> DataFrame:
+    """The sales mart in cents, with ids in place of its months and regions."""
     dated = resolve_ids(in_cents(sales_mart), DIM_TIME, dim_time)
     return FACT_SALES.conform(resolve_ids(dated, DIM_REGION, dim_region))
 
 
 def product_fact(product_mart: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """The product mart with ids in place of its months. Revenue is rounded to cents only now, after ranking."""
     return FACT_PRODUCTS.conform(resolve_ids(product_mart, DIM_TIME, dim_time))
 
 

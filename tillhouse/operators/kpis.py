@@ -22,18 +22,22 @@ def _net_revenue() -> Column:
 
 
 def revenue_by_month(sales: DataFrame) -> DataFrame:
+    """The trend in calendar order. A month without sales has no row."""
     return sales.groupBy(*MONTH).agg(_net_revenue()).orderBy(*MONTH)
 
 
 def revenue_by_region(sales: DataFrame) -> DataFrame:
+    """Regions by their revenue over all months, highest first."""
     return sales.groupBy("region").agg(_net_revenue()).orderBy(F.desc("net_revenue"), "region")
 
 
 def revenue_by_region_month(sales: DataFrame) -> DataFrame:
+    """The fact's own revenue figures, in calendar order."""
     return sales.select("region", *MONTH, "net_revenue").orderBy(*MONTH, "region")
 
 
 def orders_items_by_month(sales: DataFrame) -> DataFrame:
+    """Orders and units in calendar order. Orders of a region-month that sold nothing are not in the fact."""
     counts = (total(name).alias(name) for name in ("orders_count", "items_sold"))
     return sales.groupBy(*MONTH).agg(*counts).orderBy(*MONTH)
 
@@ -45,10 +49,12 @@ def number_region_months(sales: DataFrame) -> DataFrame:
 
 
 def by_region_and_position(numbered: DataFrame) -> DataFrame:
+    """Sort `number_region_months` for reading, and leave the position out."""
     return numbered.orderBy("region", "position").drop("position")
 
 
 def top_months_per_region(sales: DataFrame, months: int = rules.TOP_MONTHS) -> DataFrame:
+    """Each region's best months. Unlike with products, a tie never adds rows."""
     return by_region_and_position(number_region_months(sales).where(F.col("position") <= months))
 
 
@@ -59,6 +65,7 @@ def with_previous_month(sales: DataFrame) -> DataFrame:
 
 
 def mom_growth(sales: DataFrame) -> DataFrame:
+    """Each month's change as a fraction of the previous one; null for the first and after a zero."""
     rate = growth_rate(F.col("net_revenue"), F.col("prev_month_revenue"))
     return with_previous_month(sales).withColumn("mom_growth_rate", rate).orderBy(*MONTH)
 

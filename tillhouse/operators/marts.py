@@ -31,6 +31,7 @@ ORDER_MEASURES = ("line_count", "items_sold", "gross_revenue", "net_revenue")
 
 
 def with_calendar(orders: DataFrame) -> DataFrame:
+    """Add the `year` and `month` in which each order was placed."""
     return orders.withColumns(order_month())
 
 
@@ -40,6 +41,7 @@ def lines_with_orders(sales: Snapshot, *order_columns: str) -> DataFrame:
 
 
 def with_line_revenue(lines: DataFrame) -> DataFrame:
+    """Add each line's exact gross and net. The net is null where the discount is unknown."""
     return lines.withColumns({"gross_line_revenue": line_gross(), "net_line_revenue": line_net()})
 
 
@@ -64,6 +66,7 @@ def order_totals(sales: Snapshot, *extra: Column) -> DataFrame:
 
 
 def with_average_order_value(months: DataFrame) -> DataFrame:
+    """Add `aov_net`, the unrounded net revenue per order."""
     return months.withColumn("aov_net", F.try_divide("net_revenue", "orders_count").cast("double"))
 
 
@@ -98,10 +101,12 @@ def product_region_months(sales: Snapshot) -> DataFrame:
 
 
 def region_month_totals(finer_totals: DataFrame) -> DataFrame:
+    """Add up units, gross and net per region and month."""
     return finer_totals.groupBy(*REGION_MONTH).agg(*rolled_up_totals())
 
 
 def attach_order_counts(region_months: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each region-month's `orders_count`, which includes orders without lines."""
     return region_months.join(orders_per_region_month(orders), list(REGION_MONTH), "left")
 
 
@@ -116,6 +121,7 @@ def product_month_totals(sales: Snapshot) -> DataFrame:
 
 
 def add_up_product_months(finer_totals: DataFrame) -> DataFrame:
+    """Add up units and net per product and month."""
     return finer_totals.groupBy(*PRODUCT_MONTH).agg(*summed("items_sold", "net_revenue"))
 
 
@@ -126,6 +132,7 @@ def top_products(product_months: DataFrame, ranks: int = rules.TOP_PRODUCT_RANKS
 
 
 def product_mart(sales: Snapshot, ranks: int = rules.TOP_PRODUCT_RANKS) -> DataFrame:
+    """The best-selling products of each month, by net revenue."""
     return top_products(product_month_totals(sales), ranks)
 
 

@@ -16,6 +16,7 @@ def stamp_snapshot(rows: DataFrame, day: date) -> DataFrame:
 
 
 def select_snapshot(rows: DataFrame, day: date) -> DataFrame:
+    """The rows of one ingestion date. The filter reaches the scan."""
     return rows.where(F.col(SNAPSHOT) == day)
 
 

@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunReport:
+    """The tables that a run stored, the results of its checks, and its reports in reading order."""
+
     outputs: list[Output]
     checks: list[Row]
     reports: dict[str, DataFrame]

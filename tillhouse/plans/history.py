@@ -79,6 +79,7 @@ def _step(day: date) -> int:
 
 
 def applied_dates(table: VersionedTable) -> list[date]:
+    """The snapshots that the table has a commit for."""
     return [date.fromisoformat(f"{step:08d}") for step in table.steps()]
 
 
@@ -110,6 +111,7 @@ def _load_members(
 
 
 def product_totals_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored changes. A key's latest one counts, and may say that it `is_deleted`."""
     return VersionedTable(spark, root, PRODUCT_TOTALS, partial(latest_per_key, PRODUCT_TOTALS, "last_changed"))
 
 

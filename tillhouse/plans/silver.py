@@ -34,6 +34,8 @@ class BadDelivery(ValueError):
 
 
 class RowCounts(NamedTuple):
+    """A table's rows before and after cleaning."""
+
     before: int
     after: int
 
@@ -78,11 +80,12 @@ def read_raw(lake: Lake, day: date, delivery: Delivery | None = None, strict: bo
 
 
 def write_silver_orders(lake: Lake, day: date, orders: DataFrame) -> RowCounts:
+    """Clean one date's raw orders and replace that date in the silver table."""
     return _write_cleaned(lake, SILVER_ORDERS, day, orders, clean_orders(orders))
 
 
 def write_silver_lines(lake: Lake, day: date, lines: DataFrame, kept_orders: DataFrame | None = None) -> RowCounts:
-    """Orphans are judged against the date's stored silver orders unless `kept_orders` is given."""
+    """The same for lines. Orphans are judged against the date's stored silver orders unless `kept_orders` is given."""
     if kept_orders is None:
         kept_orders = lake.read(SILVER_ORDERS, day)
     return _write_cleaned(lake, SILVER_LINES, day, lines, clean_lines(lines, kept_orders))

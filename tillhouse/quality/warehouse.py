@@ -23,6 +23,7 @@ def facts_without_dimension(star: Star) -> DataFrame:
 
 
 def row_counts(star: Star) -> DataFrame:
+    """One row per warehouse table, with its size."""
     return append_rows(
         *(
             rows.select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))

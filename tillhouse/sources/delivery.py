@@ -140,4 +140,5 @@ def parse_file_blocks(feed: Feed, text: DataFrame, store: Stage = stage) -> Pars
 
 
 def read_csv_files(spark: SparkSession, feed: Feed, folder: str) -> ParsedCsv:
+    """Parse and number the lines of all files in a folder."""
     return parse_file_blocks(feed, with_file_blocks(spark.read.text(folder)))

@@ -24,6 +24,8 @@ class MissingSnapshot(FileNotFoundError):
 
 
 class Lake:
+    """Reads and writes the dated tables under `root`. An unfinished snapshot is never read."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -53,6 +53,7 @@ def land(lake: Lake, table: Table, day: date, rows: DataFrame) -> int:
 
 
 def is_landed(lake: Lake, table: Table, day: date) -> bool:
+    """Whether the date's current snapshot was written by `land`."""
     folder = lake.snapshots(table).current(day)
     return folder is not None and lake.files.exists(f"{folder}/{_LANDED_MARKER}")
 

@@ -20,6 +20,8 @@ def extract_of(table: Table) -> Table:
 
 @dataclass(frozen=True)
 class TableFolder:
+    """Reads the input tables with their declared schemas, as tables or as streams."""
+
     spark: SparkSession
     folder: str
 
