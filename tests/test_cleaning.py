@@ -9,10 +9,11 @@ from tests.builders import DAY, line, order, rows_of, snapshot
 from tests.definitions import assert_same_rows
 from tillhouse.operators.cleaning import clean_lines, clean_orders
 from tillhouse.operators.marts import both_marts, product_mart, sales_mart
-from tillhouse.plans.silver import BadDelivery, bronze_to_silver, read_raw, read_silver
+from tillhouse.plans.silver import bronze_to_silver, read_raw, read_silver
 from tillhouse.quality.labels import standardize_labels
 from tillhouse.quality.rejects import rejected_lines, rejected_orders
 from tillhouse.queries import inputs
+from tillhouse.sources.delivery import BadDelivery
 
 
 def test_cleaning_twice_changes_nothing(spark, awkward):

@@ -12,9 +12,9 @@ import pytest
 from tests import worked_example
 from tests.builders import DAY, frame, line, numbered, order, rows_of, settings, snapshot
 from tillhouse.plans.bronze import land_snapshots, landed_snapshots
-from tillhouse.plans.silver import BadDelivery, bronze_to_silver
+from tillhouse.plans.silver import bronze_to_silver
 from tillhouse.schemas import BRONZE_ORDERS, NUMBERED_TEXT, SILVER_ORDERS
-from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, parse_numbered_text, read_csv_files
+from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, BadDelivery, parse_numbered_text, read_csv_files
 
 
 def read_field(spark, feed, template, column, fields):
@@ -70,9 +70,10 @@ def test_times_must_be_real_and_spelt_exactly(spark):
 def test_lines_are_numbered_across_files_and_blocks(spark, tmp_path, many_partitions):
     sizes, expected = {"a.csv": 40, "b.csv": 900, "c.csv": 1, "d.csv": 300}, []
     for name, size in sizes.items():
-        texts = ["" if line_no % 50 == 0 else f"{name},{line_no},P,1,1,0," for line_no in range(1, size + 1)]
-        (tmp_path / name).write_bytes("".join(text + "\r\n" for text in texts).encode("utf-8-sig"))
-        expected += [(name, line_no, line_no if text else None) for line_no, text in enumerate(texts, 1)]
+        texts = ["" if line_no % 50 == 0 else f"{name},{line_no},P,1,1,0," for line_no in range(2, size + 1)]
+        content = "".join(text + "\r\n" for text in [",".join(LINES_FEED.fields), *texts])
+        (tmp_path / name).write_bytes(content.encode("utf-8-sig"))
+        expected += [(name, line_no, line_no if text else None) for line_no, text in enumerate([None, *texts], 1)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
         parsed = read_csv_files(spark, LINES_FEED, str(tmp_path))
     assert rows_of(parsed.lines, "row_seq", "file_name", "line_no", "line_id") == numbered(expected)

@@ -14,8 +14,9 @@ from tests import worked_example
 from tests.builders import DAY, data_files, line, order, rows_of, snapshot
 from tillhouse.operators.marts import product_mart
 from tillhouse.plans.end_to_end import build_tables, reconcile, run_end_to_end, warehouse_of
-from tillhouse.plans.silver import BadDelivery, read_raw, read_silver
+from tillhouse.plans.silver import read_raw, read_silver
 from tillhouse.quality.reconciliation import mismatches
+from tillhouse.queries.sandbox import Stopped, StoppingLake
 from tillhouse.schemas import (
     DIM_REGION,
     DIM_TIME,
@@ -26,7 +27,7 @@ from tillhouse.schemas import (
     SILVER_LINES,
     SILVER_ORDERS,
 )
-from tillhouse.sources.delivery import ORDERS_FEED
+from tillhouse.sources.delivery import ORDERS_FEED, BadDelivery
 from tillhouse.sources.lake import Lake, MissingSnapshot
 from tillhouse.sources.ledger import RunLedger
 
@@ -129,6 +130,17 @@ def test_a_failed_stage_stops_the_run(spark, lake, namespace):
         lake.read(SILVER_ORDERS, DAY)
 
 
+@pytest.mark.parametrize(("more_lines", "attempt", "lines"), [("", 2, 6), ("A6,1,P1,1,1.00,0,2026-01-12\n", 1, 7)])
+def test_a_stopped_run_goes_on_unless_the_delivery_changed(spark, lake, namespace, more_lines, attempt, lines):
+    worked_example.deliver(lake)
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(Stopped):
+        monkeypatch.setattr("tillhouse.plans.end_to_end.Lake", lambda *_: StoppingLake(lake, SALES_MART))
+        run_end_to_end(spark, lake.root, DAY, namespace=namespace)
+    worked_example.deliver(lake, lines=worked_example.LINES + more_lines)
+    assert run_end_to_end(spark, lake.root, DAY, namespace=namespace).outputs[-1].attempt == attempt
+    assert lake.read(SILVER_LINES, DAY).count() == lines
+
+
 class LakeThatFailsOnTheProductMart(Lake):
     def write(self, table, day, rows):
         if table is PRODUCT_MART:

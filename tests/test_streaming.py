@@ -96,14 +96,14 @@ def test_csv_files_are_taken_in_once_and_numbered_on(spark, tmp_path):
     inbox.mkdir()
 
     def take_in(name, text):
-        (inbox / name).write_text(text)
+        (inbox / name).write_text(",".join(LINES_FEED.fields) + "\n" + text)
         job = CsvFileIntake(spark, str(tmp_path / "job"), LINES_FEED)
         job.catch_up(job.watch(str(inbox)))
         return job
 
     # The broken lines are made up for the test.
-    take_in("b.csv", "header\nA,1,P,1,1,0,2026-01-12\n\nA,2,P,two,1,0,2026-01-12\n")
-    job = take_in("a.csv", "header\ncut short\nB,1,P,1,1,0,2026-01-12\n")
+    take_in("b.csv", "A,1,P,1,1,0,2026-01-12\n\nA,2,P,two,1,0,2026-01-12\n")
+    job = take_in("a.csv", "cut short\nB,1,P,1,1,0,2026-01-12\n")
     assert rows_of(job.read()) == [("order_items", "a.csv", 1, 1, 1, 0), ("order_items", "b.csv", 2, 1, 0, 1)]
     assert rows_of(job.bronze.read(), "order_id") == [("A",), ("B",)]
     assert rows_of(job.quarantine.read()) == [

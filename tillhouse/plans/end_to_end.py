@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.kpis import standard_reports
 from tillhouse.operators.marts import both_marts
 from tillhouse.plans.load import LoadMode, load_star_schema
-from tillhouse.plans.silver import read_raw, read_silver, write_silver_lines, write_silver_orders
+from tillhouse.plans.silver import bronze_folder, read_raw, read_silver, write_silver_lines, write_silver_orders
 from tillhouse.quality.reconciliation import mismatches, stage_totals
 from tillhouse.quality.warehouse import warehouse_checks
 from tillhouse.schemas import (
@@ -28,7 +29,7 @@ from tillhouse.schemas import (
     Snapshot,
     Table,
 )
-from tillhouse.sources.delivery import Delivery
+from tillhouse.sources.delivery import FEEDS, Delivery
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.ledger import Output, RunLedger
 from tillhouse.sources.scratch import checkpoint
@@ -129,12 +130,15 @@ def run_end_to_end(
 ) -> RunReport:
     """Take a delivery, by default the date's bronze CSV files under `root`, through every stage.
 
-    A failed stage raises and stops the run. Calling again finishes it; pass `fresh` to start over
-    instead, for example because the delivery was replaced meanwhile.
+    A failed stage raises and stops the run. Calling again finishes it, but starts over if the options
+    or the size of the bronze files have changed, or if `fresh` is set.
     """
     lake = Lake(spark, root)
     warehouse = warehouse_of(lake, namespace, mode).create()
-    ledger = RunLedger(lake, day, fresh)
+    folders = [] if delivery else [bronze_folder(lake, feed, day) for feed in FEEDS]
+    sizes = {folder: lake.files.size(folder) for folder in folders}
+    task = json.dumps({"namespace": namespace, "mode": mode, "strict": strict, "bytes": sizes})
+    ledger = RunLedger(lake, day, fresh, task)
     outputs = list(build_tables(lake, warehouse, day, lambda: read_raw(lake, day, delivery, strict), ledger, mode))
     star = warehouse.star()
     reports = standard_reports(star)

@@ -14,7 +14,7 @@ from tillhouse.operators.cleaning import clean_lines, clean_orders
 from tillhouse.operators.snapshots import stamp_snapshot
 from tillhouse.quality.rejects import rejected_lines, rejected_orders
 from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, SILVER_LINES, SILVER_ORDERS, Snapshot, Table
-from tillhouse.sources.delivery import FEEDS, Delivery, Feed, ParsedCsv, read_csv_files
+from tillhouse.sources.delivery import FEEDS, BadDelivery, Delivery, Feed, ParsedCsv, read_csv_files
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import is_landed, read_landed
 from tillhouse.sources.scratch import stage
@@ -29,10 +29,6 @@ REJECTED_LINES = Table(
 )
 
 
-class BadDelivery(ValueError):
-    """The delivered files cannot be trusted, or a strict run met malformed lines."""
-
-
 class RowCounts(NamedTuple):
     """A table's rows before and after cleaning."""
 
@@ -70,11 +66,7 @@ def read_raw(lake: Lake, day: date, delivery: Delivery | None = None, strict: bo
         folder = bronze_folder(lake, feed, day)
         if is_landed(lake, feed.bronze, day):
             return stage(read_landed(lake, feed.bronze, day))
-        parsed = read_csv_files(lake.spark, feed, folder)
-        # Fields are read by position, so another layout would put values into the wrong columns unnoticed.
-        if wrong := parsed.files_with_wrong_header().first():
-            raise BadDelivery(f"{wrong.file_name} does not start with the header {','.join(feed.fields)}")
-        return accept(lake, day, parsed, strict)
+        return accept(lake, day, read_csv_files(lake.spark, feed, folder), strict)
 
     return Snapshot(*map_concurrently(lake.spark, rows, FEEDS))
 

@@ -6,19 +6,38 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.marts import both_marts
 from tillhouse.plans.gold import write_marts
 from tillhouse.plans.load import adopt, load_star_schema
 from tillhouse.queries import inputs
 from tillhouse.schemas import STAR_TABLES, Table
+from tillhouse.sources.files import SUCCESS_MARKER_OPTION
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.warehouse import Warehouse
 
 
+class Stopped(Exception):
+    """A rehearsed stop."""
+
+
+class StoppingLake(Lake):
+    """A view of a lake that stops at the worst moment: one table's files are written but not marked finished."""
+
+    def __init__(self, lake: Lake, stop_in: Table):
+        super().__init__(lake.spark, lake.root)
+        self._stop_in = stop_in
+
+    def write(self, table: Table, day: date, rows: DataFrame) -> int:
+        if table is not self._stop_in:
+            return super().write(table, day, rows)
+        rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(self.snapshots(table).next_folder(day))
+        raise Stopped(table.name)
+
+
 def new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark))
 

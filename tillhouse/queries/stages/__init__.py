@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,8 @@ from tillhouse.schemas import (
     Table,
 )
 from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, Feed
-from tillhouse.sources.ledger import Output, RunLedger
+from tillhouse.sources.lake import Lake
+from tillhouse.sources.ledger import RunLedger
 from tillhouse.sources.tables import TableFolder
 
 
@@ -47,16 +48,16 @@ def run_end_to_end(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) ->
 
 
 def resume_stopped_run(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """Rehearse a restart: stop a run after the sales mart, run it again, and list which attempt wrote each table."""
+    """Stop a run while it writes the product mart, run it again, and list which attempt wrote each table."""
     lake, warehouse, raw = sandbox.new_lake(spark), sandbox.new_warehouse(spark), inputs.raw(spark, folder, day)
 
-    def attempt() -> Iterator[Output]:
-        return end_to_end.build_tables(lake, warehouse, day, lambda: raw, RunLedger(lake, day))
+    def attempt(on: Lake) -> dict[str, int]:
+        outputs = end_to_end.build_tables(on, warehouse, day, lambda: raw, RunLedger(on, day))
+        return {output.table_name: output.attempt for output in outputs}
 
-    for output in attempt():
-        if output.table_name == SALES_MART.name:
-            break
-    written_by = {output.table_name: output.attempt for output in attempt()}
+    with suppress(sandbox.Stopped):
+        attempt(sandbox.StoppingLake(lake, PRODUCT_MART))
+    written_by = attempt(lake)
 
     stored = {table: lake.read(table, day) for table in (SILVER_ORDERS, SILVER_LINES, SALES_MART, PRODUCT_MART)}
     stored |= warehouse.star().by_table()

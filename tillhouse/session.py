@@ -48,6 +48,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the application's own JVM, and so share its memory and its disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def fit_to_input(spark: SparkSession, input_bytes: int) -> None:
     """Size partitions for a job's input. Whatever the session has already set stays."""
     cores = spark.sparkContext.defaultParallelism

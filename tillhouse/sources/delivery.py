@@ -34,6 +34,10 @@ BAD_LINE = {**NUMBERED_TEXT, "problem": "string"}
 _BLOCK = ("file_name", "block_start")
 
 
+class BadDelivery(ValueError):
+    """The delivered files cannot be trusted, or a strict run met malformed lines."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """One kind of delivered file: its fields, its table of numbered text and its bronze table."""
@@ -71,10 +75,15 @@ class ParsedCsv:
     def bad_lines(self) -> DataFrame:
         return self.lines.where(F.isnotnull("problem") & ~_is_skipped()).select(*BAD_LINE)
 
-    def files_with_wrong_header(self) -> DataFrame:
-        """Files whose first line does not name the fields in order, quotes and a byte order mark aside."""
-        names = F.regexp_replace("raw_line", '^\ufeff|"', "")
-        return self.lines.where("line_no = 1").where(fails(names == ",".join(self.feed.fields))).select("file_name")
+    def with_checked_headers(self) -> ParsedCsv:
+        """Refuse a file whose first line does not name the fields in order, quotes and a byte order mark aside.
+
+        Fields are read by position, so another layout would put values into the wrong columns unnoticed.
+        """
+        header, names = ",".join(self.feed.fields), F.regexp_replace("raw_line", '^\ufeff|"', "")
+        if wrong := self.lines.where("line_no = 1").where(fails(names == header)).select("file_name").first():
+            raise BadDelivery(f"{wrong.file_name} does not start with the header {header}")
+        return self
 
     def file_counts(self) -> DataFrame:
         """What became of each file's lines."""
@@ -141,4 +150,4 @@ def parse_file_blocks(feed: Feed, text: DataFrame, store: Stage = stage) -> Pars
 
 def read_csv_files(spark: SparkSession, feed: Feed, folder: str) -> ParsedCsv:
     """Parse and number the lines of all files in a folder."""
-    return parse_file_blocks(feed, with_file_blocks(spark.read.text(folder)))
+    return parse_file_blocks(feed, with_file_blocks(spark.read.text(folder))).with_checked_headers()

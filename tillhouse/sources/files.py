@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 # Spark leaves this file in a folder once every task of the write has committed.
 SUCCESS_MARKER = "_SUCCESS"
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Files:
@@ -86,7 +87,7 @@ def arriving_files(spark: SparkSession, files_per_batch: int = 10_000) -> DataSt
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the success marker even where the cluster turns it off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return rows.write.option(SUCCESS_MARKER_OPTION, True)
 
 
 def save_counted(rows: DataFrame, folder: str, format: str = "parquet", **options) -> int:

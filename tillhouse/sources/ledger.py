@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 from datetime import date
+from itertools import takewhile
 
 from tillhouse.schemas import SNAPSHOT
 from tillhouse.sources.lake import Lake
@@ -25,25 +26,22 @@ class Output:
 class RunLedger:
     """Opens the next attempt of a snapshot date's run.
 
-    A run lasts until an attempt closes it; the attempt after that starts a new run, as does `fresh`.
-    Each attempt has a folder of small files that are written once and never changed.
+    A run lasts until an attempt closes it. A new one also starts if `fresh` is set, or if `task`, which
+    describes the run's input and options, is not what the open run was started with. Each attempt has a
+    folder of small files that are written once and never changed.
     """
 
-    def __init__(self, lake: Lake, day: date, fresh: bool = False):
+    def __init__(self, lake: Lake, day: date, fresh: bool = False, task: str = ""):
         self._files = lake.files
         root = f"{lake.root}/runs/{SNAPSHOT}={day.isoformat()}"
-        earlier = self._files.names(root)
-        self._attempts: list[str] = []
-        for name in earlier:
-            self._attempts.append(f"{root}/{name}")
-            if self._files.exists(f"{root}/{name}/{_CLOSED}"):
-                self._attempts.clear()
-        if fresh and self._attempts:
+        earlier = [f"{root}/{name}" for name in self._files.names(root)]
+        self._attempts = list(takewhile(self._is_open, reversed(earlier)))[::-1]
+        if self._attempts and (fresh or self._task_of(self._attempts[0]) != task):
             self.close()
             self._attempts.clear()
-        number = int(earlier[-1].removeprefix("attempt-")) + 1 if earlier else 1
+        number = int(earlier[-1].rpartition("-")[2]) + 1 if earlier else 1
         self._attempts.append(f"{root}/attempt-{number:06d}")
-        self._files.write_text(f"{self._attempts[-1]}/{_STARTED}")
+        self._files.write_text(f"{self._attempts[-1]}/{_STARTED}", task)
 
     @property
     def attempt(self) -> int:
@@ -72,3 +70,10 @@ class RunLedger:
 
     def close(self) -> None:
         self._files.write_text(f"{self._attempts[-1]}/{_CLOSED}")
+
+    def _is_open(self, attempt: str) -> bool:
+        return not self._files.exists(f"{attempt}/{_CLOSED}")
+
+    def _task_of(self, attempt: str) -> str | None:
+        path = f"{attempt}/{_STARTED}"
+        return self._files.read_text(path) if self._files.exists(path) else None

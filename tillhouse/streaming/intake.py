@@ -60,7 +60,7 @@ class CsvIntake(StreamJob):
 
 
 class CsvFileIntake(CsvIntake):
-    """The same for whole files, whose first line is skipped unchecked. `row_seq` runs on across micro-batches."""
+    """The same for whole files. `row_seq` runs on across micro-batches, and a wrong header stops the job."""
 
     def watch(self, inbox: str) -> DataFrame:
         return arriving_files(self.spark).text(inbox)
@@ -70,5 +70,5 @@ class CsvFileIntake(CsvIntake):
 
     def parse(self, batch: DataFrame, step: int, store: Stage) -> ParsedCsv:
         earlier_lines = sum(self._counts.read(before=step).agg(*summed(*_OUTCOMES)).first())
-        lines = parse_file_blocks(self.feed, batch, store).lines
+        lines = parse_file_blocks(self.feed, batch, store).with_checked_headers().lines
         return ParsedCsv(self.feed, lines.withColumn("row_seq", F.col("row_seq") + earlier_lines))
