@@ -6,8 +6,8 @@ import uuid
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import settings, write_tables
-from tillhouse.session import build_session
+from tests.builders import write_tables
+from tillhouse.session import build_session, settings
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.warehouse import Warehouse
 

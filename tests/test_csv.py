@@ -10,10 +10,11 @@ from pathlib import Path
 import pytest
 
 from tests import worked_example
-from tests.builders import DAY, frame, line, numbered, order, rows_of, settings, snapshot
+from tests.builders import DAY, frame, line, numbered, order, rows_of, snapshot
 from tillhouse.plans.bronze import land_snapshots, landed_snapshots
 from tillhouse.plans.silver import bronze_to_silver
 from tillhouse.schemas import BRONZE_ORDERS, NUMBERED_TEXT, SILVER_ORDERS
+from tillhouse.session import settings
 from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, BadDelivery, parse_numbered_text, read_csv_files
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, frame, rows_of, settings
+from tests.builders import DAY, frame, rows_of
 from tests.definitions import assert_matches_definition
 from tillhouse.operators.cleaning import ready_to_join
 from tillhouse.operators.joins import hot_values, lookup, split_lookup
@@ -19,6 +19,7 @@ from tillhouse.operators.synthetic import draw_lines, draw_orders, sequential_or
 from tillhouse.queries import inputs
 from tillhouse.queries.catalog import all_queries
 from tillhouse.schemas import ORDER_KEY, Snapshot
+from tillhouse.session import settings
 from tillhouse.sources.scratch import stage
 
 HOT_ORDER = "ORD-00000001"
@@ -61,18 +62,23 @@ def test_only_hot_values_are_found(lopsided):
     assert hot_values(lopsided.lines, "product_id") == []
 
 
-@pytest.mark.parametrize(("how", "most"), [("inner", 9), ("left", 9), ("left_semi", 9), ("left", 1)])
-def test_a_split_join_equals_a_plain_one_and_spreads_the_hot_ids(spark, lopsided, many_partitions, how, most):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_split_join_equals_a_plain_one_and_spreads_the_hot_ids(spark, lopsided, many_partitions, how):
     def digest(rows):
         return rows.select(F.count("*"), F.sum(F.hash(*sorted(rows.columns)))).first()
 
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = split_lookup(lopsided.lines, lopsided.orders, ORDER_KEY, how, most)
+        joined = split_lookup(lopsided.lines, lopsided.orders, ORDER_KEY, how)
         assert digest(joined) == digest(lopsided.lines.join(lopsided.orders, list(ORDER_KEY), how))
         placed = joined.select("order_id", F.spark_partition_id()).distinct()
         tasks = dict(placed.groupBy("order_id").count().where("count > 1").collect())
-    hot = [value for value in hot_values(lopsided.lines, "order_id", most) if value or how == "left"]
-    assert hot and tasks == dict.fromkeys(hot, lopsided.lines.rdd.getNumPartitions())
+    assert set(tasks) == {"left": {HOT_ORDER, None}, "left_anti": {None}}.get(how, {HOT_ORDER})
+
+
+def test_a_hot_order_costs_the_product_mart_no_further_scan_or_join(lopsided, many_partitions):
+    plan = final_plan(product_mart(lopsided))
+    assert plan.count("FileScan parquet") == 2
+    assert plan.count("Join") == 1
 
 
 @pytest.mark.parametrize(("hash_limit", "join"), [("0", "SortMergeJoin"), ("64m", "ShuffledHashJoin")])

@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, data_files, frame, line, order, rows_of, settings, snapshot
+from tests.builders import DAY, data_files, frame, line, order, rows_of, snapshot
 from tillhouse.concurrency import map_concurrently
 from tillhouse.plans.gold import backfill
 from tillhouse.schemas import PRODUCT_MART, SALES_MART, SILVER_LINES, SILVER_ORDERS, Table
-from tillhouse.session import fit_to_input
+from tillhouse.session import fit_to_input, settings
 from tillhouse.sources.files import Files
 from tillhouse.sources.lake import MissingSnapshot
 from tillhouse.sources.scratch import scratch_folder, shared_folder, temporary_stage

@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import fails
-
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
 
 # A value that fills a partition of any real size turns up hundreds of times in a sample of this share.
 _SAMPLE_SHARE = 0.001
 _MIN_SIGHTINGS = 10
+# Any further value holds under a thousandth of the rows, and adaptive execution can still split it.
 MAX_HOT_VALUES = 1000
 
 
@@ -22,40 +22,41 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_values(rows: DataFrame, column: str, most: int = MAX_HOT_VALUES) -> list:
-    """The values, null included, that would each fill more than an average shuffle partition, by a sample."""
+def heavy_values(counts: DataFrame, column: str, count: str) -> list:
+    """The values whose summed `count` would each fill more than an average shuffle partition."""
     found = (
-        rows.select(column)
-        .sample(_SAMPLE_SHARE, seed=0)
-        .rollup(column)
-        .agg(F.count("*").alias("sightings"), F.grouping(column).alias("is_total"))
-        .where(F.col("sightings") > _MIN_SIGHTINGS)
-        .orderBy(F.desc("is_total"), F.desc("sightings"))
-        .take(most + 1)
+        counts.select(F.col(column).alias("value"), F.col(count).alias("rows"))
+        .rollup("value")
+        .agg(F.sum("rows").alias("rows"), F.grouping("value").alias("is_total"))
+        .where(F.col("rows") > _MIN_SIGHTINGS)
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(MAX_HOT_VALUES + 1)
     )
-    partitions = shuffle_partitions(rows)
-    return [row[column] for row in found[1:] if row.sightings * partitions > found[0].sightings]
+    partitions = shuffle_partitions(counts)
+    return [row.value for row in found[1:] if row.rows * partitions > found[0].rows]
+
+
+def hot_values(rows: DataFrame, column: str, share: float = _SAMPLE_SHARE) -> list:
+    """The `heavy_values` of a column, null included, judged by a `share` of the rows."""
+    return heavy_values(rows.select(column, F.lit(1).alias("_rows")).sample(share, seed=0), column, "_rows")
 
 
 def split_lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", most: int = MAX_HOT_VALUES
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", hot: Sequence | None = None
 ) -> DataFrame:
-    """Join stored `rows` to a `table` with one row per key, keeping hot keys out of the shuffle.
+    """Join stored `rows` to a `table` with one row per key, in one join that spreads hot keys over all tasks.
 
-    The key is an id, followed by columns with few values such as the snapshot date. Rows with a hot
-    id stay where they were read and meet a broadcast of just those ids' rows. All others are shuffled
-    as usual. The sample decides only which way a row takes, never whether it is joined.
+    The key is an id, followed by columns with few values such as the snapshot date. A row with a `hot`
+    or null id is salted with the number of the partition that it was read from, which a retried task
+    repeats, and the table's hot rows are copied to every salt. `hot` decides only where a row is
+    joined, never whether. It is sampled from `rows` unless the caller already knows it.
     """
-    hot = hot_values(rows, key[0], most)
-    if not hot:
-        return _join(rows, table, key, how)
+    hot = hot_values(rows, key[0]) if hot is None else hot
     is_hot = F.col(key[0]).isin([value for value in hot if value is not None])
-    if None in hot:
-        is_hot |= F.isnull(key[0])
-    # If the list is full there may be further hot ids, which are left to adaptive execution.
-    join_rest = lookup if len(hot) == most else _join
-    unshuffled = _join(rows.where(is_hot), F.broadcast(table.where(is_hot)), key, how)
-    return join_rest(rows.where(fails(is_hot)), table, key, how).union(unshuffled)
+    salts = shuffle_partitions(rows)
+    salt = F.when(is_hot | F.isnull(key[0]), F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return _join(rows.withColumn(_SALT, salt), table.withColumn(_SALT, every_salt), [*key, _SALT], how).drop(_SALT)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -65,10 +65,13 @@ class Files:
             self._system.delete(self._path(folder), True)
 
     def write_text(self, path: str, text: str = "") -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
