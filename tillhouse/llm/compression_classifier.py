@@ -40,6 +40,7 @@ _TRAINING_WINDOWS = 100_000
 _LEVEL = 6
 # Zstandard looks for no match near the end of its input, and stores input as it is unless it gains enough.
 _PADDING = bytes(32)
+_DICTIONARY_END = b"\xff" * 8
 
 _FOLDS = 4
 _RIDGE = 0.1
@@ -59,8 +60,9 @@ class Dictionaries:
 
     def savings(self, words: np.ndarray) -> np.ndarray:
         """From -1 to 1: how much shorter each word is under the toxic dictionary than under the ordinary one."""
-        toxic, ordinary = (_compressed_lengths(dictionary, words) for dictionary in (self.toxic, self.ordinary))
-        return (ordinary - toxic) / (np.maximum(np.maximum(ordinary, toxic) - self.overhead, 0) + 1)
+        lengths = [_compressed_lengths(dictionary, words) for dictionary in (self.toxic, self.ordinary)]
+        toxic, ordinary = np.maximum(np.subtract(lengths, self.overhead), 0)
+        return (ordinary - toxic) / (np.maximum(ordinary, toxic) + 1)
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,7 @@ class _Trainer:
         if not telling.any():
             return None
         toxic = _train_dictionary(self._spellings[telling], in_toxic[telling])
-        overhead = _compressed_lengths(toxic, self._spellings[telling]).min()
+        overhead = np.median(_compressed_lengths(toxic, self._spellings[telling]))
         return Dictionaries(toxic, _train_dictionary(self._spellings, in_ordinary), int(overhead))
 
     def _uses(self, texts: np.ndarray) -> np.ndarray:
@@ -165,7 +167,7 @@ def _train_dictionary(words: np.ndarray, uses: np.ndarray) -> bytes:
     chances = np.sqrt(uses) / np.sqrt(uses).sum()
     windows = [b" %b " % word for word in np.random.default_rng(0).choice(words, _TRAINING_WINDOWS, p=chances)]
     trained = zstandard.train_dictionary(_DICTIONARY_BYTES, windows, k=64, d=6, split_point=1.0, level=_LEVEL)
-    return trained.as_bytes()
+    return trained.as_bytes() + _DICTIONARY_END
 
 
 def _compressed_lengths(dictionary: bytes, words: np.ndarray) -> np.ndarray:
@@ -178,9 +180,9 @@ def _compressed_lengths(dictionary: bytes, words: np.ndarray) -> np.ndarray:
         min_match=4,
         write_content_size=False,
     )
-    compressor = zstandard.ZstdCompressor(
-        dict_data=zstandard.ZstdCompressionDict(dictionary), compression_params=parameters
-    )
+    # Only the content counts. With its own entropy tables, each dictionary would favour certain letters.
+    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    compressor = zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
     return np.array([len(compressor.compress(b" %b %b" % (word, _PADDING))) for word in words], np.int64)
 
 
