@@ -29,8 +29,12 @@ def defined_rows(folder: str, name: str, select: str = "SELECT * FROM result") -
 
 
 def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None:
+    assert_matches_statement(result, folder, sql_definition(name))
+
+
+def assert_matches_statement(result: DataFrame, folder: str, statement: str) -> None:
     with connect(folder) as connection:
-        expected = connection.sql(sql_definition(name))
+        expected = connection.sql(statement)
         types = [_SPARK_TYPE_NAMES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result.collect(), expected.fetchall())
