@@ -52,7 +52,12 @@ def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, block: int = 32, shard_rows: int = 16384, group_rows: int = 1024
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 10,
+    block: int = 32,
+    shard_rows: int = 16384,
+    group_rows: int = 1024,
 ) -> DataFrame:
     """Each query's `k` best vectors as `query_id`, `rank` from 1, `vec_id` and `score`; all, if there are fewer.
 

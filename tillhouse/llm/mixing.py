@@ -54,8 +54,8 @@ def mix_sources(
     rows = docs.drop("copy_no", "shuffle_key")
     keyed = rows.select(F.struct("*").alias("row"), _source_key(), F.xxhash64("doc_id", "text").alias("identity"))
     rated = split_lookup(keyed, rates, ["source_key"], hot=heavy_values(sources, "source_key", "docs"))
-    copies = poisson_quantile(Draws(seed, ["identity"]).uniform("copies"), F.col("rate"))
-    repeated = repeat_rows(rated.select("row", "identity", copies.alias("copies")), "copies", "copy_no", _COPIES_PER_TASK)
+    copies = poisson_quantile(Draws(seed, ["identity"]).uniform("copies"), F.col("rate")).alias("copies")
+    repeated = repeat_rows(rated.select("row", "identity", copies), "copies", "copy_no", _COPIES_PER_TASK)
 
     # The key is uniform, so equal ranges of it make even partitions without the sampling pass of a sort.
     partitions = shuffle_partitions(docs)

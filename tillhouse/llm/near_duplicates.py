@@ -51,8 +51,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), bloc
     nodes = sketches.join(copies, "doc_id", "left").withColumn("node", F.coalesce("first", "doc_id"))
     components = connected_components(links, "one", "other")
     grouped = split_lookup(nodes, components, ["node"], "left", heavy_values(copied, "first", "copies"))
-    lowest = F.coalesce("component", "node")
-    return grouped.select("doc_id", "n_shingles", lowest.alias("component_id"), (lowest == F.col("doc_id")).alias("kept"))
+    lowest = F.coalesce("component", "node").alias("component_id")
+    return grouped.select("doc_id", "n_shingles", lowest).withColumn("kept", F.expr("doc_id = component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -118,4 +118,5 @@ def _block_tiles(members: DataFrame, to_centres: DataFrame, crowded: list) -> Da
     unsettled = split_lookup(labelled, mixed, ["bucket"], "left_semi", crowded)
     met = unsettled.withColumn("own", _block()).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     side = f"CASE WHEN own < met THEN {LEFT} WHEN own > met THEN {RIGHT} ELSE {BOTH} END AS side"
-    return met.selectExpr("band", "bucket", "least(own, met) AS low", "greatest(own, met) AS high", "doc_id", side, "label")
+    blocks = "least(own, met) AS low", "greatest(own, met) AS high"
+    return met.selectExpr("band", "bucket", *blocks, "doc_id", side, "label")

@@ -32,7 +32,9 @@ class Bootstrap:
     passes: int = 3
 
 
-def with_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def with_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """Add `spans`, the personal data in each whole `text`, in place of any column of that name.
 
     Spans are ordered by `start`, and have an exclusive `end` in code points, a `kind` and a `confidence`.

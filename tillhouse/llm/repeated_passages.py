@@ -66,7 +66,8 @@ def repeated_intervals(texts: DataFrame, window: int, part_bytes: int, fan_out:
         packets = map_groups(packets, _PART, dealer.deal_again, _PACKETS)
     repeats = map_groups(packets, _PART, _repeats_by_document, "doc_id bigint, starts array<int>")
 
-    gathered = spread(repeats, "doc_id").groupBy("doc_id").agg(F.expr("sort_array(flatten(collect_list(starts))) AS at"))
+    in_order = F.sort_array(F.flatten(F.collect_list("starts"))).alias("at")
+    gathered = spread(repeats, "doc_id").groupBy("doc_id").agg(in_order)
     firsts = f"filter(at, (start, i) -> i = 0 OR start > at[i - 1] + {window})"
     lasts = f"filter(at, (start, i) -> i = size(at) - 1 OR at[i + 1] > start + {window})"
     merged = f"zip_with({firsts}, {lasts}, (a, z) -> named_struct('start', a, 'end', z + {window})) AS removed"

@@ -114,7 +114,7 @@ class Likeness:
         """Left and right indexes, ordered by the right. A pair that shares an earlier band is left to that band."""
         ids, sides, labels, sizes = np.array([doc[:4] for doc in docs], np.int64).T
         registers = np.frombuffer(b"".join(doc.registers for doc in docs), np.uint8).reshape(len(docs), -1)
-        left, right = (grid.ravel() for grid in np.meshgrid(np.flatnonzero(sides & LEFT), np.flatnonzero(sides & RIGHT)))
+        left, right = map(np.ravel, np.meshgrid(np.flatnonzero(sides & LEFT), np.flatnonzero(sides & RIGHT)))
         is_open = (labels[left] != labels[right]) & ((sides[left] != BOTH) | (ids[left] < ids[right]))
         is_open &= self.reaches(np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right]))
         pairs = np.column_stack([left, right])[is_open]
