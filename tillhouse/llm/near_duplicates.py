@@ -59,7 +59,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """One row of each group, that with the lowest id, with all its columns. Rows without an id all stay."""
     dropped = store(near_duplicate_groups(docs, likeness).where("NOT kept").select("doc_id"))
     rows = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "xxhash64(text) AS variant", "struct(*) AS row")
-    kept = _one_per_id(rows).join(dropped, "doc_id", "left_anti")
+    kept = _one_per_id(rows).join(dropped.hint("merge"), "doc_id", "left_anti")
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 

@@ -61,7 +61,7 @@ def with_personal_data(
     # The key goes by a name that no other column has, and leaves the text behind for callers that drop it.
     key = "_" + max(docs.columns, key=len)
     keyed = docs.drop("spans").withColumn(key, row_key())
-    joined = keyed.join(spans.withColumnRenamed("row_key", key), key, "left").drop(key)
+    joined = keyed.join(spans.withColumnRenamed("row_key", key).hint("merge"), key, "left").drop(key)
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 
