@@ -67,8 +67,9 @@ def test_groups_equal_brute_force_around_the_threshold(spark, many_partitions, b
 
 def test_odd_rows(spark):
     long = " ".join(prose(random.Random(10), 150_000))
-    texts = [None, None, "", " \n", "a B", "A\tb ", "É", "é", long, f"{long} more", "1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7 8 9"]
-    rows = [*enumerate(texts), (4, "a B"), (None, "a b"), (None, "a b")]
+    texts = [None, None, "", " \n", "a B", "A\tb ", "É", "é", long, f"{long} more"]
+    just_alike = ["1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7 8 9"]
+    rows = [*enumerate(texts + just_alike), (4, "a B"), (None, "a b"), (None, "a b")]
     docs = with_clashes(documents(spark, rows), "row variant number kept component_id first")
     assert [row[1] for row in rows_of(near_duplicate_groups(docs), "doc_id", "component_id")] == [
         *(0, 1, 2, 3),

@@ -40,7 +40,7 @@ def sequence_lengths(pieces: list, capacity: int) -> list[int]:
 
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer_file, ids_of):
     rng = random.Random(3)
-    parts = [" ", " ", "  ", "\n", "\t", "\xa0", "\u3000", "'s", "'", "the", "é", "漢", "12", "!?", "\0", "<|endoftext|>"]
+    parts = [*"  \n\t\xa0\u3000", "  ", "'s", "'", "the", "é", "漢", "12", "!?", "\0", "<|endoftext|>"]
     texts = ["skipped", None, *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000))]
     encoder = WordwiseEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     ids, bounds = encoder.encode(pa.array(texts)[1:])
