@@ -53,10 +53,21 @@ def test_giant_baskets_count_without_being_paired(spark):
     assert rows_of(frequent_pairs(items, 5)) == [("7", "8", 6, 6, 5)]
 
 
-@pytest.mark.parametrize(("min_baskets", "max_size"), [(5, 4), (7, 5)])
-def test_sets_are_exact(spark, min_baskets, max_size):
+def test_sets_in_a_giant_basket_are_found_without_pairing_it(spark, many_partitions):
+    """Each of 20,000 products has one frequent partner, and only with the giant basket."""
+    items = spark.range(20_000).selectExpr(
+        "explode(array('GIANT', concat('X', id DIV 2), concat('Y', id DIV 2))) AS order_id", "string(id) AS product_id"
+    )
+    found = frequent_sets(items.union(as_items(spark, [["0", "2", "4"]] * 2)), 3, 4)
+    partners = [sorted([str(number), str(number + 1)]) for number in range(0, 20_000, 2)]
+    expected = [*partners, ["0", "2"], ["0", "4"], ["2", "4"], ["0", "2", "4"]]
+    assert rows_of(found) == [(products, 3) for products in sorted(expected)]
+
+
+@pytest.mark.parametrize(("min_baskets", "max_size", "block_products"), [(5, 4, 8), (7, 5, 500)])
+def test_sets_are_exact(spark, min_baskets, max_size, block_products):
     baskets = random_baskets(max_size)
-    found = frequent_sets(as_items(spark, baskets), min_baskets, max_size).collect()
+    found = frequent_sets(as_items(spark, baskets), min_baskets, max_size, block_products).collect()
     expected = brute_force(baskets, range(2, max_size + 1), min_baskets)
     assert sorted((tuple(row.products), row.baskets) for row in found) == sorted(expected.items())
 

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.joins import append_rows, flag_matches, lookup, split_lookup
+from tillhouse.operators.joins import append_rows, flag_matches, heavy_values, lookup, split_lookup
 from tillhouse.operators.ordered import first_rows
 from tillhouse.operators.repeating import spread
-from tillhouse.sources.scratch import checkpoint, stage
+from tillhouse.sources.scratch import stage
 
 BLOCK_PRODUCTS = 500
 
@@ -33,15 +33,17 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_products: int = BLO
     and once it has, the baskets set aside are checked for it by lookup.
     """
     products = stage(baskets_per_product(items).where(F.col("baskets") >= min_baskets))
-    members = split_lookup(items, products, ["product_id"], "left_semi")
+    common = heavy_values(products, "product_id", "baskets")
+    members = split_lookup(items, products, ["product_id"], "left_semi", common)
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
     oversized = stage(sizes.where(F.col("size") > block_products))
     if oversized.isEmpty():
         pairs = _count_in_whole_baskets(members).where(F.col("pair_baskets") >= min_baskets)
         return _with_both_products(pairs, products).select(*_PAIR, "pair_baskets")
 
-    in_usual = lookup(members, oversized, ["order_id"], "left_anti")
-    in_oversized = stage(lookup(members, oversized, ["order_id"]))
+    large = heavy_values(oversized, "order_id", "size")
+    in_usual = split_lookup(members, oversized, ["order_id"], "left_anti", large)
+    in_oversized = stage(split_lookup(members, oversized, ["order_id"], hot=large))
     products = stage(products.join(_set_aside(in_oversized, min_baskets - 1), "product_id", "left"))
     not_aside = lookup(in_oversized, products, ["product_id"]).where("NOT array_contains(aside, order_id)")
     met = (
@@ -52,17 +54,19 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_products: int = BLO
     return _add_baskets_set_aside(_with_both_products(met, products), in_oversized, min_baskets)
 
 
-def _count_in_whole_baskets(members: DataFrame) -> DataFrame:
+def _pairs_in_whole_baskets(members: DataFrame) -> DataFrame:
     return (
         members.groupBy("order_id")
         .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-        .selectExpr("products", "posexplode(products) AS (place, product_b)")
-        .selectExpr("explode(slice(products, 1, place)) AS product_a", "product_b")
-        .groupBy("product_a", "product_b")
-        .agg(F.count("*").alias("pair_baskets"))
+        .selectExpr("order_id", "products", "posexplode(products) AS (place, product_b)")
+        .selectExpr("order_id", "explode(slice(products, 1, place)) AS product_a", "product_b")
     )
 
 
+def _count_in_whole_baskets(members: DataFrame) -> DataFrame:
+    return _pairs_in_whole_baskets(members).groupBy("product_a", "product_b").agg(F.count("*").alias("pair_baskets"))
+
+
 def _count_in_blocks(members: DataFrame, block_products: int) -> DataFrame:
     """Cut each basket into blocks by product hash, and let every two blocks meet in a group of their own."""
     blocks = F.ceil(F.col("size") / block_products)
@@ -128,50 +132,45 @@ def _add_baskets_set_aside(pairs: DataFrame, in_oversized: DataFrame, min_basket
 def frequent_sets(items: DataFrame, min_baskets: int, max_size: int, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
     """Sets of 2 to `max_size` products, as sorted arrays, with their number of `baskets`.
 
-    Sets grow one product at a time. Each occurrence of a set carries the `rest` of its basket, cut
-    down to the products known to extend it to a frequent set, so the work follows the number of
-    frequent sets and not the size of a basket. FP-growth has no size limit, and would list every
-    subset of a few identical bulk orders.
+    Sets grow one product at a time, as in Eclat: a larger set is the union of two frequent sets that grew
+    from the same parent. So every level is a search for `frequent_pairs`, in which the sets of the last
+    level are the products, and those that one parent has in one order are a basket. No row ever holds more
+    than a block of a basket. FP-growth has no size limit, and would list every subset of a few bulk orders.
     """
-    pairs = frequent_pairs(items, min_baskets, block_products)
-    levels = [stage(pairs.selectExpr("array(product_a, product_b) AS products", "pair_baskets AS baskets"))]
-    paired = stage(levels[0].select(F.explode("products").alias("product_id")).distinct())
-    # No more than (rows of items / min_baskets) products are frequent, which bounds these arrays.
-    occurrences = (
-        split_lookup(items, paired, ["product_id"], "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("rest"))
-        .where("size(rest) >= 3")
-        .selectExpr("CAST(array() AS array<string>) AS products", "rest")
-    )
-    for size in range(3, max_size + 1):
-        if levels[-1].isEmpty():
+    frequent = baskets_per_product(items).where(F.col("baskets") >= min_baskets)
+    sets = _coded(frequent.select("product_id", F.array("product_id").alias("products"), "baskets"))
+    coded = split_lookup(items, sets, ["product_id"], hot=heavy_values(sets, "product_id", "baskets"))
+    members, levels = coded.selectExpr("order_id", "code AS product_id"), []
+    for _ in range(2, max_size + 1):
+        members = stage(members)
+        pairs = frequent_pairs(members, min_baskets, block_products)
+        pairs = _with_both_products(pairs, sets.selectExpr("code AS product_id", "products"))
+        union = "array_sort(array_union(products_a, products_b)) AS products"
+        common = heavy_values(sets, "code", "baskets")
+        sets = _coded(pairs.selectExpr("product_a", "product_b", union, "pair_baskets AS baskets"))
+        levels.append(sets.select("products", "baskets"))
+        if sets.isEmpty():
             break
-        occurrences = checkpoint(_grown(occurrences, _extensions(levels[-1])).where("size(rest) >= 2"))
-        counted = _completed(occurrences, _extensions(levels[0])).groupBy("products").agg(F.count("*").alias("baskets"))
-        levels.append(stage(counted.where(F.col("baskets") >= min_baskets)))
+        found = _occurrences(members, sets.select("product_a", "product_b", "code"), block_products, common)
+        members = found.selectExpr("concat(order_id, ':', product_a) AS order_id", "code AS product_id")
     return append_rows(*levels)
 
 
-def _extensions(sets: DataFrame) -> DataFrame:
-    """For each set without its last product, the products that can come last."""
-    return sets.groupBy(F.expr("slice(products, 1, size(products) - 1)").alias("products")).agg(
-        F.collect_list(F.element_at("products", -1)).alias("extensions")
-    )
-
+def _coded(sets: DataFrame) -> DataFrame:
+    """Store the sets, each with a number of its own."""
+    return stage(sets.withColumn("code", F.monotonically_increasing_id()))
 
-def _grown(occurrences: DataFrame, extensions: DataFrame) -> DataFrame:
-    """Each occurrence with one more product of its rest, if that can still lead to a frequent set."""
-    chosen = occurrences.withColumn("next", F.explode("rest"))
-    longer = chosen.selectExpr("array_append(products, next) AS products", "rest")
-    return lookup(longer, extensions, ["products"]).selectExpr("products", "array_intersect(rest, extensions) AS rest")
 
+def _occurrences(members: DataFrame, pairs: DataFrame, block_products: int, common: list) -> DataFrame:
+    """The baskets in which each of the `pairs` occurs.
 
-def _completed(occurrences: DataFrame, partners: DataFrame) -> DataFrame:
-    """Each occurrence with two more products of its rest that are a frequent pair themselves."""
-    chosen = occurrences.withColumn("next", F.explode("rest"))
-    return (
-        lookup(chosen, partners.selectExpr("products[0] AS next", "extensions"), ["next"])
-        .selectExpr("products", "next", "explode(array_intersect(rest, extensions)) AS last")
-        .selectExpr("concat(products, array(next, last)) AS products")
-    )
+    A usual basket lists its own pairs. An oversized one tries each member's known partners instead, so
+    its cost follows the number of frequent pairs and not the square of its size.
+    """
+    oversized = stage(members.groupBy("order_id").count().where(F.col("count") > block_products))
+    large = heavy_values(oversized, "order_id", "count")
+    in_usual, in_oversized = (split_lookup(members, oversized, ["order_id"], how, large) for how in ("anti", "semi"))
+    listed = split_lookup(_pairs_in_whole_baskets(in_usual), pairs, ["product_a", "product_b"], hot=common)
+    tried = split_lookup(in_oversized.withColumnRenamed("product_id", "product_a"), pairs, ["product_a"], hot=common)
+    partners = in_oversized.withColumnRenamed("product_id", "product_b")
+    return listed.unionByName(tried.join(partners, ["order_id", "product_b"], "semi"))

@@ -36,15 +36,15 @@ def heavy_values(counts: DataFrame, column: str, count: str) -> list:
     return [row.value for row in found[1:] if row.rows * partitions > found[0].rows]
 
 
-def hot_values(rows: DataFrame, column: str, share: float = _SAMPLE_SHARE) -> list:
-    """The `heavy_values` of a column, null included, judged by a `share` of the rows."""
-    return heavy_values(rows.select(column, F.lit(1).alias("_rows")).sample(share, seed=0), column, "_rows")
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The `heavy_values` of a column, null included, judged by a sample."""
+    return heavy_values(rows.select(column, F.lit(1).alias("_rows")).sample(_SAMPLE_SHARE, seed=0), column, "_rows")
 
 
 def split_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", hot: Sequence | None = None
 ) -> DataFrame:
-    """Join stored `rows` to a `table` with one row per key, in one join that spreads hot keys over all tasks.
+    """Join stored `rows` to a `table` with few rows per key, in one join that spreads hot keys over all tasks.
 
     The key is an id, followed by columns with few values such as the snapshot date. A row with a `hot`
     or null id is salted with the number of the partition that it was read from, which a retried task
