@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.builders import line, order, rows_of, snapshot, write_file
+from tests.builders import line, numbered, order, rows_of, snapshot, write_file
 from tests.definitions import assert_matches_definition
 from tillhouse.queries import streams
 from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, LINES_TEXT, ORDERS_TEXT
@@ -18,6 +18,7 @@ from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.intake import CsvFileIntake
 from tillhouse.streaming.products import TopProducts
+from tillhouse.streaming.revenue import LineRevenue, SalesMonthly
 
 
 def stop_after_first_commit(monkeypatch) -> None:
@@ -77,6 +78,35 @@ def test_lines_wait_for_their_order_and_follow_its_earliest_copy(spark, tmp_path
     assert regions_after(3, (2, *order("A", region=None)), (7, *order("A"))) == [("Unknown",)]
 
 
+@pytest.mark.parametrize("job_type", [LineRevenue, SalesMonthly, TopProducts])
+def test_a_micro_batch_opens_only_the_parts_that_it_touches(spark, tmp_path, monkeypatch, job_type):
+    monkeypatch.setattr("tillhouse.sources.scratch.scratch_folder", lambda _: str(tmp_path / "job"))
+    orders = [order(f"A{number}", f"2025-{1 + number % 12:02d}-15") for number in range(200)]
+    write_file(tmp_path / "bronze_orders.parquet", BRONZE_ORDERS, numbered(orders))
+    tables = TableFolder(spark, str(tmp_path))
+    known, streamed = ([tables.read(BRONZE_ORDERS)], []) if job_type is TopProducts else ([], [BRONZE_ORDERS])
+    job = job_type(spark, str(tmp_path / "job"), *known, buckets=8)
+
+    def arrive(part, lines):
+        write_file(tmp_path / "bronze_order_items.parquet" / f"{part}.parquet", BRONZE_LINES, lines)
+        job.start(*map(tables.stream, [*streamed, BRONZE_LINES])).awaitTermination()
+
+    arrive(0, [line(order_id) for order_id, *_ in orders])
+    touched = {f"part={part}" for part in spark.sql("SELECT pmod(xxhash64('A0'), 8), 2025 * 12").first()}
+    parts = (tmp_path / "job").rglob("part=*/*.parquet")
+    others = {path: path.read_bytes() for path in parts if path.parent.name not in touched}
+    # For the length of one micro-batch, the test makes all other parts unreadable.
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    arrive(1, [line("A0", quantity=5)])
+    for path, content in others.items():
+        path.write_bytes(content)
+    units = "quantity" if job_type is LineRevenue else "items_sold"
+    assert len(others) >= 7 and job.read().groupBy().sum(units).first()[0] == 205
+    with pytest.raises(ValueError, match="8 buckets"):
+        job_type(spark, job.root, *known, buckets=9)
+
+
 def test_a_product_returns_to_the_leaderboard_when_two_above_it_tie(spark, tmp_path):
     job = TopProducts(spark, str(tmp_path / "job"), snapshot(spark, [order("A")], []).orders)
 

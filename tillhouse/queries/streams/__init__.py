@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.joins import append_rows
 from tillhouse.queries import inputs
-from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, ORDER_KEY, Table
+from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, Table
 from tillhouse.sources.delivery import FEEDS
-from tillhouse.sources.scratch import scratch_folder, stage
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import TableFolder
 from tillhouse.streaming.intake import CsvIntake
 from tillhouse.streaming.job import StreamJob
@@ -50,8 +50,8 @@ def stream_sales_monthly(spark: SparkSession, folder: str, root: str | None = No
 
 def stream_top_products(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep a monthly product leaderboard as lines arrive for known orders."""
-    known_orders = stage(inputs.orders(spark, folder).select(*ORDER_KEY, "order_ts"))
-    return _caught_up(TopProducts(spark, root or scratch_folder(spark), known_orders), folder, BRONZE_LINES)
+    job = TopProducts(spark, root or scratch_folder(spark), inputs.orders(spark, folder))
+    return _caught_up(job, folder, BRONZE_LINES)
 
 
 def stream_line_quality(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, under: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, under: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into scratch Parquet.
 
     Readers can then prune and filter, and the planner knows the true size: a join to staged rows that
@@ -52,7 +52,7 @@ def stage(rows: DataFrame, under: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{under or scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -10,15 +10,18 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.schemas import Table
 from tillhouse.sources.files import Files, marked_writer, save_counted
 
 Fold = Callable[[DataFrame], DataFrame]
 
+PART = "part"
+
 _FOLDER_NAME = re.compile(r"steps-(\d+)-(\d+)-level-(\d+)-[0-9a-f]+")
 
 
@@ -38,14 +41,25 @@ class VersionedTable:
     the sum per key. Folding in stages must give the same as folding at once. Without it, rows
     accumulate. Every `fan_in` folders of one level are folded into one of the next, so the number of
     folders to read, and of times a row is rewritten, grows only with the logarithm of the steps.
+
+    With `part`, a whole number that follows from a row's key, merged changes are partitioned by it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, table: Table, fold: Fold | None = None, fan_in: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        table: Table,
+        fold: Fold | None = None,
+        fan_in: int = 8,
+        part: Column | None = None,
+    ):
         self.spark = spark
         self.table = table
         self.folder = f"{root}/{table.name}"
         self._fold = fold or (lambda rows: rows)
         self._fan_in = fan_in
+        self._part = part
         self._files = Files(spark, root)
 
     def steps(self) -> list[int]:
@@ -55,10 +69,14 @@ class VersionedTable:
     def latest(self) -> Commit | None:
         return next(reversed(self._live()), None)
 
+    def live_folders(self) -> list[str]:
+        return [commit.folder for commit in self._live()]
+
     def read(self, before: int | None = None, only: Fold | None = None) -> DataFrame:
         """The table now, or as it stood before a step.
 
-        `only` picks out keys before the fold, which spares the shuffle of all other rows.
+        `only` picks out keys before the fold, which spares the shuffle of all other rows. It may also
+        filter on the column PART, which spares reading them.
         """
         live = self._live(before)
         rows = self._scan(live)
@@ -112,10 +130,17 @@ class VersionedTable:
     def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             return self.table.empty(self.spark)
-        return self.spark.read.schema(self.table.ddl).parquet(*(commit.folder for commit in commits))
+        folders = [commit.folder for commit in commits]
+        if self._part is None:
+            return self.spark.read.schema(self.table.ddl).parquet(*folders)
+        return reduce(DataFrame.union, map(self.spark.read.schema(f"{self.table.ddl}, {PART} int").parquet, folders))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        marked_writer(self.table.conform(rows)).parquet(folder)
+        rows = self.table.conform(rows)
+        if self._part is None:
+            marked_writer(rows).parquet(folder)
+        else:
+            marked_writer(rows.withColumn(PART, self._part).hint("rebalance", PART)).parquet(folder, partitionBy=PART)
 
     def _new_folder(self, first: int, last: int, level: int) -> str:
         return f"{self.folder}/steps-{first:010d}-{last:010d}-level-{level}-{uuid.uuid4().hex[:12]}"

@@ -5,14 +5,17 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.snapshots import snapshot_dates
 from tillhouse.schemas import SNAPSHOT, Table
-from tillhouse.sources.versioned import Fold, VersionedTable
+from tillhouse.sources.files import Files
+from tillhouse.sources.versioned import PART, Fold, VersionedTable
+
+# A micro-batch reads about its number of orders over this number of the state. Large shops should choose more.
+ORDER_BUCKETS = 32
 
 
 class StreamJob(ABC):
@@ -52,15 +55,28 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.read()
 
-    def stored(self, table: Table, fold: Fold | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, table, fold)
+    def stored(self, table: Table, fold: Fold | None = None, part: Column | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, self.root, table, fold, part=part)
+
+    def order_bucket(self, buckets: int) -> Column:
+        """The part in which an order's state lies. A root keeps the number of buckets that it started with."""
+        files, record = Files(self.spark, self.root), f"{self.root}/_buckets"
+        if (known := files.names(record)) and known != [str(buckets)]:
+            raise ValueError(f"The tables under {self.root} have {known[0]} buckets, not {buckets}")
+        files.make_folder(f"{record}/{buckets}")
+        return F.pmod(F.xxhash64("order_id"), buckets).cast("int")
+
+
+def in_parts_of(keys: DataFrame, part: Column) -> Fold:
+    """Picks the stored rows of the parts and snapshots that `keys` mention. The files of other parts stay unread."""
 
+    def pick(rows: DataFrame) -> DataFrame:
+        parts, days = keys.select(F.collect_set(part), F.collect_set(SNAPSHOT)).first()
+        return rows.where(F.col(PART).isin(parts) & F.col(SNAPSHOT).isin(days))
 
-def of_snapshots_in(keys: DataFrame) -> Fold:
-    """Picks the stored rows of the snapshots that `keys` mention. Parquet statistics skip the rest unread."""
-    return lambda rows: rows.where(F.col(SNAPSHOT).isin(snapshot_dates(keys)))
+    return pick
 
 
-def touched_by(keys: DataFrame, key: Sequence[str]) -> Fold:
+def touched_by(keys: DataFrame, key: Sequence[str], part: Column) -> Fold:
     """Picks the stored rows that have one of the given keys."""
-    return lambda rows: lookup(rows.transform(of_snapshots_in(keys)), keys.select(*key), key, "left_semi")
+    return lambda rows: lookup(rows.transform(in_parts_of(keys, part)), keys.select(*key), key, "left_semi")

@@ -7,14 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.months import month_number
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.cleaning import valid_lines
 from tillhouse.operators.joins import append_rows
 from tillhouse.operators.marts import add_up_product_months, product_month_totals, top_products
 from tillhouse.quality.profiles import line_faults_per_product
-from tillhouse.schemas import MONTH, PRODUCT_MART, PRODUCT_MONTH, SNAPSHOT, Snapshot, Table
-from tillhouse.sources.scratch import checkpoint
-from tillhouse.streaming.job import StreamJob, of_snapshots_in, touched_by
+from tillhouse.schemas import MONTH, ORDER_KEY, PRODUCT_MART, PRODUCT_MONTH, SNAPSHOT, Snapshot, Table
+from tillhouse.sources.scratch import checkpoint, stage
+from tillhouse.sources.versioned import PART
+from tillhouse.streaming.job import ORDER_BUCKETS, StreamJob, in_parts_of, touched_by
 
 _COUNTS = ("line_count", "bad_quantity_lines", "bad_price_lines", "bad_discount_lines", "no_order_lines", "bad_lines")
 _SNAPSHOT_MONTH = [SNAPSHOT, *MONTH]
@@ -35,13 +37,15 @@ class TopProducts(StreamJob):
     """The product mart of every snapshot, as lines arrive for the stored `clean_orders`.
 
     Totals of all products are kept, since any of them may rise. Only the months that a micro-batch
-    touches are ranked again.
+    touches are read and ranked again. The orders are sorted into buckets once, when the job is set up,
+    and a micro-batch reads only the buckets of its lines.
     """
 
-    def __init__(self, spark: SparkSession, root: str, clean_orders: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, clean_orders: DataFrame, buckets: int = ORDER_BUCKETS):
         super().__init__(spark, root)
-        self._clean_orders = clean_orders
-        self._totals = self.stored(PRODUCT_MONTHS, add_up_product_months)
+        self._bucket = self.order_bucket(buckets)
+        self._orders = stage(clean_orders.select(*ORDER_KEY, "order_ts", self._bucket.alias(PART)), partition_by=PART)
+        self._totals = self.stored(PRODUCT_MONTHS, add_up_product_months, month_number())
         self._board = self.stored(PRODUCT_MART)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -50,12 +54,12 @@ class TopProducts(StreamJob):
     def apply(self, batch: DataFrame, step: int) -> None:
         if self._board.has(step):
             return
-        orders = self._clean_orders.transform(of_snapshots_in(batch))
+        orders = self._orders.transform(in_parts_of(batch, self._bucket))
         arrived = checkpoint(product_month_totals(Snapshot(orders, batch)))
         self._totals.merge(arrived, step)
 
         months = arrived.select(*_SNAPSHOT_MONTH).distinct()
-        ranked = top_products(self._totals.read(only=touched_by(months, _SNAPSHOT_MONTH)))
+        ranked = top_products(self._totals.read(only=touched_by(months, _SNAPSHOT_MONTH, month_number())))
         self._board.replace(append_rows(self._board.read().join(months, _SNAPSHOT_MONTH, "left_anti"), ranked), step)
 
     def read(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A stream-stream join cannot take back what it has emitted, but an earlier copy of an order may still
 arrive and move the order to another region or month. So both streams are merged into one, and each
-micro-batch revisits exactly the orders it touches.
+micro-batch revisits exactly the orders it touches. State is partitioned by a bucket of the order id, so
+it reads only their buckets.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tillhouse.operators.marts import (
 )
 from tillhouse.schemas import GROSS, LINE_FIELDS, NET, ORDER_KEY, PRICED_LINES, REGION_MONTH, SNAPSHOT, Table
 from tillhouse.sources.scratch import checkpoint, stage
-from tillhouse.streaming.job import StreamJob, of_snapshots_in, touched_by
+from tillhouse.streaming.job import ORDER_BUCKETS, StreamJob, in_parts_of, touched_by
 
 _PLACE = {"region": "string", "year": "int", "month": "int"}
 _TOTALS = {"line_count": "bigint", "items_sold": "bigint", "gross_revenue": GROSS, "net_revenue": NET}
@@ -51,6 +52,10 @@ def _first_copy() -> list[Column]:
     return [F.min("row_seq").alias("row_seq"), *(F.min_by(name, "row_seq").alias(name) for name in _PLACE)]
 
 
+def _first_copies(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(*ORDER_KEY).agg(*_first_copy())
+
+
 class LineRevenue(StreamJob):
     """Each clean line with its region, month and revenue.
 
@@ -58,10 +63,11 @@ class LineRevenue(StreamJob):
     or a better copy of it, its stored lines are written again and name the copy they replace.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = ORDER_BUCKETS):
         super().__init__(spark, root)
-        self._orders = self.stored(ORDER_PLACES, lambda rows: rows.groupBy(*ORDER_KEY).agg(*_first_copy()))
-        self._lines = self.stored(PLACED_LINES)
+        self._bucket = self.order_bucket(buckets)
+        self._orders = self.stored(ORDER_PLACES, _first_copies, self._bucket)
+        self._lines = self.stored(PLACED_LINES, part=self._bucket)
 
     def prepare(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         return _orders_and_lines(orders, lines)
@@ -75,14 +81,14 @@ class LineRevenue(StreamJob):
 
     def _touched_orders(self, batch: DataFrame, step: int) -> DataFrame:
         """The best copy of each order that the batch mentions, and the `known_row_seq` that was best before."""
-        known = self._orders.read(step, touched_by(batch.select(*ORDER_KEY).distinct(), ORDER_KEY))
+        known = self._orders.read(step, touched_by(batch.select(*ORDER_KEY).distinct(), ORDER_KEY, self._bucket))
         copies = append_rows(batch.where("row_seq IS NOT NULL"), known.withColumn("known_row_seq", F.col("row_seq")))
         best_before = F.min("known_row_seq").alias("known_row_seq")
         return checkpoint(copies.groupBy(*ORDER_KEY).agg(*_first_copy(), best_before))
 
     def _recalled_lines(self, changed: DataFrame, step: int) -> DataFrame:
         """The stored lines that waited for these orders or followed a worse copy, in their new place."""
-        stored = self._lines.read(step, of_snapshots_in(changed))
+        stored = self._lines.read(step, in_parts_of(changed, self._bucket))
         lines = stored.select(*LINE_FIELDS, F.col("row_seq").alias("replaced_row_seq"))
         return split_lookup(lines, changed, ORDER_KEY).where("replaced_row_seq <=> known_row_seq")
 
@@ -105,9 +111,10 @@ class SalesMonthly(StreamJob):
     its new ones in. Only totals per order are remembered, not lines.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = ORDER_BUCKETS):
         super().__init__(spark, root)
-        self._orders = self.stored(ORDER_TOTALS, _add_up_orders)
+        self._bucket = self.order_bucket(buckets)
+        self._orders = self.stored(ORDER_TOTALS, _add_up_orders, self._bucket)
         self._months = self.stored(REGION_MONTHS, partial(latest_per_key, REGION_MONTHS, "step"))
 
     def prepare(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -116,7 +123,7 @@ class SalesMonthly(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         arrived = checkpoint(_add_up_orders(batch))
-        before = checkpoint(self._orders.read(step, touched_by(arrived, ORDER_KEY)))
+        before = checkpoint(self._orders.read(step, touched_by(arrived, ORDER_KEY, self._bucket)))
         after = _add_up_orders(append_rows(before, arrived))
 
         taken_out, put_in = (region_months_of_orders(orders.where("row_seq IS NOT NULL")) for orders in (before, after))
