@@ -15,7 +15,9 @@ from tests.builders import DAY, line, order, rows_of, snapshot
 from tests.definitions import assert_same_rows, defined_rows
 from tillhouse.models import anomalies, demand, loss_risk, recommendations
 from tillhouse.models.segments import MEASURES, SegmentModel, fit_segments
+from tillhouse.operators.joins import append_rows
 from tillhouse.queries import inputs, models
+from tillhouse.schemas import Snapshot
 
 
 @pytest.mark.parametrize("tables", ["small", "medium"])
@@ -158,3 +160,13 @@ def test_planted_anomalies_come_first_with_the_right_signal(spark):
     assert all(row.order_id == row.main_signal for row in ranked[:6])
     (empty_order,) = (row for row in ranked if row.line_count == 0)
     assert empty_order.anomaly_score == pytest.approx(np.log2(604), abs=0.1), "only its basket size is a surprise"
+
+
+def test_orders_that_are_odd_only_in_their_mix_rank_near_the_top(spark, medium):
+    sales = inputs.sales(spark, medium, DAY)
+    # Six lines of four units are as usual as an order of this value. Only together are they not.
+    lines = [line("MIX", "SAMPLE", 4, "0.90", line_id=number) for number in range(6)]
+    planted = snapshot(spark, [order("MIX", "2025-11-20 18:00:00")], lines)
+    scores = anomalies.anomaly_scores(Snapshot(*map(append_rows, sales, planted))).collect()
+    (mix,) = (row for row in scores if row.order_id == "MIX")
+    assert mix.main_signal.endswith("_with_order_value") and mix.review_rank <= 0.01 * len(scores)

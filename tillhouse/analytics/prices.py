@@ -11,7 +11,7 @@ from tillhouse.analytics.products import product_lines
 from tillhouse.functions.literals import number_for
 from tillhouse.functions.money import summed
 from tillhouse.functions.months import month_number, year_and_month
-from tillhouse.operators.joins import lookup, split_lookup
+from tillhouse.operators.joins import heavy_values, lookup, split_lookup
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.schemas import MONTH, ORDER_KEY, Snapshot
 from tillhouse.sources.scratch import checkpoint, stage
@@ -37,7 +37,9 @@ def median_prices(sales: Snapshot) -> DataFrame:
 def price_outliers(sales: Snapshot, factor: int = 3) -> DataFrame:
     """Clean lines priced more than `factor` times above or below their product's median."""
     price, median = F.col("unit_price"), F.col("median_price")
-    compared = split_lookup(sales.lines, stage(median_prices(sales)), ["product_id"])
+    medians = stage(median_prices(sales))
+    common = heavy_values(medians, "product_id", "product_lines")
+    compared = split_lookup(sales.lines, medians, ["product_id"], hot=common)
     far_off = compared.where((price > median * factor) | (price * factor < median))
     return lookup(far_off, sales.orders, ORDER_KEY, "left_semi").select(
         "order_id", "line_id", "product_id", "quantity", "unit_price", "median_price", "product_lines"

@@ -3,11 +3,16 @@
 Each order falls into one bin of each signal below. A signal's surprise is how many times rarer that
 bin is than its most common one, in bits, and the score adds the surprises up. See Goldstein and
 Dengel, "Histogram-based Outlier Score", 2012. No labels are needed, and every score can be explained.
+
+An order may also be usual in every single respect and odd in their mix, such as a large basket of little
+value. A pair of bins that is far rarer than its two bins predict is as surprising as a bin of that size.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +38,12 @@ SIGNALS = {
     "date": "year * 12 + month",
 }
 
+_TRAITS = {**SIGNALS, "discount_level": "floor(largest_discount * 10)"}
+_MIXES = list(combinations(("quantity", "discount_level", "basket_size", "order_value", "hour"), 2))
+_RARER_THAN_PREDICTED = 8
+# Two bins make one number, with this many values set aside for the second.
+_BINS = 1000
+
 _SHOWN = ("order_id", "customer_id", "order_ts", "line_count", "items_sold", "net_revenue")
 
 
@@ -44,21 +55,36 @@ def anomaly_scores(sales: Snapshot) -> DataFrame:
         sales._replace(lines=split_lookup(sales.lines, usual_prices, ["product_id"], "left")),
         F.max("quantity").alias("largest_quantity"),
         F.expr("max(abs(log2(unit_price) - usual_price))").alias("price_gap"),
+        F.max("discount_pct").alias("largest_discount"),
         F.expr("max(discount_pct) - min(discount_pct)").alias("discount_spread"),
     )
-    bins = (f"int({rule}) AS {name}" for name, rule in SIGNALS.items())
-    binned = stage(orders.selectExpr(*_SHOWN, *bins))
-    histograms = binned.unpivot([], list(SIGNALS), "signal", "bin").groupBy("signal", "bin").count().collect()
+    binned = stage(orders.selectExpr(*_SHOWN, *(f"int({rule}) AS {name}" for name, rule in _TRAITS.items())))
+    cells = {f"{one}_with_{other}": F.col(one) * _BINS + F.pmod(other, F.lit(_BINS)) for one, other in _MIXES}
+    binned = binned.withColumns(cells)
+    histograms: dict[str, dict[int, int]] = {name: {} for name in (*SIGNALS, *cells)}
+    counted = binned.unpivot([], list(histograms), "signal", "bin").dropna().groupBy("signal", "bin").count()
+    for signal, value, count in counted.collect():
+        histograms[signal][value] = count
 
     def surprise(signal: str) -> Column:
-        counts = {row.bin: row["count"] for row in histograms if row.signal == signal and row.bin is not None}
-        most = max(counts.values(), default=0)
-        return or_zero(number_for(F.col(signal), {value: math.log2(most / count) for value, count in counts.items()}))
+        counts = histograms[signal]
+        most, judged = max(counts.values(), default=0), _odd_cells(counts) if signal in cells else counts
+        return or_zero(number_for(F.col(signal), {value: math.log2(most / counts[value]) for value in judged}))
 
-    strongest = F.nullifzero(F.greatest(*SIGNALS))
-    scored = binned.withColumns({name: surprise(name) for name in SIGNALS}).select(
+    surprised = binned.withColumns({name: surprise(name) for name in histograms})
+    scored = surprised.withColumn("strongest", F.nullifzero(F.greatest(*histograms))).select(
         *_SHOWN,
-        F.round(F.expr(" + ".join(SIGNALS)), 6).alias("anomaly_score"),
-        first_that_holds({name: F.col(name) == strongest for name in SIGNALS}).alias("main_signal"),
+        F.round(F.expr(" + ".join(histograms)), 6).alias("anomaly_score"),
+        first_that_holds({name: F.col(name) == F.col("strongest") for name in histograms}).alias("main_signal"),
     )
     return number_rows(scored, [F.desc("anomaly_score"), "order_id"], "review_rank")
+
+
+def _odd_cells(counts: dict[int, int]) -> list[int]:
+    """The pairs of bins that are far rarer than they would be if the two signals were independent."""
+    firsts, seconds = Counter(), Counter()
+    for cell, count in counts.items():
+        firsts[cell // _BINS] += count
+        seconds[cell % _BINS] += count
+    predicted = {cell: firsts[cell // _BINS] * seconds[cell % _BINS] / firsts.total() for cell in counts}
+    return [cell for cell, count in counts.items() if count * _RARER_THAN_PREDICTED <= predicted[cell]]

@@ -1,16 +1,17 @@
 """Monthly demand per product, forecast from the top down.
 
 Most products sell too little to show a trend or a season of their own. The whole shop's units are
-therefore forecast first, and then divided by each product's recent share of the lines.
+therefore forecast first, and then divided by each product's recent share of the lines. How shares are
+smoothed is chosen by forecasting the last training months from those before them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import number_for
@@ -20,21 +21,30 @@ from tillhouse.operators.marts import known_products, lines_with_orders
 from tillhouse.schemas import MONTH, Snapshot
 from tillhouse.sources.scratch import checkpoint
 
-# Each month further back weighs this much less in a product's share.
-_SHARE_DECAY = 0.95
-
 # Growth over the year is measured on this many recent months.
 _GROWTH_MONTHS = 6
 
-# Absolute error is least at the median, which for lumpy counts lies about a unit below the mean.
-_MEAN_OVER_MEDIAN = 1.0
+
+class Smoothing(NamedTuple):
+    """Each month further back weighs `decay` times as much in a share, and a forecast is lowered by `offset`.
+
+    Absolute error is least at the median, which for lumpy counts lies below the mean. An offset thus makes
+    single forecasts better and their total too low.
+    """
+
+    decay: float
+    offset: float
+
+
+_CANDIDATES = [Smoothing(decay, offset) for offset in (0.0, 0.5, 1.0, 2.0) for decay in (1.0, 0.95, 0.9, 0.8, 0.6)]
 
 
 class ForecastError(NamedTuple):
-    """Total absolute error on the held-out months."""
+    """Total absolute error on the held-out months, and the share by which the total forecast is too high."""
 
     forecast: float
     repeating_last_month: float
+    bias: float | None
 
 
 def shop_forecast(history: Mapping[int, int], first_month: int, months: int) -> dict[int, float]:
@@ -63,31 +73,48 @@ def forecast_demand(sales: Snapshot, held_out_from: date, months: int = 3) -> Da
         .groupBy("product_id", month_number().alias("month_no"))
         .agg(F.count("*").alias("lines"), total("quantity").alias("units"))
     )
+    trial = _forecasts(monthly.where(F.col("month_no") < first_month), first_month - months, months, _CANDIDATES)
+    errors = trial.select(*(_absolute_error(F.col("forecasts")[place]) for place in range(len(_CANDIDATES)))).first()
+    chosen = _forecasts(monthly, first_month, months, [_CANDIDATES[errors.index(min(errors))]])
+    return chosen.selectExpr("product_id", *MONTH, "actual_units", "forecasts[0] AS forecast_units", "last_month_units")
+
+
+def _forecasts(monthly: DataFrame, first_month: int, months: int, smoothings: Sequence[Smoothing]) -> DataFrame:
+    """One of `forecasts` per smoothing, for each product and month, from the months before `first_month`."""
     month = F.col("month_no")
     past = monthly.where(month < first_month)
     shop = past.groupBy("month_no").agg(total("lines").alias("lines"), total("units").alias("units")).collect()
     expected = shop_forecast({row.month_no: row.units for row in shop}, first_month, months)
-
-    # Shares count lines, not units, so that one bulk purchase does not pass for lasting demand.
-    # Whole-number weights keep their sums independent of the order of addition.
     last_month = max((row.month_no for row in shop), default=0)
-    weights = {row.month_no: round(_SHARE_DECAY ** (last_month - row.month_no) * 10**6) for row in shop}
-    all_lines = sum(weights[row.month_no] * row.lines for row in shop)
+
+    def share(decay: float) -> Column:
+        # Shares count lines, not units, so that one bulk purchase does not pass for lasting demand.
+        # Whole-number weights keep their sums independent of the order of addition.
+        weights = {row.month_no: round(decay ** (last_month - row.month_no) * 10**6) for row in shop}
+        all_lines = sum(weights[row.month_no] * row.lines for row in shop)
+        return F.try_divide(F.sum(number_for(month, weights) * F.col("lines")), F.lit(float(all_lines)))
+
+    decays = sorted({smoothing.decay for smoothing in smoothings})
     products = past.groupBy("product_id").agg(
-        F.try_divide(F.sum(number_for(month, weights) * F.col("lines")), F.lit(float(all_lines))).alias("share"),
+        F.array(*map(share, decays)).alias("shares"),
         total(F.when(month == first_month - 1, F.col("units"))).alias("last_month_units"),
     )
-    forecast = F.greatest(F.col("share") * number_for(month, expected) - _MEAN_OVER_MEDIAN, F.lit(0.0))
+    forecasts = (f"greatest(shares[{decays.index(decay)}] * shop_units - {offset}, 0)" for decay, offset in smoothings)
     return (
         products.withColumn("month_no", F.explode(F.lit(list(expected))))
         .join(monthly.where(month >= first_month), ["product_id", "month_no"], "left")
-        .withColumns({**year_and_month("month_no"), "actual_units": or_zero("units"), "forecast_units": forecast})
-        .select("product_id", *MONTH, "actual_units", "forecast_units", "last_month_units")
+        .withColumns({**year_and_month("month_no"), "shop_units": number_for(month, expected)})
+        .withColumns({"actual_units": or_zero("units"), "forecasts": F.array(*map(F.expr, forecasts))})
     )
 
 
+def _absolute_error(guess: Column) -> Column:
+    """Summed as decimals, so that the choice among smoothings does not depend on the order of the rows."""
+    return total(F.abs(F.col("actual_units") - guess).cast("decimal(24,6)"), "double")
+
+
 def forecast_error(forecasts: DataFrame) -> ForecastError:
     """Judge the rows of `forecast_demand` against the simplest forecast there is."""
-    guesses = F.col("forecast_units"), F.col("last_month_units")
-    errors = (total(F.abs(F.col("actual_units") - guess), "double") for guess in guesses)
-    return ForecastError(*forecasts.agg(*errors).first())
+    errors = (_absolute_error(F.col(guess)) for guess in ("forecast_units", "last_month_units"))
+    bias = F.try_divide(F.sum("forecast_units"), F.sum("actual_units")) - 1
+    return ForecastError(*forecasts.agg(*errors, bias).first())

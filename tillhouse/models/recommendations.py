@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.baskets import count_baskets
 from tillhouse.functions.months import order_date
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.operators.joins import append_rows, flag_matches, lookup
+from tillhouse.operators.joins import append_rows, flag_matches, heavy_values, lookup, split_lookup
 from tillhouse.operators.marts import known_products, lines_with_orders
 from tillhouse.operators.ordered import first_rows, number_rows
 from tillhouse.operators.repeating import repeat_rows
@@ -31,15 +31,21 @@ RECOMMENDATIONS = Table(
     "gold/product_recommendations",
 )
 
-# One product pulls another if they share enough baskets and it raises the other's chance by enough.
-# The chance is shrunk as if there were a few more baskets without the other.
-_MIN_SHARED_BASKETS = 3
-_MIN_PULL = 0.05
-_PRIOR_BASKETS = 5
-
+_CHART_HEAD = 200
 _PURCHASE = ["customer_id", "product_id"]
 
 
+class PullRule(NamedTuple):
+    """One product pulls another if they share `min_baskets` and it raises the other's chance by `min_pull`.
+
+    The chance is shrunk as if there were `prior_baskets` more baskets without the other.
+    """
+
+    min_baskets: int = 3
+    min_pull: float = 0.05
+    prior_baskets: int = 5
+
+
 class Hits(NamedTuple):
     """Of the customers who later bought something new to them, how many bought a suggestion."""
 
@@ -63,13 +69,17 @@ class Recommender:
     customers: DataFrame
     pulls: DataFrame
     best_sellers: DataFrame
+    busy_customers: list[str]
+    common_products: list[str]
 
     def recommend(self) -> DataFrame:
         """Each customer's best unbought products, with `slot` counting from 1."""
-        sources = lookup(self.bought, self.customers, ["customer_id"]).withColumnRenamed("product_id", "source")
+        sources = split_lookup(self.bought, self.customers, ["customer_id"], hot=self.busy_customers)
+        sources = sources.withColumnRenamed("product_id", "source")
         # A long history speaks louder than a short one, but less than in proportion.
-        pull = F.expr("pull * times / sqrt(purchases)")
-        pulled = lookup(sources, self.pulls, ["source"]).select(*_PURCHASE, "popularity", pull.alias("pull"))
+        pulled = split_lookup(sources, self.pulls, ["source"], hot=self.common_products).selectExpr(
+            *_PURCHASE, "popularity", "pull * times / sqrt(purchases) AS pull"
+        )
         scored = (
             append_rows(pulled, self.best_sellers, self.bought)
             .groupBy(*_PURCHASE)
@@ -81,7 +91,7 @@ class Recommender:
 
     def hits(self, recommendations: DataFrame, later_purchases: DataFrame) -> Hits:
         """Judge stored recommendations, and the best sellers, by what known customers went on to buy."""
-        of_known = lookup(later_purchases, self.customers, ["customer_id"], "left_semi")
+        of_known = split_lookup(later_purchases, self.customers, ["customer_id"], "left_semi", self.busy_customers)
         news = of_known.select(*_PURCHASE).distinct().join(self.bought, _PURCHASE, "left_anti")
         news = flag_matches(news, recommendations, _PURCHASE, "recommended")
         news = flag_matches(news, self.best_sellers, _PURCHASE, "popular")
@@ -91,7 +101,7 @@ class Recommender:
         return Hits(*customers.selectExpr("count(*)", "count_if(recommended)", "count_if(popular)").first())
 
 
-def fit_recommender(training: DataFrame, slots: int = 5) -> Recommender:
+def fit_recommender(training: DataFrame, slots: int = 5, rule: PullRule = PullRule()) -> Recommender:
     """Learn from rows of `purchases`."""
     bought = checkpoint(training.groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
     customers = stage(
@@ -99,24 +109,28 @@ def fit_recommender(training: DataFrame, slots: int = 5) -> Recommender:
     )
     buyers = bought.groupBy("product_id").agg(F.try_divide(F.count("*"), F.lit(customers.count())).alias("popularity"))
     chart = stage(number_rows(buyers, [F.desc("popularity"), "product_id"], "place"))
-    pulls = stage(lookup(_pulls(training), chart.drop("place"), ["product_id"]))
-    return Recommender(slots, bought, customers, pulls, checkpoint(_best_unbought(bought, customers, chart, slots)))
+    pulls = stage(lookup(_pulls(training, rule), chart.drop("place"), ["product_id"]))
+    best_sellers = checkpoint(_best_unbought(bought, customers, chart, slots))
+    hot = heavy_values(customers, "customer_id", "purchases"), heavy_values(bought, "product_id", "times")
+    return Recommender(slots, bought, customers, pulls, best_sellers, *hot)
 
 
-def _pulls(training: DataFrame) -> DataFrame:
+def _pulls(training: DataFrame, rule: PullRule) -> DataFrame:
     """How much more likely a basket is to hold `product_id` when it holds `source`."""
     both_ways = "stack(2, product_a, baskets_a, product_b, baskets_b, product_b, baskets_b, product_a, baskets_a)"
-    pull = f"pair_baskets / (source_baskets + {_PRIOR_BASKETS}) - try_divide(baskets, {count_baskets(training)})"
+    pull = f"pair_baskets / (source_baskets + {rule.prior_baskets}) - try_divide(baskets, {count_baskets(training)})"
     return (
-        frequent_pairs(training, _MIN_SHARED_BASKETS)
+        frequent_pairs(training, rule.min_baskets)
         .selectExpr("pair_baskets", f"{both_ways} AS (source, source_baskets, product_id, baskets)")
         .selectExpr("source", "product_id", f"{pull} AS pull")
-        .where(F.col("pull") >= _MIN_PULL)
+        .where(F.col("pull") >= rule.min_pull)
     )
 
 
 def _best_unbought(bought: DataFrame, customers: DataFrame, chart: DataFrame, slots: int) -> DataFrame:
     """Whoever has bought n products finds `slots` others within the chart's first n + `slots` places."""
     depths = customers.select("customer_id", (F.col("products") + slots).alias("depth"))
-    offers = lookup(repeat_rows(depths, "depth", "place"), chart, ["place"]).join(bought, _PURCHASE, "left_anti")
-    return first_rows(offers, ["customer_id"], ["place"], slots, "slot").select(*_PURCHASE, "popularity")
+    # Nearly every customer asks for the first places, so the head of the chart is copied to all tasks.
+    offers = split_lookup(repeat_rows(depths, "depth", "place"), chart, ["place"], hot=range(1, _CHART_HEAD + 1))
+    unbought = offers.join(bought, _PURCHASE, "left_anti")
+    return first_rows(unbought, ["customer_id"], ["place"], slots, "slot").select(*_PURCHASE, "popularity")
