@@ -9,17 +9,17 @@ from tests.builders import data_files, line, order, rows_of, snapshot
 from tests.definitions import assert_matches_definition
 from tillhouse.operators.cleaning import ready_to_join
 from tillhouse.plans import history
+from tillhouse.plans.silver import read_silver
 from tillhouse.queries import inputs
+from tillhouse.schemas import SILVER_LINES, SILVER_ORDERS
 
 FIRST, SECOND, THIRD = date(2025, 2, 1), date(2025, 2, 2), date(2025, 2, 3)
 
 
 def test_totals_store_only_changes_and_resume_at_the_first_missing_snapshot(spark, tmp_path):
     baskets = {FIRST: {"SAME": 1, "GROWS": 1, "GOES": 1}, SECOND: {"SAME": 1, "GROWS": 2}}
-    asked = []
 
     def sales_of(day):
-        asked.append(day)
         lines = [line("A", product, units, day=day) for product, units in baskets[day].items()]
         return ready_to_join(snapshot(spark, [order("A", day=day)], lines))
 
@@ -33,10 +33,33 @@ def test_totals_store_only_changes_and_resume_at_the_first_missing_snapshot(spar
         ("GROWS", False),
     ]
 
+    earlier = stored.live_folders()
     baskets[THIRD] = {"SAME": 1, "GROWS": 2, "GOES": 1}
     for _ in range(2):
         assert rows_of(update(), "product_id", "last_changed") == [("GOES", THIRD), ("GROWS", SECOND), ("SAME", FIRST)]
-    assert asked == [FIRST, SECOND, THIRD, THIRD]
+    assert stored.live_folders()[:-1] == earlier
+
+
+@pytest.mark.parametrize("job", [history.update_product_totals, history.load_products, history.load_customers])
+def test_a_late_or_corrected_snapshot_is_refused_and_a_rewritten_one_is_not(spark, lake, tmp_path, job):
+    def store(day, member):
+        orders, lines = snapshot(spark, [order("A", customer=member)], [line("A", member)])
+        lake.write(SILVER_ORDERS, day, orders)
+        lake.write(SILVER_LINES, day, lines)
+
+    def load(*days):
+        source = partial(lake.read, SILVER_ORDERS) if job is history.load_customers else partial(read_silver, lake)
+        return rows_of(job(spark, str(tmp_path / "history"), days, source))
+
+    store(SECOND, "X")
+    before = load(SECOND)
+    with pytest.raises(history.HistoryConflict, match=f"{FIRST} arrived after {SECOND}"):
+        load(FIRST, SECOND)
+    store(SECOND, "Y")
+    with pytest.raises(history.HistoryConflict, match=f"{SECOND} has changed"):
+        load(SECOND, THIRD)
+    store(SECOND, "X")
+    assert load(SECOND) == before
 
 
 def test_later_snapshots_never_change_customer_keys(spark, small, tmp_path, many_partitions):

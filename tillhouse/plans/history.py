@@ -2,10 +2,13 @@
 
 Each snapshot is one commit, numbered by its date. The commit is both the change and the record that
 the snapshot was applied, so a restart goes on with the first missing date and a repeat does nothing.
+A snapshot that arrives after a later one, or changes once applied, is refused: taking it in would alter
+keys and change dates that readers already hold.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import partial
@@ -17,6 +20,9 @@ from tillhouse.operators.changes import latest_per_key, order_versions, row_diff
 from tillhouse.operators.dimensions import customer_profiles, merge_profiles, product_profiles
 from tillhouse.operators.marts import product_month_totals
 from tillhouse.schemas import MONTH, NET, ORDER_ATTRIBUTES, ORDER_FIELDS, Snapshot, Table
+from tillhouse.sources.files import Files
+from tillhouse.sources.identity import content_digest, source_stamp
+from tillhouse.sources.scratch import stage
 from tillhouse.sources.versioned import VersionedTable
 
 # These give one date's clean rows, for example `partial(read_silver, lake)`.
@@ -74,6 +80,10 @@ ORDER_HISTORY = Table(
 )
 
 
+class HistoryConflict(ValueError):
+    """The snapshots given are not those that the table was built from. It must be rebuilt in a new folder."""
+
+
 def _step(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
@@ -83,9 +93,45 @@ def applied_dates(table: VersionedTable) -> list[date]:
     return [date.fromisoformat(f"{step:08d}") for step in table.steps()]
 
 
-def _pending(table: VersionedTable, days: Sequence[date]) -> Iterator[date]:
-    """The dates after the newest applied one, in order."""
-    return (day for day in sorted(days) if not table.has(_step(day)))
+def _pending(table: VersionedTable, days: Sequence[date], rows_of: RowsOfDate) -> Iterator[tuple[date, DataFrame]]:
+    """The dates not yet applied, in order, each with its rows. The applied ones are first checked for changes."""
+    applied = applied_dates(table)
+    pending = sorted(set(days).difference(applied))
+    if applied and pending and pending[0] < applied[-1]:
+        raise HistoryConflict(f"{pending[0]} arrived after {applied[-1]}; rebuild {table.folder} elsewhere")
+    for day in sorted(set(days).intersection(applied)):
+        if not _InputRecord(table, day).matches(rows_of(day)):
+            raise HistoryConflict(f"{day} has changed since it was applied; rebuild {table.folder} elsewhere")
+    for day in pending:
+        yield day, _InputRecord(table, day).take(rows_of(day))
+
+
+class _InputRecord:
+    """What a table took from one snapshot: a stamp of the files, and a digest of the rows made from them."""
+
+    def __init__(self, table: VersionedTable, day: date):
+        self._folder = f"{table.folder}/_inputs/{day}"
+        self._files = Files(table.spark, self._folder)
+
+    def take(self, rows: DataFrame) -> DataFrame:
+        stamp, stored = source_stamp(rows), stage(rows)
+        self._write(stamp, content_digest(stored))
+        return stored
+
+    def matches(self, rows: DataFrame) -> bool:
+        """The rows are computed only if their files have changed, so checking old dates costs no scan."""
+        texts = (self._files.read_text(f"{self._folder}/{name}") for name in reversed(self._files.names(self._folder)))
+        known_stamp, known_digest = json.loads(next(filter(None, texts), "[null, null]"))
+        stamp = source_stamp(rows)
+        if stamp and stamp == known_stamp:
+            return True
+        if (same := content_digest(rows) == known_digest) and stamp:
+            self._write(stamp, known_digest)
+        return same
+
+    def _write(self, stamp: str | None, digest: str) -> None:
+        number = len(self._files.names(self._folder))
+        self._files.write_text(f"{self._folder}/{number:06d}.json", json.dumps([stamp, digest]))
 
 
 def load_customers(spark: SparkSession, root: str, days: Sequence[date], orders_of: RowsOfDate) -> DataFrame:
@@ -104,9 +150,8 @@ def _load_members(
     dimension: VersionedTable, id_column: str, days: Sequence[date], profiles_of: RowsOfDate
 ) -> DataFrame:
     # A full snapshot touches nearly every member, so each date commits the whole dimension.
-    for day in _pending(dimension, days):
-        merged = merge_profiles(dimension.table, id_column, dimension.read(), profiles_of(day))
-        dimension.replace(merged, _step(day))
+    for day, profiles in _pending(dimension, days, profiles_of):
+        dimension.replace(merge_profiles(dimension.table, id_column, dimension.read(), profiles), _step(day))
     return dimension.read()
 
 
@@ -125,8 +170,7 @@ def update_product_totals(spark: SparkSession, root: str, days: Sequence[date],
     def current() -> DataFrame:
         return totals.read().where("NOT is_deleted").drop("is_deleted")
 
-    for day in _pending(totals, days):
-        wanted = product_month_totals(sales_of(day))
+    for day, wanted in _pending(totals, days, lambda day: product_month_totals(sales_of(day))):
         changes = row_differences(current(), wanted, PRODUCT_TOTALS.key, ["items_sold", "net_revenue"])
         totals.merge(changes.withColumn("last_changed", F.lit(day)), _step(day))
     return current()

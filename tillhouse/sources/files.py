@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,7 +18,8 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -39,7 +43,17 @@ class Files:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        # One text for the whole listing spares several calls into the JVM per name.
+        statuses = self._system.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def stamp(self, paths: Iterable[str]) -> str:
+        """A digest of the files' names, lengths and modification times."""
+        statuses = {path: self._system.getFileStatus(self._path(path)) for path in sorted(paths)}
+        listing = [(path, status.getLen(), status.getModificationTime()) for path, status in statuses.items()]
+        return hashlib.sha256(repr(listing).encode()).hexdigest()
 
     def fingerprint(self, folder: str) -> str | None:
         """Text that changes when a finished folder is rewritten or loses files; None if unfinished."""
@@ -52,6 +66,12 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def move(self, folder: str, target: str) -> None:
+        """Give a folder a new path, which must be free."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(folder), self._path(target)):
+            raise OSError(f"Cannot move {folder} to {target}")
+
     def make_session_folder(self, folder: str) -> None:
         """Create a new folder that goes away when the application ends."""
         if self.exists(folder):
