@@ -13,6 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A join whose smaller side measures this little per partition hashes it instead of sorting both.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # By default Spark reads or shuffles a few megabytes in a single task, and leaves the other cores idle.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Planning sees only compressed file sizes, so it broadcasts little; measured sizes get the usual limit.
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Money that overflows its type must stop the job, not turn into null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -29,21 +35,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_PARTITION = 128 * 2**20
 _MAX_PARTITIONS = 100_000
 
-# By default Spark reads, shuffles and broadcasts a few megabytes in a single task, and leaves cores idle.
-_SMALL_BYTES_PER_CORE = 16 * 2**20
-_SMALL_INPUT_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.autoBroadcastJoinThreshold": "512k",
-}
 
-
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` out when spark-submit chooses it."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(overrides or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
@@ -71,12 +70,7 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def fit_to_input(spark: SparkSession, input_bytes: int) -> None:
-    """Size partitions for a job's input. Whatever the session has already set stays."""
-    cores = spark.sparkContext.defaultParallelism
+    """Give shuffles a partition per block of input, and at least one per core, unless the session sets a number."""
     partitions = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
-    fitted = {"spark.sql.shuffle.partitions": str(max(partitions, cores))}
-    if input_bytes < cores * _SMALL_BYTES_PER_CORE:
-        fitted |= _SMALL_INPUT_SETTINGS
-    for name, value in fitted.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    if spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(_PARTITIONS_SETTING, max(partitions, spark.sparkContext.defaultParallelism))
