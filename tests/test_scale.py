@@ -114,6 +114,12 @@ def test_sliced_running_totals_equal_a_plain_window(spark, many_partitions, grou
     assert len({row.task for row in tasks if row.owner == "hot"}) > 2
 
 
+def test_a_very_deep_ranking_is_not_sorted_one_month_per_task(spark, small, many_partitions):
+    deep = product_mart(inputs.sales(spark, small, DAY), ranks=5000).drop("ingestion_date")
+    assert_matches_definition(deep, small, "product_dense_rank")
+    assert "dense_rank" not in final_plan(deep)
+
+
 def test_a_large_count_is_expanded_by_several_tasks(spark):
     counts = frame(spark, {"name": "string", "times": "bigint"}, [("none", 0), ("few", 10), ("many", 205)])
     rows = repeat_rows(counts, "times", "number", block_rows=10).withColumn("task", F.spark_partition_id()).collect()

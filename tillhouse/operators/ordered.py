@@ -22,8 +22,10 @@ def top_ranks(rows: DataFrame, group_by: Sequence[str], measure: str, ranks: int
     """Each group's rows with the `ranks` highest distinct values of `measure`; ties all stay.
 
     Spark applies the limit within each input partition before it shuffles, so only contenders
-    for the top reach a group's task.
+    for the top reach a group's task. It does so only up to a depth, beyond which all rows are ranked in slices.
     """
+    if ranks > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return dense_ranks(checkpoint(rows), group_by, measure, name).where(F.col(name) <= ranks)
     best_first = Window.partitionBy(*group_by).orderBy(F.desc(measure))
     return rows.withColumn(name, F.dense_rank().over(best_first)).where(F.col(name) <= ranks)
 
