@@ -11,6 +11,8 @@ from tillhouse.cli import main
 from tillhouse.plans.history import DIM_PRODUCT, ORDER_HISTORY
 from tillhouse.schemas import BRONZE_ORDERS, FACT_SALES, SALES_MART
 from tillhouse.sources.database import in_process_database
+from tillhouse.sources.delivery import FEEDS
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.versioned import VersionedTable
 
 
@@ -66,7 +68,8 @@ def test_a_named_query_runs_on_any_snapshot(spark, run, small, tmp_path):
 def test_a_restated_negative_figure_fails_the_check_after_a_run(run, lake, namespace, tmp_path):
     named = ("--root", lake.root, "--namespace", namespace)
     worked_example.deliver(lake)
-    assert "-0.9095" in run("run", *named, "--date", DAY)
+    printed = run("run", *named, "--date", DAY)
+    assert "-0.9095" in printed and "|items_sold |2023|1    |P1" in printed
     batches = write_tables(tmp_path / "tables", fact_sales_batches=[(1, 1, 1, 1, -5, D(1), D(1), D(1))])
     run("restate", *named, "--date", DAY, "--tables", batches)
     assert main(["check", *named]) == 1
@@ -82,3 +85,16 @@ def test_streaming_commands_take_each_file_once(run, lake, small, tmp_path):
     first, second = ([run(*command) for command in commands] for _ in range(2))
     assert "delivery.csv" in first[0]
     assert first == second
+
+
+def test_rows_that_were_taken_in_reach_silver_and_commands_are_sized_by_what_they_read(
+    spark, run, lake, tmp_path, monkeypatch
+):
+    shop, sizes = Lake(spark, str(tmp_path / "shop")), []
+    worked_example.deliver(shop)
+    monkeypatch.setattr("tillhouse.cli.fit_to_input", lambda _, size: sizes.append(size))
+    for feed in FEEDS:
+        run("intake", "--root", lake.root, "--feed", feed.name, "--inbox", shop.snapshots(feed.bronze).folder(DAY))
+    assert "silver_order_items: RowCounts(before=12, after=6)" in run("silver", "--root", lake.root, "--date", DAY)
+    run("gold", "--root", lake.root, "--date", DAY)
+    assert all(sizes) and sizes[-1] == lake.files.size(f"{lake.root}/silver")

@@ -11,11 +11,12 @@ import pytest
 
 from tests import worked_example
 from tests.builders import DAY, frame, line, numbered, order, rows_of, snapshot
-from tillhouse.plans.bronze import land_snapshots, landed_snapshots
+from tillhouse.plans.bronze import ingest_delivery, land_snapshots, landed_snapshots
 from tillhouse.plans.silver import bronze_to_silver
 from tillhouse.schemas import BRONZE_ORDERS, NUMBERED_TEXT, SILVER_ORDERS
 from tillhouse.session import settings
 from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, BadDelivery, parse_numbered_text, read_csv_files
+from tillhouse.sources.headers import read_by_header
 
 
 def read_field(spark, feed, template, column, fields):
@@ -122,7 +123,48 @@ def test_the_cleaning_stage_takes_a_landed_snapshot_as_it_was(spark, lake):
 
 def test_landing_never_destroys_a_delivery_of_the_same_date(spark, lake):
     worked_example.deliver(lake)
-    land_snapshots(lake, snapshot(spark, [order("A")], [line("A")]))
+    with pytest.raises(FileExistsError, match="no job has published"):
+        land_snapshots(lake, snapshot(spark, [order("A")], [line("A")]))
     assert Path(lake.snapshots(BRONZE_ORDERS).folder(DAY), "delivery.csv").read_text() == worked_example.ORDERS
-    with pytest.raises(BadDelivery, match="holds both"):
-        bronze_to_silver(spark, lake.root, DAY)
+
+
+def deliver_files(folder: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def reversed_columns(text: str) -> str:
+    return "".join(",".join(record.split(",")[::-1]) + "\n" for record in text.splitlines())
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    header, many = ",".join(LINES_FEED.fields), ",".join(f"extra{number}" for number in range(40))
+    files = {
+        "b.csv": f'note,{header}\n"a ""b"",\nc",B,2.0,"two\nlines",NA,1.5,,\n,B,two,P,1,1,0,\n,B,3,P,1,1,0,,more\n',
+        "a.csv": "\ufeff" + reversed_columns(f"{header}\nA,1, P ,1,1,0,2026-01-12\n").replace("\n", "\r\n"),
+        "c.csv": f"{many},{header}\n{',' * 40}C,4\n",
+    }
+    parsed = read_by_header(spark, LINES_FEED, deliver_files(tmp_path, files))
+    assert rows_of(parsed.good_rows()) == [
+        (2, "A", 1, " P ", 1, D(1), D(0), DAY),
+        (4, "B", 2, "two\nlines", None, D("1.5"), None, None),
+        (8, "C", 4, *[None] * 5),
+    ]
+    assert rows_of(parsed.bad_lines(), "line_no", "problem") == [(3, "value"), (4, "shape")]
+
+
+def test_a_delivery_lacking_a_column_is_refused_and_changes_nothing(spark, lake, tmp_path):
+    files = {"orders/1.csv": reversed_columns(worked_example.ORDERS), "order_items/1.csv": worked_example.LINES}
+    ingest_delivery(spark, deliver_files(tmp_path / "first", files), lake.root, DAY)
+    files["order_items/2.csv"] = worked_example.LINES.replace("quantity", "units")
+    with pytest.raises(BadDelivery, match="2.csv must name quantity"):
+        ingest_delivery(spark, deliver_files(tmp_path / "second", files), lake.root, DAY)
+    assert bronze_to_silver(spark, lake.root, DAY) == {"silver_orders": (10, 6), "silver_order_items": (12, 6)}
+    assert rows_of(lake.read(SILVER_ORDERS, DAY), "order_id", "region")[0] == ("A1", "North")
+
+
+def test_the_cleaning_stage_matches_delivered_columns_by_name(spark, lake):
+    worked_example.deliver(lake, lines=reversed_columns(worked_example.LINES))
+    assert bronze_to_silver(spark, lake.root, DAY, strict=True)["silver_order_items"] == (12, 6)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.definitions import assert_matches_definition
 from tillhouse.queries.catalog import all_queries, definitions
@@ -14,18 +15,34 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 CASES = [(name, tables) for tables in ("small", "awkward", "empty") for name in all_queries()]
 
 
+def check_plan(rows: DataFrame) -> DataFrame:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    return rows
+
+
+@pytest.fixture(scope="module")
+def checked_writes(spark):
+    """Check the plan of everything that a query stores on its way, not only of what it reads back."""
+    frame = type(spark.range(0))
+    writer, checkpoint = frame.write.fget, frame.checkpoint
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(frame, "write", property(lambda rows: writer(check_plan(rows))))
+        monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(check_plan(rows)))
+        yield
+
+
 def check_query(spark, name: str, folder: str) -> None:
     result = all_queries()[name](spark, folder)
     if name in definitions():
         assert_matches_definition(result, folder, name)
     else:
         result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    check_plan(result)
 
 
 @pytest.fixture(scope="module")
-def running_checks(request, spark):
+def running_checks(request, spark, checked_writes):
     """The selected cases, started several at a time: each is too small to keep the cores busy."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:

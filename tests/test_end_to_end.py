@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal as D
+from functools import partial
 from itertools import islice
 from pathlib import Path
 
@@ -14,6 +16,7 @@ from tests import worked_example
 from tests.builders import DAY, data_files, line, order, rows_of, snapshot
 from tillhouse.operators.marts import product_mart
 from tillhouse.plans.end_to_end import build_tables, reconcile, run_end_to_end, warehouse_of
+from tillhouse.plans.serving import publish_dashboard
 from tillhouse.plans.silver import read_raw, read_silver
 from tillhouse.quality.reconciliation import mismatches
 from tillhouse.queries.sandbox import Stopped, StoppingLake
@@ -27,9 +30,11 @@ from tillhouse.schemas import (
     SILVER_LINES,
     SILVER_ORDERS,
 )
-from tillhouse.sources.delivery import ORDERS_FEED, BadDelivery
+from tillhouse.sources.database import in_process_database
+from tillhouse.sources.delivery import ORDERS_FEED, BadDelivery, read_csv_files
 from tillhouse.sources.lake import Lake, MissingSnapshot
 from tillhouse.sources.ledger import RunLedger
+from tillhouse.sources.namespace import ForeignTable
 
 
 class TestWorkedExample:
@@ -112,6 +117,23 @@ class TestWorkedExample:
         tampered = totals.withColumn("items_sold", F.expr("items_sold - int(stage = 'gold')"))
         assert mismatches(tampered) == ["items_sold is 27 in gold but 28 in silver"]
 
+    def test_another_lake_cannot_take_over_the_namespace(self, spark, warehouse, tmp_path):
+        before, other = [rows_of(table) for table in warehouse.star()], Lake(spark, str(tmp_path))
+        worked_example.deliver(other, orders=worked_example.ORDERS.replace("North", "South"))
+        with pytest.raises(ForeignTable):
+            run_end_to_end(spark, other.root, DAY, namespace="worked_example")
+        assert [rows_of(table) for table in warehouse.star()] == before
+
+    def test_the_dashboard_is_published_by_name_and_repeatably(self, spark, lake):
+        database = replace(in_process_database(spark), schema="Shop")
+        for _ in range(2):
+            publish_dashboard(spark, lake.root, DAY, "worked_example", database)
+        leaders = spark.sql("SELECT * FROM worked_example.top_sellers WHERE month = 1 AND product_rank = 1")
+        assert rows_of(leaders, "ranked_by", "product_id") == [("items_sold", "P1"), ("net_revenue", "P3")]
+        assert spark.table("worked_example.silver_orders").count() == 6
+        with database.transaction() as transaction:
+            assert transaction.numbers("SELECT COUNT(*) FROM shop.fact_sales_monthly") == [3]
+
     def test_a_second_run_changes_nothing(self, spark, lake, warehouse):
         before = [rows_of(table) for table in warehouse.star()]
         again = run_end_to_end(spark, lake.root, DAY, namespace="worked_example")
@@ -136,11 +158,28 @@ def test_a_stopped_run_goes_on_unless_the_delivery_changed(spark, lake, namespac
     with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(Stopped):
         monkeypatch.setattr("tillhouse.plans.end_to_end.Lake", lambda *_: StoppingLake(lake, SALES_MART))
         run_end_to_end(spark, lake.root, DAY, namespace=namespace)
-    worked_example.deliver(lake, lines=worked_example.LINES + more_lines)
+    if more_lines:
+        worked_example.deliver(lake, lines=worked_example.LINES + more_lines)
     assert run_end_to_end(spark, lake.root, DAY, namespace=namespace).outputs[-1].attempt == attempt
     assert lake.read(SILVER_LINES, DAY).count() == lines
 
 
+@pytest.mark.parametrize("passed", [False, True])
+def test_a_correction_of_the_same_length_reaches_the_report_after_a_stop(spark, lake, namespace, passed):
+    def delivery(feed):
+        return read_csv_files(spark, feed, lake.snapshots(feed.bronze).folder(DAY))
+
+    run = partial(run_end_to_end, spark, lake.root, DAY, delivery if passed else None, namespace)
+    worked_example.deliver(lake)
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(Stopped):
+        monkeypatch.setattr("tillhouse.plans.end_to_end.Lake", lambda *_: StoppingLake(lake, SALES_MART))
+        run()
+    with pytest.raises(MissingSnapshot, match="not finished"):
+        publish_dashboard(spark, lake.root, DAY, namespace)
+    worked_example.deliver(lake, lines=worked_example.LINES.replace("10.05", "90.00"))
+    assert run().reports["revenue_by_month"].collect()[-1].net_revenue == D("81.00")
+
+
 class LakeThatFailsOnTheProductMart(Lake):
     def write(self, table, day, rows):
         if table is PRODUCT_MART:
@@ -157,7 +196,7 @@ class TestResuming:
         failing = LakeThatFailsOnTheProductMart(spark, lake.root)
         with pytest.raises(PySparkException, match="the disk is full"):
             list(build_tables(failing, warehouse, DAY, lambda: raw, RunLedger(lake, DAY)))
-        assert Path(lake.snapshots(PRODUCT_MART).folder(DAY)).exists()
+        assert lake.dates(SALES_MART) == [DAY] and lake.dates(PRODUCT_MART) == []
         finished = data_files(lake.root + "/silver") | data_files(lake.snapshots(SALES_MART).root)
 
         outputs = build_tables(lake, warehouse, DAY, lambda: pytest.fail("raw rows were read"), RunLedger(lake, DAY))

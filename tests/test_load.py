@@ -2,14 +2,19 @@ from __future__ import annotations
 
 from decimal import Decimal as D
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, data_files, frame, rows_of
+from tests.builders import DAY, data_files, frame, line, order, rows_of, snapshot
+from tillhouse.operators.cleaning import ready_to_join
 from tillhouse.operators.constraints import ConstraintError, enforce
+from tillhouse.plans import load
+from tillhouse.plans.line_fact import FACT_LINES, load_line_fact
 from tillhouse.plans.load import LoadMode, adopt, load_marts, upsert_fact
 from tillhouse.plans.restatements import REFUSED_BATCHES, apply_fact_batches
+from tillhouse.queries.sandbox import standing_warehouse
 from tillhouse.queries.warehouse import cluster_facts
 from tillhouse.schemas import (
     DIM_REGION,
@@ -17,6 +22,7 @@ from tillhouse.schemas import (
     FACT_BATCHES,
     FACT_PRODUCTS,
     FACT_SALES,
+    FACTS,
     PRODUCT_MART,
     SALES_MART,
     STAR_TABLES,
@@ -168,3 +174,22 @@ def test_clustering_orders_rows_and_keeps_each_month_in_one_file(spark, small, m
     assert [tuple(row)[:-2] for row in rows] == rows_of(TableFolder(spark, small).extract(FACT_SALES))
     assert rows[-1].file_no == len({row.file_no for row in rows}) > 1
     assert len({(row.time_id, row.file_no) for row in rows}) == len({row.time_id for row in rows})
+
+
+def test_clustering_also_orders_a_fact_stored_by_month(spark, small, many_partitions):
+    warehouse = standing_warehouse(spark, small, FACTS, by_month=True)
+    load.cluster_facts(warehouse)
+    for fact in FACTS:
+        keys = [pq.ParquetFile(path).read()[fact.key[1]].to_pylist() for path in data_files(warehouse.folder(fact))]
+        assert len(keys) > 1 and all(in_file == sorted(in_file) for in_file in keys)
+
+
+def test_the_line_fact_can_be_reloaded_and_survives_a_refused_load(spark, standing):
+    known = ready_to_join(snapshot(spark, [order("A")], [line("A"), line("A"), line("A", None)]))
+    for _ in range(2):
+        load_line_fact(standing, DAY, [DAY], lambda _: known)
+    unknown = ready_to_join(snapshot(spark, [order("A")], [line("A", "NEVER LOADED")]))
+    with pytest.raises(PySparkException, match="dim_product has no row"):
+        load_line_fact(standing, DAY, [], lambda _: unknown)
+    ids = rows_of(standing.read(FACT_LINES), "time_id", "region_id", "customer_key", "product_key")
+    assert ids == [(7, 5, 1, 1), (7, 5, 1, 1), (7, 5, 1, None)]

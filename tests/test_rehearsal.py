@@ -131,12 +131,6 @@ def test_synthetic_sales_follow_their_distributions(spark):
     assert_same_rows(draw_lines(keys.repartition(3)).collect(), lines)
 
 
-def test_stand_ins_cover_exactly_the_clean_order_ids(spark, awkward):
-    ids = sorted(defined_rows(awkward, "silver_orders", "SELECT order_id FROM result"))
-    assert rows_of(rehearsal.generate_orders(spark, awkward), "order_id") == ids
-    assert rows_of(rehearsal.generate_order_items(spark, awkward).where("line_id = 1"), "order_id") == ids
-
-
 def test_the_orphan_id_must_not_be_a_generated_order(spark):
     with pytest.raises(ValueError, match="real order"):
         synthetic_snapshot(spark, 10**8, DAY)

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tillhouse.plans.gold import backfill
 from tillhouse.schemas import PRODUCT_MART, SALES_MART, SILVER_LINES, SILVER_ORDERS, Table
 from tillhouse.session import fit_to_input, settings
 from tillhouse.sources.files import Files
-from tillhouse.sources.lake import MissingSnapshot
+from tillhouse.sources.lake import Lake, MissingSnapshot
 from tillhouse.sources.scratch import scratch_folder, shared_folder, temporary_stage
 from tillhouse.sources.versioned import VersionedTable
 
@@ -31,7 +32,7 @@ def test_writing_a_date_leaves_other_dates_alone(spark, lake):
 
 
 def test_an_unfinished_snapshot_cannot_be_read(lake):
-    Path(lake.snapshots(SILVER_LINES).next_folder(DAY)).mkdir(parents=True)
+    Path(lake.snapshots(SILVER_LINES).folder(DAY)).mkdir(parents=True)
     assert lake.dates(SILVER_LINES) == []
     with pytest.raises(MissingSnapshot):
         lake.read(SILVER_LINES, DAY)
@@ -39,13 +40,23 @@ def test_an_unfinished_snapshot_cannot_be_read(lake):
 
 def test_a_rerun_deletes_nothing_and_a_failed_one_changes_nothing(spark, lake):
     lake.write(SILVER_LINES, DAY, frame(spark, SILVER_LINES.types, [line("OLD")]))
-    earlier_reader, old_folder = lake.read(SILVER_LINES, DAY), lake.finished_folder(SILVER_LINES, DAY)
-    lake.write_dates(SILVER_LINES, [DAY], earlier_reader.withColumn("order_id", F.lit("NEW")))
+    lake.write_dates(SILVER_LINES, [DAY], lake.read(SILVER_LINES, DAY).withColumn("order_id", F.lit("NEW")))
     with pytest.raises(PySparkException):
-        lake.write(SILVER_LINES, DAY, earlier_reader.withColumn("quantity", F.raise_error("stopped")))
+        lake.write(SILVER_LINES, DAY, lake.read(SILVER_LINES, DAY).withColumn("quantity", F.raise_error("stopped")))
     assert rows_of(lake.read(SILVER_LINES, DAY)) == [line("NEW")]
-    assert rows_of(earlier_reader) == [line("OLD")]
-    assert lake.snapshots(SILVER_LINES).expired_folders() == [old_folder]
+    (old_folder,) = lake.snapshots(SILVER_LINES).expired_folders()
+    assert rows_of(spark.read.parquet(old_folder), "order_id") == [("OLD",)]
+
+
+def test_outside_readers_see_only_the_last_publication(spark, lake, namespace):
+    named, folder = Lake(spark, lake.root, namespace), f"{lake.root}/silver/order_items"
+    named.write(SILVER_LINES, EARLIER, frame(spark, SILVER_LINES.types, [line("STAYS")]))
+    for lines in ([line("A"), line("B")], [line("C")], []):
+        named.write_dates(SILVER_LINES, [DAY], frame(spark, SILVER_LINES.types, lines))
+        assert rows_of(spark.read.parquet(f"{folder}/ingestion_date={DAY}")) == [row[:-1] for row in lines]
+        assert pq.read_table(f"{folder}/ingestion_date={DAY}").num_rows == len(lines)
+        for whole in (spark.read.parquet(folder), spark.sql(f"SELECT * FROM {namespace}.silver_order_items")):
+            assert rows_of(whole) == [*lines, line("STAYS", day=EARLIER)]
 
 
 def test_backfilling_one_date_replaces_it_even_with_no_rows(spark, lake):
@@ -125,6 +136,13 @@ def test_shuffles_grow_with_the_input_unless_their_number_is_set(spark):
     assert session.conf.get("spark.sql.shuffle.partitions") == "8192"
 
 
+def test_the_size_of_the_input_changes_no_other_setting(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    fit_to_input(session, 0)
+    assert session.conf.getAll == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -16,18 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.defects import Defects
 from tillhouse.operators.kpis import dashboard_reports
 from tillhouse.operators.synthetic import Shop
-from tillhouse.plans import bronze, end_to_end, export, gold, history, load, restatements, retention, silver
+from tillhouse.plans import (
+    bronze,
+    end_to_end,
+    export,
+    gold,
+    history,
+    line_fact,
+    load,
+    restatements,
+    retention,
+    serving,
+    silver,
+)
 from tillhouse.quality.profiles import snapshot_profile
 from tillhouse.quality.warehouse import warehouse_checks
 from tillhouse.queries.catalog import all_queries
-from tillhouse.schemas import FACT_BATCHES, SILVER_ORDERS
+from tillhouse.schemas import FACT_BATCHES, PRODUCT_MART, SALES_MART, SILVER_LINES, SILVER_ORDERS
 from tillhouse.session import build_session, fit_to_input
 from tillhouse.sources.database import Database
 from tillhouse.sources.delivery import FEEDS
 from tillhouse.sources.files import Files
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.namespace import DEFAULT_NAMESPACE
 from tillhouse.sources.tables import TableFolder
-from tillhouse.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.intake import CsvFileIntake
 
 Arguments = argparse.Namespace
@@ -51,6 +64,9 @@ _OPTIONS = {
     "--show": {"type": int, "default": 50, "help": "how many rows of a table to print"},
     "--url": {"required": True, "help": "the database's JDBC URL"},
     "--properties": {"type": Path, "help": "a JSON file with user, password and other JDBC options"},
+    "--schema": {"help": "the database schema to export into; without it, the connection's default"},
+    "--delivery": {"required": True, "help": "a folder with CSV files in its subfolders orders and order_items"},
+    "--into": {"default": "history", "help": "the tables' folder in the lake; a new one rebuilds them"},
     "--feed": {"required": True, "choices": [feed.name for feed in FEEDS]},
     "--inbox": {"required": True, "help": "the folder in which CSV files arrive"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -103,6 +119,12 @@ def _land(spark: SparkSession, args: Arguments) -> None:
     _print_each(bronze.land_snapshots(Lake(spark, args.root), TableFolder(spark, args.tables).raw()))
 
 
+@_command("ingest", "--root", "--date", "--delivery", "--strict")
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Land a delivery in bronze, reading each file by its own header."""
+    _print_each(bronze.ingest_delivery(spark, args.delivery, args.root, args.date, args.strict))
+
+
 @_command("silver", "--root", "--date", "--strict")
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Clean one date of bronze into silver."""
@@ -143,11 +165,17 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 @_command("run", "--root", "--date", "--namespace", "--mode", "--strict", "--fresh", "--show")
 def _run(spark: SparkSession, args: Arguments) -> None:
-    """Take one date of bronze through silver, gold and the load to the checks and reports."""
+    """Take one date of bronze through silver, gold and the load to the checks and the dashboard."""
     options = {"namespace": args.namespace, "mode": args.mode, "strict": args.strict, "fresh": args.fresh}
     report = end_to_end.run_end_to_end(spark, args.root, args.date, **options)
     _print_each({check.check_name: check.row_count for check in report.checks})
-    _show_each(report.reports, args.show)
+    _publish(spark, args)
+
+
+@_command("publish", "--root", "--date", "--namespace", "--show")
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Store a finished run's dashboard answers, and make them, silver and gold readable by name."""
+    _show_each(serving.publish_dashboard(spark, args.root, args.date, args.namespace), args.show)
 
 
 @_command("audit", "--root", "--date", "--namespace")
@@ -166,11 +194,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     print(*gold.backfill_landed(Lake(spark, args.root)), sep="\n")
 
 
-@_command("history", "--root")
+@_command("history", "--root", "--into")
 def _history(spark: SparkSession, args: Arguments) -> None:
     """Bring the customer and product dimensions, product totals and order history up to date with silver."""
     lake = Lake(spark, args.root)
-    root, days = f"{lake.root}/history", lake.dates(SILVER_ORDERS)
+    root, days = f"{lake.root}/{args.into}", lake.dates(SILVER_ORDERS)
     history.load_customers(spark, root, days, partial(lake.read, SILVER_ORDERS))
     history.load_products(spark, root, days, partial(silver.read_silver, lake))
     history.update_product_totals(spark, root, days, partial(silver.read_silver, lake))
@@ -178,6 +206,14 @@ def _history(spark: SparkSession, args: Arguments) -> None:
     print(*history.applied_dates(history.product_totals_table(spark, root)), sep="\n")
 
 
+@_command("lines", "--root", "--date", "--namespace")
+def _lines(spark: SparkSession, args: Arguments) -> None:
+    """Load one date of silver as the line-level fact, with the customer and product dimensions."""
+    lake = Lake(spark, args.root)
+    sales_of = partial(silver.read_silver, lake)
+    line_fact.load_line_fact(_warehouse(spark, args), args.date, lake.dates(SILVER_ORDERS), sales_of)
+
+
 @_command("restate", "--root", "--date", "--tables", "--namespace")
 def _restate(spark: SparkSession, args: Arguments) -> None:
     """Apply the waiting batches of restated figures to the sales fact."""
@@ -191,18 +227,19 @@ def _cluster(spark: SparkSession, args: Arguments) -> None:
     load.cluster_facts(_warehouse(spark, args))
 
 
-@_command("export", "--root", "--namespace", "--url", "--properties")
+@_command("export", "--root", "--namespace", "--url", "--properties", "--schema")
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Publish the star schema to a relational database."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    _print_each(export.export_star_schema(_warehouse(spark, args).star(), Database(spark, args.url, properties)))
+    database = Database(spark, args.url, properties, schema=args.schema)
+    _print_each(export.export_star_schema(_warehouse(spark, args).star(), database))
 
 
 @_command("intake", "--root", "--feed", "--inbox", "--every", "--show")
 def _intake(spark: SparkSession, args: Arguments) -> None:
-    """Take in the CSV files that have arrived in an inbox since the last time."""
+    """Take in the CSV files that have arrived in an inbox since the last time, for `silver` or `run` to clean."""
     feed = next(feed for feed in FEEDS if feed.name == args.feed)
-    job = CsvFileIntake(spark, f"{args.root}/intake/{feed.name}", feed)
+    job = CsvFileIntake(spark, silver.intake_root(Lake(spark, args.root), feed), feed)
     job.start(job.watch(args.inbox), interval=args.every).awaitTermination()
     job.read().show(args.show, truncate=False)
 
@@ -231,16 +268,34 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show(args.show, truncate=False)
 
 
-def _input_bytes(spark: SparkSession, args: Arguments) -> int:
-    """Roughly how much raw data the command works on."""
-    if "orders" in args:
+def _input_paths(lake: Lake, args: Arguments) -> list[str]:
+    """What a command on a lake reads."""
+    bronze_tables, silver_tables = [feed.bronze for feed in FEEDS], [SILVER_ORDERS, SILVER_LINES]
+    match args.command:
+        case "silver" | "run" | "audit":
+            return [path for feed in FEEDS for path in silver.raw_paths(lake, feed, args.date)]
+        case "gold" | "publish":
+            return [lake.snapshots(table).folder(args.date) for table in silver_tables]
+        case "load":
+            return [lake.snapshots(table).folder(args.date) for table in (SALES_MART, PRODUCT_MART)]
+        case "backfill":
+            return [lake.snapshots(table).root for table in bronze_tables]
+        case "history" | "lines":
+            return [lake.snapshots(table).root for table in silver_tables]
+    return [f"{lake.root}/warehouse"]
+
+
+def _input_bytes(spark: SparkSession, args: Arguments) -> int | None:
+    """Roughly how much data the command reads. A stream that goes on has no size to know in advance."""
+    given = vars(args)
+    if given.get("every") or given.get("state"):
+        return None
+    if "orders" in given:
         return args.orders * _CSV_BYTES_PER_ORDER
-    if folder := getattr(args, "tables", None) or getattr(args, "inbox", None):
+    if folder := given.get("tables") or given.get("inbox") or given.get("delivery"):
         return Files(spark, folder).size(folder)
     lake = Lake(spark, args.root)
-    if args.command in ("backfill", "history"):
-        return sum(lake.files.size(lake.snapshots(feed.bronze).root) for feed in FEEDS)
-    return sum(lake.files.size(silver.bronze_folder(lake, feed, args.date)) for feed in FEEDS) if "date" in args else 0
+    return sum(map(lake.files.size, _input_paths(lake, args)))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -264,5 +319,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
     spark = build_session()
-    fit_to_input(spark, _input_bytes(spark, args))
+    if (input_bytes := _input_bytes(spark, args)) is not None:
+        fit_to_input(spark, input_bytes)
     return run(spark, args) or 0

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
+from tillhouse.operators.cleaning import is_complete
 from tillhouse.operators.joins import append_rows, lookup
 from tillhouse.operators.marts import known_products, lines_with_orders
 from tillhouse.operators.ordered import number_rows
@@ -36,9 +37,14 @@ def extend_dimension(dimension: Table, standing: DataFrame, rows: DataFrame) ->
 def resolve_ids(rows: DataFrame, dimension: Table, members: DataFrame) -> DataFrame:
     """Add the dimension's id to each row. A natural key without an id fails the job."""
     (id_column,) = dimension.key
-    complaint = F.concat(F.lit(f"{dimension.name} has no row for "), F.to_json(F.struct(*dimension.values)))
     resolved = lookup(rows, members, dimension.values, "left")
-    return resolved.withColumn(id_column, F.coalesce(id_column, F.raise_error(complaint)))
+    return resolved.withColumn(id_column, require_id(id_column, dimension, dimension.values))
+
+
+def require_id(id_column: str, dimension: Table, natural_key: Sequence[str]) -> Column:
+    """A looked-up id, which fails the job if it is missing although the natural key is not null."""
+    complaint = F.concat(F.lit(f"{dimension.name} has no row for "), F.to_json(F.struct(*natural_key)))
+    return F.coalesce(id_column, F.when(is_complete(natural_key), F.raise_error(complaint)))
 
 
 def customer_profiles(orders: DataFrame) -> DataFrame:

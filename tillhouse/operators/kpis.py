@@ -7,12 +7,15 @@ Windows here run over one row per month, so the calendar bounds their size.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import rules
 from tillhouse.functions.money import growth_rate, rounded_ratio, total
 from tillhouse.operators.facts import star_join
+from tillhouse.operators.joins import append_rows
 from tillhouse.operators.ordered import top_ranks
 from tillhouse.schemas import CENTS, FACT_PRODUCTS, MONTH, Star
 
@@ -113,3 +116,26 @@ def dashboard_reports(star: Star) -> dict[str, DataFrame]:
         "aov_rollup": aov_rollup(sales).orderBy("grain", "member"),
         "top_products_monthly": products.orderBy(*MONTH, "rank_by_net_revenue", "product_id"),
     }
+
+
+def dashboard_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The published reports as one table with a row per figure, which is what a dashboard tool binds to."""
+    averages, sellers = reports["aov_rollup"], reports["top_sellers"]
+    month_of_member = "int(substring_index(member, '-', 1)) AS year", "int(substring_index(member, '-', -1)) AS month"
+    ranked = *MONTH, "product_id AS member", "product_rank"
+    figures = {
+        "monthly_net": (reports["revenue_by_month"], "net_revenue", MONTH),
+        "monthly_growth": (reports["mom_growth"], "mom_growth_rate", MONTH),
+        "monthly_orders": (reports["orders_items_by_month"], "orders_count", MONTH),
+        "monthly_items": (reports["orders_items_by_month"], "items_sold", MONTH),
+        "monthly_aov": (averages.where("grain = 'month'"), "aov_net", month_of_member),
+        "region_net": (reports["revenue_by_region"], "net_revenue", ["region AS member"]),
+        "region_aov": (averages.where("grain = 'region'"), "aov_net", ["member"]),
+        "top_by_revenue": (sellers.where("ranked_by = 'net_revenue'"), "net_revenue", ranked),
+        "top_by_quantity": (sellers.where("ranked_by = 'items_sold'"), "items_sold", ranked),
+    }
+    parts = (
+        rows.selectExpr(f"'{report}' AS report", f"CAST({measure} AS decimal(24,4)) AS value", *keys)
+        for report, (rows, measure, keys) in figures.items()
+    )
+    return append_rows(*parts).select("report", *MONTH, "member", "value", "product_rank")

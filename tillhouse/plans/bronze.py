@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +12,10 @@ from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.defects import USUAL_DEFECTS, Defects, LineDefects, OrderDefects
 from tillhouse.operators.snapshots import snapshot_dates
 from tillhouse.operators.synthetic import USUAL_SHOP, Shop, draw_lines, draw_orders, sequential_order_ids
+from tillhouse.plans.silver import accept
 from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, Snapshot
 from tillhouse.sources.delivery import FEEDS
+from tillhouse.sources.headers import read_by_header
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import land, read_landed, write_csv
 
@@ -23,10 +24,18 @@ def land_snapshots(lake: Lake, raw: Snapshot, days: Sequence[date] | None = None
     """Land the given dates, or all that the rows have, and return the rows written per table."""
     days = snapshot_dates(*raw) if days is None else sorted(set(days))
     tables = {BRONZE_ORDERS: raw.orders, BRONZE_LINES: raw.lines}
-    return {
-        table.name: sum(map_concurrently(lake.spark, partial(land, lake, table, rows=rows), days))
-        for table, rows in tables.items()
-    }
+    counts = map_concurrently(lake.spark, lambda table: land(lake, table, days, tables[table]), tables)
+    return {table.name: count for table, count in zip(tables, counts)}
+
+
+def ingest_delivery(spark: SparkSession, delivery: str, root: str, day: date, strict: bool = False) -> dict[str, int]:
+    """Land the CSV files in `<delivery>/orders` and `<delivery>/order_items` as the snapshot of `day`.
+
+    Each file is read by its own header. Both feeds are judged before either snapshot is replaced.
+    """
+    lake = Lake(spark, root)
+    feeds = map_concurrently(spark, lambda feed: read_by_header(spark, feed, f"{delivery}/{feed.name}"), FEEDS)
+    return land_snapshots(lake, Snapshot(*(accept(lake, day, parsed, strict) for parsed in feeds)), [day])
 
 
 def landed_snapshots(lake: Lake, day: date | None = None) -> Snapshot:
@@ -51,6 +60,4 @@ def synthetic_snapshot(
 def write_delivery(lake: Lake, day: date, raw: Snapshot) -> dict[str, int]:
     """Write a snapshot the way a shop delivers it, without `row_seq`, for the cleaning stage to read."""
     tables = (replace(feed.bronze, types=feed.fields, key=()) for feed in FEEDS)
-    return {
-        table.name: write_csv(table, rows, lake.snapshots(table).next_folder(day)) for table, rows in zip(tables, raw)
-    }
+    return {table.name: write_csv(lake, table, day, rows) for table, rows in zip(tables, raw)}

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -15,7 +15,7 @@ from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.kpis import standard_reports
 from tillhouse.operators.marts import both_marts
 from tillhouse.plans.load import LoadMode, load_star_schema
-from tillhouse.plans.silver import bronze_folder, read_raw, read_silver, write_silver_lines, write_silver_orders
+from tillhouse.plans.silver import raw_paths, read_raw, read_silver, write_silver_lines, write_silver_orders
 from tillhouse.quality.reconciliation import mismatches, stage_totals
 from tillhouse.quality.warehouse import warehouse_checks
 from tillhouse.schemas import (
@@ -29,11 +29,12 @@ from tillhouse.schemas import (
     Snapshot,
     Table,
 )
-from tillhouse.sources.delivery import FEEDS, Delivery
+from tillhouse.sources.delivery import FEEDS, Delivery, ParsedCsv
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.ledger import Output, RunLedger
+from tillhouse.sources.namespace import DEFAULT_NAMESPACE
 from tillhouse.sources.scratch import checkpoint
-from tillhouse.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -99,11 +100,14 @@ def log_checks(checks: DataFrame) -> list[Row]:
 
 
 def publish(lake: Lake, day: date, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store reports under their names and `day`, and return them as stored."""
+    """Store reports under their names and `day`, and return them as stored.
+
+    A report has a few rows per month or region. It is stored as one file, which keeps its reading order.
+    """
 
     def store(name: str) -> DataFrame:
         table = Table(name, {**dict(reports[name].dtypes), SNAPSHOT: "date"}, folder=f"reports/{name}")
-        lake.write(table, day, reports[name])
+        lake.write(table, day, reports[name].coalesce(1))
         return lake.read(table, day).drop(SNAPSHOT)
 
     return dict(zip(reports, map_concurrently(lake.spark, store, reports)))
@@ -131,18 +135,23 @@ def run_end_to_end(
     """Take a delivery, by default the date's bronze CSV files under `root`, through every stage.
 
     A failed stage raises and stops the run. Calling again finishes it, but starts over if the options
-    or the size of the bronze files have changed, or if `fresh` is set.
+    or the input have changed, or if `fresh` is set. Files in the lake are known by their names, lengths
+    and modification times, and a passed `delivery` by its content.
     """
     lake = Lake(spark, root)
     warehouse = warehouse_of(lake, namespace, mode).create()
-    folders = [] if delivery else [bronze_folder(lake, feed, day) for feed in FEEDS]
-    sizes = {folder: lake.files.size(folder) for folder in folders}
-    task = json.dumps({"namespace": namespace, "mode": mode, "strict": strict, "bytes": sizes})
+    if delivery:
+        parsed = {csv.feed.name: csv for csv in map_concurrently(spark, delivery, FEEDS)}
+        identity = map_concurrently(spark, ParsedCsv.digest, parsed.values())
+        raw_rows = partial(read_raw, lake, day, lambda feed: parsed[feed.name], strict)
+    else:
+        identity = [lake.files.stamp(raw_paths(lake, feed, day)) for feed in FEEDS]
+        raw_rows = partial(read_raw, lake, day, None, strict)
+    task = json.dumps({"namespace": namespace, "mode": mode, "strict": strict, "input": identity})
     ledger = RunLedger(lake, day, fresh, task)
-    outputs = list(build_tables(lake, warehouse, day, lambda: read_raw(lake, day, delivery, strict), ledger, mode))
+    outputs = list(build_tables(lake, warehouse, day, raw_rows, ledger, mode))
     star = warehouse.star()
-    reports = standard_reports(star)
-    stored = publish(lake, day, {"warehouse_checks": warehouse_checks(star), **reports})
-    report = RunReport(outputs, log_checks(stored["warehouse_checks"]), reports)
+    reports = publish(lake, day, {"warehouse_checks": warehouse_checks(star), **standard_reports(star)})
+    checks = log_checks(reports.pop("warehouse_checks"))
     ledger.close()
-    return report
+    return RunReport(outputs, checks, reports)

@@ -19,5 +19,4 @@ def expired_folders(lake: Lake) -> Iterator[str]:
         root = f"{lake.root}/{layer}"
         for name in lake.files.names(root):
             yield from VersionedTable(lake.spark, root, Table(name, {})).expired_folders()
-            for column in (SNAPSHOT, "time_id"):
-                yield from Partitions(lake.files, f"{root}/{name}", column).expired_folders()
+            yield from Partitions(lake.files, f"{root}/{name}", SNAPSHOT).expired_folders()

@@ -5,19 +5,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.cleaning import clean_lines, clean_orders
-from tillhouse.operators.snapshots import stamp_snapshot
+from tillhouse.operators.snapshots import select_snapshot, stamp_snapshot
 from tillhouse.quality.rejects import rejected_lines, rejected_orders
 from tillhouse.schemas import BRONZE_LINES, BRONZE_ORDERS, SILVER_LINES, SILVER_ORDERS, Snapshot, Table
-from tillhouse.sources.delivery import FEEDS, BadDelivery, Delivery, Feed, ParsedCsv, read_csv_files
+from tillhouse.sources.delivery import FEEDS, BadDelivery, Delivery, Feed, ParsedCsv, UnusualHeader, read_csv_files
+from tillhouse.sources.headers import read_by_header
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import is_landed, read_landed
 from tillhouse.sources.scratch import stage
+from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -48,29 +51,46 @@ def accept(lake: Lake, day: date, parsed: ParsedCsv, strict: bool = False) -> Da
     return stamp_snapshot(parsed.good_rows(), day)
 
 
-def bronze_folder(lake: Lake, feed: Feed, day: date) -> str:
-    """Where a date's CSV lies: right in its folder if a shop delivered it, or in the version a job wrote."""
-    snapshots = lake.snapshots(feed.bronze)
-    dated, written = snapshots.folder(day), snapshots.current(day)
-    if written and any(not name.startswith(("version=", "_", ".")) for name in lake.files.names(dated)):
-        raise BadDelivery(f"{dated} holds both delivered files and a generated or landed snapshot")
-    return written or dated
+def intake_root(lake: Lake, feed: Feed) -> str:
+    """Where the streaming intake of a feed keeps its tables."""
+    return f"{lake.root}/intake/{feed.name}"
+
+
+def raw_paths(lake: Lake, feed: Feed, day: date) -> list[str]:
+    """The files and folders in which `read_feed` looks for a date's rows."""
+    folder, intake = lake.snapshots(feed.bronze).folder(day), _intake(lake, feed)
+    return [f"{folder}/{name}" for name in lake.files.names(folder)] + intake.live_folders()
+
+
+def read_feed(lake: Lake, feed: Feed, day: date, strict: bool = False) -> DataFrame:
+    """A date's good rows, whether they were landed, delivered into its bronze folder or taken in as a stream."""
+    folder, intake = lake.snapshots(feed.bronze).folder(day), _intake(lake, feed)
+    if intake.latest() and not (taken_in := select_snapshot(intake.read(), day)).isEmpty():
+        if lake.files.names(folder):
+            raise BadDelivery(f"{feed.name} of {day} lie both in {folder} and in {intake.folder}")
+        return taken_in
+    if is_landed(lake, feed.bronze, day):
+        return stage(read_landed(lake, feed.bronze, day))
+    try:
+        parsed = read_csv_files(lake.spark, feed, folder)
+    except UnusualHeader:
+        parsed = read_by_header(lake.spark, feed, folder)
+    return accept(lake, day, parsed, strict)
 
 
 def read_raw(lake: Lake, day: date, delivery: Delivery | None = None, strict: bool = False) -> Snapshot:
-    """The good rows of a delivery, or else of whatever CSV the lake's bronze folders hold for that date."""
+    """The good rows of a delivery, or else whatever the lake holds for that date."""
 
     def rows(feed: Feed) -> DataFrame:
-        if delivery:
-            return accept(lake, day, delivery(feed), strict)
-        folder = bronze_folder(lake, feed, day)
-        if is_landed(lake, feed.bronze, day):
-            return stage(read_landed(lake, feed.bronze, day))
-        return accept(lake, day, read_csv_files(lake.spark, feed, folder), strict)
+        return accept(lake, day, delivery(feed), strict) if delivery else read_feed(lake, feed, day, strict)
 
     return Snapshot(*map_concurrently(lake.spark, rows, FEEDS))
 
 
+def _intake(lake: Lake, feed: Feed) -> VersionedTable:
+    return VersionedTable(lake.spark, intake_root(lake, feed), feed.bronze)
+
+
 def write_silver_orders(lake: Lake, day: date, orders: DataFrame) -> RowCounts:
     """Clean one date's raw orders and replace that date in the silver table."""
     return _write_cleaned(lake, SILVER_ORDERS, day, orders, clean_orders(orders))
@@ -84,7 +104,7 @@ def write_silver_lines(lake: Lake, day: date, lines: DataFrame, kept_orders: Dat
 
 
 def _write_cleaned(lake: Lake, table: Table, day: date, raw: DataFrame, cleaned: DataFrame) -> RowCounts:
-    counts = RowCounts(raw.count(), lake.write(table, day, cleaned))
+    counts = RowCounts(*map_concurrently(lake.spark, call, [raw.count, lambda: lake.write(table, day, cleaned)]))
     log.info("%s %s: %d rows before cleaning, %d after", table.name, day, *counts)
     return counts
 

@@ -34,16 +34,18 @@ def definitions() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(_FOLDER.glob("*/*.sql"))}
 
 
-def sql_definition(name: str) -> str:
-    """One DuckDB statement over the input tables, with the definitions it reads as common table expressions."""
+def sql_definition(name: str, text: str | None = None) -> str:
+    """One DuckDB statement over the input tables, with the definitions it reads as common table expressions.
+
+    It is that of the .sql file called `name`, unless another `text` is given.
+    """
     needed: dict[str, str] = {}
 
-    def include(wanted: str) -> None:
-        text = definitions()[wanted]
-        for other in _TABLE_NAME.findall(text):
+    def include(wanted: str, statement: str) -> None:
+        for other in _TABLE_NAME.findall(statement):
             if other in definitions() and other not in needed:
-                include(other)
-        needed[wanted] = text
+                include(other, definitions()[other])
+        needed[wanted] = statement
 
-    include(name)
-    return "WITH " + ",\n".join(f"{each} AS (\n{text})" for each, text in needed.items()) + f"\nSELECT * FROM {name}"
+    include(name, text or definitions()[name])
+    return "WITH " + ",\n".join(f"{each} AS (\n{sql})" for each, sql in needed.items()) + f"\nSELECT * FROM {name}"

@@ -1,4 +1,4 @@
-"""Data for rehearsals at full size: real snapshots with planted defects, and synthetic stand-ins."""
+"""Data for rehearsals at full size: real snapshots with planted defects."""
 
 from __future__ import annotations
 
@@ -6,12 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.cleaning import clean_order_keys
 from tillhouse.operators.defects import LineDefects, OrderDefects
-from tillhouse.operators.synthetic import draw_lines, draw_orders
 from tillhouse.queries import inputs
 from tillhouse.queries.inputs import DEFAULT_DAY
-from tillhouse.schemas import ORDER_ATTRIBUTES, ORDER_FIELDS
+from tillhouse.schemas import ORDER_ATTRIBUTES
 
 _ORDER = ("order_id", *ORDER_ATTRIBUTES)
 _NULL_FLAGS = ("payment_nulled", "region_nulled")
@@ -53,13 +51,3 @@ def inject_orphans(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) ->
     """Raw lines with 0.3% of them copied under the placeholder order id."""
     defects = LineDefects(inputs.raw_lines(spark, folder, day))
     return defects.plant_orphans(defects.lines).select(*_SOURCE_LINE, "order_id", "is_orphan")
-
-
-def generate_orders(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """A synthetic order for each clean order id: a snapshot of the real size without real customers."""
-    return draw_orders(clean_order_keys(inputs.raw_orders(spark, folder, day))).select(*ORDER_FIELDS)
-
-
-def generate_order_items(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """One to six synthetic lines for each clean order id."""
-    return draw_lines(clean_order_keys(inputs.raw_orders(spark, folder, day)))

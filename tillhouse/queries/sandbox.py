@@ -13,7 +13,6 @@ from tillhouse.plans.gold import write_marts
 from tillhouse.plans.load import adopt, load_star_schema
 from tillhouse.queries import inputs
 from tillhouse.schemas import STAR_TABLES, Table
-from tillhouse.sources.files import SUCCESS_MARKER_OPTION
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import TableFolder
@@ -25,7 +24,7 @@ class Stopped(Exception):
 
 
 class StoppingLake(Lake):
-    """A view of a lake that stops at the worst moment: one table's files are written but not marked finished."""
+    """A view of a lake that stops at the worst moment: one table's files are written but not published."""
 
     def __init__(self, lake: Lake, stop_in: Table):
         super().__init__(lake.spark, lake.root)
@@ -34,7 +33,7 @@ class StoppingLake(Lake):
     def write(self, table: Table, day: date, rows: DataFrame) -> int:
         if table is not self._stop_in:
             return super().write(table, day, rows)
-        rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(self.snapshots(table).next_folder(day))
+        rows.write.parquet(self.snapshots(table).new_draft())
         raise Stopped(table.name)
 
 

@@ -13,7 +13,8 @@ from tillhouse.operators import marts
 from tillhouse.operators.cleaning import clean_order_keys
 from tillhouse.operators.facts import star_join
 from tillhouse.operators.joins import append_rows
-from tillhouse.plans import bronze, end_to_end, gold, silver
+from tillhouse.operators.kpis import dashboard_figures
+from tillhouse.plans import bronze, end_to_end, gold, serving, silver
 from tillhouse.queries import inputs, sandbox
 from tillhouse.queries.inputs import DEFAULT_DAY
 from tillhouse.schemas import (
@@ -47,6 +48,14 @@ def run_end_to_end(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) ->
     )
 
 
+def publish_dashboard(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
+    """Run the CSV delivery, publish the dashboard's answers from the stored tables, and return one row per figure."""
+    lake, namespace = sandbox.new_lake(spark), sandbox.new_namespace()
+    end_to_end.run_end_to_end(spark, lake.root, day, TableFolder(spark, folder).delivery, namespace)
+    names = serving.publish_dashboard(spark, lake.root, day, namespace)
+    return dashboard_figures({name: spark.table(f"{namespace}.{name}") for name in names})
+
+
 def resume_stopped_run(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Stop a run while it writes the product mart, run it again, and list which attempt wrote each table."""
     lake, warehouse, raw = sandbox.new_lake(spark), sandbox.new_warehouse(spark), inputs.raw(spark, folder, day)

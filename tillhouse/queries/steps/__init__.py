@@ -26,7 +26,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources import landing
 from tillhouse.sources.database import Database, in_process_database
-from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, read_csv_files
+from tillhouse.sources.delivery import ORDERS_FEED
 from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.tables import TableFolder
 
@@ -39,17 +39,10 @@ def snapshot_scan(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) ->
 def csv_sink(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """One snapshot's raw lines, landed as CSV and read back."""
     lake = sandbox.new_lake(spark)
-    landing.land(lake, BRONZE_LINES, day, inputs.raw_lines(spark, folder))
+    landing.land(lake, BRONZE_LINES, [day], inputs.raw_lines(spark, folder))
     return landing.read_landed(lake, BRONZE_LINES, day)
 
 
-def csv_scan(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """One snapshot's landed lines as the cleaning stage reads them from the CSV files."""
-    lake = sandbox.new_lake(spark)
-    landing.land(lake, BRONZE_LINES, day, inputs.raw_lines(spark, folder))
-    return read_csv_files(spark, LINES_FEED, lake.finished_folder(BRONZE_LINES, day)).records().drop("row_seq")
-
-
 def parquet_sink(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """One snapshot's valid lines, stored as a dated Parquet snapshot and read back."""
     lake = sandbox.new_lake(spark)
@@ -77,43 +70,43 @@ def jdbc_sink(spark: SparkSession, folder: str, day: date = DEFAULT_DAY, databas
 
 
 def drop_missing_required(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """Raw orders that have an id, a time and a customer."""
+    """One snapshot's raw orders that have an id, a time and a customer."""
     return cleaning.drop_missing_required(inputs.raw_orders(spark, folder, day))
 
 
 def fill_unknown(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """Raw orders with a missing region or payment method labelled as unknown."""
+    """One snapshot's raw orders with a missing region or payment method labelled as unknown."""
     return cleaning.fill_unknown(inputs.raw_orders(spark, folder, day))
 
 
 def dedup_keep_first(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """The earliest complete copy of each order."""
+    """The earliest complete copy of each order in one snapshot."""
     return cleaning.keep_first_copies(drop_missing_required(spark, folder, day))
 
 
 def filter_positive_quantity(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """Raw lines with a quantity above 0."""
+    """One snapshot's raw lines with a quantity above 0."""
     return cleaning.filter_positive_quantity(inputs.raw_lines(spark, folder, day))
 
 
 def filter_positive_price(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """Raw lines with a price above 0."""
+    """One snapshot's raw lines with a price above 0."""
     return cleaning.filter_positive_price(inputs.raw_lines(spark, folder, day))
 
 
 def clamp_discount(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """Raw lines with the discount pulled into the allowed range."""
+    """One snapshot's raw lines with the discount pulled into the allowed range."""
     return cleaning.clamp_discount(inputs.raw_lines(spark, folder, day))
 
 
 def remove_orphan_items(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """Raw lines whose order survives cleaning."""
+    """One snapshot's raw lines whose order survives cleaning."""
     raw = inputs.raw(spark, folder, day)
     return cleaning.remove_orphans(raw.lines, cleaning.clean_order_keys(raw.orders))
 
 
 def append_rows(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """The main shop's raw orders together with the good rows of the outlet's delivery, repeats included."""
+    """One snapshot's raw orders together with the good rows of the outlet's delivery, repeats included."""
     outlet = TableFolder(spark, folder).delivery(ORDERS_FEED).good_rows()
     return joins.append_rows(inputs.raw_orders(spark, folder, day), outlet).select(*ORDER_FIELDS)
 
@@ -192,9 +185,10 @@ def refresh_facts(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) ->
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
-    """The waiting fact rows with the month and region that their ids stand for."""
+    """The standing sales facts, which have no `batch_id`, and the waiting ones, with their month and region."""
     tables = TableFolder(spark, folder)
-    named = facts.star_join(tables.read(FACT_BATCHES), tables.extract(DIM_TIME), tables.extract(DIM_REGION))
+    rows = joins.append_rows(tables.extract(FACT_SALES), tables.read(FACT_BATCHES))
+    named = facts.star_join(rows, tables.extract(DIM_TIME), tables.extract(DIM_REGION))
     return named.select("batch_id", "region", *MONTH, *FACT_SALES.values)
 
 
@@ -224,36 +218,37 @@ def warehouse_row_counts(spark: SparkSession, folder: str, day: date = DEFAULT_D
 
 
 def missing_time_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """How many standing or waiting sales facts have no row in the time dimension."""
-    return _fault_counts(spark, folder).select("missing_time_dim")
+    """How many standing sales facts have no row in the time dimension, and how many waiting ones."""
+    return _fault_counts(spark, folder, "missing_time_dim")
 
 
 def missing_region_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """How many standing or waiting sales facts have no row in the region dimension."""
-    return _fault_counts(spark, folder).select("missing_region_dim")
+    """How many standing sales facts have no row in the region dimension, and how many waiting ones."""
+    return _fault_counts(spark, folder, "missing_region_dim")
 
 
 def negative_revenue_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """How many standing or waiting sales facts have a negative net revenue."""
-    return _fault_counts(spark, folder).select("negative_revenue_rows")
+    """How many standing sales facts have a negative net revenue, and how many waiting ones."""
+    return _fault_counts(spark, folder, "negative_revenue_rows")
 
 
 def negative_aov_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """How many standing or waiting sales facts imply a negative average order value."""
-    return _fault_counts(spark, folder).select("negative_aov_rows")
+    """How many standing sales facts imply a negative average order value, and how many waiting ones."""
+    return _fault_counts(spark, folder, "negative_aov_rows")
 
 
 def negative_items_sold_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """How many standing or waiting sales facts have negative units."""
-    return _fault_counts(spark, folder).select("negative_items_sold_rows")
+    """How many standing sales facts have negative units, and how many waiting ones."""
+    return _fault_counts(spark, folder, "negative_items_sold_rows")
 
 
 def negative_orders_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """How many standing or waiting sales facts have a negative order count."""
-    return _fault_counts(spark, folder).select("negative_orders_rows")
+    """How many standing sales facts have a negative order count, and how many waiting ones."""
+    return _fault_counts(spark, folder, "negative_orders_rows")
 
 
-def _fault_counts(spark: SparkSession, folder: str) -> DataFrame:
+def _fault_counts(spark: SparkSession, folder: str, check: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     star = tables.extracted_star()
-    return checks.fault_counts(star._replace(fact_sales=joins.append_rows(star.fact_sales, tables.read(FACT_BATCHES))))
+    waiting = checks.fault_counts(star._replace(fact_sales=tables.read(FACT_BATCHES))).select(check)
+    return checks.fault_counts(star).select(check, waiting.scalar().alias("in_waiting_batches"))

@@ -1 +1 @@
-SELECT * FROM wh_fact_sales UNION ALL SELECT * EXCLUDE (batch_id) FROM fact_sales_batches
+SELECT NULL AS batch_id, * FROM wh_fact_sales UNION ALL SELECT * FROM fact_sales_batches

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators import constraints, facts, kpis, marts
 from tillhouse.operators.joins import append_rows, flag_matches
-from tillhouse.plans import export, load, restatements
+from tillhouse.plans import export, line_fact, load, restatements
 from tillhouse.plans.load import LoadMode
 from tillhouse.queries import inputs, sandbox
 from tillhouse.queries.inputs import DEFAULT_DAY
@@ -54,6 +55,13 @@ def load_dim_region(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -
     return _extended_dimension(spark, folder, day, DIM_REGION)
 
 
+def load_fact_order_lines(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
+    """Load a snapshot's clean lines as a fact with keys to the time, region, customer and product dimensions."""
+    warehouse = sandbox.standing_warehouse(spark, folder, DIMENSIONS)
+    line_fact.load_line_fact(warehouse, day, inputs.order_dates(spark, folder), partial(inputs.sales, spark, folder))
+    return warehouse.read(line_fact.FACT_LINES)
+
+
 def upsert_fact_sales(spark: SparkSession, folder: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Merge a snapshot's region-months into the sales fact; return it with each row's outcome."""
     return _upserted(spark, folder, _sales_mart_only(spark, folder, day), [DIM_TIME, DIM_REGION], FACT_SALES)

@@ -160,6 +160,7 @@ FACT_PRODUCTS = Table(
 )
 FACT_BATCHES = Table("fact_sales_batches", {"batch_id": "bigint", **FACT_SALES.types})
 
+LAKE_TABLES = (SILVER_ORDERS, SILVER_LINES, SALES_MART, PRODUCT_MART)
 DIMENSIONS = (DIM_TIME, DIM_REGION)
 FACTS = (FACT_SALES, FACT_PRODUCTS)
 STAR_TABLES = (*DIMENSIONS, *FACTS)

@@ -27,6 +27,7 @@ from tillhouse.schemas import (
     SNAPSHOT,
     Table,
 )
+from tillhouse.sources.identity import content_digest
 from tillhouse.sources.scratch import Stage, checkpoint, stage
 
 BAD_LINE = {**NUMBERED_TEXT, "problem": "string"}
@@ -38,6 +39,10 @@ class BadDelivery(ValueError):
     """The delivered files cannot be trusted, or a strict run met malformed lines."""
 
 
+class UnusualHeader(BadDelivery):
+    """A file does not name exactly the feed's fields in their usual order."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """One kind of delivered file: its fields, its table of numbered text and its bronze table."""
@@ -82,9 +87,13 @@ class ParsedCsv:
         """
         header, names = ",".join(self.feed.fields), F.regexp_replace("raw_line", '^\ufeff|"', "")
         if wrong := self.lines.where("line_no = 1").where(fails(names == header)).select("file_name").first():
-            raise BadDelivery(f"{wrong.file_name} does not start with the header {header}")
+            raise UnusualHeader(f"{wrong.file_name} does not start with the header {header}")
         return self
 
+    def digest(self) -> str:
+        """Text that changes with the content or the order of the lines."""
+        return content_digest(self.lines.select(*NUMBERED_TEXT, *self.feed.fields))
+
     def file_counts(self) -> DataFrame:
         """What became of each file's lines."""
         outcome = F.when(_is_skipped(), "skipped").otherwise(F.coalesce("problem", F.lit("good")))
@@ -92,7 +101,7 @@ class ParsedCsv:
         return self.lines.groupBy("file_name").agg(*count_each(outcomes))
 
 
-# Reads and parses one feed of a delivery when asked, which a resumed run may never do.
+# Reads and parses one feed of a delivery.
 Delivery = Callable[[Feed], ParsedCsv]
 
 
@@ -106,16 +115,26 @@ def _parse(feed: Feed, text: DataFrame) -> DataFrame:
     texts = {
         f"_{name}": null_if_missing(F.get("_fields", place), feed.null_tokens) for place, name in enumerate(feed.fields)
     }
-    misspelt = " OR ".join(f"(_{name} IS NOT NULL AND {name} IS NULL)" for name, kind in fields if kind != "string")
-    problems = {"shape": fails(F.size("_fields") == len(fields)), "value": F.expr(misspelt)}
+    problems = {"shape": fails(F.size("_fields") == len(fields)), "value": is_misspelt(feed)}
     judged = (
         text.withColumn("_fields", split_fields(F.col("raw_line")))
         .withColumns(texts)
         .withColumns({name: typed(F.col(f"_{name}"), kind) for name, kind in fields})
         .withColumn("problem", first_that_holds(problems))
     )
+    return keep_judged(feed, judged, [name for name in text.columns if name != "raw_line"])
+
+
+def is_misspelt(feed: Feed) -> Column:
+    """Whether some field has a text, in `_<name>`, but no typed value."""
+    typed_fields = (name for name, kind in feed.fields.items() if kind != "string")
+    return F.expr(" OR ".join(f"(_{name} IS NOT NULL AND {name} IS NULL)" for name in typed_fields))
+
+
+def keep_judged(feed: Feed, judged: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Each line's `place` columns and `problem`, with the fields of a good line and the text of a bad one."""
     return judged.selectExpr(
-        *(name for name in text.columns if name != "raw_line"),
+        *place,
         "if(problem IS NULL, NULL, raw_line) AS raw_line",
         *(f"if(problem IS NULL, {name}, NULL) AS {name}" for name in feed.fields),
         "problem",

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.snapshots import stamp_snapshot
 from tillhouse.schemas import SNAPSHOT, Table
-from tillhouse.sources.files import Files, save_counted
+from tillhouse.sources.files import Files
+from tillhouse.sources.namespace import Namespace
 from tillhouse.sources.partitions import Partitions
 
 log = logging.getLogger(__name__)
@@ -24,12 +25,16 @@ class MissingSnapshot(FileNotFoundError):
 
 
 class Lake:
-    """Reads and writes the dated tables under `root`. An unfinished snapshot is never read."""
+    """Reads and writes the dated tables under `root`. An unfinished snapshot is never read.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a `namespace`, each table that is written can also be read by name there, with all its dates.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, root)
+        self._catalog = Namespace(spark, namespace, root) if namespace else None
 
     def snapshots(self, table: Table) -> Partitions:
         if table.folder is None:
@@ -60,10 +65,19 @@ class Lake:
     def write(self, table: Table, day: date, rows: DataFrame) -> int:
         """Make the rows that date's snapshot, even if there are none, and return their number."""
         stored = table.conform(stamp_snapshot(rows, day)).drop(SNAPSHOT)
-        count = save_counted(stored, self.snapshots(table).next_folder(day))
+        count = self.snapshots(table).write(day, stored)
+        self.register(table)
         log.info("%s %s: wrote %d rows", table.name, day, count)
         return count
 
     def write_dates(self, table: Table, days: Sequence[date], rows: DataFrame) -> None:
         """Replace the snapshots of several dates in one Spark job."""
         self.snapshots(table).replace(days, table.conform(rows))
+        self.register(table)
+
+    def register(self, table: Table) -> None:
+        """Bring the table's entry in the namespace, if there is one, up to date with its folders."""
+        if self._catalog:
+            if not self._catalog.has(table):
+                self._catalog.register(table, self.snapshots(table).root, SNAPSHOT)
+            self._catalog.show_partitions(table, SNAPSHOT, self.dates(table))

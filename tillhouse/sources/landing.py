@@ -7,14 +7,13 @@ comes back as null.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.snapshots import select_snapshot
-from tillhouse.schemas import Table
-from tillhouse.sources.files import save_counted
+from tillhouse.schemas import SNAPSHOT, Table
 from tillhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -30,32 +29,33 @@ _DIALECT = {
 }
 
 # A file whose values may span lines cannot be split between tasks, so files are kept moderate.
-_ROWS_PER_FILE = 1_000_000
+_WRITING = {"format": "csv", "maxRecordsPerFile": 1_000_000, **_DIALECT}
 
 # Tells a landed snapshot from CSV that stands for a shop's delivery, which must be parsed instead.
-_LANDED_MARKER = "_LANDED"
+_LANDED = "landed"
 
 
-def write_csv(table: Table, rows: DataFrame, folder: str) -> int:
-    """Write the rows as the CSV files of a new snapshot version, and return their number."""
-    # As text, a time shows a fraction of a second only if it has one.
-    text = table.conform(rows).select(*(F.col(name).cast("string") for name in table.columns))
-    count = save_counted(text, folder, "csv", mode="append", maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
-    log.info("%s: wrote %d rows to %s", table.name, count, folder)
+def write_csv(lake: Lake, table: Table, day: date, rows: DataFrame) -> int:
+    """Replace one date's snapshot with CSV files that count as a delivery, and return the number of rows."""
+    return lake.snapshots(table).write(day, _as_text(table, rows), **_WRITING)
+
+
+def land(lake: Lake, table: Table, days: Sequence[date], rows: DataFrame) -> int:
+    """Replace the snapshots of these dates with their rows, in one scan, and return the number of rows."""
+    count = lake.snapshots(table).replace(days, _as_text(table, rows), _LANDED, keep_column=True, **_WRITING)
+    log.info("%s: landed %d rows of %d dates", table.name, count, len(days))
     return count
 
 
-def land(lake: Lake, table: Table, day: date, rows: DataFrame) -> int:
-    """Replace one date's snapshot with the rows of that date, and return their number."""
-    folder = lake.snapshots(table).next_folder(day)
-    lake.files.write_text(f"{folder}/{_LANDED_MARKER}")
-    return write_csv(table, select_snapshot(rows, day), folder)
+def _as_text(table: Table, rows: DataFrame) -> DataFrame:
+    """As text, a time shows a fraction of a second only if it has one."""
+    texts = {name: F.col(name).cast("string") for name in table.columns if name != SNAPSHOT}
+    return table.conform(rows).withColumns(texts)
 
 
 def is_landed(lake: Lake, table: Table, day: date) -> bool:
     """Whether the date's current snapshot was written by `land`."""
-    folder = lake.snapshots(table).current(day)
-    return folder is not None and lake.files.exists(f"{folder}/{_LANDED_MARKER}")
+    return lake.snapshots(table).label(day) == _LANDED
 
 
 def landed_dates(lake: Lake, table: Table) -> list[date]:

@@ -23,6 +23,17 @@ class Output:
     fingerprint: str
 
 
+def _attempts_of(lake: Lake, day: date) -> tuple[str, list[str]]:
+    root = f"{lake.root}/runs/{SNAPSHOT}={day.isoformat()}"
+    return root, [f"{root}/{name}" for name in lake.files.names(root)]
+
+
+def has_stopped_run(lake: Lake, day: date) -> bool:
+    """Whether the date's last run was started and never finished."""
+    _, attempts = _attempts_of(lake, day)
+    return bool(attempts) and not lake.files.exists(f"{attempts[-1]}/{_CLOSED}")
+
+
 class RunLedger:
     """Opens the next attempt of a snapshot date's run.
 
@@ -33,8 +44,7 @@ class RunLedger:
 
     def __init__(self, lake: Lake, day: date, fresh: bool = False, task: str = ""):
         self._files = lake.files
-        root = f"{lake.root}/runs/{SNAPSHOT}={day.isoformat()}"
-        earlier = [f"{root}/{name}" for name in self._files.names(root)]
+        root, earlier = _attempts_of(lake, day)
         self._attempts = list(takewhile(self._is_open, reversed(earlier)))[::-1]
         if self._attempts and (fresh or self._task_of(self._attempts[0]) != task):
             self.close()

@@ -1,25 +1,27 @@
-"""Tables in which one date or month is replaced at a time, without deleting anything.
+"""Tables in which one date or month is replaced at a time, at a path that any Parquet reader can open.
 
-A partition is a folder `<column>=<value>`, and each write of it a new subfolder `version=<name>`.
-The newest finished version is the partition's content. So a rerun that fails leaves the old rows
-readable, and a reader that has started is never cut off.
+A partition is the folder `<root>/<column>=<value>`, which holds the current files and no others. New rows
+are written as a draft in `_<table>`, beside the root. Once they are finished, the old folder steps aside into
+that same place and the draft takes its path. So a failed write changes nothing, no reader meets old and new
+rows together, and nothing is deleted. A stop between the two moves leaves the partition missing until the
+job is run again.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.files import SUCCESS_MARKER, Files, marked_writer
+from tillhouse.sources.files import SUCCESS_MARKER, Files, save_counted
 
 Value = date | int | str
 
-_VERSION = re.compile(r"version=v(\d+)-[0-9a-f]+")
+# Marks a folder that this library published, and holds the label that its writer gave it.
+_PUBLISHED = "_PUBLISHED"
 
 
 class Partitions:
@@ -29,48 +31,66 @@ class Partitions:
         self.root = root
         self._files = files
         self._column = column
+        parent, _, name = root.rpartition("/")
+        self._aside = f"{parent}/_{name}"
 
     def folder(self, value: Value) -> str:
         return f"{self.root}/{self._column}={value}"
 
     def current(self, value: Value) -> str | None:
-        """The folder of the partition's newest finished version."""
-        folders = (f"{self.folder(value)}/{version[0]}" for version in reversed(self._versions(value)))
-        return next(filter(self._files.is_complete, folders), None)
+        """The partition's folder, if it has been published."""
+        return self.folder(value) if self._files.exists(f"{self.folder(value)}/{_PUBLISHED}") else None
 
     def all_current(self) -> dict[str, str]:
-        """The current folder of every partition that has one, by its value as text."""
+        """The folder of every published partition, by its value as text."""
         prefix = f"{self._column}="
         values = (name.removeprefix(prefix) for name in self._files.names(self.root) if name.startswith(prefix))
         return {value: folder for value in values if (folder := self.current(value))}
 
-    def next_folder(self, value: Value) -> str:
-        """Where to write one partition's next version."""
-        return f"{self.folder(value)}/version={self._next_version([value])}"
-
-    def replace(self, values: Collection[Value], rows: DataFrame) -> dict[Value, str]:
-        """Give each of these partitions its rows, even if it has none, in one Spark job. Returns their folders."""
-        version = self._next_version(values)
-        chosen = rows.where(F.col(self._column).isin(list(values))).withColumn("version", F.lit(version))
-        marked_writer(chosen).parquet(self.root, mode="append", partitionBy=[self._column, "version"])
-        folders = {value: f"{self.folder(value)}/version={version}" for value in values}
-        for folder in folders.values():
-            self._files.write_text(f"{folder}/{SUCCESS_MARKER}")
-        return folders
+    def label(self, value: Value) -> str | None:
+        return self._files.read_text(f"{folder}/{_PUBLISHED}") if (folder := self.current(value)) else None
+
+    def write(self, value: Value, rows: DataFrame, **options) -> int:
+        """Make the rows one partition's content, and return their number. `options` go to the writer."""
+        self._refuse_foreign([value])
+        draft = self.new_draft()
+        count = save_counted(rows, draft, **options)
+        self._publish(value, draft)
+        return count
+
+    def replace(
+        self, values: Collection[Value], rows: DataFrame, label: str = "", keep_column: bool = False, **options
+    ) -> int:
+        """Give each of these partitions its rows, even if it has none, in one pass. Returns the rows written."""
+        self._refuse_foreign(values)
+        draft, part = self.new_draft(), f"{self._column}_part" if keep_column else self._column
+        chosen = rows.where(F.col(self._column).isin(list(values))).withColumn(part, F.col(self._column))
+        count = save_counted(chosen, draft, partitionBy=part, **options)
+        for value in values:
+            folder = f"{draft}/{part}={value}"
+            if self._files.exists(folder):
+                self._files.write_text(f"{folder}/{SUCCESS_MARKER}")
+            else:
+                # Even without rows, a reader needs a file to learn the columns from.
+                save_counted(chosen.drop(part).limit(0), folder, **options)
+            self._publish(value, folder, label)
+        return count
 
     def expired_folders(self) -> list[str]:
-        """Versions older than their partition's current one. Removing them is left to a retention job."""
-        return [
-            folder
-            for value, current in self.all_current().items()
-            for version in self._versions(value)
-            if (folder := f"{self.folder(value)}/{version[0]}") < current
-        ]
-
-    def _versions(self, value: Value) -> list[re.Match]:
-        return list(filter(None, map(_VERSION.fullmatch, self._files.names(self.folder(value)))))
-
-    def _next_version(self, values: Collection[Value]) -> str:
-        highest = max((int(version[1]) for value in values for version in self._versions(value)), default=0)
-        # The random part keeps files that a killed job left uncommitted out of this version.
-        return f"v{highest + 1:06d}-{uuid.uuid4().hex[:8]}"
+        """The folders that have stepped aside. Removing them is left to a retention job."""
+        return [f"{self._aside}/replaced/{name}" for name in self._files.names(f"{self._aside}/replaced")]
+
+    def new_draft(self) -> str:
+        """A place for files that no reader sees yet."""
+        return f"{self._aside}/drafts/{uuid.uuid4().hex}"
+
+    def _refuse_foreign(self, values: Collection[Value]) -> None:
+        for value in values:
+            if not self.current(value) and self._files.names(self.folder(value)):
+                raise FileExistsError(f"{self.folder(value)} holds files that no job has published")
+
+    def _publish(self, value: Value, draft: str, label: str = "") -> None:
+        self._files.write_text(f"{draft}/{_PUBLISHED}", label)
+        if self._files.exists(self.folder(value)):
+            self._files.move(self.folder(value), f"{self._aside}/replaced/{value}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        self._files.move(draft, self.folder(value))

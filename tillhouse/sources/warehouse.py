@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import FACTS, STAR_TABLES, Star, Table
 from tillhouse.sources.files import Files
+from tillhouse.sources.namespace import DEFAULT_NAMESPACE, Namespace
 from tillhouse.sources.partitions import Partitions
 from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-DEFAULT_NAMESPACE = "retail"
-
 # A month of facts is small, so opening its file costs more than writing it. This many tasks share that.
 _MONTH_WRITERS = 8
 
@@ -34,23 +32,23 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE, by_month: bool = False):
-        if not re.fullmatch(r"\w+", namespace, re.ASCII):
-            raise ValueError(f"A namespace consists of letters, digits and underscores: {namespace!r}")
         self.spark = spark
         self.namespace = namespace
+        self._catalog = Namespace(spark, namespace, root)
         self._by_month = by_month
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
 
     def name(self, table: Table) -> str:
-        return f"`{self.namespace}`.{table.name}"
+        return self._catalog.name(table)
 
     def create(self, tables: Collection[Table] = STAR_TABLES) -> Warehouse:
-        """Create the namespace and whichever tables are missing. Existing tables stay as they are."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(self.root)}")
-        for table in tables:
-            if not self.spark.catalog.tableExists(self.name(table)):
-                self._register(table)
+        """Create the namespace and whichever tables are missing. Existing tables stay as they are.
+
+        A table of the same name whose files lie outside `root` belongs to another warehouse, and is refused.
+        """
+        for table in [table for table in tables if not self._catalog.has(table)]:
+            self._register(table)
         return self
 
     def folder(self, table: Table) -> str:
@@ -69,12 +67,16 @@ class Warehouse:
         """Replace all of a table's rows. The new ones may derive from the old."""
         if self._is_partitioned(table):
             incoming = {row.time_id for row in rows.select("time_id").distinct().collect()}
-            self.replace_months(table, rows, incoming | self._registered_months(table))
+            self.replace_months(table, rows, incoming | set(map(int, self._months(table).all_current())))
         else:
             count = self._versions(table).replace(rows)
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(self.folder(table))}")
+            self.show_latest(table)
             log.info("%s: stored %d rows", self.name(table), count)
 
+    def show_latest(self, table: Table) -> None:
+        """Point the catalog at the table's newest folder."""
+        self._catalog.relocate(table, self.folder(table))
+
     def replace_months(self, fact: Table, rows: DataFrame, time_ids: Collection[int]) -> None:
         """Make `rows` the whole content of the given months.
 
@@ -83,38 +85,23 @@ class Warehouse:
         if not self._is_partitioned(fact):
             self.replace(fact, self.read(fact).where(~F.col("time_id").isin(list(time_ids))).union(fact.conform(rows)))
             return
-        one_file_each = fact.conform(rows).repartition(_MONTH_WRITERS, "time_id")
-        self._point_months(fact, self._months(fact).replace(time_ids, one_file_each))
+        one_file_each = fact.conform(rows).repartition(_MONTH_WRITERS, "time_id").sortWithinPartitions(*fact.key)
+        self._months(fact).replace(time_ids, one_file_each)
+        self._catalog.show_partitions(fact, "time_id", time_ids)
         log.info("%s: replaced %d months", self.name(fact), len(time_ids))
 
     def _register(self, table: Table) -> None:
-        create = f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.ddl}) USING parquet"
         versions, stored_months = self._versions(table), self._months(table).all_current()
         if latest := versions.latest():
-            self.spark.sql(f"{create} LOCATION {_quoted(latest.folder)}")
-            return
-        layout = "PARTITIONED BY (time_id)" if stored_months or (self._by_month and table in FACTS) else ""
-        empty = f"{versions.folder}/empty"
-        self._files.make_folder(empty)
-        self.spark.sql(f"{create} {layout} LOCATION {_quoted(empty)}")
-        if stored_months:
-            self._point_months(table, {int(time_id): folder for time_id, folder in stored_months.items()})
-
-    def _point_months(self, fact: Table, folders: Mapping[int, str]) -> None:
-        alter, registered, added = f"ALTER TABLE {self.name(fact)}", self._registered_months(fact), []
-        for time_id, folder in folders.items():
-            if time_id in registered:
-                self.spark.sql(f"{alter} PARTITION (time_id = {time_id:d}) SET LOCATION {_quoted(folder)}")
-            else:
-                added.append(f"PARTITION (time_id = {time_id:d}) LOCATION {_quoted(folder)}")
-        if added:
-            self.spark.sql(f"{alter} ADD {' '.join(added)}")
-
-    def _registered_months(self, fact: Table) -> set[int]:
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name(fact)}").collect()
-        return {int(row.partition.removeprefix("time_id=")) for row in partitions}
+            self._catalog.register(table, latest.folder)
+        elif stored_months or (self._by_month and table in FACTS):
+            self._catalog.register(table, versions.folder, "time_id")
+            self._catalog.show_partitions(table, "time_id", stored_months)
+        else:
+            self._catalog.register(table, f"{versions.folder}/empty")
 
     def _is_partitioned(self, table: Table) -> bool:
+        self.create([table])
         # The catalog lists a partition column last.
         return table in FACTS and self.spark.table(self.name(table)).columns[-1] == "time_id"
 
@@ -123,7 +110,3 @@ class Warehouse:
 
     def _months(self, fact: Table) -> Partitions:
         return Partitions(self._files, f"{self.root}/{fact.name}", "time_id")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
