@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
+import re
 from collections import Counter
+from importlib.resources import files
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.builders import frame
 from tests.llm.corpus import prose, stored_rows, with_clashes
-from tillhouse.llm.queries import read_table
+from tillhouse.llm.queries import TOKENIZER, read_table
 from tillhouse.llm.tasks import store
 
 
@@ -54,3 +57,12 @@ def test_no_documents_give_no_pieces(spark, small, tmp_path):
     for table in ("documents", "labels"):
         read_table(spark, small, table).where(F.lit(False)).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_readme_example_runs(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.session.build_session", lambda: spark)
+    code = re.search(r"```python\n(.*?)```", files("tillhouse.llm").joinpath("README.md").read_text(), re.DOTALL)[1]
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    paths = {"/data/corpus": small, "/data/tokenizer.json": tokenizer, "/data/packed": str(tmp_path / "packed")}
+    exec(re.sub("|".join(paths), lambda found: paths[found[0]], code))
+    assert spark.read.parquet(paths["/data/packed"]).agg(F.max("length")).first()[0] == 2048
