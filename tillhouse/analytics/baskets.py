@@ -12,7 +12,7 @@ from tillhouse.analytics.products import product_lines
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import split_lookup
 from tillhouse.schemas import ORDER_KEY, SNAPSHOT, Snapshot
 from tillhouse.sources.scratch import checkpoint, stage
 
@@ -69,7 +69,7 @@ def product_families(sales: Snapshot, min_baskets: int = 3, min_overlap: Decimal
     members = connected_components(links, "product_a", "product_b").toDF("product_id", "family_id")
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
     link_counts = links.selectExpr("explode(array(product_a, product_b)) AS product_id").groupBy("product_id").count()
-    linked = lookup(members, sizes, ["family_id"]).join(link_counts, "product_id")
+    linked = split_lookup(members, sizes, ["family_id"]).join(link_counts, "product_id")
     products = items.select("product_id").distinct()
     return products.join(linked, "product_id", "left").select(
         "product_id",

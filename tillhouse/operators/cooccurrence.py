@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.joins import append_rows, flag_matches, heavy_values, lookup, split_lookup
+from tillhouse.operators.joins import append_rows, flag_matches, heavy_values, split_lookup
 from tillhouse.operators.ordered import first_rows
 from tillhouse.operators.repeating import spread
 from tillhouse.sources.scratch import stage
@@ -39,19 +39,20 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_products: int = BLO
     oversized = stage(sizes.where(F.col("size") > block_products))
     if oversized.isEmpty():
         pairs = _count_in_whole_baskets(members).where(F.col("pair_baskets") >= min_baskets)
-        return _with_both_products(pairs, products).select(*_PAIR, "pair_baskets")
+        return _with_both_products(pairs, products, common).select(*_PAIR, "pair_baskets")
 
     large = heavy_values(oversized, "order_id", "size")
     in_usual = split_lookup(members, oversized, ["order_id"], "left_anti", large)
     in_oversized = stage(split_lookup(members, oversized, ["order_id"], hot=large))
     products = stage(products.join(_set_aside(in_oversized, min_baskets - 1), "product_id", "left"))
-    not_aside = lookup(in_oversized, products, ["product_id"]).where("NOT array_contains(aside, order_id)")
+    with_aside = split_lookup(in_oversized, products, ["product_id"], hot=common)
+    not_aside = with_aside.where("NOT array_contains(aside, order_id)")
     met = (
         append_rows(_count_in_whole_baskets(in_usual), _count_in_blocks(not_aside, block_products))
         .groupBy("product_a", "product_b")
         .agg(F.sum("pair_baskets").alias("pair_baskets"))
     )
-    return _add_baskets_set_aside(_with_both_products(met, products), in_oversized, min_baskets)
+    return _add_baskets_set_aside(_with_both_products(met, products, common), in_oversized, min_baskets)
 
 
 def _pairs_in_whole_baskets(members: DataFrame) -> DataFrame:
@@ -100,10 +101,10 @@ def _set_aside(in_oversized: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _with_both_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
+def _with_both_products(pairs: DataFrame, products: DataFrame, common: list) -> DataFrame:
     for side in "ab":
         names = {name: f"{name.removesuffix('_id')}_{side}" for name in products.columns}
-        pairs = lookup(pairs, products.withColumnsRenamed(names), [f"product_{side}"])
+        pairs = split_lookup(pairs, products.withColumnsRenamed(names), [f"product_{side}"], hot=common)
     return pairs
 
 
@@ -142,11 +143,10 @@ def frequent_sets(items: DataFrame, min_baskets: int, max_size: int, block_produ
     coded = split_lookup(items, sets, ["product_id"], hot=heavy_values(sets, "product_id", "baskets"))
     members, levels = coded.selectExpr("order_id", "code AS product_id"), []
     for _ in range(2, max_size + 1):
-        members = stage(members)
+        members, common = stage(members), heavy_values(sets, "code", "baskets")
         pairs = frequent_pairs(members, min_baskets, block_products)
-        pairs = _with_both_products(pairs, sets.selectExpr("code AS product_id", "products"))
+        pairs = _with_both_products(pairs, sets.selectExpr("code AS product_id", "products"), common)
         union = "array_sort(array_union(products_a, products_b)) AS products"
-        common = heavy_values(sets, "code", "baskets")
         sets = _coded(pairs.selectExpr("product_a", "product_b", union, "pair_baskets AS baskets"))
         levels.append(sets.select("products", "baskets"))
         if sets.isEmpty():

@@ -2,7 +2,7 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. The number of passes grows
 with the logarithm of a component's size, not with the length of its chains. A node's neighbours are
-only ever reduced to their minimum, never gathered.
+only ever reduced to their minimum, never gathered, and the joins salt the centres of large stars.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import split_lookup
 from tillhouse.sources.scratch import checkpoint
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
-    """Each linked `node` with its `component`, which is named by its lowest node."""
+    """Each linked `node` with its `component`, which is named by its lowest node. `links` should be stored."""
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).where("high != low")
     while True:
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
@@ -30,12 +30,12 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return split_lookup(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its lower neighbours, to the lowest of these."""
-    around = lookup(edges, _lowest_neighbours(edges), ["high"])
+    around = split_lookup(edges, _lowest_neighbours(edges), ["high"])
     return around.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import split_lookup
 from tillhouse.sources.scratch import checkpoint
 
 _SLICE = "_slice"
@@ -96,7 +96,7 @@ def number_rows(
 
 
 def dense_ranks(rows: DataFrame, group_by: Sequence[str], measure: str, name: str) -> DataFrame:
-    """Rank every row: 1 plus the number of distinct higher values of `measure` in its group."""
-    key = [*group_by, measure]
+    """Rank every stored row: 1 plus the number of distinct higher values of `measure` in its group."""
+    key = [measure, *group_by]
     ranks = number_rows(rows.select(*key).distinct(), [F.desc(measure)], name, group_by)
-    return lookup(rows, ranks.withColumn(name, F.col(name).cast("int")), key)
+    return split_lookup(rows, ranks.withColumn(name, F.col(name).cast("int")), key)
