@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
@@ -12,7 +12,7 @@ from tillhouse.operators.cleaning import is_complete
 from tillhouse.operators.joins import append_rows, lookup
 from tillhouse.operators.marts import known_products, lines_with_orders
 from tillhouse.operators.ordered import number_rows
-from tillhouse.schemas import SNAPSHOT, Snapshot, Table
+from tillhouse.schemas import MONTH, SNAPSHOT, Snapshot, Table
 from tillhouse.sources.scratch import checkpoint
 
 
@@ -24,7 +24,12 @@ def distinct_members(rows: DataFrame, natural_key: Sequence[str]) -> DataFrame:
 def assign_ids(members: DataFrame, standing: DataFrame, id_column: str, natural_key: Sequence[str]) -> DataFrame:
     """Give new members consecutive ids, in key order, after the highest standing id. Gaps stay gaps."""
     highest = standing.agg(or_zero(F.max(id_column))).scalar()
-    return number_rows(members, natural_key, id_column).withColumn(id_column, F.col(id_column) + highest)
+    if tuple(natural_key) == MONTH:
+        # The calendar bounds the number of months, so one task can number them.
+        numbered = members.withColumn(id_column, F.row_number().over(Window.orderBy(*MONTH)))
+    else:
+        numbered = number_rows(members, natural_key, id_column)
+    return numbered.withColumn(id_column, F.col(id_column) + highest)
 
 
 def extend_dimension(dimension: Table, standing: DataFrame, rows: DataFrame) -> DataFrame:

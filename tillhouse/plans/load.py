@@ -42,7 +42,10 @@ def load_marts(
             return standing[dimension]
         return checkpoint(extend_dimension(dimension, standing[dimension], marts.sales))
 
-    incoming = facts.star_of(marts, *map_concurrently(spark, members, DIMENSIONS))
+    planned = facts.star_of(marts, *map_concurrently(spark, members, DIMENSIONS)).by_table()
+    loaded = [fact for fact in FACTS if fact in tables]
+    planned |= zip(loaded, map_concurrently(spark, checkpoint, map(planned.get, loaded)))
+    incoming = Star(*planned.values())
     constraints.enforce(incoming, tables)
 
     def store(table: Table) -> None:
