@@ -14,7 +14,7 @@ import corpus_pipeline
 from tests.builders import frame
 from tests.llm.corpus import prose, stored_rows, with_clashes
 from tillhouse.llm.queries import TOKENIZER, read_table
-from tillhouse.llm.tasks import store
+from tillhouse.llm.storing import store
 
 
 def test_each_stage_takes_effect_on_usual_and_odd_rows(spark, medium):

@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import map_tables, store
+from tillhouse.llm.storing import store
+from tillhouse.llm.tasks import map_tables
 from tillhouse.llm.words import opens_run, ranges
 from tillhouse.operators.joins import shuffle_partitions
 from tillhouse.operators.ordered import first_rows

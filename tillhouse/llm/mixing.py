@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import Draws
-from tillhouse.llm.tasks import store
+from tillhouse.llm.storing import store
 from tillhouse.operators.joins import heavy_values, shuffle_partitions, split_lookup
 from tillhouse.operators.repeating import repeat_rows
 

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.shingles import BOTH, LEFT, RIGHT, Likeness
-from tillhouse.llm.tasks import map_groups, map_partitions, store
+from tillhouse.llm.storing import store
+from tillhouse.llm.tasks import map_groups, map_partitions
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import heavy_values, split_lookup
 from tillhouse.operators.ordered import first_rows

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.html_lines import page_lines
-from tillhouse.llm.tasks import Batches, map_groups, map_partitions, store, tuples
+from tillhouse.llm.storing import store
+from tillhouse.llm.tasks import Batches, map_groups, map_partitions, tuples
 from tillhouse.llm.url_filter import host_and_path
 from tillhouse.operators.ordered import number_rows
 

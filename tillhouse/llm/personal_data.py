@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.identifiers import CANDIDATE, mentions, row_key
-from tillhouse.llm.tasks import store
+from tillhouse.llm.storing import store
 from tillhouse.operators.joins import heavy_values, split_lookup
 
 _SPANS = "array<struct<start:int,end:int,kind:string,confidence:double>>"

@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import Batches, chunks, map_groups, map_partitions, store, tuples
+from tillhouse.llm.storing import store
+from tillhouse.llm.tasks import Batches, chunks, map_groups, map_partitions, tuples
 from tillhouse.llm.window_packets import Windows, unpacked
 from tillhouse.llm.words import WHITE_SPACE, opens_run, rabin_karp, ranges, split_words
 from tillhouse.operators.repeating import spread

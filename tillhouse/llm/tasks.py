@@ -1,4 +1,4 @@
-"""Running NumPy and Python steps inside Spark tasks, and storing what passes between the steps."""
+"""Running NumPy and Python steps inside Spark tasks."""
 
 from __future__ import annotations
 
@@ -17,9 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.repeating import spread
-from tillhouse.session import settings
 from tillhouse.sources.files import Files
-from tillhouse.sources.scratch import scratch_folder, stage
+from tillhouse.sources.scratch import scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -28,20 +27,6 @@ _ARCHIVE = f"{_PACKAGE.name}.zip"
 _SHIPPING = threading.Lock()
 _ROWS_AT_ONCE = 1000
 
-_STORING = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
-
-
-def store(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, and let Spark drop the shuffle files that led to them.
-
-    A corpus-sized shuffle would otherwise hold its disk space until the next garbage collection.
-    """
-    with settings(rows.sparkSession, _STORING):
-        return stage(rows)
-
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """Turn each partition's Arrow batches into other batches."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.compression_classifier import CompressionClassifier, fit_classifier
-from tillhouse.llm.tasks import Batches, chunks, map_batches, store
+from tillhouse.llm.storing import store
+from tillhouse.llm.tasks import Batches, chunks, map_batches
 from tillhouse.operators.joins import append_rows
 
 # Each distinct word of a chunk is compressed once, so larger chunks trade memory for time.

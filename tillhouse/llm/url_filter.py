@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import store
+from tillhouse.llm.storing import store
 from tillhouse.operators.joins import append_rows, heavy_values, split_lookup
 
 ALLOW, BLOCK = "allow", "block"
