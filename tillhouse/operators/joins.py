@@ -22,10 +22,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_values(counts: DataFrame, column: str, count: str) -> list:
-    """The values whose summed `count` would each fill more than an average shuffle partition."""
+def heavy_values(counts: DataFrame, column: str, count: str | None = None) -> list:
+    """The values whose rows, or summed `count`, would each fill more than an average shuffle partition.
+
+    The heaviest value is named in any case, so that small data takes the same salted plan as large.
+    """
     found = (
-        counts.select(F.col(column).alias("value"), F.col(count).alias("rows"))
+        counts.select(column, count or F.lit(1))
+        .toDF("value", "rows")
         .rollup("value")
         .agg(F.sum("rows").alias("rows"), F.grouping("value").alias("is_total"))
         .where(F.col("rows") > _MIN_SIGHTINGS)
@@ -33,12 +37,12 @@ def heavy_values(counts: DataFrame, column: str, count: str) -> list:
         .take(MAX_HOT_VALUES + 1)
     )
     partitions = shuffle_partitions(counts)
-    return [row.value for row in found[1:] if row.rows * partitions > found[0].rows]
+    return [row.value for row in found[1:] if row is found[1] or row.rows * partitions > found[0].rows]
 
 
 def hot_values(rows: DataFrame, column: str) -> list:
     """The `heavy_values` of a column, null included, judged by a sample."""
-    return heavy_values(rows.select(column, F.lit(1).alias("_rows")).sample(_SAMPLE_SHARE, seed=0), column, "_rows")
+    return heavy_values(rows.select(column).sample(_SAMPLE_SHARE, seed=0), column)
 
 
 def split_lookup(
