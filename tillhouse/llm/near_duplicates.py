@@ -5,8 +5,9 @@ and a bucket is settled in two steps, neither of which lists its pairs:
 
 1. Every member is compared with the bucket's most central one. This connects a group of near copies, however
    large, at a cost in proportion to its size.
-2. Buckets that still hold unconnected members are cut into blocks, and each pair of blocks is compared in one
-   task, so no link is lost.
+2. A bucket that still holds unconnected members has a main group and outsiders. The outsiders are compared with
+   each other and with that group, a pair of blocks per task, so no link is lost. The group's members are not
+   compared with each other, and take part once, however many buckets they share.
 
 In both steps the sketches screen the pairs by likelihood, and only the survivors' texts are fetched.
 """
@@ -74,8 +75,8 @@ def _links(sketches: DataFrame, texts: DataFrame, likeness: Likeness, block_docs
     banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1)))).selectExpr(
         f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket", "band", "doc_id", "n_shingles"
     )
-    blocks = F.ceil(F.greatest(F.count("*") / block_docs, F.sum("n_shingles") / _BLOCK_SHINGLES))
-    buckets = store(banded.groupBy("bucket").agg(F.count("*").alias("size"), blocks.alias("blocks")).where("size > 1"))
+    blocks = _blocks(F.count("*"), F.sum("n_shingles"), block_docs).alias("blocks")
+    buckets = store(banded.groupBy("bucket").agg(F.count("*").alias("size"), blocks).where("size > 1"))
     crowded = heavy_values(buckets, "bucket", "size")
     centrality = F.sum("size").over(Window.partitionBy("doc_id"))
     members = store(split_lookup(banded, buckets, ["bucket"], hot=crowded).withColumn("centrality", centrality))
@@ -89,35 +90,78 @@ def _links(sketches: DataFrame, texts: DataFrame, likeness: Likeness, block_docs
         written = screened.join(candidates.select("doc_id", F.col("text").cast("binary")), "doc_id")
         return store(map_groups(written, _TILE, likeness.confirm, "one bigint, other bigint"))
 
-    to_centres = confirmed(_star_tiles(members, crowded))
-    return to_centres.union(confirmed(_block_tiles(members, to_centres, crowded)))
+    to_centres = confirmed(_star_tiles(members, crowded, likeness))
+    unsettled = store(_unsettled(_labelled(members, to_centres), crowded, block_docs))
+    return to_centres.union(confirmed(_outsider_tiles(unsettled).union(_main_group_tiles(unsettled, block_docs))))
 
 
-def _block() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+def _blocks(docs: Column, shingles: Column, block_docs: int) -> Column:
+    return F.ceil(F.greatest(docs / block_docs, shingles / _BLOCK_SHINGLES))
 
 
-def _star_tiles(members: DataFrame, crowded: list) -> DataFrame:
-    """Each centre against each block of the documents that share one of its buckets."""
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre"))
+def _block(blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
+
+
+def _each_block(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+
+def _star_tiles(members: DataFrame, crowded: list, likeness: Likeness) -> DataFrame:
+    """Each centre against each block of the documents that share one of its buckets and are of a like size."""
+    centre = F.max(F.struct("centrality", "doc_id", "n_shingles"))
+    centres = members.groupBy("bucket").agg(centre.doc_id.alias("centre"), centre.n_shingles.alias("centre_shingles"))
+    sizes = "n_shingles", "centre_shingles"
     around = split_lookup(members, centres, ["bucket"], hot=crowded).where("doc_id != centre")
-    blocked = around.groupBy("centre", "doc_id").agg(F.max("blocks").alias("blocks")).withColumn("block", _block())
+    blocked = (
+        around.where(likeness.reaches(F.least(*sizes), F.greatest(*sizes)))
+        .groupBy("centre", "doc_id")
+        .agg(_block(F.max("blocks")).alias("block"))
+    )
     sides = f"stack(2, centre, {LEFT}, centre, doc_id, {RIGHT}, doc_id) AS (doc_id, side, label)"
     return blocked.selectExpr("0 AS band", "centre AS bucket", "block AS low", "block AS high", sides).distinct()
 
 
-def _block_tiles(members: DataFrame, to_centres: DataFrame, crowded: list) -> DataFrame:
-    """Each block against itself and each other block, in the buckets that the centres have not settled."""
+def _labelled(members: DataFrame, to_centres: DataFrame) -> DataFrame:
+    """The members, each with the most central document that it is linked to, or else itself, as its `label`."""
     ranks = members.selectExpr("doc_id AS one", "centrality").distinct()
-    busy = heavy_values(to_centres.withColumn("links", F.lit(1)), "one", "links")
-    reached = split_lookup(to_centres, ranks, ["one"], hot=busy).unionByName(ranks.withColumn("other", F.col("one")))
+    reached = split_lookup(to_centres, ranks, ["one"], hot=heavy_values(to_centres, "one"))
     labels = reached.groupBy(F.col("other").alias("doc_id")).agg(F.expr("max(struct(centrality, one)).one AS label"))
-
     # The only pair in a bucket of two includes its centre.
-    labelled = store(members.where("size > 2").join(labels, "doc_id").drop("n_shingles", "size", "centrality"))
-    mixed = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
-    unsettled = split_lookup(labelled, mixed, ["bucket"], "left_semi", crowded)
-    met = unsettled.withColumn("own", _block()).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    joined = members.where("size > 2").join(labels, "doc_id", "left")
+    return store(joined.selectExpr("band", "bucket", "doc_id", "n_shingles", "coalesce(label, doc_id) AS label"))
+
+
+def _unsettled(labelled: DataFrame, crowded: list, block_docs: int) -> DataFrame:
+    """The members of buckets with several `labels`, beside the `main` one and the `blocks` that outsiders fill."""
+    groups = labelled.groupBy("bucket", "label").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+    main = F.max(F.struct("docs", "label", "shingles"))
+    blocks = _blocks(F.sum("docs") - main.docs, F.sum("shingles") - main.shingles, block_docs).alias("blocks")
+    buckets = groups.groupBy("bucket").agg(F.count("*").alias("labels"), main.label.alias("main"), blocks)
+    return split_lookup(labelled, buckets.where("labels > 1"), ["bucket"], hot=crowded)
+
+
+def _outsider_tiles(unsettled: DataFrame) -> DataFrame:
+    """Each block of a bucket's outsiders against itself and each other one."""
+    outsiders = unsettled.where("label != main AND labels > 2")
+    met = outsiders.withColumn("own", _block("blocks")).withColumn("met", _each_block(F.col("blocks")))
     side = f"CASE WHEN own < met THEN {LEFT} WHEN own > met THEN {RIGHT} ELSE {BOTH} END AS side"
     blocks = "least(own, met) AS low", "greatest(own, met) AS high"
     return met.selectExpr("band", "bucket", *blocks, "doc_id", side, "label")
+
+
+def _main_group_tiles(unsettled: DataFrame, block_docs: int) -> DataFrame:
+    """Each block of a main group against each block of the outsiders from all its buckets."""
+    docs = unsettled.selectExpr("main", "label = main AS inside", "doc_id", "n_shingles", "label").distinct()
+    inside = F.col("inside")
+    sizes = docs.groupBy("main").agg(
+        *(
+            _blocks(F.count_if(side), F.sum(F.when(side, F.col("n_shingles"))), block_docs).alias(name)
+            for name, side in (("inner", inside), ("outer", ~inside))
+        )
+    )
+    sized = split_lookup(docs, sizes, ["main"], hot=heavy_values(unsettled, "main"))
+    own, met = _block(F.expr("if(inside, inner, outer)")), _each_block(F.expr("if(inside, outer, inner)"))
+    placed = sized.withColumn("own", own).withColumn("met", met)
+    tile = "0", "main", "if(inside, own, met)", "if(inside, met, own)"
+    return placed.selectExpr(*tile, "doc_id", f"if(inside, {LEFT}, {RIGHT})", "label")

@@ -111,7 +111,7 @@ class Likeness:
                     yield docs[left].doc_id, docs[right].doc_id
 
     def _likely_pairs(self, band: int, docs: list[Candidate]) -> np.ndarray:
-        """Left and right indexes, ordered by the right. A pair that shares an earlier band is left to that band."""
+        """Left and right indexes, ordered by the right. A pair must share a band, and none before `band`."""
         ids, sides, labels, sizes = np.array([doc[:4] for doc in docs], np.int64).T
         registers = np.frombuffer(b"".join(doc.registers for doc in docs), np.uint8).reshape(len(docs), -1)
         left, right = map(np.ravel, np.meshgrid(np.flatnonzero(sides & LEFT), np.flatnonzero(sides & RIGHT)))
@@ -119,11 +119,13 @@ class Likeness:
         is_open &= self.reaches(np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right]))
         pairs = np.column_stack([left, right])[is_open]
 
-        earlier = registers[:, : band * self.band_width].reshape(len(docs), band, self.band_width)
+        banded = registers[:, : self.bands * self.band_width].copy().view(f"V{self.band_width}")
+        codes = np.unique(banded, return_inverse=True)[1].reshape(banded.shape).astype(np.int32)
         likely = [pairs[:0]]
         for start in range(0, len(pairs), _PAIRS_AT_ONCE):
             some = pairs[start : start + _PAIRS_AT_ONCE]
-            some = some[~np.equal(*earlier[some.T]).all(axis=2).any(axis=1)]
+            agree = np.equal(*codes[some.T])
+            some = some[agree.any(axis=1) & (agree.argmax(axis=1) >= band)]
             if len(some):
                 joint = setsketch.JointLikelihood(*registers[some.T], *sizes[some.T])
                 likely.append(some[joint.may_reach(self.threshold, self.miss)])
