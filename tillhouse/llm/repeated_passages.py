@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from tillhouse.llm.storing import store
 from tillhouse.llm.tasks import Batches, chunks, map_groups, map_partitions, tuples
 from tillhouse.llm.window_packets import Windows, unpacked
-from tillhouse.llm.words import WHITE_SPACE, opens_run, rabin_karp, ranges, split_words
+from tillhouse.llm.words import WHITE_SPACE, rabin_karp, ranges, split_words
 from tillhouse.operators.repeating import spread
 
 _CHUNK_BYTES = 4 * 2**20
+_REPEATS_PER_ROW = 1024
 _PART = ("bucket", "slot")
 _PACKETS = "bucket bigint, slot bigint, settled boolean, hashes binary, places binary"
 _IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
@@ -45,7 +46,7 @@ def remove_repeated_passages(
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     intervals = store(repeated_intervals(texts, window, part_bytes, fan_out))
-    marked = texts.join(intervals, "doc_id", "left")
+    marked = texts.join(intervals.hint("merge"), "doc_id", "left")
     rows = marked.select("doc_id", F.col("text").cast("binary"), F.coalesce("removed", F.array()).alias("removed"))
     cut = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start:int,end:int>>"
     return map_partitions(rows, _cut_out, cut)
@@ -65,9 +66,10 @@ def repeated_intervals(texts: DataFrame, window: int, part_bytes: int, fan_out:
     packets = map_partitions(texts.sortWithinPartitions("doc_id", "text"), dealer.deal_texts, _PACKETS)
     if dealer.slots > 1:
         packets = map_groups(packets, _PART, dealer.deal_again, _PACKETS)
-    repeats = map_groups(packets, _PART, _repeats_by_document, "doc_id bigint, starts array<int>")
+    found = map_groups(packets, _PART, _repeats, "doc_ids array<bigint>, starts array<int>")
+    repeats = found.selectExpr("inline(arrays_zip(doc_ids, starts)) AS (doc_id, start)")
 
-    in_order = F.sort_array(F.flatten(F.collect_list("starts"))).alias("at")
+    in_order = F.sort_array(F.collect_list("start")).alias("at")
     gathered = spread(repeats, "doc_id").groupBy("doc_id").agg(in_order)
     firsts = f"filter(at, (start, i) -> i = 0 OR start > at[i - 1] + {window})"
     lasts = f"filter(at, (start, i) -> i = size(at) - 1 OR at[i + 1] > start + {window})"
@@ -122,11 +124,11 @@ def _judge(packets: list[tuple]) -> tuple[Windows, np.ndarray]:
     return windows, settled | windows.are_repeats()
 
 
-def _repeats_by_document(_: tuple, packets: list[tuple]) -> Iterator[tuple]:
+def _repeats(_: tuple, packets: list[tuple]) -> Iterator[tuple]:
     windows, repeats = _judge(packets)
     _, doc_ids, starts = windows.take(repeats)
-    runs = np.flatnonzero(opens_run(doc_ids))
-    return zip(doc_ids[runs].tolist(), np.split(starts, runs[1:]))
+    for first in range(0, len(starts), _REPEATS_PER_ROW):
+        yield doc_ids[first : first + _REPEATS_PER_ROW], starts[first : first + _REPEATS_PER_ROW]
 
 
 def _cut_out(batches: Batches) -> Iterator[tuple]:
