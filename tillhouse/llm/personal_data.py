@@ -44,14 +44,15 @@ def with_personal_data(
     A null or empty text has no spans. Every row stays, with its other columns. Repeated rows and rows
     without a `doc_id` get their spans like any other, and copies of a text add no weight to its patterns.
     """
-    found = store(mentions(docs))
+    # From here on values and patterns are hashes, since the commonest ones appear in plans and thus in logs.
+    found = store(mentions(docs).withColumn("value", F.xxhash64("value")))
     candidates = found.where(F.col("kind") == CANDIDATE)
     values = store(candidates.groupBy("value").agg(F.count("*").alias("uses"), F.bool_or("is_base").alias("is_seed")))
     frequent = heavy_values(values, "value", "uses")
     certain = values.where("is_seed").select("value")
     if seeds is not None:
-        certain = certain.union(seeds.select("value")).distinct()
-    known = _learn(pattern_instances(candidates), certain.withColumn("confidence", F.lit(1.0)), bootstrap, frequent)
+        certain = certain.union(seeds.select(F.xxhash64("value"))).distinct()
+    known = _learn(_pattern_instances(candidates), certain.withColumn("confidence", F.lit(1.0)), bootstrap, frequent)
 
     base = found.where(F.col("kind") != CANDIDATE).withColumn("confidence", F.lit(1.0))
     learnt = split_lookup(candidates.where("NOT is_base"), known, ["value"], hot=frequent)
@@ -75,7 +76,7 @@ def redact_personal_data(
     return found.select(*((text if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns))
 
 
-def pattern_instances(candidates: DataFrame) -> DataFrame:
+def _pattern_instances(candidates: DataFrame) -> DataFrame:
     """The graph's edges: each distinct `pattern` with each `value` seen in it."""
     before, after = (F.regexp_replace(F.lower(side), "[0-9]+", "0") for side in ("before", "after"))
     words = candidates.select(
@@ -91,7 +92,8 @@ def pattern_instances(candidates: DataFrame) -> DataFrame:
         F.concat(last, F.lit(" _ "), first),
         F.concat(F.lit("_ "), first, space, second),
     )
-    return words.select(F.explode(patterns).alias("pattern"), "value").where("pattern IS NOT NULL").distinct()
+    seen = words.select(F.explode(patterns).alias("pattern"), "value").where("pattern IS NOT NULL")
+    return seen.withColumn("pattern", F.xxhash64("pattern")).distinct()
 
 
 def _learn(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap, frequent: list) -> DataFrame:
