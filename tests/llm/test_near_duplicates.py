@@ -13,6 +13,7 @@ from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_g
 from tillhouse.llm.queries import duplicate_groups, sql_definition
 from tillhouse.llm.setsketch import JointLikelihood, merge, sketch_sets
 from tillhouse.llm.shingles import Likeness
+from tillhouse.llm.tasks import map_groups
 
 
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
@@ -65,6 +66,21 @@ def test_groups_equal_brute_force_around_the_threshold(spark, many_partitions, b
     assert rows_of(near_duplicate_groups(docs, block_docs=block_docs)) == brute_force(numbered)
 
 
+def test_one_outsider_does_not_make_a_large_group_meet_itself(spark, monkeypatch):
+    rng, tile_rows = random.Random(16), []
+
+    def counting(rows, *arguments):
+        tile_rows.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr("tillhouse.llm.near_duplicates.map_groups", counting)
+    original = prose(rng, 200)
+    texts = [*(edited(rng, original, 1) for _ in range(300)), edited(rng, original, 7)]
+    groups = near_duplicate_groups(documents(spark, enumerate(map(" ".join, texts))), block_docs=10)
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 300), (300, 1)]
+    assert max(tile_rows) < 10 * len(texts), "meeting itself would take 30 rows a document in every band"
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(random.Random(10), 150_000))
     texts = [None, None, "", " \n", "a B", "A\tb ", "É", "é", long, f"{long} more"]
