@@ -57,10 +57,13 @@ def test_the_stage_reports_counts_and_an_empty_rerun_empties_its_date(spark, lak
     assert [table.count() for table in read_silver(lake, DAY)] == [0, 0]
 
 
-def test_a_header_may_be_quoted_but_must_name_the_fields_in_order(lake):
+def test_a_header_may_be_quoted_or_reordered_but_must_name_every_field(lake):
     header, _, body = worked_example.ORDERS.partition("\n")
     worked_example.deliver(lake, orders='\ufeff"' + header.replace(",", '","') + '"\n' + body)
     assert read_raw(lake, DAY).orders.count() == 10
     worked_example.deliver(lake, orders=worked_example.ORDERS.replace("region,payment_method", "payment_method,region"))
-    with pytest.raises(BadDelivery, match="delivery.csv does not start with the header"):
+    first = read_raw(lake, DAY).orders.orderBy("row_seq").first()
+    assert (first.payment_method, first.region) == ("North", "Card")
+    worked_example.deliver(lake, orders=worked_example.ORDERS.replace("region,", "area,"))
+    with pytest.raises(BadDelivery, match="delivery.csv must name region"):
         read_raw(lake, DAY)
