@@ -1,7 +1,7 @@
 """The load stage: from the gold marts into the star schema.
 
 A load works out everything it will write and checks the constraints before it writes anything.
-Dimensions are stored before facts, and each table or month changes in one step, so a load that stops
+Dimensions are stored before facts, and each table or month is replaced whole, so a load that stops
 midway leaves no fact without its dimension rows, and a second run completes it.
 """
 

@@ -45,7 +45,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, under: str | None = None, partition_by: str | None = None) -> DataFrame:
-    """Compute the rows once into scratch Parquet.
+    """Compute the rows once into scratch Parquet, in a folder per value of column `partition_by` if one is named.
 
     Readers can then prune and filter, and the planner knows the true size: a join to staged rows that
     turn out few is a broadcast from the start, and never shuffles the other side.

@@ -27,7 +27,7 @@ class Warehouse:
     the old rows or the new, and a failed write changes nothing. The folders are the lasting record:
     `create` registers them again in a catalog that does not outlive its session.
 
-    With `by_month`, new facts are partitioned by `time_id` and each month is replaced in that way on
+    With `by_month`, new facts are partitioned by `time_id` and each month's folder is replaced on
     its own. Facts that already hold data keep the layout they have.
     """
 
