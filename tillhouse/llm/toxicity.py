@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.compression_classifier import CompressionClassifier, fit_classifier
 from tillhouse.llm.storing import store
-from tillhouse.llm.tasks import Batches, chunks, map_batches
+from tillhouse.llm.tasks import Batches, chunks, map_batches, map_partitions, tuples
 from tillhouse.operators.joins import append_rows
 
 # Each distinct word of a chunk is compressed once, so larger chunks trade memory for time.
@@ -36,12 +40,19 @@ def train_toxicity(
     sizes = texts.groupBy("toxic", "draw").agg(F.sum(F.length("text")).alias("chars"))
     so_far = F.sum("chars").over(Window.partitionBy("toxic").orderBy("draw"))
     fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= sample_chars).select("draw")
-    sample = texts.join(F.broadcast(fitting), "draw").toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
+    sample = texts.join(F.broadcast(fitting), "draw").select("draw", "text", "toxic").repartition(1)
+
+    # An executor does the fitting, so only the two small dictionaries and their weights come back.
+    fit = partial(_fit_sample, labelled=dict(known.groupBy("toxic").count().collect()))
+    ((model,),) = map_partitions(sample, fit, "model binary").collect() or fit([])
+    return pickle.loads(model)
+
 
-    toxic = sample["toxic"].to_numpy().astype(bool)
-    labelled = dict(known.groupBy("toxic").count().collect())
+def _fit_sample(batches: Batches, labelled: dict[bool, int]) -> list[tuple[bytes]]:
+    rows = sorted(tuples(batches))
+    texts, toxic = pa.array([text for _, text, _ in rows], pa.string()), np.array([label for *_, label in rows], bool)
     sampled = {label: ((toxic == label).sum() + 1) / (labelled.get(label, 0) + 1) for label in (True, False)}
-    return fit_classifier(sample["text"].combine_chunks(), toxic, sampled[True] / sampled[False])
+    return [(pickle.dumps(fit_classifier(texts, toxic, sampled[True] / sampled[False])),)]
 
 
 def with_toxicity(docs: DataFrame, classifier: CompressionClassifier, name: str = "score") -> DataFrame:
