@@ -30,8 +30,14 @@ _ROWS_AT_ONCE = 1000
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """Turn each partition's Arrow batches into other batches."""
+
+    def tidily(batches: Batches) -> Batches:
+        yield from step(batches)
+        # Spark keeps idle workers for later tasks, and Arrow would hold on to their freed memory meanwhile.
+        pa.default_memory_pool().release_unused()
+
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(tidily, schema)
 
 
 def map_partitions(rows: DataFrame, step: Callable[[Batches], Iterable[tuple]], schema: str) -> DataFrame:
