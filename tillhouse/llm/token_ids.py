@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.words import bounds_of, ranges, text_bytes, texts_from
 
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 200
+_REMEMBERED_BYTES = 24 * 2**20
 
 
 class WordwiseEncoder:
     """A byte-level BPE tokenizer of the `tokenizers` library, given as the text of its JSON file.
 
     Such a tokenizer always ends a token between a visible character and a space. Texts are cut there, and
-    the ids of the cuts, put end to end, are those of the whole text.
+    the ids of the cuts, put end to end, are those of the whole text. The first words met, among which are
+    the common ones, are remembered for later chunks.
     """
 
     def __init__(self, definition: str):
@@ -31,29 +35,51 @@ class WordwiseEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab(with_added_tokens=False).items()}
+        sizes |= {tokenizer.token_to_id(token.content): len(token.content.encode()) for token in added}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+        self._known = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text. Null counts as empty."""
         content, text_bounds = text_bytes(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = (content[1:] == ord(" ")) & (content[:-1] >= ord("!")) & (content[:-1] <= ord("~"))
+        is_cut = _token_always_ends(content)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = texts_from(content, cuts).dictionary_encode()
 
-        ids, counts = self._encode_each(words.dictionary)
-        codes = words.indices.to_numpy()
+        places, ids, counts = self._look_up(words.dictionary)
+        codes = places[words.indices.to_numpy()]
         lengths = counts[codes]
         return ids[ranges(bounds_of(counts)[codes], lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's place in a table, the table's ids end to end, and how many of them each entry has."""
+        known_words, known_ids, known_counts = self._known
+        places = pc.index_in(words, known_words).fill_null(-1).to_numpy().copy()
+        unseen = words.filter(places < 0)
+        places[places < 0] = len(known_words) + np.arange(len(unseen))
+        ids, counts = map(np.concatenate, zip((known_ids, known_counts), self._encode_each(unseen)))
+        if known_words.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([known_words, unseen]), ids, counts
+        return places, ids, counts
+
     def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(counts)
+        """Words go to the tokenizer strung together wherever no token can span the joint."""
+        content, bounds = text_bytes(words)
+        apart = ~_token_always_ends(content)[bounds]
+        apart[::_WORDS_PER_CALL] = True
+        strings = texts_from(content, bounds[apart]).to_pylist()
+        encodings = (self._tokenizer.encode_batch_fast([string], add_special_tokens=False)[0] for string in strings)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
+def _token_always_ends(content: np.ndarray) -> np.ndarray:
+    """For each offset in UTF-8 text, whether it lies between a visible ASCII character and a space."""
+    ends = np.zeros(len(content) + 1, bool)
+    ends[1:-1] = (content[1:] == ord(" ")) & (content[:-1] >= ord("!")) & (content[:-1] <= ord("~"))
+    return ends
 
 
 @cache
