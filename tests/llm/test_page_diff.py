@@ -83,6 +83,17 @@ def test_a_marked_article_loses_only_what_all_partners_share(spark):
     ]
 
 
+@pytest.mark.parametrize("run_pages", [4, 128])
+def test_a_sentence_that_several_articles_in_a_row_quote_is_no_template(spark, run_pages):
+    articles = [[f"own story number {number}", *["to be"] * (10 <= number < 16)] for number in range(30)]
+    rows = [
+        (number, f"http://a.test/{number:02d}", "<article><p>" + "<p>".join([*lines, "Print me"]))
+        for number, lines in enumerate(articles)
+    ]
+    found = main_text(pages(spark, rows), run_pages=run_pages)
+    assert rows_of(found, "page_id", "text") == list(enumerate(map("\n".join, articles)))
+
+
 def test_odd_rows(spark):
     lines = [f"line {number}" for number in range(20_000)]
     rows = [

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -42,9 +43,10 @@ def main_text(pages: DataFrame, partners: int = 3, separator: str = "\n", run_pa
     """Each page's `page_id`, `url`, article `text` and `n_shared_lines`, the lines that differencing deleted.
 
     A page is aligned with the `partners` pages of its host whose paths are nearest, copies aside. A line
-    goes if most alignments share it. Inside a marked article it takes all of them, and at least two, since
-    two articles may well quote the same sentence. Menus, adverts and comments differ from page to page, so
-    no comparison finds them; they are left out beforehand, by their markup.
+    goes if most alignments share it. A few neighbouring articles may well quote the same sentence, so a line
+    inside a marked article goes only if every page within `2 * partners` places on either side has it, and
+    they are at least two. Menus, adverts and comments differ from page to page, so no comparison finds
+    them; they are left out beforehand, by their markup.
 
     Null or empty html gives empty text. A page without a host or a partner keeps its lines. Each input row,
     repeated or without an id, gives one row. Equal paths are ordered by id; other columns are ignored.
@@ -123,17 +125,30 @@ def _difference_run(key: tuple, rows: list[tuple], partners: int, reach: int, ru
 
 
 def _template_lines(page: _Page, around: list[_Page], partners: int) -> set[int]:
+    alignments = _alignments(page, around)
+    return _shared_by_all(alignments) if page.marked else _shared_by_most(list(islice(alignments, partners)))
+
+
+def _alignments(page: _Page, around: list[_Page]) -> Iterator[list[int]]:
+    """The lines that the page shares with each neighbour that is no copy of it, nearest first."""
+
     def distance(other: _Page) -> tuple[int, int]:
         return -len(commonprefix([page.path, other.path])), abs(page.place - other.place)
 
-    votes: Counter[int] = Counter()
-    voters = 0
     for other in sorted(around, key=distance):
         shared = common_subsequence(page.hashes, other.hashes)
         if sum(page.chars[number] for number in shared) < _COPY_SHARE * max(sum(page.chars), sum(other.chars)):
-            votes.update(shared)
-            voters += 1
-            if voters == partners:
-                break
-    needed = max(voters, 2) if page.marked else voters // 2 + 1
-    return {number for number, count in votes.items() if count >= needed}
+            yield shared
+
+
+def _shared_by_most(alignments: list[list[int]]) -> set[int]:
+    votes = Counter(number for shared in alignments for number in shared)
+    return {number for number, count in votes.items() if 2 * count > len(alignments)}
+
+
+def _shared_by_all(alignments: Iterator[list[int]]) -> set[int]:
+    """Empty without two alignments. No further page is aligned once no line is left."""
+    lines = set(next(alignments, ())).intersection(next(alignments, ()))
+    while lines and (shared := next(alignments, None)) is not None:
+        lines.intersection_update(shared)
+    return lines
