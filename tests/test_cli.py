@@ -8,7 +8,7 @@ from tests import worked_example
 from tests.builders import DAY, write_tables
 from tests.definitions import assert_matches_definition
 from tillhouse.cli import main
-from tillhouse.plans.history import DIM_PRODUCT, ORDER_HISTORY
+from tillhouse.plans.history import DIM_PRODUCT, order_history_table
 from tillhouse.schemas import BRONZE_ORDERS, FACT_SALES, SALES_MART
 from tillhouse.sources.database import in_process_database
 from tillhouse.sources.delivery import FEEDS
@@ -53,8 +53,9 @@ def test_landed_tables_are_backfilled_and_their_history_built(spark, run, lake,
     assert run("backfill", "--root", lake.root).split() == ["2024-01-12", "2025-01-12", "2026-01-12"]
     assert_matches_definition(lake.read_dates(SALES_MART, lake.dates(SALES_MART)), small, "backfill_snapshots")
     run("history", "--root", lake.root)
-    for table, name in ((DIM_PRODUCT, "load_dim_product"), (ORDER_HISTORY, "order_history")):
-        assert_matches_definition(VersionedTable(spark, f"{lake.root}/history", table).read(), small, name)
+    root = f"{lake.root}/history"
+    assert_matches_definition(VersionedTable(spark, root, DIM_PRODUCT).read(), small, "load_dim_product")
+    assert_matches_definition(order_history_table(spark, root).read(), small, "order_history")
 
 
 def test_a_named_query_runs_on_any_snapshot(spark, run, small, tmp_path):

@@ -14,6 +14,7 @@ from tillhouse.queries import inputs
 from tillhouse.schemas import SILVER_LINES, SILVER_ORDERS
 
 FIRST, SECOND, THIRD = date(2025, 2, 1), date(2025, 2, 2), date(2025, 2, 3)
+ORDER_JOBS = history.load_customers, history.update_order_history
 
 
 def test_totals_store_only_changes_and_resume_at_the_first_missing_snapshot(spark, tmp_path):
@@ -40,7 +41,35 @@ def test_totals_store_only_changes_and_resume_at_the_first_missing_snapshot(spar
     assert stored.live_folders()[:-1] == earlier
 
 
-@pytest.mark.parametrize("job", [history.update_product_totals, history.load_products, history.load_customers])
+def test_order_history_stores_only_the_versions_that_a_snapshot_opens_or_closes(spark, tmp_path):
+    customers = {
+        FIRST: {"SAME": "X", "MOVES": "X", "RETURNS": "X"},
+        SECOND: {"SAME": "X", "MOVES": "Y"},
+        THIRD: {"SAME": "X", "MOVES": "Y", "RETURNS": "X", "NEW": "X"},
+    }
+
+    def orders_of(day):
+        return snapshot(spark, [order(name, customer=who, day=day) for name, who in customers[day].items()], []).orders
+
+    def written_by(day):
+        history.update_order_history(spark, str(tmp_path), [day], orders_of)
+        return rows_of(spark.read.parquet(stored.latest().folder), "order_id", "version_no")
+
+    stored = history.order_history_table(spark, str(tmp_path))
+    assert written_by(FIRST) == [("MOVES", 1), ("RETURNS", 1), ("SAME", 1)]
+    assert written_by(SECOND) == [("MOVES", 1), ("MOVES", 2), ("RETURNS", 1)]
+    assert written_by(THIRD) == [("NEW", 1), ("RETURNS", 2)]
+    assert rows_of(stored.read(), "order_id", "version_no", "customer_id", "valid_from", "valid_to") == [
+        ("MOVES", 1, "X", FIRST, SECOND),
+        ("MOVES", 2, "Y", SECOND, None),
+        ("NEW", 1, "X", THIRD, None),
+        ("RETURNS", 1, "X", FIRST, SECOND),
+        ("RETURNS", 2, "X", THIRD, None),
+        ("SAME", 1, "X", FIRST, None),
+    ]
+
+
+@pytest.mark.parametrize("job", [history.update_product_totals, history.load_products, *ORDER_JOBS])
 def test_a_late_or_corrected_snapshot_is_refused_and_a_rewritten_one_is_not(spark, lake, tmp_path, job):
     def store(day, member):
         orders, lines = snapshot(spark, [order("A", customer=member)], [line("A", member)])
@@ -48,7 +77,7 @@ def test_a_late_or_corrected_snapshot_is_refused_and_a_rewritten_one_is_not(spar
         lake.write(SILVER_LINES, day, lines)
 
     def load(*days):
-        source = partial(lake.read, SILVER_ORDERS) if job is history.load_customers else partial(read_silver, lake)
+        source = partial(lake.read, SILVER_ORDERS) if job in ORDER_JOBS else partial(read_silver, lake)
         return rows_of(job(spark, str(tmp_path / "history"), days, source))
 
     store(SECOND, "X")

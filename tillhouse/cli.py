@@ -202,7 +202,7 @@ def _history(spark: SparkSession, args: Arguments) -> None:
     history.load_customers(spark, root, days, partial(lake.read, SILVER_ORDERS))
     history.load_products(spark, root, days, partial(silver.read_silver, lake))
     history.update_product_totals(spark, root, days, partial(silver.read_silver, lake))
-    history.write_order_history(spark, root, days, lake.read_dates(SILVER_ORDERS, days))
+    history.update_order_history(spark, root, days, partial(lake.read, SILVER_ORDERS))
     print(*history.applied_dates(history.product_totals_table(spark, root)), sep="\n")
 
 

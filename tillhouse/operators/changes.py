@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import all_that_hold, fails, first_that_holds
+from tillhouse.functions.conditions import all_that_hold, first_that_holds
 from tillhouse.functions.money import total
 from tillhouse.schemas import NET, ORDER_ATTRIBUTES, REGION_MONTH, SNAPSHOT, Table
 
@@ -69,20 +69,29 @@ def order_changes(orders: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
 
-def order_versions(orders: DataFrame, days: Sequence[date]) -> DataFrame:
-    """One row per unbroken run of snapshots in which a clean order stays the same.
+def version_changes(versions: DataFrame, orders: DataFrame, day: date) -> DataFrame:
+    """The `versions` that the next snapshot's clean `orders` close, and those that they open.
 
-    A version holds from `valid_from` up to but excluding `valid_to`, which is null while it is current.
+    A version is an unbroken run of snapshots in which an order stays the same. It holds from `valid_from` up
+    to but excluding `valid_to`, which is null while it is current. An unchanged order gives no row.
     """
-    starts_version = fails(F.col("before") == F.col("state"))
-    version_no = F.count_if(starts_version).over(Window.partitionBy("order_id").orderBy(SNAPSHOT))
+    state = F.struct(*ORDER_ATTRIBUTES).alias("state")
+    last = F.max_by(F.struct(state, "version_no", "valid_from", "valid_to"), "version_no").alias("last")
+    both = versions.groupBy("order_id").agg(last).join(orders.select("order_id", state), "order_id", "full")
+
+    before = F.when(F.isnull("last.valid_to"), F.col("last.state"))
+    closed = F.col("last").withField("valid_to", F.lit(day))
+    opened = F.struct(
+        "state",
+        F.expr("coalesce(last.version_no, 0) + 1 AS version_no"),
+        F.lit(day).alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
+    )
+    changes = F.array_compact(F.array(F.when(before.isNotNull(), closed), F.when(F.isnotnull("state"), opened)))
     return (
-        _with_adjacent_states(orders, days)
-        .select(SNAPSHOT, "order_id", "state.*", version_no.cast("int").alias("version_no"))
-        .groupBy("order_id", *ORDER_ATTRIBUTES, "version_no")
-        .agg(F.min(SNAPSHOT).alias("valid_from"), F.max(SNAPSHOT).alias("last_seen"))
-        .withColumn("valid_to", neighbour_date(days, 1, "last_seen"))
-        .drop("last_seen")
+        both.where(~before.eqNullSafe(F.col("state")))
+        .select("order_id", F.inline(changes))
+        .select("order_id", "state.*", "version_no", "valid_from", "valid_to")
     )
 
 
@@ -119,7 +128,7 @@ def row_differences(standing: DataFrame, wanted: DataFrame, key: Sequence[str],
     return differing.select(*key, "new.*", F.isnull("new").alias("is_deleted"))
 
 
-def latest_per_key(table: Table, order_by: str, rows: DataFrame) -> DataFrame:
+def latest_per_key(table: Table, order_by: Column | str, rows: DataFrame) -> DataFrame:
     """For each key of the table, the row with the highest `order_by`."""
     latest = F.max_by(F.struct(*table.values), order_by)
     return rows.groupBy(*table.key).agg(latest.alias("latest")).select(*table.key, "latest.*")

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import latest_per_key, order_versions, row_differences
+from tillhouse.operators.changes import latest_per_key, row_differences, version_changes
 from tillhouse.operators.dimensions import customer_profiles, merge_profiles, product_profiles
 from tillhouse.operators.marts import product_month_totals
 from tillhouse.schemas import MONTH, NET, ORDER_ATTRIBUTES, ORDER_FIELDS, Snapshot, Table
@@ -176,8 +176,18 @@ def update_product_totals(spark: SparkSession, root: str, days: Sequence[date],
     return current()
 
 
-def write_order_history(spark: SparkSession, root: str, days: Sequence[date], orders: DataFrame) -> DataFrame:
-    """Rebuild the history from the clean orders of all `days`, and return it."""
-    history = VersionedTable(spark, root, ORDER_HISTORY)
-    history.replace(order_versions(orders, days))
-    return history.read()
+def order_history_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored versions. One that has been closed is there twice, and the row with a `valid_to` counts."""
+    return VersionedTable(spark, root, ORDER_HISTORY, partial(latest_per_key, ORDER_HISTORY, F.struct("valid_to")))
+
+
+def update_order_history(spark: SparkSession, root: str, days: Sequence[date], orders_of: RowsOfDate) -> DataFrame:
+    """Bring the versions of all orders up to the newest of `days`, and return them.
+
+    A snapshot is compared with the history, not with earlier snapshots, and writes only the versions that it
+    opens or closes.
+    """
+    versions = order_history_table(spark, root)
+    for day, orders in _pending(versions, days, lambda day: orders_of(day).select("order_id", *ORDER_ATTRIBUTES)):
+        versions.merge(version_changes(versions.read(), orders, day), _step(day))
+    return versions.read()

@@ -26,7 +26,7 @@ def mart_restatements(spark: SparkSession, folder: str) -> DataFrame:
 def order_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store every version of every order, with the dates between which it held."""
     days = inputs.order_dates(spark, folder)
-    return history.write_order_history(spark, scratch_folder(spark), days, inputs.orders(spark, folder))
+    return history.update_order_history(spark, scratch_folder(spark), days, partial(inputs.orders, spark, folder))
 
 
 def incremental_product_totals(spark: SparkSession, folder: str) -> DataFrame:
