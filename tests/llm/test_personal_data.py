@@ -7,7 +7,7 @@ import random
 import re
 
 from tests.builders import frame, rows_of
-from tests.llm.corpus import documents, plan_of, stored_rows, with_clashes
+from tests.llm.corpus import documents, plan_of, prose, stored_rows, with_clashes
 from tillhouse.llm.identifiers import CANDIDATE, mentions
 from tillhouse.llm.personal_data import Bootstrap, redact_personal_data, with_personal_data
 from tillhouse.llm.queries import personal_data_spans
@@ -77,6 +77,21 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_and_on(spark, many_parti
     assert 0.7 <= found["555 0199"] < found["555-0100"] == 200 / 222
 
 
+def test_a_pattern_that_mostly_surrounds_ordinary_words_vouches_for_nothing(spark, many_partitions):
+    rng = random.Random(3)
+    texts = [
+        *(f"the 10.0.0.{number}" for number in range(20)),
+        "the 1234567",
+        *(" the ".join(prose(rng, 40)) for _ in range(60)),
+        *(f"fax +1 555 010 {number:04d}" for number in range(20)),
+        "fax 555-0142",
+        *["our fax is broken"] * 2000,
+    ]
+    docs = documents(spark, enumerate(texts))
+    assert set(learnt(docs)) == {"555-0142"}
+    assert set(learnt(docs, bootstrap=Bootstrap(min_share=0))) == {"555-0142", "1234567"}
+
+
 def test_given_seeds_start_a_new_kind(spark):
     docs = documents(spark, [(number, f"patient record MR-{7000 + number}") for number in range(12)])
     assert len(learnt(docs, seeds=frame(spark, {"value": "string"}, [(f"MR-{7000 + n}",) for n in range(10)]))) == 12

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.context_patterns import pattern_instances, with_uses
 from tillhouse.llm.identifiers import CANDIDATE, mentions, row_key
 from tillhouse.llm.storing import store
 from tillhouse.operators.joins import heavy_values, split_lookup
@@ -25,11 +26,15 @@ class Bootstrap:
 
     Each of at most `passes` passes accepts the instances of the patterns that reach `min_confidence`. An
     instance keeps the confidence of the pattern that found it, so confidence fades along a chain of finds.
+
+    A pattern's instances must also make up `min_share` of its uses in all texts. Otherwise "the _" would vouch
+    for any number, in a corpus where most long numbers happen to be personal.
     """
 
     min_confidence: float = 0.7
     doubt: float = 2.0
     passes: int = 3
+    min_share: float = 0.05
 
 
 def with_personal_data(
@@ -52,7 +57,8 @@ def with_personal_data(
     certain = values.where("is_seed").select("value")
     if seeds is not None:
         certain = certain.union(seeds.select(F.xxhash64("value"))).distinct()
-    known = _learn(_pattern_instances(candidates), certain.withColumn("confidence", F.lit(1.0)), bootstrap, frequent)
+    certain = certain.withColumn("confidence", F.lit(1.0))
+    known = _learn(docs, pattern_instances(candidates), certain, bootstrap, frequent)
 
     base = found.where(F.col("kind") != CANDIDATE).withColumn("confidence", F.lit(1.0))
     learnt = split_lookup(candidates.where("NOT is_base"), known, ["value"], hot=frequent)
@@ -76,27 +82,7 @@ def redact_personal_data(
     return found.select(*((text if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns))
 
 
-def _pattern_instances(candidates: DataFrame) -> DataFrame:
-    """The graph's edges: each distinct `pattern` with each `value` seen in it."""
-    before, after = (F.regexp_replace(F.lower(side), "[0-9]+", "0") for side in ("before", "after"))
-    words = candidates.select(
-        "value",
-        F.reverse(F.regexp_extract_all(before, F.lit(r"\S+"), 0)).alias("before"),
-        F.regexp_extract_all(after, F.lit(r"\S+"), 0).alias("after"),
-    )
-    (last, second_last), (first, second) = ([F.get(side, 0), F.get(side, 1)] for side in ("before", "after"))
-    space = F.lit(" ")
-    patterns = F.array(
-        F.concat(last, F.lit(" _")),
-        F.concat(second_last, space, last, F.lit(" _")),
-        F.concat(last, F.lit(" _ "), first),
-        F.concat(F.lit("_ "), first, space, second),
-    )
-    seen = words.select(F.explode(patterns).alias("pattern"), "value").where("pattern IS NOT NULL")
-    return seen.withColumn("pattern", F.xxhash64("pattern")).distinct()
-
-
-def _learn(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap, frequent: list) -> DataFrame:
+def _learn(docs: DataFrame, edges: DataFrame, known: DataFrame, bootstrap: Bootstrap, frequent: list) -> DataFrame:
     """The `known` values with their `confidence`, and those that they lead to."""
     edges = store(edges)
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"))
@@ -108,11 +94,18 @@ def _learn(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap, frequent: l
     # Decimal sums do not depend on the order of the rows.
     summed = F.sum(F.col("confidence").cast("decimal(7,6)")).cast("double")
     confidence = (summed / (F.col("instances") + bootstrap.doubt)).alias("confidence")
+    tried = sizes.select("pattern").limit(0)
     for _ in range(bootstrap.passes):
-        scored = split_lookup(edges, known, ["value"], hot=frequent).groupBy("pattern", "instances").agg(confidence)
-        reliable = scored.where(F.col("confidence") >= bootstrap.min_confidence).drop("instances")
-        vouched = split_lookup(edges, reliable, ["pattern"], hot=common).groupBy("value")
-        new = store(vouched.agg(F.max("confidence").alias("confidence")).join(known, "value", "left_anti"))
+        supported = split_lookup(edges, known, ["value"], hot=frequent).groupBy("pattern", "instances")
+        scored = supported.agg(confidence, F.count("*").alias("known")).join(tried, "pattern", "left_anti")
+        promising = store(scored.where("known < instances").where(F.col("confidence") >= bootstrap.min_confidence))
+        if promising.isEmpty():
+            break
+        tried = tried.union(promising.select("pattern"))
+        reliable = with_uses(promising, docs).where(F.col("instances") >= bootstrap.min_share * F.col("uses"))
+        vouched = split_lookup(edges, reliable.select("pattern", "confidence"), ["pattern"], hot=common)
+        best = vouched.groupBy("value").agg(F.max("confidence").alias("confidence"))
+        new = store(best.join(known, "value", "left_anti"))
         if new.isEmpty():
             break
         known = known.unionByName(new)
