@@ -8,6 +8,7 @@ import re
 
 from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, plan_of, prose, stored_rows, with_clashes
+from tillhouse.llm.context_patterns import pattern_instances, selective, with_uses
 from tillhouse.llm.identifiers import CANDIDATE, mentions
 from tillhouse.llm.personal_data import Bootstrap, redact_personal_data, with_personal_data
 from tillhouse.llm.queries import personal_data_spans
@@ -92,6 +93,17 @@ def test_a_pattern_that_mostly_surrounds_ordinary_words_vouches_for_nothing(spar
     assert set(learnt(docs, bootstrap=Bootstrap(min_share=0))) == {"555-0142", "1234567"}
 
 
+def test_ruling_out_common_patterns_early_equals_one_count_over_all_texts(spark):
+    rng = random.Random(4)
+    texts = [" ".join([*prose(rng, 20), f"ID-{10_000 + number}", *prose(rng, 20)]) for number in range(1500)]
+    docs = documents(spark, enumerate(texts))
+    patterns = pattern_instances(mentions(docs)).groupBy("pattern").count().toDF("pattern", "instances")
+    counted = with_uses(patterns, docs).collect()
+    expected = sorted((row.pattern,) for row in counted if row.instances >= 0.5 * row.uses)
+    assert 0 < len(expected) < len(counted)
+    assert rows_of(selective(patterns, docs, 0.5), "pattern") == expected
+
+
 def test_given_seeds_start_a_new_kind(spark):
     docs = documents(spark, [(number, f"patient record MR-{7000 + number}") for number in range(12)])
     assert len(learnt(docs, seeds=frame(spark, {"value": "string"}, [(f"MR-{7000 + n}",) for n in range(10)]))) == 12

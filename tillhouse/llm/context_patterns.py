@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.storing import store
+
 # The bitmap of wanted patterns has at most this many 64-bit cells, however many patterns there are.
 _CELLS = 2**20
 _COUNT_ERROR = 0.1
+_EARLY_SHARES = (0.01, 0.1)
 
 
 def pattern_instances(candidates: DataFrame) -> DataFrame:
@@ -20,8 +23,19 @@ def pattern_instances(candidates: DataFrame) -> DataFrame:
     return words.select(F.explode(patterns).alias("pattern"), "value").where("pattern IS NOT NULL").distinct()
 
 
+def selective(patterns: DataFrame, docs: DataFrame, min_share: float) -> DataFrame:
+    """The patterns whose `instances` are at least `min_share` of their uses in all texts.
+
+    More text only adds uses, so a pattern that has too many in a part of the texts has too many in all. Ruling
+    those out first leaves the result as it is, and spares the full count every occurrence of "the _".
+    """
+    for texts in (*(docs.sample(share, seed=0) for share in _EARLY_SHARES), docs):
+        patterns = store(with_uses(patterns, texts).where(F.col("instances") >= min_share * F.col("uses")).drop("uses"))
+    return patterns
+
+
 def with_uses(patterns: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add each `pattern`'s `uses`: about how many distinct five-word phrases of all texts have it around any word.
+    """Add each `pattern`'s `uses`: about how many distinct five-word phrases of the texts have it around any word.
 
     A bitmap of bounded size discards nearly all other patterns where the text is read, and each task sends
     one sketch per pattern. So the words are never shuffled, and a frequent pattern makes no task hot.

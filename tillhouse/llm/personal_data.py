@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.context_patterns import pattern_instances, with_uses
+from tillhouse.llm.context_patterns import pattern_instances, selective
 from tillhouse.llm.identifiers import CANDIDATE, mentions, row_key
 from tillhouse.llm.storing import store
 from tillhouse.operators.joins import heavy_values, split_lookup
@@ -102,8 +102,8 @@ def _learn(docs: DataFrame, edges: DataFrame, known: DataFrame, bootstrap: Boots
         if promising.isEmpty():
             break
         tried = tried.union(promising.select("pattern"))
-        reliable = with_uses(promising, docs).where(F.col("instances") >= bootstrap.min_share * F.col("uses"))
-        vouched = split_lookup(edges, reliable.select("pattern", "confidence"), ["pattern"], hot=common)
+        reliable = selective(promising, docs, bootstrap.min_share).select("pattern", "confidence")
+        vouched = split_lookup(edges, reliable, ["pattern"], hot=common)
         best = vouched.groupBy("value").agg(F.max("confidence").alias("confidence"))
         new = store(best.join(known, "value", "left_anti"))
         if new.isEmpty():
