@@ -6,6 +6,7 @@ import html
 import random
 import re
 from functools import cache
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -71,6 +72,46 @@ def test_differencing_alone_removes_unlabelled_templates_and_spares_copies(spark
     assert rows_of(found, "page_id", "text", "n_shared_lines") == expected
 
 
+@pytest.mark.parametrize("run_pages", [4, 128])
+def test_every_page_of_a_large_group_of_copies_loses_the_template(spark, many_partitions, run_pages):
+    rng, rows, expected = random.Random(5), [], []
+    for host, (markup, near) in enumerate(product(["", "<article>"], [False, True])):
+        for number in range(9):
+            article = [" ".join(prose(rng, 30)) for _ in range(3)]
+            for copy in range(1000 if number == 4 else 1):
+                lines = [*article, *[f"visit {copy} to story {number}"] * near]
+                url = f"http://site{host}.test/{number}?copy={copy}"
+                rows.append((len(rows), url, markup + unlabelled_page(f"site {host}", lines)))
+                expected.append((len(expected), "\n".join(lines), 4))
+    found = main_text(pages(spark, rows), run_pages=run_pages)
+    assert rows_of(found, "page_id", "text", "n_shared_lines") == expected
+
+
+def test_the_search_widens_until_it_has_the_nearest_partners_or_the_host_ends(spark):
+    rng = random.Random(6)
+    article = [f"sentence {number:03d} of a long story" for number in range(100)]
+
+    def edited(version: int) -> list[str]:
+        changed = rng.sample(range(100), 9)
+        return [f"edit {version} {number}" if number in changed else line for number, line in enumerate(article)]
+
+    sites = [
+        # The original is a copy of each edited version, though these are no copies of each other.
+        ("a.test/0/000", "a", article),
+        *((f"a.test/0/{version:03d}", "a", edited(version)) for version in range(1, 60)),
+        *((f"a.test/{number}", "a", [f"story {number}"]) for number in range(1, 4)),
+        *((f"b.test/news/{number}", "news", [f"story {number}"]) for number in range(6)),
+        *((f"b.test/shop/0?{copy:02d}", "shop", [*article, f"visit {copy}"]) for copy in range(30)),
+        *((f"b.test/shop/{number}", "shop", [f"offer {number}"]) for number in range(1, 4)),
+        *((f"c.test/?{copy}", "c", [*article, f"visit {copy}"]) for copy in range(30)),
+    ]
+    rows = [(number, f"http://{url}", unlabelled_page(*page)) for number, (url, *page) in enumerate(sites)]
+    deleted = dict(rows_of(main_text(pages(spark, rows)), "url", "n_shared_lines"))
+    assert deleted["http://a.test/0/000"] == 4
+    assert {count for url, count in deleted.items() if "b.test" in url} == {4}
+    assert {count for url, count in deleted.items() if "c.test" in url} == {0}
+
+
 def test_a_marked_article_loses_only_what_all_partners_share(spark):
     def page(number: int, quote: str) -> tuple:
         return number, f"http://a.test/{number}", f"<article><p>own story number {number}<p>{quote}<p>Print me"

@@ -6,10 +6,11 @@ runs of pages, so a host of any size is spread over many tasks.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -22,55 +23,98 @@ from tillhouse.llm.html_lines import page_lines
 from tillhouse.llm.storing import store
 from tillhouse.llm.tasks import Batches, map_groups, map_partitions, tuples
 from tillhouse.llm.url_filter import host_and_path
-from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.joins import append_rows, heavy_values, lookup, split_lookup
+from tillhouse.operators.ordered import number_rows, with_preceding
 
 # Two pages that share this much of their text are copies of one article, and say nothing about the template.
 _COPY_SHARE = 0.9
 _OUTLINE = np.dtype([("hash", "<u8"), ("chars", "<u4")])
 _PARSED = "page_id bigint, url string, lines array<string>, marked boolean, outline binary"
+_SEARCHED = "content string, shared array<boolean>, settled boolean, among_copies boolean"
+_VISIT = ("place", "content", "path", "marked", "outline")
+_WIDENING = 4
 
 
 class _Page(NamedTuple):
     place: int
-    row: int
+    content: str
     path: str
     marked: bool
     hashes: list[int]
     chars: list[int]
 
 
+_Align = Callable[[Iterable[_Page]], Iterator[list[int]]]
+
+
 def main_text(pages: DataFrame, partners: int = 3, separator: str = "\n", run_pages: int = 128) -> DataFrame:
     """Each page's `page_id`, `url`, article `text` and `n_shared_lines`, the lines that differencing deleted.
 
     A page is aligned with the `partners` pages of its host whose paths are nearest, copies aside. A line
     goes if most alignments share it. A few neighbouring articles may well quote the same sentence, so a line
-    inside a marked article goes only if every page within `2 * partners` places on either side has it, and
-    they are at least two. Menus, adverts and comments differ from page to page, so no comparison finds
-    them; they are left out beforehand, by their markup.
+    inside a marked article goes only if the nearest `2 * partners` pages on either side, again copies aside,
+    all have it, and they are at least two. Menus, adverts and comments differ from page to page, so no
+    comparison finds them; they are left out beforehand, by their markup.
+
+    Pages of a host with the same lines count as one, at the first of their paths, and all get its text. The search
+    for partners goes past any number of near copies. A long stretch of them is represented by the pages at its ends.
 
     Null or empty html gives empty text. A page without a host or a partner keeps its lines. Each input row,
     repeated or without an id, gives one row. Equal paths are ordered by id; other columns are ignored.
     """
     parsed = map_partitions(pages.select(F.col("page_id").cast("bigint"), "url", "html"), _parse, _PARSED)
-    parsed = store(parsed.withColumn("row", F.monotonically_increasing_id()))
+    digest = F.sha2(F.concat_ws(" ", "host", F.col("marked").cast("string"), F.hex("outline")), 256)
+    content = F.when(F.expr("host != '' AND length(outline) > 0"), F.substring(digest, 1, 32))
+    parsed = store(parsed.select("*", *host_and_path(F.col("url"))).withColumn("content", content))
 
-    outlines = parsed.select(*host_and_path(F.col("url")), "page_id", "row", "marked", "outline")
-    comparable = outlines.where("host != '' AND length(outline) > 0")
-    placed = number_rows(comparable, ["path", "page_id", "row"], "place", ["host"])
-    # A page also visits the runs that it is within reach of, so that results do not depend on where runs end.
-    reach = 2 * partners
-    runs = F.sequence(*(F.floor(F.greatest(F.col("place") + step, F.lit(0)) / run_pages) for step in (-reach, reach)))
-    visits = placed.select("host", F.explode(runs).alias("run"), "place", "row", "path", "marked", "outline")
-    difference = partial(_difference_run, partners=partners, reach=reach, run_pages=run_pages)
-    deletions = store(map_groups(visits, ["host", "run"], difference, "row bigint, shared array<boolean>"))
+    first = F.min(F.struct("path", "page_id", "host", "marked", "outline")).alias("first")
+    distinct = parsed.where("content IS NOT NULL").groupBy("content").agg(first, F.count("*").alias("copies"))
+    distinct = store(distinct.select("content", "copies", "first.*"))
+    placed = number_rows(distinct.drop("copies"), ["path", "page_id", "content"], "place", ["host"])
+    deletions = store(_deletions(placed, partners, run_pages))
 
     kept = F.filter("lines", lambda _, number: ~F.coalesce(F.get("shared", number), F.lit(False)))
     n_shared = F.coalesce(F.array_size(F.array_remove("shared", False)), F.lit(0))
-    return parsed.join(deletions, "row", "left").select(
+    return split_lookup(parsed, deletions, ["content"], "left", heavy_values(distinct, "content", "copies")).select(
         "page_id", "url", F.array_join(kept, separator).alias("text"), n_shared.alias("n_shared_lines")
     )
 
 
+def _deletions(placed: DataFrame, partners: int, run_pages: int) -> DataFrame:
+    """Which lines are `shared`, for each `content` that loses any. The reach grows until every page is settled."""
+
+    def search(visits: DataFrame, reach: int) -> DataFrame:
+        difference = partial(_difference_run, partners=partners, reach=reach)
+        visits = visits.select("host", "run", "seeks", "offered", *_VISIT)
+        return store(map_groups(visits, ["host", "run"], difference, _SEARCHED))
+
+    # A page also visits the runs that it is within reach of, so that results do not depend on where runs end.
+    reach = 2 * partners
+    runs = F.sequence(*(F.floor(F.greatest(F.col("place") + step, F.lit(0)) / run_pages) for step in (-reach, reach)))
+    placed = placed.withColumn("home", F.floor(F.col("place") / run_pages))
+    visits = placed.withColumn("run", F.explode(runs))
+    searches = [search(visits.withColumns({"seeks": F.expr("run = home"), "offered": F.lit(True)}), reach)]
+
+    # Leaving out the inside of each stretch of near copies spares comparing all its pages with each other.
+    offered = placed.join(searches[0].where("NOT among_copies"), "content", "left_semi")
+    while not (unsettled := searches[-1].where("NOT settled")).isEmpty():
+        reach *= _WIDENING
+        searches.append(search(_wider_visits(placed.join(unsettled, "content", "left_semi"), offered, reach), reach))
+    return append_rows(*searches).where("shared IS NOT NULL").select("content", "shared")
+
+
+def _wider_visits(seekers: DataFrame, offered: DataFrame, reach: int) -> DataFrame:
+    """The seekers in their own runs, joined there by the `reach` offered pages on either side of each."""
+    offered = lookup(offered, seekers.select("host").distinct(), ["host"], "left_semi")
+    both = append_rows(seekers.withColumn("seeks", F.lit(True)), offered.withColumn("seeks", F.lit(False)))
+    both = store(both.withColumn("offered", ~F.col("seeks")))
+    ranked = store(with_preceding(both, ["place", "offered"], ["host"], {"rank": F.col("offered").cast("int")}))
+    seekers = ranked.where("seeks").withColumn("run", F.col("home"))
+    ranks = F.sequence(F.greatest(F.min("rank") - reach, F.lit(0)), F.max("rank") + reach).alias("ranks")
+    wanted = seekers.groupBy("host", "run").agg(ranks).select("host", "run", F.explode("ranks").alias("rank"))
+    return append_rows(seekers, lookup(wanted, ranked.where("offered"), ["host", "rank"]))
+
+
 def common_subsequence(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
     """The positions in `ours` of a longest common subsequence."""
     codes = {value: code for code, value in enumerate(set(ours).intersection(theirs))}
@@ -111,44 +155,63 @@ def _parse(batches: Batches) -> Iterator[tuple]:
         yield page_id, url, lines, marked, outline.tobytes()
 
 
-def _difference_run(key: tuple, rows: list[tuple], partners: int, reach: int, run_pages: int) -> Iterator[tuple]:
-    _, run = key
-    pages = []
-    for *fields, packed in sorted(rows):
+def _difference_run(_: tuple, rows: list[tuple], partners: int, reach: int) -> Iterator[tuple]:
+    seekers, others = [], []
+    for seeks, offered, *fields, packed in rows:
         outline = np.frombuffer(packed, _OUTLINE)
-        pages.append(_Page(*fields, outline["hash"].tolist(), outline["chars"].tolist()))
-    for index, page in enumerate(pages):
-        if page.place // run_pages == run:
-            around = pages[max(index - reach, 0) : index] + pages[index + 1 : index + 1 + reach]
-            if shared := _template_lines(page, around, partners):
-                yield page.row, [number in shared for number in range(len(page.hashes))]
-
-
-def _template_lines(page: _Page, around: list[_Page], partners: int) -> set[int]:
-    alignments = _alignments(page, around)
-    return _shared_by_all(alignments) if page.marked else _shared_by_most(list(islice(alignments, partners)))
+        page = _Page(*fields, outline["hash"].tolist(), outline["chars"].tolist())
+        if seeks:
+            seekers.append(page)
+        if offered:
+            others.append(page)
+    others.sort()
+    places = [other.place for other in others]
+    for page in seekers:
+        start, end = bisect_left(places, page.place), bisect_right(places, page.place)
+        sides = others[max(start - reach, 0) : start][::-1], others[end : end + reach]
+        align = partial(_alignments, page, {})
+        lines = (_shared_by_all if page.marked else _shared_by_most)(page, sides, align, partners, reach)
+        shared = [number in lines for number in range(len(page.hashes))] if lines else None
+        yield page.content, shared, lines is not None, next(align(chain(*sides)), None) is None
+
+
+def _alignments(page: _Page, known: dict[int, list[int]], others: Iterable[_Page]) -> Iterator[list[int]]:
+    """The lines that the page shares with each of the others that is no copy of it."""
+    for other in others:
+        if other.place not in known:
+            known[other.place] = common_subsequence(page.hashes, other.hashes)
+        shared = known[other.place]
+        if sum(page.chars[number] for number in shared) < _COPY_SHARE * max(sum(page.chars), sum(other.chars)):
+            yield shared
 
 
-def _alignments(page: _Page, around: list[_Page]) -> Iterator[list[int]]:
-    """The lines that the page shares with each neighbour that is no copy of it, nearest first."""
+def _shared_by_most(page: _Page, sides: tuple, align: _Align, partners: int, reach: int) -> set[int] | None:
+    """None if one of the nearest partners may lie beyond the reach."""
 
     def distance(other: _Page) -> tuple[int, int]:
         return -len(commonprefix([page.path, other.path])), abs(page.place - other.place)
 
-    for other in sorted(around, key=distance):
-        shared = common_subsequence(page.hashes, other.hashes)
-        if sum(page.chars[number] for number in shared) < _COPY_SHARE * max(sum(page.chars), sum(other.chars)):
-            yield shared
-
-
-def _shared_by_most(alignments: list[list[int]]) -> set[int]:
+    nearest = sorted(chain(*sides), key=distance)
+    edges = [nearest.index(side[-1]) + 1 for side in sides if side and len(side) == reach]
+    alignments = list(islice(align(nearest[: min(edges, default=None)]), partners))
+    if edges and len(alignments) < partners:
+        return None
     votes = Counter(number for shared in alignments for number in shared)
     return {number for number, count in votes.items() if 2 * count > len(alignments)}
 
 
-def _shared_by_all(alignments: Iterator[list[int]]) -> set[int]:
-    """Empty without two alignments. No further page is aligned once no line is left."""
-    lines = set(next(alignments, ())).intersection(next(alignments, ()))
-    while lines and (shared := next(alignments, None)) is not None:
-        lines.intersection_update(shared)
-    return lines
+def _shared_by_all(page: _Page, sides: tuple, align: _Align, partners: int, reach: int) -> set[int] | None:
+    """Empty without two alignments, and None if pages beyond the reach have a say.
+
+    No further page is aligned once no line is left.
+    """
+    lines, counts = set(range(len(page.hashes))), [0, 0]
+    for number, side in enumerate(sides):
+        for shared in islice(align(side), 2 * partners):
+            counts[number] += 1
+            lines.intersection_update(shared)
+            if not lines:
+                return lines
+    if any(count < 2 * partners and len(side) == reach for count, side in zip(counts, sides)):
+        return None
+    return lines if sum(counts) >= 2 else set()
