@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import product
+
+import pytest
 
 from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, plan_of, prose, stored_rows, with_clashes
@@ -93,6 +96,31 @@ def test_a_pattern_that_mostly_surrounds_ordinary_words_vouches_for_nothing(spar
     assert set(learnt(docs, bootstrap=Bootstrap(min_share=0))) == {"555-0142", "1234567"}
 
 
+def different_words() -> list[str]:
+    return ["".join(letters) for letters in product("abcdefghijklmno", repeat=3)]
+
+
+@pytest.mark.parametrize("ending", ["{} soon", "cc {}@example.org"])
+def test_one_identifier_in_thousands_of_sentences_does_not_reject_its_pattern(spark, ending):
+    texts = [
+        "write to bob@intranet",
+        *(f"write to user{number}@example.com" for number in range(20)),
+        *(f"write to user0@example.com {ending.format(word)}" for word in different_words()),
+    ]
+    redacted = redact_personal_data(documents(spark, enumerate(texts)))
+    assert rows_of(redacted.where("doc_id = 0"), "text") == [("write to [IDENTIFIER]",)]
+
+
+@pytest.mark.parametrize("sentence", ["tel:555-0100 {}", "tel: +1 555 010 0000 {}"])
+def test_the_share_of_a_pattern_is_that_of_its_phrases_around_a_candidate(spark, sentence):
+    words = different_words()
+    texts = [*map(sentence.format, words[:100]), *(f"tel: {word}" for word in words[:900])]
+    docs = documents(spark, enumerate(texts))
+    pattern = pattern_instances(mentions(documents(spark, [(0, "tel:555-0100")])))
+    pattern = pattern.groupBy("pattern").count().toDF("pattern", "instances")
+    assert [selective(pattern, docs, share).count() for share in (0.07, 0.14)] == [1, 0]
+
+
 def test_ruling_out_common_patterns_early_equals_one_count_over_all_texts(spark):
     rng = random.Random(4)
     texts = [" ".join([*prose(rng, 20), f"ID-{10_000 + number}", *prose(rng, 20)]) for number in range(1500)]

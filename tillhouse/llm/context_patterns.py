@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.identifiers import is_telling, may_have_mentions, split_at_tokens
 from tillhouse.llm.storing import store
 
 # The bitmap of wanted patterns has at most this many 64-bit cells, however many patterns there are.
@@ -24,14 +25,18 @@ def pattern_instances(candidates: DataFrame) -> DataFrame:
 
 
 def selective(patterns: DataFrame, docs: DataFrame, min_share: float) -> DataFrame:
-    """The patterns whose `instances` are at least `min_share` of their uses in all texts.
+    """The patterns that surround a candidate in at least `min_share` of their distinct phrases in all texts.
 
-    More text only adds uses, so a pattern that has too many in a part of the texts has too many in all. Ruling
-    those out first leaves the result as it is, and spares the full count every occurrence of "the _".
+    The phrases around candidates are counted first, over all texts. More text only adds uses, so a pattern that
+    has too many for that count in a part of the texts has too many in all. Ruling those out first leaves the
+    result as it is, and spares the full count every occurrence of "the _".
     """
+    held = _phrases(docs.where(may_have_mentions(F.col("text")))).where("holds_candidate").distinct()
+    hits = held.groupBy("pattern").agg(F.count("*").alias("hits"))
+    patterns = store(patterns.join(hits, "pattern", "left").fillna(0, ["hits"]))
     for texts in (*(docs.sample(share, seed=0) for share in _EARLY_SHARES), docs):
-        patterns = store(with_uses(patterns, texts).where(F.col("instances") >= min_share * F.col("uses")).drop("uses"))
-    return patterns
+        patterns = store(with_uses(patterns, texts).where(F.col("hits") >= min_share * F.col("uses")).drop("uses"))
+    return patterns.drop("hits")
 
 
 def with_uses(patterns: DataFrame, docs: DataFrame) -> DataFrame:
@@ -44,19 +49,48 @@ def with_uses(patterns: DataFrame, docs: DataFrame) -> DataFrame:
     bit = F.expr("shiftleft(1L, int(pattern & 63))")
     bitmap = patterns.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
 
-    slots = docs.select(_words("text").alias("words")).select("words", F.posexplode_outer("words"))
-    phrase = [F.get("words", F.col("pos") + offset) for offset in range(-2, 3)]
-    phrases = slots.select(*phrase).toDF("second_last", "last", "word", "first", "second")
-    around = _patterns(*map(F.col, phrases.drop("word").columns))
-    seen = phrases.withColumn("pattern", F.explode(around)).select("*", cell)
+    seen = _phrases(docs).select("*", cell)
     wanted = seen.join(F.broadcast(bitmap), "cell").where(F.col("bits").bitwiseAND(bit) != 0)
-    uses = F.approx_count_distinct(F.xxhash64(*phrases.columns), _COUNT_ERROR).alias("uses")
+    uses = F.approx_count_distinct("phrase", _COUNT_ERROR).alias("uses")
     return patterns.join(wanted.groupBy("pattern").agg(uses), "pattern", "left").fillna(0, ["uses"])
 
 
-def _words(text: str) -> Column:
-    words = F.regexp_extract_all(F.regexp_replace(F.lower(text), "[0-9]+", "0"), F.lit(r"\S+"), 0)
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _phrases(docs: DataFrame) -> DataFrame:
+    """Each `pattern` around each slot of the texts, with its five-word `phrase` and whether it `holds_candidate`.
+
+    Different candidates in the slot make different phrases, even if only their digits differ.
+    """
+    slots = docs.select(_slots(F.col("text")).alias("slots")).select("slots", F.posexplode_outer("slots"))
+    words = [F.get("slots", F.col("pos") + offset)["word"] for offset in range(-2, 3)]
+    phrases = slots.select(*words, "col.candidate").toDF("second_last", "last", "word", "first", "second", "candidate")
+    around = _patterns(*map(F.col, phrases.drop("word", "candidate").columns))
+    return phrases.select(
+        F.explode(around).alias("pattern"),
+        F.xxhash64(*phrases.columns).alias("phrase"),
+        F.col("candidate").isNotNull().alias("holds_candidate"),
+    )
+
+
+def _slots(text: Column) -> Column:
+    """The text cut as for its mentions: a candidate is one slot, whatever spaces it holds or punctuation it touches."""
+
+    def slot(word: Column, candidate: Column) -> Column:
+        return F.struct(word.alias("word"), candidate.cast("bigint").alias("candidate"))
+
+    def gap_then_token(gap: Column, token: Column) -> Column:
+        words = F.transform(_words(gap), lambda word: slot(word, F.lit(None)))
+        last = slot(F.xxhash64(_plain(token)), F.when(is_telling(token), F.xxhash64(token)))
+        return F.when(token.isNull(), words).otherwise(F.concat(words, F.array(last)))
+
+    return F.flatten(F.zip_with(*split_at_tokens(text), gap_then_token))
+
+
+def _plain(text: Column | str) -> Column:
+    return F.regexp_replace(F.lower(text), "[0-9]+", "0")
+
+
+def _words(text: Column | str) -> Column:
+    return F.transform(F.regexp_extract_all(_plain(text), F.lit(r"\S+"), 0), lambda word: F.xxhash64(word))
 
 
 def _patterns(second_last: Column, last: Column, first: Column, second: Column) -> Column:

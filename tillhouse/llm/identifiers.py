@@ -51,7 +51,7 @@ def mentions(docs: DataFrame) -> DataFrame:
         i, value, length(gaps[i]) + length(value), right(gaps[i], {_CONTEXT_CHARS}), left(gaps[i + 1], {_CONTEXT_CHARS})
     ))) AS (number, value, advance, before, after)"""
     matches = (
-        docs.where(text.rlike("[0-9@]"))
+        docs.where(may_have_mentions(text))
         .select(row_key(), F.array_compact(F.array(*found)).alias("found"))
         .select("row_key", F.inline_outer("found"))
         .selectExpr("row_key", "kind", with_gaps)
@@ -64,12 +64,27 @@ def mentions(docs: DataFrame) -> DataFrame:
     return valid.withColumn("is_base", _touches_base()).drop("number", "advance")
 
 
+def may_have_mentions(text: Column) -> Column:
+    return text.rlike("[0-9@]")
+
+
+def split_at_tokens(text: Column) -> tuple[Column, Column]:
+    """The gaps around the tokens with a digit or an at sign, and those tokens. The telling ones are candidates."""
+    pattern, has_any = _PATTERNS[CANDIDATE], may_have_mentions(text)
+    gaps = F.when(has_any, F.split(text, pattern)).otherwise(F.array(text))
+    return gaps, F.when(has_any, F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
+
+
+def is_telling(token: Column) -> Column:
+    digits = F.regexp_replace(token, "[^0-9]+", "")
+    return (F.length(token) >= _MIN_CANDIDATE_CHARS) & ((F.length(digits) >= 4) | token.contains("@"))
+
+
 def _passes_check(value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]+", "")
     is_address = F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
     is_card = F.when(F.length(digits).between(16, 19), _passes_luhn(digits))
-    is_telling = (F.length(value) >= _MIN_CANDIDATE_CHARS) & ((F.length(digits) >= 4) | value.contains("@"))
-    checks = {"ip": is_address, "card": is_card, "phone": F.length(digits).between(8, 15), CANDIDATE: is_telling}
+    checks = {"ip": is_address, "card": is_card, "phone": F.length(digits).between(8, 15), CANDIDATE: is_telling(value)}
     return F.coalesce(*(F.when(F.col("kind") == kind, checks.get(kind, True)) for kind in KINDS))
 
 

@@ -27,8 +27,8 @@ class Bootstrap:
     Each of at most `passes` passes accepts the instances of the patterns that reach `min_confidence`. An
     instance keeps the confidence of the pattern that found it, so confidence fades along a chain of finds.
 
-    A pattern's instances must also make up `min_share` of its uses in all texts. Otherwise "the _" would vouch
-    for any number, in a corpus where most long numbers happen to be personal.
+    A pattern must also surround a candidate in `min_share` of its distinct phrases in all texts. Otherwise "the _"
+    would vouch for any number, in a corpus where most long numbers happen to be personal.
     """
 
     min_confidence: float = 0.7
