@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY, frame, rows_of
 from tests.definitions import assert_matches_definition
-from tillhouse.operators.cleaning import ready_to_join
-from tillhouse.operators.joins import hot_values, lookup, split_lookup
-from tillhouse.operators.marts import product_mart, sales_mart
+from tillhouse.operators.cleaning import clean_lines, ready_to_join
+from tillhouse.operators.joins import drop_unmatched, hot_values, lookup, split_lookup
+from tillhouse.operators.marts import both_marts, product_mart, sales_mart
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.operators.repeating import repeat_rows
 from tillhouse.operators.synthetic import draw_lines, draw_orders, sequential_order_ids
@@ -75,6 +75,29 @@ def test_a_split_join_equals_a_plain_one_and_spreads_the_hot_ids(spark, lopsided
     assert set(tasks) == {"left": {HOT_ORDER, None}, "left_anti": {None}}.get(how, {HOT_ORDER})
 
 
+def test_cleaning_leaves_the_lines_in_the_task_that_read_them(lopsided, many_partitions):
+    cleaned = clean_lines(lopsided.lines.withColumn("reader", F.spark_partition_id()), lopsided.orders)
+    placed = cleaned.select((F.col("reader") == F.spark_partition_id()).cast("int").alias("stayed"))
+    assert placed.agg(F.avg("stayed")).first()[0] > 0.99
+
+
+@pytest.mark.parametrize("cells", [1, 2**20])
+def test_dropping_unmatched_rows_equals_a_semi_join_however_full_the_bitmap(spark, many_partitions, monkeypatch, cells):
+    monkeypatch.setattr("tillhouse.operators.joins._CELLS", cells)
+    types = {"name": "string", "day": "int"}
+    keys = [(name, day) for name in (None, *map(str, range(200))) for day in (None, 1, 2)]
+    rows = frame(spark, types, [*keys, *keys, *[("hot", 1), ("hot", 2)] * 50])
+    table = frame(spark, types, [*keys[::2], *keys[::5], ("hot", 1)])
+    assert rows_of(drop_unmatched(rows, table, list(types))) == rows_of(rows.join(table, list(types), "left_semi"))
+
+
+def test_both_marts_store_no_more_than_their_own_rows(spark, lopsided, many_partitions):
+    marts = both_marts(lopsided)
+    sales, products = map(rows_of, marts)
+    assert (sales, products) == (rows_of(sales_mart(lopsided)), rows_of(product_mart(lopsided)))
+    assert spark.read.parquet(*marts.products.inputFiles()).count() == len(sales) + len(products)
+
+
 def test_a_hot_order_costs_the_product_mart_no_further_scan_or_join(lopsided, many_partitions):
     plan = final_plan(product_mart(lopsided))
     assert plan.count("FileScan parquet") == 2

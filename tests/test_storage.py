@@ -16,7 +16,7 @@ from tillhouse.schemas import PRODUCT_MART, SALES_MART, SILVER_LINES, SILVER_ORD
 from tillhouse.session import fit_to_input, settings
 from tillhouse.sources.files import Files
 from tillhouse.sources.lake import Lake, MissingSnapshot
-from tillhouse.sources.scratch import scratch_folder, shared_folder, temporary_stage
+from tillhouse.sources.scratch import scratch_folder, shared_folder, stage, temporary_stage
 from tillhouse.sources.versioned import VersionedTable
 
 EARLIER = date(2025, 1, 12)
@@ -75,6 +75,14 @@ def test_backfilling_one_date_replaces_it_even_with_no_rows(spark, lake):
     assert untouched.items() <= data_files(lake.root).items()
 
 
+def test_backfilling_one_date_does_not_touch_the_lines_of_another(spark, lake):
+    raw = snapshot(spark, [order("A", day=EARLIER), order("A")], [line("A", day=EARLIER), line("A")])
+    order_id = F.when(F.col("ingestion_date") == DAY, F.col("order_id")).otherwise(F.raise_error("another date"))
+    lines = stage(raw.lines, partition_by="ingestion_date").withColumn("order_id", order_id)
+    backfill(lake, raw._replace(lines=lines), [DAY])
+    assert rows_of(lake.read(SILVER_LINES, DAY)) == [line("A")]
+
+
 class TestVersionedTable:
     @pytest.fixture
     def counts(self, spark, tmp_path):

@@ -122,7 +122,7 @@ def audit_sample(sales: Snapshot, share: Decimal = Decimal("0.01"), seed: int =
     """
     orders = with_calendar(sales.orders).select(*ORDER_KEY, "order_ts", "region", *MONTH)
     drawn = stage(stratified_sample(orders, ["region", *MONTH], Draws(seed, ["order_id"]).ticket("audit"), share))
-    return order_totals(Snapshot(drawn, remove_orphans(sales.lines, drawn))).selectExpr(
+    return order_totals(Snapshot(drawn, remove_orphans(sales.lines, drawn, most_stay=False))).selectExpr(
         "order_id",
         "region",
         *MONTH,
