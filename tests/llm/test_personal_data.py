@@ -15,6 +15,8 @@ from tillhouse.llm.context_patterns import pattern_instances, selective, with_us
 from tillhouse.llm.identifiers import CANDIDATE, mentions
 from tillhouse.llm.personal_data import Bootstrap, redact_personal_data, with_personal_data
 from tillhouse.llm.queries import personal_data_spans
+from tillhouse.llm.storing import store
+from tillhouse.session import settings
 
 CARD = "4111 1111 1111 1111"
 
@@ -132,6 +134,21 @@ def test_ruling_out_common_patterns_early_equals_one_count_over_all_texts(spark)
     assert rows_of(selective(patterns, docs, 0.5), "pattern") == expected
 
 
+def generated_rows(step) -> int:
+    own = step.metrics().apply("numOutputRows").value() if step.nodeName() == "Generate" else 0
+    return own + sum(generated_rows(step.children().apply(place)) for place in range(step.children().size()))
+
+
+def test_counting_a_rare_pattern_makes_no_row_for_every_word(spark):
+    words = different_words()
+    docs = documents(spark, enumerate([None, "", *(" ".join([*words, "fax", word]) for word in words[:5])]))
+    pattern = store(pattern_instances(mentions(documents(spark, [(0, "fax 555-0100")]))).select("pattern"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counted = with_uses(pattern, docs)
+        assert [row.uses for row in counted.collect()] == [5]
+        assert 5 <= generated_rows(counted._jdf.queryExecution().executedPlan()) < len(words) // 10
+
+
 def test_given_seeds_start_a_new_kind(spark):
     docs = documents(spark, [(number, f"patient record MR-{7000 + number}") for number in range(12)])
     assert len(learnt(docs, seeds=frame(spark, {"value": "string"}, [(f"MR-{7000 + n}",) for n in range(10)]))) == 12

@@ -15,6 +15,11 @@ def number_for(key: Column, numbers: Mapping[int, float]) -> Column:
     return F.try_element_at(table, key)
 
 
+def whole_number_at(place: Column, numbers: Iterable[int]) -> Column:
+    """The number at a place counted from 0; null if there is none."""
+    return F.get(_array(numbers, "bigint"), place)
+
+
 def _array(values: Iterable[float], kind: str) -> Column:
     # Spark folds the text into one constant, and reuses its generated code when only the numbers change.
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

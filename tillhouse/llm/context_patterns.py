@@ -5,14 +5,18 @@ Words and patterns are hashes. Letter case and the values of numbers are ignored
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import whole_number_at
 from tillhouse.llm.identifiers import is_telling, may_have_mentions, split_at_tokens
 from tillhouse.llm.storing import store
 
 # The bitmap of wanted patterns has at most this many 64-bit cells, however many patterns there are.
 _CELLS = 2**20
+_CELLS_PER_PATTERN = 16
 _COUNT_ERROR = 0.1
 _EARLY_SHARES = (0.01, 0.1)
 
@@ -31,7 +35,7 @@ def selective(patterns: DataFrame, docs: DataFrame, min_share: float) -> DataFra
     has too many for that count in a part of the texts has too many in all. Ruling those out first leaves the
     result as it is, and spares the full count every occurrence of "the _".
     """
-    held = _phrases(docs.where(may_have_mentions(F.col("text")))).where("holds_candidate").distinct()
+    held = _phrases(docs.where(may_have_mentions(F.col("text"))), _around_candidate).distinct()
     hits = held.groupBy("pattern").agg(F.count("*").alias("hits"))
     patterns = store(patterns.join(hits, "pattern", "left").fillna(0, ["hits"]))
     for texts in (*(docs.sample(share, seed=0) for share in _EARLY_SHARES), docs):
@@ -42,33 +46,49 @@ def selective(patterns: DataFrame, docs: DataFrame, min_share: float) -> DataFra
 def with_uses(patterns: DataFrame, docs: DataFrame) -> DataFrame:
     """Add each `pattern`'s `uses`: about how many distinct five-word phrases of the texts have it around any word.
 
-    A bitmap of bounded size discards nearly all other patterns where the text is read, and each task sends
-    one sketch per pattern. So the words are never shuffled, and a frequent pattern makes no task hot.
+    A bitmap of bounded size discards nearly all other patterns while a text is still one row, and each task sends
+    one sketch per pattern. So words become no rows and are never shuffled, and a frequent pattern makes no task hot.
     """
-    cell = F.pmod(F.shiftright("pattern", 6), _CELLS).alias("cell")
-    bit = F.expr("shiftleft(1L, int(pattern & 63))")
-    bitmap = patterns.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
-
-    seen = _phrases(docs).select("*", cell)
-    wanted = seen.join(F.broadcast(bitmap), "cell").where(F.col("bits").bitwiseAND(bit) != 0)
+    if patterns.isEmpty():
+        return patterns.withColumn("uses", F.lit(0).cast("bigint"))
+    may_be_wanted = _bitmap_test(patterns)
+    wanted = _phrases(docs, lambda around, _: F.filter(around, may_be_wanted))
     uses = F.approx_count_distinct("phrase", _COUNT_ERROR).alias("uses")
     return patterns.join(wanted.groupBy("pattern").agg(uses), "pattern", "left").fillna(0, ["uses"])
 
 
-def _phrases(docs: DataFrame) -> DataFrame:
-    """Each `pattern` around each slot of the texts, with its five-word `phrase` and whether it `holds_candidate`.
+def _bitmap_test(patterns: DataFrame) -> Callable[[Column], Column]:
+    """A test that each given `pattern` passes, and about one in a thousand others until the bitmap stops growing."""
+    size = min(_CELLS, _CELLS_PER_PATTERN * patterns.count())
+
+    def cell(pattern: Column) -> Column:
+        return F.pmod(F.shiftright(pattern, 6), size).cast("int")
+
+    bit = F.expr("shiftleft(1L, int(pattern & 63))")
+    bits = dict(patterns.groupBy(cell(F.col("pattern"))).agg(F.bit_or(bit)).collect())
+    bitmap = [bits.get(place, 0) for place in range(size)]
+    return lambda pattern: F.bit_get(whole_number_at(cell(pattern), bitmap), pattern.bitwiseAND(63).cast("int")) == 1
+
 
+def _around_candidate(around: Column, candidate: Column) -> Column:
+    return F.when(candidate.isNotNull(), around).otherwise(F.array())
+
+
+def _phrases(docs: DataFrame, choose: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each chosen `pattern` around each slot of the texts, with its five-word `phrase`.
+
+    `choose` gets a slot's patterns and its candidate, or null, and returns the patterns that are to become rows.
     Different candidates in the slot make different phrases, even if only their digits differ.
     """
-    slots = docs.select(_slots(F.col("text")).alias("slots")).select("slots", F.posexplode_outer("slots"))
-    words = [F.get("slots", F.col("pos") + offset)["word"] for offset in range(-2, 3)]
-    phrases = slots.select(*words, "col.candidate").toDF("second_last", "last", "word", "first", "second", "candidate")
-    around = _patterns(*map(F.col, phrases.drop("word", "candidate").columns))
-    return phrases.select(
-        F.explode(around).alias("pattern"),
-        F.xxhash64(*phrases.columns).alias("phrase"),
-        F.col("candidate").isNotNull().alias("holds_candidate"),
-    )
+
+    def chosen(candidate: Column, place: Column) -> Column:
+        words = [F.get("word", place + offset) for offset in range(-2, 3)]
+        phrase = F.xxhash64(*words, candidate).alias("phrase")
+        patterns = choose(_patterns(*words[:2], *words[3:]), candidate)
+        return F.transform(patterns, lambda pattern: F.struct(pattern.alias("pattern"), phrase))
+
+    slots = docs.select(_slots(F.col("text")).alias("slots")).select("slots.word", "slots.candidate")
+    return slots.select(F.inline(F.flatten(F.transform("candidate", chosen))))
 
 
 def _slots(text: Column) -> Column:
