@@ -10,13 +10,14 @@ from pathlib import Path
 import pytest
 
 from tests import worked_example
-from tests.builders import DAY, frame, line, numbered, order, rows_of, snapshot
+from tests.builders import DAY, data_files, frame, line, numbered, order, rows_of, snapshot
 from tillhouse.plans.bronze import ingest_delivery, land_snapshots, landed_snapshots
 from tillhouse.plans.silver import bronze_to_silver
 from tillhouse.schemas import BRONZE_ORDERS, NUMBERED_TEXT, SILVER_ORDERS
 from tillhouse.session import settings
 from tillhouse.sources.delivery import LINES_FEED, ORDERS_FEED, BadDelivery, parse_numbered_text, read_csv_files
 from tillhouse.sources.headers import read_by_header
+from tillhouse.sources.scratch import shared_folder
 
 
 def read_field(spark, feed, template, column, fields):
@@ -165,6 +166,24 @@ def test_a_delivery_lacking_a_column_is_refused_and_changes_nothing(spark, lake,
     assert rows_of(lake.read(SILVER_ORDERS, DAY), "order_id", "region")[0] == ("A1", "North")
 
 
+def test_a_delivery_lands_with_its_odd_rows_and_leaves_no_parquet_copy_in_scratch(spark, lake, tmp_path):
+    # The records are made up: copies, missing ids, a null token, a misspelt number and a file without records.
+    orders, lines = (",".join(feed.fields) for feed in (ORDERS_FEED, LINES_FEED))
+    files = {
+        "orders/1.csv": f"{orders}\nA,,C1\nA,,C1\n,,C2\nB,,NA\n",
+        "orders/2.csv": f"{orders}\n",
+        "order_items/1.csv": f"{lines}\nA,1\nA,1\n,2\nA,three\n",
+    }
+    before = data_files(shared_folder(spark))
+    ingest_delivery(spark, deliver_files(tmp_path / "delivery", files), lake.root, DAY)
+    landed = landed_snapshots(lake, DAY)
+    stored_orders = rows_of(landed.orders, "row_seq", "order_id", "customer_id")
+    assert stored_orders == [(2, "A", "C1"), (3, "A", "C1"), (4, None, "C2"), (5, "B", None)]
+    assert rows_of(landed.lines, "order_id", "line_id") == [("A", 1), ("A", 1), (None, 2)]
+    assert rows_of(lake.read(LINES_FEED.quarantine, DAY), "line_no", "raw_line", "problem") == [(5, "A,three", "value")]
+    assert data_files(shared_folder(spark)) == before
+
+
 def test_the_cleaning_stage_matches_delivered_columns_by_name(spark, lake):
     worked_example.deliver(lake, lines=reversed_columns(worked_example.LINES))
     assert bronze_to_silver(spark, lake.root, DAY, strict=True)["silver_order_items"] == (12, 6)

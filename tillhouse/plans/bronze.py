@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ from tillhouse.sources.delivery import FEEDS
 from tillhouse.sources.headers import read_by_header
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import land, read_landed, write_csv
+from tillhouse.sources.scratch import checkpoint
 
 
 def land_snapshots(lake: Lake, raw: Snapshot, days: Sequence[date] | None = None) -> dict[str, int]:
@@ -34,7 +36,9 @@ def ingest_delivery(spark: SparkSession, delivery: str, root: str, day: date, st
     Each file is read by its own header. Both feeds are judged before either snapshot is replaced.
     """
     lake = Lake(spark, root)
-    feeds = map_concurrently(spark, lambda feed: read_by_header(spark, feed, f"{delivery}/{feed.name}"), FEEDS)
+    # Landing takes the judged rows whole, so encoding them as Parquet first would buy no pruning.
+    read = partial(read_by_header, spark, store=checkpoint)
+    feeds = map_concurrently(spark, lambda feed: read(feed, f"{delivery}/{feed.name}"), FEEDS)
     return land_snapshots(lake, Snapshot(*(accept(lake, day, parsed, strict) for parsed in feeds)), [day])
 
 

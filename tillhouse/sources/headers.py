@@ -14,19 +14,25 @@ from tillhouse.functions.csv_fields import null_if_missing, typed
 from tillhouse.operators.joins import heavy_values, split_lookup
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.sources.delivery import BadDelivery, Feed, ParsedCsv, is_misspelt, keep_judged
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import Stage, stage, temporary_stage
 
 _DIALECT = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _USUAL_WIDTH = 16
 
 
-def read_by_header(spark: SparkSession, feed: Feed, folder: str) -> ParsedCsv:
+def read_by_header(spark: SparkSession, feed: Feed, folder: str, store: Stage = stage) -> ParsedCsv:
     """Parse and number the records of all files in a folder, by file name and then position.
 
     A file whose header lacks one of the feed's fields, or names one twice, is refused. A record with values
     beyond its header has the problem 'shape', and a short one ends in nulls. `line_no` counts records.
+    `store` keeps the judged records; the untyped ones are held only until then.
     """
-    records, files = _records_and_files(spark, folder)
+    with temporary_stage(spark) as hold:
+        return ParsedCsv(feed, store(_judged_records(spark, feed, folder, hold)))
+
+
+def _judged_records(spark: SparkSession, feed: Feed, folder: str, hold: Stage) -> DataFrame:
+    records, files = _records_and_files(spark, folder, hold)
     named_once = F.array(*(F.expr(f"size(filter(header, name -> name = '{name}')) = 1") for name in feed.fields))
     if wrong := files.where(F.array_contains(named_once, False)).first():
         unclear = [name for name in feed.fields if wrong.header.count(name) != 1]
@@ -34,7 +40,7 @@ def read_by_header(spark: SparkSession, feed: Feed, folder: str) -> ParsedCsv:
 
     places = {f"_{name}": F.array_position("header", name).cast("int") for name in feed.fields}
     layouts = with_preceding(files, ["file_name"], sums={"before_file": "size"})
-    layouts = stage(layouts.withColumns({**places, "width": F.size("header")}).drop("header"))
+    layouts = hold(layouts.withColumns({**places, "width": F.size("header")}).drop("header"))
     line_no = F.expr("scan_no - first_scan_no + 1")
     texts = {place: null_if_missing(F.try_element_at("fields", F.col(place)), feed.null_tokens) for place in places}
     values = {name: F.col(f"_{name}") for name in feed.fields}
@@ -46,10 +52,10 @@ def read_by_header(spark: SparkSession, feed: Feed, folder: str) -> ParsedCsv:
         .withColumns({**values, "raw_line": F.array_join("fields", ",", "")})
         .withColumn("problem", problem)
     )
-    return ParsedCsv(feed, stage(keep_judged(feed, judged, ["row_seq", "file_name", "line_no"])))
+    return keep_judged(feed, judged, ["row_seq", "file_name", "line_no"])
 
 
-def _records_and_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _records_and_files(spark: SparkSession, folder: str, hold: Stage) -> tuple[DataFrame, DataFrame]:
     """Each record's `fields` up to its last value, and each file's `header` and `size`.
 
     Spark's reader needs a number of columns, so it is doubled until every header leaves some unused.
@@ -60,10 +66,10 @@ def _records_and_files(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
         scan = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**_DIALECT).csv(folder)
         used = F.coalesce(*(F.when(F.isnotnull(name), width - back) for back, name in enumerate(names[::-1])), F.lit(0))
         fields = F.slice(F.array(*names), 1, used).alias("fields")
-        records = stage(scan.select("_metadata.file_name", F.monotonically_increasing_id().alias("scan_no"), fields))
+        records = hold(scan.select("_metadata.file_name", F.monotonically_increasing_id().alias("scan_no"), fields))
         header = F.transform(F.min_by("fields", "scan_no"), lambda name: F.regexp_replace(name, '^\ufeff|"', ""))
         about = header.alias("header"), F.count("*").alias("size"), F.min("scan_no").alias("first_scan_no")
-        files = stage(records.groupBy("file_name").agg(*about))
+        files = hold(records.groupBy("file_name").agg(*about))
         if files.where(F.size("header") == width).isEmpty():
             return records, files
         width *= 2
