@@ -9,7 +9,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.schemas import (
     BRONZE_LINES,
@@ -86,6 +88,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises by one each time a job reads one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()()), reads
+
+
 def data_files(folder: str) -> dict[Path, int]:
     """Each Parquet file under the folder, with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder.removeprefix("file:")).rglob("*.parquet")}

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal as D
 
 import pyarrow.parquet as pq
@@ -7,13 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, data_files, frame, line, order, rows_of, snapshot
+from tests.builders import DAY, data_files, frame, line, metered, order, rows_of, snapshot
 from tillhouse.operators.cleaning import ready_to_join
 from tillhouse.operators.constraints import ConstraintError, enforce
 from tillhouse.plans import load
+from tillhouse.plans.history import HistoryConflict
 from tillhouse.plans.line_fact import FACT_LINES, load_line_fact
 from tillhouse.plans.load import LoadMode, adopt, load_marts, upsert_fact
 from tillhouse.plans.restatements import REFUSED_BATCHES, apply_fact_batches
+from tillhouse.plans.silver import read_silver
 from tillhouse.queries.sandbox import standing_warehouse
 from tillhouse.queries.warehouse import cluster_facts
 from tillhouse.schemas import (
@@ -25,8 +28,11 @@ from tillhouse.schemas import (
     FACTS,
     PRODUCT_MART,
     SALES_MART,
+    SILVER_LINES,
+    SILVER_ORDERS,
     STAR_TABLES,
     Marts,
+    Snapshot,
 )
 from tillhouse.sources.tables import TableFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -193,3 +199,47 @@ def test_the_line_fact_can_be_reloaded_and_survives_a_refused_load(spark, standi
         load_line_fact(standing, DAY, [], lambda _: unknown)
     ids = rows_of(standing.read(FACT_LINES), "time_id", "region_id", "customer_key", "product_key")
     assert ids == [(7, 5, 1, 1), (7, 5, 1, 1), (7, 5, 1, None)]
+
+
+def test_the_line_fact_cleans_the_orders_once_and_samples_the_lines_once(spark, standing):
+    raw = snapshot(spark, [order("A")], [line("A")])
+    (orders, order_reads), (lines, line_reads) = map(metered, raw)
+    load_line_fact(standing, DAY, [DAY], lambda _: ready_to_join(Snapshot(orders, lines)))
+    # The lines go into the sample, the sales mart, the product dimension and the fact.
+    assert (order_reads.value, line_reads.value) == (1, 4)
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_the_line_fact_takes_first_copies_and_keeps_repeated_and_incomplete_lines(spark, standing, stored):
+    orders = [order("A"), order("A", customer="C0"), order(None), order("B", customer=None)]
+    lines = [line("A"), line("A"), line("A", None, discount=None), line("A", ""), line("B"), line(None)]
+    sales = ready_to_join(snapshot(spark, orders, lines))
+    load_line_fact(standing, DAY, [DAY], lambda _: sales, stored)
+    facts = rows_of(standing.read(FACT_LINES), "order_id", "customer_key", "product_key", "net_line_revenue")
+    assert facts == [("A", 1, 1, D(10)), ("A", 1, 2, D(10)), ("A", 1, 2, D(10)), ("A", 1, None, None)]
+
+
+def test_reloading_the_line_fact_reads_an_earlier_date_only_if_its_files_changed(spark, lake, standing):
+    earlier, meters = date(2025, 6, 1), []
+
+    def store_orders(day, middle):
+        orders = [order("FIRST", "2025-01-01"), order("A", middle), order("LAST", "2025-01-31")]
+        lake.write(SILVER_ORDERS, day, snapshot(spark, orders, []).orders)
+
+    def sales_of(day):
+        tables, reads = zip(*map(metered, read_silver(lake, day)))
+        meters.extend(reads if day == earlier else [])
+        return Snapshot(*tables)
+
+    for day in (earlier, DAY):
+        store_orders(day, "2025-01-15")
+        lake.write(SILVER_LINES, day, snapshot(spark, [], [line("A")]).lines)
+    for _ in range(2):
+        meters.clear()
+        load_line_fact(standing, DAY, [earlier, DAY], sales_of)
+    assert {reads.value for reads in meters} == {0}
+
+    # Only the product's time of sale changes, and only through the files of the orders.
+    store_orders(earlier, "2025-01-16")
+    with pytest.raises(HistoryConflict, match="dim_product"):
+        load_line_fact(standing, DAY, [earlier, DAY], sales_of)

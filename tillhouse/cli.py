@@ -211,7 +211,7 @@ def _lines(spark: SparkSession, args: Arguments) -> None:
     """Load one date of silver as the line-level fact, with the customer and product dimensions."""
     lake = Lake(spark, args.root)
     sales_of = partial(silver.read_silver, lake)
-    line_fact.load_line_fact(_warehouse(spark, args), args.date, lake.dates(SILVER_ORDERS), sales_of)
+    line_fact.load_line_fact(_warehouse(spark, args), args.date, lake.dates(SILVER_ORDERS), sales_of, stored=True)
 
 
 @_command("restate", "--root", "--date", "--tables", "--namespace")

load_fact_order_lines: share clean orders and hot ids between the loads

Symptom: Every step of the line fact load worked out its inputs again from the raw tables.
Evidence: On 0.05 GB it read 31,143,716 rows and shuffled 457 MB in 75 exchanges, at 2,090 CPU seconds a GB. The loaded date's orders were deduplicated five times and its lines sampled three times.
Fix: Keep each date's clean orders once, cut to the five columns in use, and take the hot order and product ids from one sample. Callers with stored silver pass stored=True and get no copy. Changed dates are still recognised by their original files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1561 -> 1416 s, shuffle 4.16 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.05 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 6892 -> 6170 s, shuffle 31.23 -> 26.94 GB, spill 0.00 -> 0.00 GB, read 18.38 -> 12.49 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1679 -> 1421 s, shuffle 4.09 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.02 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -61,10 +61,13 @@ def customer_profiles(orders: DataFrame) -> DataFrame:
     )
 
 
-def product_profiles(sales: Snapshot) -> DataFrame:
-    """When each product sold first and last in a snapshot, and its highest price at that last moment."""
+def product_profiles(sales: Snapshot, hot_orders: Sequence | None = None) -> DataFrame:
+    """When each product sold first and last in a snapshot, and its highest price at that last moment.
+
+    The lines are sampled for their `hot_orders` unless the caller already knows them.
+    """
     return (
-        lines_with_orders(known_products(sales), "order_ts")
+        lines_with_orders(known_products(sales), "order_ts", hot=hot_orders)
         .groupBy(SNAPSHOT, "product_id")
         .agg(F.min("order_ts").alias("first_sold_ts"), F.max(F.struct("order_ts", "unit_price")).alias("last_sale"))
         .withColumns({"last_sold_ts": F.col("last_sale.order_ts"), "latest_price": F.col("last_sale.unit_price")})

@@ -52,6 +52,12 @@ def hot_values(rows: DataFrame, column: str) -> list:
     return heavy_values(rows.select(column).sample(_SAMPLE_SHARE, seed=0), column)
 
 
+def hot_values_by_column(rows: DataFrame, *columns: str) -> dict[str, list]:
+    """The `hot_values` of several columns, from one scan."""
+    sample = stage(rows.select(*columns).sample(_SAMPLE_SHARE, seed=0))
+    return {column: heavy_values(sample, column) for column in columns}
+
+
 def split_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", hot: Sequence | None = None
 ) -> DataFrame:

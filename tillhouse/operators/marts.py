@@ -35,9 +35,10 @@ def with_calendar(orders: DataFrame) -> DataFrame:
     return orders.withColumns(order_month())
 
 
-def lines_with_orders(sales: Snapshot, *order_columns: str) -> DataFrame:
-    """Each line with the named columns of its order, which may include `year` and `month`."""
-    return split_lookup(sales.lines, with_calendar(sales.orders).select(*ORDER_KEY, *order_columns), ORDER_KEY)
+def lines_with_orders(sales: Snapshot, *order_columns: str, **options) -> DataFrame:
+    """Each line with the named columns of its order, which may include `year` and `month`. `options` go to the join."""
+    orders = with_calendar(sales.orders).select(*ORDER_KEY, *order_columns)
+    return split_lookup(sales.lines, orders, ORDER_KEY, **options)
 
 
 def with_line_revenue(lines: DataFrame) -> DataFrame:

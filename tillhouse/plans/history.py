@@ -9,9 +9,9 @@ keys and change dates that readers already hold.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,17 +93,21 @@ def applied_dates(table: VersionedTable) -> list[date]:
     return [date.fromisoformat(f"{step:08d}") for step in table.steps()]
 
 
-def _pending(table: VersionedTable, days: Sequence[date], rows_of: RowsOfDate) -> Iterator[tuple[date, DataFrame]]:
+def _pending(
+    table: VersionedTable, days: Sequence[date], rows_of: RowsOfDate, source_of: RowsOfDate | None = None
+) -> Iterator[tuple[date, DataFrame]]:
     """The dates not yet applied, in order, each with its rows. The applied ones are first checked for changes."""
+    rows_of = cache(rows_of)
+    source_of = source_of or rows_of
     applied = applied_dates(table)
     pending = sorted(set(days).difference(applied))
     if applied and pending and pending[0] < applied[-1]:
         raise HistoryConflict(f"{pending[0]} arrived after {applied[-1]}; rebuild {table.folder} elsewhere")
     for day in sorted(set(days).intersection(applied)):
-        if not _InputRecord(table, day).matches(rows_of(day)):
+        if not _InputRecord(table, day).matches(source_of(day), partial(rows_of, day)):
             raise HistoryConflict(f"{day} has changed since it was applied; rebuild {table.folder} elsewhere")
     for day in pending:
-        yield day, _InputRecord(table, day).take(rows_of(day))
+        yield day, _InputRecord(table, day).take(source_of(day), rows_of(day))
 
 
 class _InputRecord:
@@ -113,19 +117,19 @@ class _InputRecord:
         self._folder = f"{table.folder}/_inputs/{day}"
         self._files = Files(table.spark, self._folder)
 
-    def take(self, rows: DataFrame) -> DataFrame:
-        stamp, stored = source_stamp(rows), stage(rows)
+    def take(self, source: DataFrame, rows: DataFrame) -> DataFrame:
+        stamp, stored = source_stamp(source), stage(rows)
         self._write(stamp, content_digest(stored))
         return stored
 
-    def matches(self, rows: DataFrame) -> bool:
+    def matches(self, source: DataFrame, rows: Callable[[], DataFrame]) -> bool:
         """The rows are computed only if their files have changed, so checking old dates costs no scan."""
         texts = (self._files.read_text(f"{self._folder}/{name}") for name in reversed(self._files.names(self._folder)))
         known_stamp, known_digest = json.loads(next(filter(None, texts), "[null, null]"))
-        stamp = source_stamp(rows)
+        stamp = source_stamp(source)
         if stamp and stamp == known_stamp:
             return True
-        if (same := content_digest(rows) == known_digest) and stamp:
+        if (same := content_digest(rows()) == known_digest) and stamp:
             self._write(stamp, known_digest)
         return same
 
@@ -134,23 +138,45 @@ class _InputRecord:
         self._files.write_text(f"{self._folder}/{number:06d}.json", json.dumps([stamp, digest]))
 
 
-def load_customers(spark: SparkSession, root: str, days: Sequence[date], orders_of: RowsOfDate) -> DataFrame:
-    """Bring the customer dimension up to the newest of `days`, and return it."""
+def load_customers(
+    spark: SparkSession, root: str, days: Sequence[date], orders_of: RowsOfDate, source_of: RowsOfDate | None = None
+) -> DataFrame:
+    """Bring the customer dimension up to the newest of `days`, and return it.
+
+    Where the orders are a scratch copy, `source_of` gives the original rows, whose files tell if a date has changed.
+    """
     dimension = VersionedTable(spark, root, DIM_CUSTOMER)
-    return _load_members(dimension, "customer_key", days, lambda day: customer_profiles(orders_of(day)))
+    return _load_members(dimension, "customer_key", days, lambda day: customer_profiles(orders_of(day)), source_of)
+
+
+def load_products(
+    spark: SparkSession,
+    root: str,
+    days: Sequence[date],
+    sales_of: SalesOfDate,
+    source_of: RowsOfDate | None = None,
+    hot_orders: Mapping[date, Sequence] | None = None,
+) -> DataFrame:
+    """Bring the product dimension up to the newest of `days`, and return it.
+
+    `source_of` is as for `load_customers`. The lines of a date in `hot_orders` are not sampled again.
+    """
 
+    def profiles_of(day: date) -> DataFrame:
+        return product_profiles(sales_of(day), (hot_orders or {}).get(day))
 
-def load_products(spark: SparkSession, root: str, days: Sequence[date], sales_of: SalesOfDate) -> DataFrame:
-    """Bring the product dimension up to the newest of `days`, and return it."""
-    dimension = VersionedTable(spark, root, DIM_PRODUCT)
-    return _load_members(dimension, "product_key", days, lambda day: product_profiles(sales_of(day)))
+    return _load_members(VersionedTable(spark, root, DIM_PRODUCT), "product_key", days, profiles_of, source_of)
 
 
 def _load_members(
-    dimension: VersionedTable, id_column: str, days: Sequence[date], profiles_of: RowsOfDate
+    dimension: VersionedTable,
+    id_column: str,
+    days: Sequence[date],
+    profiles_of: RowsOfDate,
+    source_of: RowsOfDate | None,
 ) -> DataFrame:
     # A full snapshot touches nearly every member, so each date commits the whole dimension.
-    for day, profiles in _pending(dimension, days, profiles_of):
+    for day, profiles in _pending(dimension, days, profiles_of, source_of):
         dimension.replace(merge_profiles(dimension.table, id_column, dimension.read(), profiles), _step(day))
     return dimension.read()
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from operator import call
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.operators.dimensions import require_id
-from tillhouse.operators.joins import hot_values, lookup, split_lookup
+from tillhouse.operators.joins import append_rows, hot_values_by_column, lookup, split_lookup
 from tillhouse.operators.marts import sales_mart, with_calendar, with_line_revenue
 from tillhouse.plans.history import DIM_CUSTOMER, DIM_PRODUCT, SalesOfDate, load_customers, load_products
 from tillhouse.plans.load import load_marts
@@ -26,10 +27,11 @@ from tillhouse.schemas import (
     Snapshot,
     Table,
 )
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import checkpoint, stage
 from tillhouse.sources.warehouse import Warehouse
 
 _MEASURES = ("quantity", "unit_price", "discount_pct", "gross_line_revenue", "net_line_revenue")
+_ORDER_COLUMNS = (*ORDER_KEY, "order_ts", "customer_id", "region")
 _IDS = {
     "time_id": (DIM_TIME, MONTH),
     "region_id": (DIM_REGION, ("region",)),
@@ -48,31 +50,59 @@ FACT_LINES = Table(
 )
 
 
-def load_line_fact(warehouse: Warehouse, day: date, days: Sequence[date], sales_of: SalesOfDate) -> None:
+def load_line_fact(
+    warehouse: Warehouse, day: date, days: Sequence[date], sales_of: SalesOfDate, stored: bool = False
+) -> None:
     """Extend all four dimensions, then make the lines of `day` the whole fact.
 
     Customers and products are loaded from all of `days`. A load that fails leaves the stored fact as it was.
+    Several steps need a date's clean orders, so these are computed once and kept, unless they are `stored` already.
     """
-    spark, root, sales = warehouse.spark, warehouse.root, sales_of(day)
+    spark, root = warehouse.spark, warehouse.root
     warehouse.create().create([DIM_CUSTOMER, DIM_PRODUCT, FACT_LINES])
+    kept_of = sales_of if stored else _keeping_orders(sales_of)
+    sales = kept_of(day)
+    hot = hot_values_by_column(sales.lines, "order_id", "product_id")
     loads = [
         lambda: load_marts(warehouse, Marts(stage(sales_mart(sales)), PRODUCT_MART.empty(spark)), tables=DIMENSIONS),
-        lambda: load_customers(spark, root, days, lambda each: sales_of(each).orders),
-        lambda: load_products(spark, root, days, sales_of),
+        lambda: load_customers(
+            spark, root, days, lambda each: kept_of(each).orders, lambda each: sales_of(each).orders
+        ),
+        lambda: load_products(
+            spark, root, days, kept_of, lambda each: append_rows(*sales_of(each)), hot_orders={day: hot["order_id"]}
+        ),
     ]
     map_concurrently(spark, call, loads)
     for dimension in (DIM_CUSTOMER, DIM_PRODUCT):
         warehouse.show_latest(dimension)
-    warehouse.replace(FACT_LINES, keyed_lines(warehouse, sales))
+    warehouse.replace(FACT_LINES, keyed_lines(warehouse, sales, hot))
 
 
-def keyed_lines(warehouse: Warehouse, sales: Snapshot) -> DataFrame:
-    """Each clean line with its four ids. Only a null product has none; any other gap fails the job."""
+def _keeping_orders(sales_of: SalesOfDate) -> SalesOfDate:
+    """The same snapshots, with each date's orders computed once, by whichever load asks for them first."""
+    kept, lock = {}, Lock()
+
+    def kept_of(day: date) -> Snapshot:
+        with lock:
+            if day not in kept:
+                orders, lines = sales_of(day)
+                kept[day] = Snapshot(checkpoint(orders.select(*_ORDER_COLUMNS)), lines)
+            return kept[day]
+
+    return kept_of
+
+
+def keyed_lines(warehouse: Warehouse, sales: Snapshot, hot: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """Each clean line with its four ids. Only a null product has none; any other gap fails the job.
+
+    `hot` holds the lines' hot order and product ids, by column. They are sampled unless the caller knows them.
+    """
+    hot = hot or {}
     members = {name: warehouse.read(dimension).select(name, *natural) for name, (dimension, natural) in _IDS.items()}
     # Three of the ids belong to the order, so they are looked up once per order and not once per line.
     orders = split_lookup(with_calendar(sales.orders), members["customer_key"], ["customer_id"], "left")
     orders = lookup(lookup(orders, members["time_id"], MONTH, "left"), members["region_id"], ["region"], "left")
-    lines = split_lookup(sales.lines, members["product_key"], ["product_id"], "left")
-    joined = split_lookup(lines, orders, ORDER_KEY, hot=hot_values(sales.lines, "order_id"))
+    lines = split_lookup(sales.lines, members["product_key"], ["product_id"], "left", hot.get("product_id"))
+    joined = split_lookup(lines, orders, ORDER_KEY, hot=hot.get("order_id"))
     ids = {name: require_id(name, dimension, natural) for name, (dimension, natural) in _IDS.items()}
     return FACT_LINES.conform(with_line_revenue(joined).withColumns(ids))
