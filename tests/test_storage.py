@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import DAY, data_files, frame, line, order, rows_of, snapshot
+from tests.builders import DAY, data_files, frame, line, metered, order, rows_of, snapshot
 from tillhouse.concurrency import map_concurrently
+from tillhouse.operators.cleaning import ready_to_join
+from tillhouse.operators.marts import product_mart, sales_mart
 from tillhouse.plans.gold import backfill
-from tillhouse.schemas import PRODUCT_MART, SALES_MART, SILVER_LINES, SILVER_ORDERS, Table
+from tillhouse.schemas import LAKE_TABLES, ORDER_KEY, PRODUCT_MART, SALES_MART, SILVER_LINES, SILVER_ORDERS, Table
 from tillhouse.session import fit_to_input, settings
 from tillhouse.sources.files import Files
 from tillhouse.sources.lake import Lake, MissingSnapshot
@@ -83,6 +85,34 @@ def test_backfilling_one_date_does_not_touch_the_lines_of_another(spark, lake):
     assert rows_of(lake.read(SILVER_LINES, DAY)) == [line("A")]
 
 
+def test_a_backfill_matches_lines_to_orders_once(spark, lake, monkeypatch):
+    raw = snapshot(spark, [order("A")], [line("A"), line("ORPHAN")])
+    read_dates, reads = lake.read_dates, {}
+
+    def read_metered(table, days):
+        rows, reads[table] = metered(read_dates(table, days))
+        return rows
+
+    monkeypatch.setattr(lake, "read_dates", read_metered)
+    backfill(lake, raw, [DAY])
+    # The stored orders are joined once and counted once. The stored lines are not read back.
+    assert {table: counter.value for table, counter in reads.items()} == {SILVER_ORDERS: 2}
+
+
+def test_a_backfill_of_odd_rows_equals_the_single_steps(spark, lake, many_partitions):
+    orders = [order("A"), order("A", region="South"), order("", region=None), order("NO LINES"), order(None)]
+    orders += [order("NO TIME", ts=None), order("GONE", day=EARLIER)]
+    lines = [line("A"), line("A"), line("A", None), line("", discount=None), line("GONE", day=EARLIER)]
+    # Made-up orphans: one named like a region, one whose revenue fits no total, and more than there are ranks.
+    lines += [line(None), line("NO TIME"), line("GONE"), line("North"), line("HUGE", "P2", 2**31 - 1, "9999999999.99")]
+    lines += [line(f"ORPHAN {number % 15}", price=f"{number + 1}.00") for number in range(30)]
+    raw = snapshot(spark, orders, lines)
+    days, sales = backfill(lake, raw), ready_to_join(raw)
+    silver = sales._replace(lines=sales.lines.join(sales.orders, list(ORDER_KEY), "left_semi"))
+    for table, expected in zip(LAKE_TABLES, [*silver, sales_mart(silver), product_mart(silver)], strict=True):
+        assert rows_of(lake.read_dates(table, days)) == rows_of(table.conform(expected))
+
+
 class TestVersionedTable:
     @pytest.fixture
     def counts(self, spark, tmp_path):
